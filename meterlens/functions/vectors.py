@@ -1,0 +1,29 @@
+"""Arithmetic on lists of a known length."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def array_of(element: str, length: int) -> Column:
+    """A list of the SQL expression `element` with `{i}` set to 0, 1, ... in turn."""
+    return F.expr(f"array({', '.join(element.format(i=i) for i in range(length))})")
+
+
+def sum_of(term: str, length: int) -> Column:
+    """The sum of the SQL expression `term` with `{i}` set to 0, 1, ... in turn."""
+    return F.expr(_sum_sql(term, length))
+
+
+def squared_distances(point: str, centres: str, length: int) -> Column:
+    """The squared Euclidean distance from `point` to each list in `centres`."""
+    return F.expr(f"transform({centres}, c -> {_sum_sql(f'pow({point}[{{i}}] - c[{{i}}], 2)', length)})")
+
+
+def collect_in_order(position: str, value: Column | str) -> Column:
+    """Aggregate a small group's values into a list ordered by `position`. Nulls keep their place."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sort_array(F.collect_list(F.struct(F.col(position).alias("position"), value.alias("value"))))["value"]
+
+
+def _sum_sql(term: str, length: int) -> str:
+    return " + ".join(term.format(i=i) for i in range(length))

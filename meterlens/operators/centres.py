@@ -1,0 +1,137 @@
+"""Working with stored clustering models: a `meter_id` and its list of `centres`."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterlens.functions.numbers import has_finite_values
+from meterlens.functions.profile import N_FEATURES
+from meterlens.functions.vectors import array_of, collect_in_order, squared_distances, sum_of
+from meterlens.learners import kmeans
+from meterlens.operators.skew import Groups, as_matrix, join_lookup
+from meterlens.sources.storage import materialize
+
+REFIT_ITERATIONS = 20
+
+_CLUSTER_KEY = ["meter_id", "cluster_no"]
+
+
+def is_usable() -> Column:
+    """Whether a model has centres, each with a finite value for every feature. Never null."""
+    whole = F.forall("centres", lambda centre: has_finite_values(centre, N_FEATURES))
+    return F.coalesce((F.size("centres") > 0) & whole, F.lit(False))
+
+
+def with_nearest_centre(rows: DataFrame, point: str = "features", length: int = N_FEATURES) -> DataFrame:
+    """Replace `centres` by the position of the nearest, the first on ties, and the squared distance to it."""
+    return (
+        rows.withColumn("_distances", squared_distances(point, "centres", length))
+        .withColumn("sq_distance", F.array_min("_distances"))
+        .withColumn("cluster_no", (F.array_position("_distances", F.col("sq_distance")) - 1).cast("int"))
+        .drop("_distances", "centres")
+    )
+
+
+def assign(days: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+    """Give each day its meter's nearest centre. A `left` join keeps the days that have no usable model."""
+    return with_nearest_centre(join_lookup(days, _usable(models), ["meter_id"], how))
+
+
+def totals_per_centre(days: DataFrame, models: DataFrame, *totals: Column) -> DataFrame:
+    """Aggregate the days nearest to each `centre` of each usable model. Totals are null where there are none."""
+    centres = _usable(models).select("meter_id", F.posexplode("centres").alias("cluster_no", "centre"))
+    return centres.join(assign(days, models).groupBy(*_CLUSTER_KEY).agg(*totals), _CLUSTER_KEY, "left")
+
+
+def silhouettes(assigned: DataFrame) -> DataFrame:
+    """Each meter's mean silhouette by squared distance; null if its days all share one cluster.
+
+    The mean squared distance from a day to a cluster's members is its squared distance to their mean
+    plus their spread, so no pairs of days are formed.
+    """
+    clusters = assigned.groupBy(*_CLUSTER_KEY).agg(
+        F.count("*").alias("size"),
+        _mean_features().alias("mean"),
+        F.avg(sum_of("pow(features[{i}], 2)", N_FEATURES)).alias("mean_square"),
+    )
+    spread = F.greatest(F.col("mean_square") - sum_of("pow(mean[{i}], 2)", N_FEATURES), F.lit(0.0))
+    meters = (
+        clusters.withColumn("spread", spread)
+        .groupBy("meter_id")
+        .agg(*(collect_in_order("cluster_no", name).alias(f"{name}s") for name in ("cluster_no", "size", "mean", "spread")))
+    )
+    days = (
+        join_lookup(assigned, materialize(meters), ["meter_id"])
+        .withColumn("own", (F.array_position("cluster_nos", F.col("cluster_no")) - 1).cast("int"))
+        .withColumn("gaps", F.zip_with(squared_distances("features", "means", N_FEATURES), "spreads", lambda a, b: a + b))
+        .selectExpr(
+            "meter_id",
+            "size(sizes) AS n_clusters",
+            "try_divide(gaps[own] * sizes[own], sizes[own] - 1) AS inside",
+            "array_min(filter(gaps, (gap, i) -> i != own)) AS outside",
+        )
+    )
+    score = F.expr("coalesce(try_divide(outside - inside, greatest(inside, outside)), 0D)")
+    return days.groupBy("meter_id").agg(
+        F.count("*").alias("n_days"),
+        F.max("n_clusters").alias("n_clusters"),
+        F.avg(F.when(F.col("n_clusters") > 1, score)).alias("silhouette"),
+    )
+
+
+def refit(days: DataFrame, models: DataFrame, iterations: int = REFIT_ITERATIONS) -> DataFrame:
+    """Continue k-means from each usable model's centres. Other models are carried over unchanged.
+
+    Adds `n_per_k`, the days that each centre had in the last iteration; it is null for unusable models.
+    """
+    usable = _usable(models)
+    # A model travels with its meter's days as one more row, instead of being joined to each of them.
+    rows = days.unionByName(usable, allowMissingColumns=True)
+
+    def in_task(meter: pa.Table) -> dict[str, Sequence]:
+        saved, points = meter["centres"].drop_null().to_pylist(), meter["features"].drop_null()
+        if not saved or not len(points):
+            return {"centres": saved, "n_per_k": [[0] * len(centres) for centres in saved]}
+        centres, labels = kmeans.lloyd(as_matrix(points), np.array(saved[0]), iterations)
+        return {"centres": [centres.tolist()], "n_per_k": [np.bincount(labels, minlength=len(centres))]}
+
+    def across_cluster(meters: DataFrame) -> DataFrame:
+        is_model = F.col("centres").isNotNull()
+        return _lloyd_by_aggregation(meters.where(~is_model).drop("centres"), meters.where(is_model), iterations)
+
+    columns = "centres array<array<double>>, n_per_k array<bigint>"
+    refitted = Groups.of(rows, ["meter_id"]).apply(in_task, columns, across_cluster).rows()
+    return refitted.unionByName(models.where(~is_usable()).select("meter_id", "centres"), allowMissingColumns=True)
+
+
+def _lloyd_by_aggregation(days: DataFrame, models: DataFrame, iterations: int) -> DataFrame:
+    """Lloyd's iterations for meters of any size. MLlib's k-means cannot start from given centres."""
+    days, models = materialize(days), materialize(models.select("meter_id", "centres"))
+    # Means differ in their last digits from one pass to the next, so convergence is read off the members.
+    members = F.bit_xor(F.xxhash64(*days.columns))
+    totals = F.count("*").alias("n_days"), _mean_features().alias("mean"), members.alias("members")
+    assignment = None
+    for _ in range(iterations):
+        moved = totals_per_centre(days, models, *totals).groupBy("meter_id")
+        models = materialize(
+            moved.agg(
+                collect_in_order("cluster_no", F.coalesce("mean", "centre")).alias("centres"),
+                collect_in_order("cluster_no", F.coalesce("n_days", F.lit(0))).alias("n_per_k"),
+                F.bit_xor(F.xxhash64("cluster_no", "n_days", "members")).alias("members"),
+            )
+        )
+        previous, assignment = assignment, models.agg(F.bit_xor("members")).first()[0]
+        if assignment == previous:
+            break
+    return models
+
+
+def _usable(models: DataFrame) -> DataFrame:
+    return models.where(is_usable()).select("meter_id", "centres")
+
+
+def _mean_features() -> Column:
+    return array_of("avg(features[{i}])", N_FEATURES)

@@ -1,0 +1,100 @@
+"""Finding each meter's kinds of day by k-means, for all meters in one plan."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from meterlens.functions.draws import DEFAULT_SEED
+from meterlens.learners import components, kmeans
+from meterlens.learners.kmeans import Clustering
+from meterlens.operators import pooled
+from meterlens.operators.centres import with_nearest_centre
+from meterlens.operators.skew import Groups, as_matrix, for_each_group
+
+METER = ("meter_id",)
+
+_MODEL_COLUMNS = (
+    "k int, n_days bigint, centres array<array<double>>, n_per_k array<bigint>, cost_per_k array<double>, "
+    "cost double, silhouette double, is_best boolean"
+)
+_LABEL_COLUMNS = "k int, silhouette double, cluster_no int"
+
+Choice = Callable[[list[Clustering]], list[Clustering]]
+
+
+def sweep_meters(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per meter and k from 2 to 7, as far as it has distinct `features`."""
+    return _fit_meters(days, lambda clusterings: clusterings[1:], seed)
+
+
+def best_models(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per meter for the k with the best silhouette; k is 1 if no silhouette is positive."""
+    return _fit_meters(days, lambda clusterings: [kmeans.best_of(clusterings)], seed).drop("is_best")
+
+
+def sweep_fleet(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like `sweep_meters`, with all meters' days clustered together."""
+    return _as_table(days, pooled.sweep(days, seed=seed)[1:])
+
+
+def label_days(days: DataFrame, seed: int = DEFAULT_SEED, *, on_components: bool = False) -> DataFrame:
+    """Add each day's `cluster_no` under its meter's best model, and that model's `k` and `silhouette`.
+
+    With `on_components`, a meter's days are clustered on their own principal components.
+    """
+
+    def in_task(meter: pa.Table) -> dict[str, Sequence]:
+        meter = meter.take(np.lexsort(as_matrix(meter["features"]).T))
+        points = as_matrix(meter["features"])
+        points = components.project(points) if on_components else points
+        best = kmeans.best_of(kmeans.sweep(points, seed))
+        return {
+            **dict(zip(meter.column_names, meter.columns)),
+            "k": [len(best.centres)] * len(points),
+            "silhouette": [best.silhouette] * len(points),
+            "cluster_no": kmeans.nearest(points, best.centres),
+        }
+
+    def across_cluster(meter: DataFrame) -> DataFrame:
+        points = pooled.with_projection(meter, "point") if on_components else meter.withColumn("point", meter.features)
+        best = kmeans.best_of(pooled.sweep(points, "point", seed))
+        model = {"centres": best.centres.tolist(), "k": len(best.centres), "silhouette": best.silhouette}
+        points = points.withColumns({name: F.lit(value) for name, value in model.items()})
+        return with_nearest_centre(points, "point", best.centres.shape[1])
+
+    columns = StructType([*days.drop(*METER).schema, *StructType.fromDDL(_LABEL_COLUMNS)])
+    meters = Groups.of(days, METER)
+    return meters.apply(in_task, columns, lambda rows: for_each_group(rows, METER, across_cluster)).rows()
+
+
+def _fit_meters(days: DataFrame, choose: Choice, seed: int) -> DataFrame:
+    def in_task(meter: pa.Table) -> dict[str, list]:
+        return _as_columns(choose(kmeans.sweep(as_matrix(meter["features"]), seed)))
+
+    def across_cluster(meter: DataFrame) -> DataFrame:
+        return _as_table(meter, choose(pooled.sweep(meter, seed=seed)))
+
+    meters = Groups.of(days, METER)
+    return meters.apply(in_task, _MODEL_COLUMNS, lambda rows: for_each_group(rows, METER, across_cluster)).rows()
+
+
+def _as_columns(clusterings: list[Clustering]) -> dict[str, list]:
+    best = max(clusterings, key=lambda each: each.silhouette, default=None)
+    return {
+        "k": [len(each.centres) for each in clusterings],
+        "n_days": [int(each.sizes.sum()) for each in clusterings],
+        "centres": [each.centres.tolist() for each in clusterings],
+        "n_per_k": [each.sizes.tolist() for each in clusterings],
+        "cost_per_k": [each.costs.tolist() for each in clusterings],
+        "cost": [float(each.costs.sum()) for each in clusterings],
+        "silhouette": [each.silhouette for each in clusterings],
+        "is_best": [each is best for each in clusterings],
+    }
+
+
+def _as_table(days: DataFrame, clusterings: list[Clustering]) -> DataFrame:
+    return days.sparkSession.createDataFrame(list(zip(*_as_columns(clusterings).values())), _MODEL_COLUMNS)

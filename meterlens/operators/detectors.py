@@ -1,0 +1,118 @@
+"""One tampering detector per group, such as a meter or one of its clusters, for all groups in one plan."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterlens.functions.draws import DEFAULT_SEED
+from meterlens.functions.profile import HOURS
+from meterlens.learners import components, network, trees
+from meterlens.operators import pooled
+from meterlens.operators.skew import Groups, as_matrix, for_each_group, run_side_by_side
+
+MODELS = ("dtc", "rfc", "gbt", "mlp")
+FEATURE_SETS = ("hours_stats", "hours", "pca")
+ALARM_THRESHOLD = 0.5
+
+_SCORE_COLUMNS = "feature_set string, model string, sample_id bigint, true_label int, score double"
+
+
+@dataclass(frozen=True)
+class Detector:
+    """What to train.
+
+    `model` is a decision tree (`dtc`), random forest (`rfc`), boosted trees (`gbt`) or a network
+    (`mlp`) with `hidden` layers. `feature_set` is all features (`hours_stats`), the hourly values
+    alone (`hours`) or the group's own principal components of all features (`pca`).
+    """
+
+    model: str
+    feature_set: str = "hours_stats"
+    hidden: tuple[int, ...] = (60, 10)
+
+    def __post_init__(self) -> None:
+        if self.model not in MODELS or self.feature_set not in FEATURE_SETS:
+            raise ValueError(f"{self} needs a model from {MODELS} and a feature set from {FEATURE_SETS}.")
+
+
+def is_suspect() -> Column:
+    return F.col("score") > ALARM_THRESHOLD
+
+
+def fit_and_score(
+    samples: DataFrame, keys: Sequence[str], detectors: Sequence[Detector], seed: int = DEFAULT_SEED
+) -> Groups:
+    """Train every detector on each group's training rows and score the group's other rows.
+
+    `score` is the estimated probability of tampering. It is null for a group without training rows,
+    and the class itself for a group that trained on only one.
+    """
+    feature_sets = {detector.feature_set for detector in detectors}
+
+    def in_task(group: pa.Table) -> dict[str, Sequence]:
+        group = in_sample_order(group)
+        is_train, labels = group["is_train"].to_numpy(), group["true_label"].to_numpy()
+        test = group.filter(~is_train)
+        views = {name: _view_in_task(as_matrix(group["features"]), name) for name in feature_sets}
+        scores = [_score_in_task(each, views[each.feature_set], labels, is_train, seed) for each in detectors]
+        return {
+            "feature_set": [each.feature_set for each in detectors for _ in range(len(test))],
+            "model": [each.model for each in detectors for _ in range(len(test))],
+            "sample_id": test["sample_id"].to_pylist() * len(detectors),
+            "true_label": test["true_label"].to_pylist() * len(detectors),
+            "score": pa.array(np.concatenate(scores), from_pandas=True),
+        }
+
+    def across_cluster(group: DataFrame) -> DataFrame:
+        views = {name: _view_across_cluster(group, name) for name in feature_sets}
+
+        def scores(detector: Detector) -> DataFrame:
+            view = views[detector.feature_set]
+            model = pooled.fit_classifier(view.where("is_train"), detector.model, detector.hidden, seed)
+            names = {"feature_set": F.lit(detector.feature_set), "model": F.lit(detector.model)}
+            return pooled.score(model, view.where("NOT is_train")).withColumns(names).drop("features")
+
+        return reduce(lambda a, b: a.unionByName(b), run_side_by_side(group.sparkSession, scores, detectors))
+
+    groups = Groups.of(samples.select(*keys, "sample_id", "true_label", "is_train", "features"), keys)
+    return groups.apply(in_task, _SCORE_COLUMNS, lambda rows: for_each_group(rows, keys, across_cluster))
+
+
+def in_sample_order(group: pa.Table) -> pa.Table:
+    """A shuffle delivers rows in any order. Sorting them makes a fit repeatable."""
+    return group.sort_by([("sample_id", "ascending"), ("true_label", "ascending")])
+
+
+def _score_in_task(
+    detector: Detector, features: np.ndarray, labels: np.ndarray, is_train: np.ndarray, seed: int
+) -> np.ndarray:
+    x, y, unseen = features[is_train], labels[is_train].astype(float), features[~is_train]
+    if not len(unseen) or len(np.unique(y)) < 2:
+        return np.full(len(unseen), y[0] if len(y) else np.nan)
+    match detector.model:
+        case "dtc":
+            fitted = trees.fit_decision_tree(x, y)
+        case "rfc":
+            fitted = trees.fit_random_forest(x, y, seed)
+        case "gbt":
+            fitted = trees.fit_boosted_trees(x, y)
+        case _:
+            fitted = network.fit_network(x, y, detector.hidden, seed)
+    return fitted.probability(unseen)
+
+
+def _view_in_task(features: np.ndarray, feature_set: str) -> np.ndarray:
+    if feature_set == "pca":
+        return components.project(features)
+    return features[:, :HOURS] if feature_set == "hours" else features
+
+
+def _view_across_cluster(group: DataFrame, feature_set: str) -> DataFrame:
+    if feature_set == "pca":
+        return pooled.with_projection(group, "features")
+    return group.withColumn("features", F.slice("features", 1, HOURS)) if feature_set == "hours" else group

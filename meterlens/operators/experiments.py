@@ -1,0 +1,95 @@
+"""Hold-out experiments: tamper, split, train and measure, per meter or per cluster of a meter's days."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterlens.functions.draws import DEFAULT_SEED
+from meterlens.functions.vectors import collect_in_order
+from meterlens.operators.clustering import label_days
+from meterlens.operators.detectors import Detector, fit_and_score
+from meterlens.operators.profiles import with_features, without_features
+from meterlens.operators.quality import measure_groups
+from meterlens.operators.samples import balanced_samples, split_at_random
+from meterlens.sources.storage import store
+from meterlens.sources.tables import MEASURES
+
+# A day and its copy are split independently by the first, and land on the same side by the second.
+SPLIT_ROWS = ("sample_id", "true_label")
+SPLIT_DAYS = ("meter_id", "profile_day")
+
+_DETECTOR = ("feature_set", "model")
+_CLUSTERED_METER = ("meter_id", "k", "silhouette")
+
+
+def evaluate(
+    samples: DataFrame, keys: Sequence[str], detectors: Sequence[Detector], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One row per group and detector with its test `accuracy`, `auroc` and `auprc`, null where undefined.
+
+    `n_days` counts the group's honest samples; `n_train` and `n_test` count all.
+    """
+    measured = measure_groups(fit_and_score(samples, keys, detectors, seed), *_DETECTOR)
+    names = (F.struct(*(F.lit(getattr(each, name)).alias(name) for name in _DETECTOR)) for each in detectors)
+    groups = samples.groupBy(*keys).agg(
+        F.count_if(F.col("true_label") == 0).alias("n_days"),
+        F.count_if("is_train").alias("n_train"),
+        F.count_if(~F.col("is_train")).alias("n_test"),
+    )
+    expected = groups.select("*", F.inline(F.array(*names)))
+    return expected.join(measured.select(*keys, *_DETECTOR, *MEASURES.values()), [*keys, *_DETECTOR], "left")
+
+
+def evaluate_meters(
+    days: DataFrame, detectors: Sequence[Detector], seed: int = DEFAULT_SEED, split_key: Sequence[str] = SPLIT_ROWS
+) -> DataFrame:
+    """`evaluate` each meter on its valid days and a tampered copy of each."""
+    return evaluate(split_at_random(balanced_samples(days, seed), *split_key, seed=seed), ["meter_id"], detectors, seed)
+
+
+def evaluate_clusters(
+    days: DataFrame, detectors: Sequence[Detector], seed: int = DEFAULT_SEED, *, on_components: bool = False
+) -> DataFrame:
+    """Cluster each meter's valid days, then `evaluate` each cluster. Rows carry `k` and `silhouette`.
+
+    A copy keeps its original's cluster. That flatters the result, because in service a tampered day
+    would choose a cluster by its own values.
+    """
+    labelled = label_days(with_features(days), seed, on_components=on_components)
+    clustered = store(without_features(labelled), None, "clustered_days")
+    samples = split_at_random(balanced_samples(clustered, seed), *SPLIT_ROWS, seed=seed)
+    return evaluate(samples, [*_CLUSTERED_METER, "cluster_no"], detectors, seed)
+
+
+def weight_by_cluster_size(results: DataFrame) -> DataFrame:
+    """Reduce per-cluster results to one row per meter and model. One undefined cluster makes a measure null."""
+
+    def weighted(measure: str) -> Column:
+        return F.when(F.count(measure) == F.count("*"), F.sum(F.col("n_days") * F.col(measure)) / F.sum("n_days"))
+
+    return results.groupBy(*_CLUSTERED_METER, "model").agg(
+        F.sum("n_days").alias("n_days"), *(weighted(measure).alias(measure) for measure in MEASURES.values())
+    )
+
+
+def one_column_per_metric(results: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Fold a group's rows into one, with columns such as `dtc_acc` and `gbt_auprc`."""
+    keys = [name for name in results.columns if name != "model" and name not in MEASURES.values()]
+    measures = (F.max(measure).alias(suffix) for suffix, measure in MEASURES.items())
+    return results.groupBy(*keys).pivot("model", list(models)).agg(*measures)
+
+
+def one_list_per_metric(results: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Fold per-cluster results into one row per meter, with `n_per_k` and the metrics as parallel lists."""
+    metrics = [f"{model}_{suffix}" for model in models for suffix in MEASURES]
+    return (
+        one_column_per_metric(results, models)
+        .groupBy(*_CLUSTERED_METER)
+        .agg(
+            F.sum("n_days").alias("n_days"),
+            collect_in_order("cluster_no", "n_days").alias("n_per_k"),
+            *(collect_in_order("cluster_no", metric).alias(metric) for metric in metrics),
+        )
+        .select("meter_id", "n_days", "k", "silhouette", "n_per_k", *metrics)
+    )

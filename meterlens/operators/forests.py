@@ -1,0 +1,82 @@
+"""One random forest per meter as a table row, so that detectors can be stored and used later.
+
+A row holds the flattened arrays of `learners.trees.Trees`, whichever way the forest was trained.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from meterlens.functions.draws import DEFAULT_SEED
+from meterlens.learners import trees
+from meterlens.learners.trees import Trees
+from meterlens.operators import pooled
+from meterlens.operators.detectors import in_sample_order
+from meterlens.operators.samples import balanced_samples
+from meterlens.operators.skew import Groups, as_matrix, co_partition, for_each_group
+from meterlens.sources.storage import new_folder
+
+_FOREST_COLUMNS = "n_history bigint, feature array<int>, threshold array<double>, leaf array<double>"
+
+
+def fit_forests(history: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train each meter's forest to tell its valid days, `n_history` of them, from tampered copies."""
+
+    def in_task(meter: pa.Table) -> dict[str, Sequence]:
+        meter = in_sample_order(meter)
+        labels = meter["true_label"].to_numpy().astype(float)
+        forest = trees.fit_random_forest(as_matrix(meter["features"]), labels, seed)
+        return {"n_history": [len(meter) // 2], **{name: [part.ravel()] for name, part in forest._asdict().items()}}
+
+    def across_cluster(meter: DataFrame) -> DataFrame:
+        spark = meter.sparkSession
+        forest = as_trees(spark, pooled.fit_classifier(meter, "rfc", seed=seed).stages[0])
+        return spark.createDataFrame([(meter.count() // 2, *(part.ravel().tolist() for part in forest))], _FOREST_COLUMNS)
+
+    samples = balanced_samples(history, seed).select("meter_id", "sample_id", "true_label", "features")
+    meters = Groups.of(samples, ["meter_id"])
+    return meters.apply(in_task, _FOREST_COLUMNS, lambda rows: for_each_group(rows, meters.keys, across_cluster)).rows()
+
+
+def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
+    """Replace `features` by the `n_history` and `score` of the meter's forest: 0 and null if it has none.
+
+    A forest is far larger than a day, so it meets its days once in a cogroup rather than in a join.
+    """
+    kept = days.drop("features").schema
+
+    def score(piece: pa.Table, stored: pa.Table) -> pa.Table:
+        n_history, scores = 0, [None] * len(piece)
+        if len(stored) and len(piece):
+            forest = Trees(*(as_matrix(stored[name]).reshape(trees.ENSEMBLE_SIZE, -1) for name in Trees._fields))
+            n_history, scores = stored["n_history"][0].as_py(), forest.probability(as_matrix(piece["features"]))
+        scored = piece.select(kept.names).append_column("n_history", pa.repeat(n_history, len(piece)))
+        return scored.append_column("score", pa.array(scores, pa.float64()))
+
+    pieces, copies = (side.groupBy("meter_id", "salt") for side in co_partition(days, forests, ["meter_id"]))
+    return pieces.cogroup(copies).applyInArrow(score, StructType([*kept, *StructType.fromDDL("n_history bigint, score double")]))
+
+
+def as_trees(spark: SparkSession, model: RandomForestClassificationModel) -> Trees:
+    """An MLlib forest as arrays. Python can only reach its nodes through the table that it saves."""
+    path = new_folder(spark, "forest")
+    model.save(path)
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{path}/data").collect()}
+    forest = Trees.unsplit(trees.ENSEMBLE_SIZE)
+    pending = [(tree, 0, 0) for tree in range(trees.ENSEMBLE_SIZE)]
+    while pending:
+        tree, node_id, position = pending.pop()
+        node = nodes[tree, node_id]
+        if position >= trees.N_SPLITS:
+            tampered_share = node.impurityStats[1] / (sum(node.impurityStats) or 1)
+            forest.leaf[tree, position - trees.N_SPLITS] = tampered_share / trees.ENSEMBLE_SIZE
+        elif node.leftChild < 0:
+            pending.append((tree, node_id, 2 * position + 1))
+        else:
+            forest.feature[tree, position] = node.split.featureIndex
+            forest.threshold[tree, position] = node.split.leftCategoriesOrThreshold[0]
+            pending += [(tree, node.leftChild, 2 * position + 1), (tree, node.rightChild, 2 * position + 2)]
+    return forest

@@ -1,0 +1,82 @@
+"""Running totals, ranks and exact quantiles for groups too large for one window task.
+
+The rows are cut into consecutive *slices* of the sort order. Each slice is totalled by its own task
+and starts from the sum of the slices before it.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from meterlens.sources.storage import materialize
+
+Order = Sequence[Column | str]
+
+
+def running_totals_in_window(rows: DataFrame, keys: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+    """Add `<count>_so_far`, up to and including each row, and the group's `<count>_total`.
+
+    Each group goes through one task, so its size must be known to be bounded.
+    """
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        *(F.sum(name).over(so_far).alias(f"{name}_so_far") for name in counts),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in counts),
+    )
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
+    """Like `running_totals_in_window`, for groups of any size. Keys must not be null."""
+    # Range boundaries come from a sample, so the slices are fixed before they are read twice.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    return running_totals_by_slice(sliced, keys, "_slice", order, counts).drop("_slice")
+
+
+def running_totals_by_slice(
+    rows: DataFrame, keys: Sequence[str], slice_column: str, order: Order, counts: Sequence[str]
+) -> DataFrame:
+    """`running_totals` for rows that are already cut into slices, ordered by `slice_column`."""
+    slice_keys = [*keys, slice_column]
+    slices = rows.groupBy(*slice_keys).agg(*(F.sum(name).alias(name) for name in counts))
+    starts = running_totals_in_window(slices, keys, [slice_column], counts).select(
+        *slice_keys,
+        *((F.col(f"{name}_so_far") - F.col(name)).alias(f"{name}_so_far") for name in counts),
+        *(f"{name}_total" for name in counts),
+    )
+    within = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.join(starts, slice_keys).withColumns(
+        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in counts}
+    )
+
+
+def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 in an order without ties."""
+    counted = running_totals(rows.withColumn("_row", F.lit(1)), [], order, ["_row"])
+    return counted.select(*rows.columns, F.col("_row_so_far").alias(name))
+
+
+def descending_ranks(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """One row per distinct value with its rank: 1 plus the number of rows with a higher value."""
+    counted = running_totals(rows.groupBy(value).count(), [], [F.desc(value)], ["count"])
+    return counted.select(value, (F.col("count_so_far") - F.col("count") + 1).alias(name))
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Quantiles of each group's non-null values, interpolated linearly at zero-based rank p * (n - 1).
+
+    Spark's own exact `percentile` would hold all of a group's distinct values in one task.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    counted = running_totals(counts, keys, [value], ["count"])
+
+    def quantile(share: float) -> Column:
+        rank = share * (F.col("count_total") - 1)
+        below = F.min(F.when(F.col("count_so_far") > F.floor(rank), F.col(value)))
+        above = F.min(F.when(F.col("count_so_far") > F.ceil(rank), F.col(value)))
+        return below + (above - below) * F.max(rank - F.floor(rank))
+
+    return counted.groupBy(*keys).agg(*(quantile(share).alias(name) for name, share in quantiles.items()))

@@ -1,0 +1,152 @@
+"""MLlib fits over all rows given: the whole fleet, or one group that is too large for a task."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    MultilayerPerceptronClassifier,
+    RandomForestClassifier,
+)
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import PCA, PCAModel, SQLTransformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlens.functions.draws import DEFAULT_SEED
+from meterlens.learners import kmeans, network, trees
+from meterlens.learners.components import N_COMPONENTS
+from meterlens.operators.skew import run_side_by_side, task_count
+
+_COMPONENT_COLUMNS = "component_no int, variance double, variance_share double, loadings array<double>"
+# Telling MLlib that there are two classes saves it a pass over the labels.
+_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_THOROUGH_INIT_STEPS = 20
+
+
+def fit_classifier(
+    training: DataFrame, model: str, hidden: Sequence[int] = (), seed: int = DEFAULT_SEED
+) -> PipelineModel:
+    """Train `dtc`, `rfc`, `gbt` or `mlp`, the last with `hidden` layers. The result can be saved and loaded.
+
+    With only one class to learn from, every score is that class; with no rows, it is null.
+    """
+    n_rows, tampered_share, width = training.agg(F.count("*"), F.avg("true_label"), F.max(F.size("features"))).first()
+    if tampered_share in (None, 0, 1):
+        constant = "NULL" if tampered_share is None else tampered_share
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({constant}) AS score FROM __THIS__")])
+    # Bagging and binning draw by position, so positions must follow from the training rows alone.
+    placed = training.repartition(task_count(training.sparkSession, n_rows), "sample_id")
+    ordered = placed.sortWithinPartitions("sample_id", "true_label")
+    with _cached(_with_vector(ordered).select("vector", F.col("true_label").alias("label", metadata=_BINARY_LABEL))) as rows:
+        return PipelineModel([_classifier(model, [width, *hidden, 2], seed).fit(rows)])
+
+
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add `score`, the estimated probability of tampering. Works on streams too."""
+    scored = model.transform(_with_vector(rows))
+    if "probability" in scored.columns:
+        scored = scored.withColumn("score", vector_to_array("probability")[1])
+    return scored.select(*rows.columns, "score")
+
+
+def has_components(rows: DataFrame) -> bool:
+    """A covariance needs two rows."""
+    return len(rows.select().take(2)) == 2
+
+
+def principal_components(rows: DataFrame) -> DataFrame:
+    """The leading components of `features` with their variance. Empty for fewer than two rows."""
+    components = []
+    if has_components(rows):
+        with _cached(_with_vector(rows).select("vector")) as vectors:
+            total = float(vectors.agg(Summarizer.variance(F.col("vector"))).first()[0].toArray().sum())
+            model = _fit_components(vectors)
+        shares = model.explainedVariance.toArray().tolist() if total else [None] * N_COMPONENTS
+        for number, (share, loadings) in enumerate(zip(shares, model.pc.toArray().T.tolist()), start=1):
+            components.append((number, (share or 0.0) * total, share, loadings))
+    return rows.sparkSession.createDataFrame(components, _COMPONENT_COLUMNS)
+
+
+def with_projection(rows: DataFrame, name: str) -> DataFrame:
+    """Set column `name` to the rows' `features` in their leading components, not centred.
+
+    A single row has no components, so its projection is null.
+    """
+    if not has_components(rows):
+        return rows.withColumn(name, F.lit(None).cast("array<double>"))
+    with _cached(_with_vector(rows).select("vector")) as vectors:
+        model = _fit_components(vectors)
+    return model.transform(_with_vector(rows)).withColumn(name, vector_to_array("reduced")).drop("vector", "reduced")
+
+
+def sweep(rows: DataFrame, column: str = "features", seed: int = DEFAULT_SEED) -> list[kmeans.Clustering]:
+    """What `learners.kmeans.sweep` returns, computed across the cluster."""
+    spark, n_rows = rows.sparkSession, rows.count()
+    if not n_rows:
+        return []
+    place = F.xxhash64(*rows.columns)
+    ordered = rows.repartition(task_count(spark, n_rows), place).sortWithinPartitions(place)
+    with _cached(ordered.select(array_to_vector(column).alias("vector"))) as vectors:
+        fits = run_side_by_side(spark, lambda k: _cluster(vectors, k, seed), range(2, kmeans.MAX_K + 1))
+        mean, variance = vectors.agg(Summarizer.metrics("mean", "variance").summary(F.col("vector"))).first()[0]
+    cost = variance.toArray().sum() * (n_rows - 1)
+    whole = kmeans.Clustering(np.array([mean.toArray()]), np.array([n_rows]), np.array([cost]), 0.0)
+    return [whole, *filter(None, fits)]
+
+
+def _cluster(vectors: DataFrame, k: int, seed: int) -> kmeans.Clustering | None:
+    """None if there are fewer than k distinct rows."""
+    estimator = KMeans(featuresCol="vector", k=k, seed=seed)
+    model = estimator.fit(vectors)
+    if len(model.clusterCenters()) < k:
+        # The usual two sampling steps can overlook a rare kind of day among many copies.
+        model = estimator.setInitSteps(_THOROUGH_INIT_STEPS).fit(vectors)
+    centres = np.array(model.clusterCenters())
+    if len(centres) < k:
+        return None
+    assigned = model.transform(vectors)
+    moments = Summarizer.metrics("count", "mean", "variance").summary(F.col("vector"))
+    sizes, costs = np.zeros(k, dtype=np.int64), np.zeros(k)
+    for cluster, (size, mean, variance) in assigned.groupBy("prediction").agg(moments).collect():
+        sizes[cluster] = size
+        costs[cluster] = (size - 1) * variance.toArray().sum() + size * ((mean.toArray() - centres[cluster]) ** 2).sum()
+    return kmeans.Clustering(centres, sizes, costs, ClusteringEvaluator(featuresCol="vector").evaluate(assigned))
+
+
+def _classifier(model: str, layers: list[int], seed: int) -> Estimator:
+    common = {"featuresCol": "vector", "seed": seed}
+    tree = {"maxDepth": trees.DEPTH, "maxBins": trees.MAX_BINS, **common}
+    match model:
+        case "dtc":
+            return DecisionTreeClassifier(**tree)
+        case "rfc":
+            return RandomForestClassifier(numTrees=trees.ENSEMBLE_SIZE, **tree)
+        case "gbt":
+            return GBTClassifier(maxIter=trees.ENSEMBLE_SIZE, stepSize=trees.BOOSTING_STEP, **tree)
+        case "mlp":
+            return MultilayerPerceptronClassifier(layers=layers, maxIter=network.MAX_ITERATIONS, **common)
+    raise ValueError(f"Unknown model {model!r}.")
+
+
+def _fit_components(vectors: DataFrame) -> PCAModel:
+    return PCA(k=N_COMPONENTS, inputCol="vector", outputCol="reduced").fit(vectors)
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("vector", array_to_vector("features"))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand during an iterative fit. Their lineage stays, so a lost block is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,0 +1,165 @@
+"""Size checks, and what to do beyond them.
+
+A real meter has a few thousand days at most, but a default id shared by unconfigured devices can
+hold a large part of a table. So a group goes to a single task, and a table is broadcast, only after
+it has been measured. Nothing is dropped or sampled when it turns out too large.
+"""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from meterlens.sources.storage import materialize, names_in, new_folder
+
+MAX_GROUP_ROWS = "spark.meterlens.maxGroupRows"
+MAX_BROADCAST_BYTES = "spark.meterlens.maxBroadcastBytes"
+DEFAULTS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 2**20}
+
+_ROWS_PER_TASK = 2_000_000
+_CONCURRENT_JOBS = 6
+
+InTask = Callable[[pa.Table], Mapping[str, Sequence]]
+Transform = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Rows divided by the size of their group. `oversized` is None when every group fits a task."""
+
+    keys: tuple[str, ...]
+    ordinary: DataFrame
+    oversized: DataFrame | None
+    n_tasks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+        n_tasks, oversized = _measure(rows, keys)
+        if oversized is None:
+            return cls(tuple(keys), rows, None, n_tasks)
+        listed = F.xxhash64(*keys) == F.col("_group")
+        return cls(tuple(keys), rows.join(oversized, listed, "anti"), rows.join(oversized, listed, "semi"), n_tasks)
+
+    def transform(self, ordinary: Transform, oversized: Transform) -> "Groups":
+        large = None if self.oversized is None else oversized(self.oversized)
+        return replace(self, ordinary=ordinary(self.ordinary), oversized=large)
+
+    def apply(self, in_task: InTask, columns: StructType | str, across_cluster: Transform) -> "Groups":
+        """Compute the same result in two ways.
+
+        `in_task` gets one ordinary group and returns `columns`, to which the keys are added.
+        `across_cluster` gets all oversized groups and returns the keys and `columns`.
+        """
+        columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+        schema = StructType([*self.ordinary.select(*self.keys).schema, *columns]).toNullable()
+        arrow_schema, keys = to_arrow_schema(schema), self.keys
+
+        def with_keys(group: pa.Table) -> pa.Table:
+            result = in_task(group)
+            n_rows = len(next(iter(result.values())))
+            return pa.table({**result, **{key: pa.repeat(group[key][0], n_rows) for key in keys}}, arrow_schema)
+
+        # Training costs far more per byte than adaptive execution assumes, so the task count is fixed.
+        return self.transform(
+            lambda rows: rows.repartition(self.n_tasks, *keys).groupBy(*keys).applyInArrow(with_keys, schema),
+            lambda rows: across_cluster(rows).select(*schema.names),
+        )
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
+
+
+def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists, one row per list."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
+def for_each_group(rows: DataFrame, keys: Sequence[str], job: Transform) -> DataFrame:
+    """Run a whole Spark job, such as an MLlib fit, on each of a few oversized groups.
+
+    The rows are first written with one folder per group, so that no job scans the others' rows.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "oversized")
+    group_name = F.concat(F.lit("g"), F.sha2(F.to_json(F.struct(*keys)), 256))
+    rows.withColumn("group", group_name).write.partitionBy("group").parquet(f"{folder}/rows")
+
+    def run(name: str) -> None:
+        group = spark.read.schema(rows.schema).parquet(f"{folder}/rows/group={name}")
+        first = group.select(*keys).first()
+        key_columns = {key: F.lit(first[key]).cast(group.schema[key].dataType) for key in keys}
+        job(group).withColumns(key_columns).write.parquet(f"{folder}/results/group={name}")
+
+    run_side_by_side(spark, run, names_in(spark, f"{folder}/rows", "group="))
+    return spark.read.parquet(f"{folder}/results").drop("group")
+
+
+def run_side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], arguments: Sequence[T]) -> list[R]:
+    """Submit independent jobs together. Iterative fits leave executors idle between their steps."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        return [each.result() for each in running]
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key: by broadcast if it is small, else with hot keys salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    rows, lookup = co_partition(rows, lookup, keys)
+    # The hint keeps Spark from broadcasting on an estimate that does not count the salted copies.
+    return rows.join(lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def co_partition(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Partition both sides by the keys and a new column `salt`.
+
+    The salt cuts each oversized group into pieces that fit a task. Its lookup row is copied for each piece.
+    """
+    n_tasks, oversized = _measure(rows, keys)
+    n_pieces = F.coalesce("_pieces", F.lit(1))
+    salts = F.pmod(F.xxhash64(*rows.columns), n_pieces), F.explode(F.sequence(F.lit(0), n_pieces - 1))
+
+    def salted(side: DataFrame, salt) -> DataFrame:
+        if oversized is None:
+            return side.repartition(n_tasks, *keys).withColumn("salt", F.lit(0))
+        sized = side.join(oversized, F.xxhash64(*keys) == F.col("_group"), "left")
+        return sized.select(*side.columns, salt.alias("salt")).repartition(n_tasks, *keys, "salt")
+
+    return salted(rows, salts[0]), salted(lookup, salts[1])
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table by the length of its rows as text, which also counts long ids and lists."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) < _setting(table.sparkSession, MAX_BROADCAST_BYTES)
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core and to keep each task's share of the rows bounded."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
+
+
+def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame | None]:
+    """A task count for the rows, and the key hashes of oversized groups with the pieces each needs."""
+    spark = rows.sparkSession
+    limit = _setting(spark, MAX_GROUP_ROWS)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).count()
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    n_tasks = task_count(spark, n_rows or 0)
+    if (largest or 0) <= limit:
+        return n_tasks, None
+    pieces = F.ceil(F.col("count") / limit).alias("_pieces")
+    oversized = materialize(sizes.where(F.col("count") > limit).select("_group", pieces))
+    return n_tasks, F.broadcast(oversized) if fits_broadcast(oversized) else oversized
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(DEFAULTS[name])))

@@ -1,0 +1,98 @@
+"""Shared storage: where intermediate data goes, and how finished work is marked."""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them.
+
+    A cluster has to name it. Only a local session falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="meterlens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path within the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, so that neither reuse nor a lost executor repeats the work."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def store(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Write the Parquet table `output/name`, replacing an earlier one, and return what it holds.
+
+    Without `output`, the table goes to a new place in the shared folder.
+    """
+    spark = rows.sparkSession
+    path = f"{output}/{name}" if output else new_folder(spark, name)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None], version: str = "") -> str:
+    """Call `write(path)` unless that has already run to its end for this `version`. Returns the path.
+
+    The mark is set last, so a half-written folder is never taken for complete.
+    """
+    mark = f"{path}/_COMPLETE{version}"
+    if not exists(spark, mark):
+        write(path)
+        touch(spark, mark)
+    return path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folders."""
+    file_system, location = _resolve(spark, path)
+    file_system.create(location).close()
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows `prefix` in the names of a folder's entries. Empty if there is no such folder."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark would assume for it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when files are added to, removed from or replaced under a path."""
+    file_system, location = _resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return f"{full_uri(spark, path)} {summary.getFileCount()} {summary.getLength()} {changed_at}"
+
+
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and path, so that marks work wherever Spark itself can write."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
