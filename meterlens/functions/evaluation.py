@@ -1,0 +1,13 @@
+"""Control over how often Spark evaluates an expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(**columns: Column) -> Column:
+    """Select costly columns such that later conditions use their values.
+
+    Spark copies the expressions of a plain projection into every filter that it pushes through it,
+    and so would parse a line once per condition. It pushes nothing through a generator.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

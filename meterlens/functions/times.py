@@ -24,17 +24,13 @@ def slot_time(code: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """A real time written exactly as `yyyy-MM-dd HH:mm:ss`, else null."""
-    hour, minute, second = (text.substr(start, 2).try_cast("bigint") for start in (12, 15, 18))
-    day = F.unix_date(text.substr(1, 10).try_cast("date")).cast("bigint")
-    return F.when(
-        text.rlike(rf"\A{_DATE} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"),
-        F.timestamp_seconds(day * DAY_SECONDS + hour * HOUR_SECONDS + minute * 60 + second),
-    )
+    seconds = (text.try_cast("timestamp_ntz") - _start_of_1970()).cast("bigint")
+    return F.when(text.rlike(rf"\A{_DATE} \d\d:\d\d:\d\d\z"), F.timestamp_seconds(seconds))
 
 
 def format_time(ts: Column) -> Column:
     """The inverse of `parse_time`."""
-    return F.timestamp_add("SECOND", F.unix_seconds(ts), F.lit("1970-01-01").cast("timestamp_ntz")).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), _start_of_1970()).cast("string")
 
 
 def parse_day(text: Column) -> Column:
@@ -63,3 +59,7 @@ def hour_of_day(ts: Column) -> Column:
 
 def day_of(ts: Column) -> Column:
     return F.date_from_unix_date(period_no(ts, DAY_SECONDS).cast("int"))
+
+
+def _start_of_1970() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.functions.evaluation import computed_once
 from meterlens.functions.numbers import has_finite_values
 from meterlens.functions.profile import N_FEATURES
 from meterlens.functions.vectors import array_of, collect_in_order, squared_distances, sum_of
@@ -27,12 +28,10 @@ def is_usable() -> Column:
 
 def with_nearest_centre(rows: DataFrame, point: str = "features", length: int = N_FEATURES) -> DataFrame:
     """Replace `centres` by the position of the nearest, the first on ties, and the squared distance to it."""
-    return (
-        rows.withColumn("_distances", squared_distances(point, "centres", length))
-        .withColumn("sq_distance", F.array_min("_distances"))
-        .withColumn("cluster_no", (F.array_position("_distances", F.col("sq_distance")) - 1).cast("int"))
-        .drop("_distances", "centres")
-    )
+    shortest = F.array_min("_distances")
+    nearest = computed_once(cluster_no=(F.array_position("_distances", shortest) - 1).cast("int"), sq_distance=shortest)
+    measured = rows.withColumn("_distances", squared_distances(point, "centres", length))
+    return measured.select("*", nearest).drop("_distances", "centres")
 
 
 def assign(days: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:

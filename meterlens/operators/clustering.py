@@ -13,7 +13,7 @@ from meterlens.learners import components, kmeans
 from meterlens.learners.kmeans import Clustering
 from meterlens.operators import pooled
 from meterlens.operators.centres import with_nearest_centre
-from meterlens.operators.skew import Groups, as_matrix, for_each_group
+from meterlens.operators.skew import Groups, as_matrix, for_each_group, small_table
 
 METER = ("meter_id",)
 
@@ -97,4 +97,4 @@ def _as_columns(clusterings: list[Clustering]) -> dict[str, list]:
 
 
 def _as_table(days: DataFrame, clusterings: list[Clustering]) -> DataFrame:
-    return days.sparkSession.createDataFrame(list(zip(*_as_columns(clusterings).values())), _MODEL_COLUMNS)
+    return small_table(days.sparkSession, _as_columns(clusterings), _MODEL_COLUMNS)

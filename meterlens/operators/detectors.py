@@ -44,9 +44,7 @@ def is_suspect() -> Column:
     return F.col("score") > ALARM_THRESHOLD
 
 
-def fit_and_score(
-    samples: DataFrame, keys: Sequence[str], detectors: Sequence[Detector], seed: int = DEFAULT_SEED
-) -> Groups:
+def fit_and_score(samples: Groups, detectors: Sequence[Detector], seed: int = DEFAULT_SEED) -> Groups:
     """Train every detector on each group's training rows and score the group's other rows.
 
     `score` is the estimated probability of tampering. It is null for a group without training rows,
@@ -79,8 +77,9 @@ def fit_and_score(
 
         return reduce(lambda a, b: a.unionByName(b), run_side_by_side(group.sparkSession, scores, detectors))
 
-    groups = Groups.of(samples.select(*keys, "sample_id", "true_label", "is_train", "features"), keys)
-    return groups.apply(in_task, _SCORE_COLUMNS, lambda rows: for_each_group(rows, keys, across_cluster))
+    keys = samples.keys
+    needed = samples.transform(lambda rows: rows.select(*keys, "sample_id", "true_label", "is_train", "features"))
+    return needed.apply(in_task, _SCORE_COLUMNS, lambda rows: for_each_group(rows, keys, across_cluster))
 
 
 def in_sample_order(group: pa.Table) -> pa.Table:

@@ -12,6 +12,7 @@ from meterlens.operators.detectors import Detector, fit_and_score
 from meterlens.operators.profiles import with_features, without_features
 from meterlens.operators.quality import measure_groups
 from meterlens.operators.samples import balanced_samples, split_at_random
+from meterlens.operators.skew import Groups
 from meterlens.sources.storage import store
 from meterlens.sources.tables import MEASURES
 
@@ -23,16 +24,15 @@ _DETECTOR = ("feature_set", "model")
 _CLUSTERED_METER = ("meter_id", "k", "silhouette")
 
 
-def evaluate(
-    samples: DataFrame, keys: Sequence[str], detectors: Sequence[Detector], seed: int = DEFAULT_SEED
-) -> DataFrame:
+def evaluate(samples: Groups, detectors: Sequence[Detector], seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per group and detector with its test `accuracy`, `auroc` and `auprc`, null where undefined.
 
     `n_days` counts the group's honest samples; `n_train` and `n_test` count all.
     """
-    measured = measure_groups(fit_and_score(samples, keys, detectors, seed), *_DETECTOR)
+    keys = samples.keys
+    measured = measure_groups(fit_and_score(samples, detectors, seed), *_DETECTOR)
     names = (F.struct(*(F.lit(getattr(each, name)).alias(name) for name in _DETECTOR)) for each in detectors)
-    groups = samples.groupBy(*keys).agg(
+    groups = samples.rows().groupBy(*keys).agg(
         F.count_if(F.col("true_label") == 0).alias("n_days"),
         F.count_if("is_train").alias("n_train"),
         F.count_if(~F.col("is_train")).alias("n_test"),
@@ -45,7 +45,7 @@ def evaluate_meters(
     days: DataFrame, detectors: Sequence[Detector], seed: int = DEFAULT_SEED, split_key: Sequence[str] = SPLIT_ROWS
 ) -> DataFrame:
     """`evaluate` each meter on its valid days and a tampered copy of each."""
-    return evaluate(split_at_random(balanced_samples(days, seed), *split_key, seed=seed), ["meter_id"], detectors, seed)
+    return evaluate(_tamper_and_split(days, ["meter_id"], split_key, seed), detectors, seed)
 
 
 def evaluate_clusters(
@@ -58,8 +58,7 @@ def evaluate_clusters(
     """
     labelled = label_days(with_features(days), seed, on_components=on_components)
     clustered = store(without_features(labelled), None, "clustered_days")
-    samples = split_at_random(balanced_samples(clustered, seed), *SPLIT_ROWS, seed=seed)
-    return evaluate(samples, [*_CLUSTERED_METER, "cluster_no"], detectors, seed)
+    return evaluate(_tamper_and_split(clustered, [*_CLUSTERED_METER, "cluster_no"], SPLIT_ROWS, seed), detectors, seed)
 
 
 def weight_by_cluster_size(results: DataFrame) -> DataFrame:
@@ -93,3 +92,8 @@ def one_list_per_metric(results: DataFrame, models: Sequence[str]) -> DataFrame:
         )
         .select("meter_id", "n_days", "k", "silhouette", "n_per_k", *metrics)
     )
+
+
+def _tamper_and_split(days: DataFrame, keys: Sequence[str], split_key: Sequence[str], seed: int) -> Groups:
+    groups = Groups.of(days, keys)
+    return groups.transform(lambda rows: split_at_random(balanced_samples(rows, seed), *split_key, seed=seed))

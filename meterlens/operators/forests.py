@@ -3,8 +3,6 @@
 A row holds the flattened arrays of `learners.trees.Trees`, whichever way the forest was trained.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +14,30 @@ from meterlens.learners.trees import Trees
 from meterlens.operators import pooled
 from meterlens.operators.detectors import in_sample_order
 from meterlens.operators.samples import balanced_samples
-from meterlens.operators.skew import Groups, as_matrix, co_partition, for_each_group
+from meterlens.operators.skew import Groups, as_matrix, co_partition, for_each_group, small_table
 from meterlens.sources.storage import new_folder
 
 _FOREST_COLUMNS = "n_history bigint, feature array<int>, threshold array<double>, leaf array<double>"
+_SCORE_COLUMNS = "n_history bigint, score double"
 
 
 def fit_forests(history: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train each meter's forest to tell its valid days, `n_history` of them, from tampered copies."""
 
-    def in_task(meter: pa.Table) -> dict[str, Sequence]:
+    def as_row(forest: Trees, n_samples: int) -> dict[str, list]:
+        return {"n_history": [n_samples // 2], **{name: [part.ravel()] for name, part in forest._asdict().items()}}
+
+    def in_task(meter: pa.Table) -> dict[str, list]:
         meter = in_sample_order(meter)
         labels = meter["true_label"].to_numpy().astype(float)
-        forest = trees.fit_random_forest(as_matrix(meter["features"]), labels, seed)
-        return {"n_history": [len(meter) // 2], **{name: [part.ravel()] for name, part in forest._asdict().items()}}
+        return as_row(trees.fit_random_forest(as_matrix(meter["features"]), labels, seed), len(meter))
 
     def across_cluster(meter: DataFrame) -> DataFrame:
         spark = meter.sparkSession
         forest = as_trees(spark, pooled.fit_classifier(meter, "rfc", seed=seed).stages[0])
-        return spark.createDataFrame([(meter.count() // 2, *(part.ravel().tolist() for part in forest))], _FOREST_COLUMNS)
+        return small_table(spark, as_row(forest, meter.count()), _FOREST_COLUMNS)
 
-    samples = balanced_samples(history, seed).select("meter_id", "sample_id", "true_label", "features")
-    meters = Groups.of(samples, ["meter_id"])
+    meters = Groups.of(history, ["meter_id"]).transform(lambda days: balanced_samples(days, seed))
     return meters.apply(in_task, _FOREST_COLUMNS, lambda rows: for_each_group(rows, meters.keys, across_cluster)).rows()
 
 
@@ -57,7 +57,7 @@ def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
         return scored.append_column("score", pa.array(scores, pa.float64()))
 
     pieces, copies = (side.groupBy("meter_id", "salt") for side in co_partition(days, forests, ["meter_id"]))
-    return pieces.cogroup(copies).applyInArrow(score, StructType([*kept, *StructType.fromDDL("n_history bigint, score double")]))
+    return pieces.cogroup(copies).applyInArrow(score, StructType([*kept, *StructType.fromDDL(_SCORE_COLUMNS)]))
 
 
 def as_trees(spark: SparkSession, model: RandomForestClassificationModel) -> Trees:

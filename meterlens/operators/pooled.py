@@ -1,7 +1,7 @@
 """MLlib fits over all rows given: the whole fleet, or one group that is too large for a task."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
@@ -16,18 +16,21 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, PCAModel, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.learners import kmeans, network, trees
 from meterlens.learners.components import N_COMPONENTS
 from meterlens.operators.skew import run_side_by_side, task_count
+from meterlens.sources.storage import cached, materialize
 
 _COMPONENT_COLUMNS = "component_no int, variance double, variance_share double, loadings array<double>"
 # Telling MLlib that there are two classes saves it a pass over the labels.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _THOROUGH_INIT_STEPS = 20
+# A fit runs hundreds of short stages, in which a smaller task would be all overhead.
+_MIN_ROWS_PER_TASK = 5000
 
 
 def fit_classifier(
@@ -37,15 +40,14 @@ def fit_classifier(
 
     With only one class to learn from, every score is that class; with no rows, it is null.
     """
-    n_rows, tampered_share, width = training.agg(F.count("*"), F.avg("true_label"), F.max(F.size("features"))).first()
+    n_rows, tampered_share = training.agg(F.count("*"), F.avg("true_label")).first()
     if tampered_share in (None, 0, 1):
         constant = "NULL" if tampered_share is None else tampered_share
         return PipelineModel([SQLTransformer(statement=f"SELECT *, double({constant}) AS score FROM __THIS__")])
-    # Bagging and binning draw by position, so positions must follow from the training rows alone.
-    placed = training.repartition(task_count(training.sparkSession, n_rows), "sample_id")
-    ordered = placed.sortWithinPartitions("sample_id", "true_label")
-    with _cached(_with_vector(ordered).select("vector", F.col("true_label").alias("label", metadata=_BINARY_LABEL))) as rows:
-        return PipelineModel([_classifier(model, [width, *hidden, 2], seed).fit(rows)])
+    ordered = _in_fixed_order(training, n_rows, F.xxhash64("sample_id", "true_label"))
+    label = F.col("true_label").alias("label", metadata=_BINARY_LABEL)
+    rows = materialize(_with_vector(ordered).select("vector", label))
+    return PipelineModel([_classifier(model, [len(rows.first().vector), *hidden, 2], seed).fit(rows)])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def principal_components(rows: DataFrame) -> DataFrame:
     """The leading components of `features` with their variance. Empty for fewer than two rows."""
     components = []
     if has_components(rows):
-        with _cached(_with_vector(rows).select("vector")) as vectors:
+        with cached(_with_vector(rows).select("vector")) as vectors:
             total = float(vectors.agg(Summarizer.variance(F.col("vector"))).first()[0].toArray().sum())
             model = _fit_components(vectors)
         shares = model.explainedVariance.toArray().tolist() if total else [None] * N_COMPONENTS
@@ -81,7 +83,7 @@ def with_projection(rows: DataFrame, name: str) -> DataFrame:
     """
     if not has_components(rows):
         return rows.withColumn(name, F.lit(None).cast("array<double>"))
-    with _cached(_with_vector(rows).select("vector")) as vectors:
+    with cached(_with_vector(rows).select("vector")) as vectors:
         model = _fit_components(vectors)
     return model.transform(_with_vector(rows)).withColumn(name, vector_to_array("reduced")).drop("vector", "reduced")
 
@@ -91,11 +93,10 @@ def sweep(rows: DataFrame, column: str = "features", seed: int = DEFAULT_SEED) -
     spark, n_rows = rows.sparkSession, rows.count()
     if not n_rows:
         return []
-    place = F.xxhash64(*rows.columns)
-    ordered = rows.repartition(task_count(spark, n_rows), place).sortWithinPartitions(place)
-    with _cached(ordered.select(array_to_vector(column).alias("vector"))) as vectors:
-        fits = run_side_by_side(spark, lambda k: _cluster(vectors, k, seed), range(2, kmeans.MAX_K + 1))
-        mean, variance = vectors.agg(Summarizer.metrics("mean", "variance").summary(F.col("vector"))).first()[0]
+    ordered = _in_fixed_order(rows, n_rows, F.xxhash64(*rows.drop(column).columns))
+    vectors = materialize(ordered.select(array_to_vector(column).alias("vector")))
+    fits = run_side_by_side(spark, lambda k: _cluster(vectors, k, seed), range(2, kmeans.MAX_K + 1))
+    mean, variance = vectors.agg(Summarizer.metrics("mean", "variance").summary(F.col("vector"))).first()[0]
     cost = variance.toArray().sum() * (n_rows - 1)
     whole = kmeans.Clustering(np.array([mean.toArray()]), np.array([n_rows]), np.array([cost]), 0.0)
     return [whole, *filter(None, fits)]
@@ -135,18 +136,15 @@ def _classifier(model: str, layers: list[int], seed: int) -> Estimator:
     raise ValueError(f"Unknown model {model!r}.")
 
 
+def _in_fixed_order(rows: DataFrame, n_rows: int, place: Column) -> DataFrame:
+    """MLlib draws by position. Placing rows by a hash of their key makes a fit independent of the input's layout."""
+    n_tasks = min(task_count(rows.sparkSession, n_rows), math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    return rows.repartition(n_tasks, place).sortWithinPartitions(place)
+
+
 def _fit_components(vectors: DataFrame) -> PCAModel:
     return PCA(k=N_COMPONENTS, inputCol="vector", outputCol="reduced").fit(vectors)
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", array_to_vector("features"))
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand during an iterative fit. Their lineage stays, so a lost block is recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.functions.evaluation import computed_once
 from meterlens.functions.numbers import is_finite
 from meterlens.functions.profile import HOURS, STATISTICS, daily_energy, is_complete, is_valid, zero_hours
 from meterlens.functions.text import parse_power
@@ -91,11 +92,8 @@ def without_features(days: DataFrame) -> DataFrame:
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
     """Add `profile_day` and `power` to the lines of a profile CSV. Malformed text gives nulls."""
-    parsed = F.struct(
-        parse_day(F.col("date_text")).alias("profile_day"), parse_power(F.col("power_text")).alias("power")
-    )
-    # Spark would copy a plain projection into every later condition and parse each line many times.
-    return lines.select("*", F.inline(F.array(parsed)))
+    parsed = computed_once(profile_day=parse_day(F.col("date_text")), power=parse_power(F.col("power_text")))
+    return lines.select("*", parsed)
 
 
 def rejection_reason() -> Column:

@@ -6,6 +6,7 @@ A reading's power is finite or null. A line without a meter or a time is rejecte
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlens.functions.evaluation import computed_once
 from meterlens.functions.numbers import finite_or_null
 from meterlens.functions.text import is_coded_file, meter_of_file
 from meterlens.functions.times import SLOT_CODE_RANGE, day_of, parse_time, slot_time
@@ -28,13 +29,12 @@ def rejected_coded_lines(lines: DataFrame) -> DataFrame:
 
 def decode_meter_lines(lines: DataFrame) -> DataFrame:
     """Readings from the accepted lines of meter files. A meter's files are pooled, whatever their year."""
-    reading = F.struct(
-        meter_of_file(F.col("file_path")).alias("meter_id"),
-        parse_time(F.col("time_text")).alias("ts"),
-        finite_or_null(F.col("power")).alias("power"),
+    reading = computed_once(
+        meter_id=meter_of_file(F.col("file_path")),
+        ts=parse_time(F.col("time_text")),
+        power=finite_or_null(F.col("power")),
     )
-    # Spark would push the filter through a plain projection and parse every line twice.
-    return lines.select(F.inline(F.array(reading))).dropna(subset=["meter_id", "ts"])
+    return lines.select(reading).dropna(subset=["meter_id", "ts"])
 
 
 def rejected_meter_lines(lines: DataFrame) -> DataFrame:

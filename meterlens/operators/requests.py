@@ -42,8 +42,8 @@ def requested_series(requests: DataFrame, profiles: DataFrame, seed: int = DEFAU
     attacks = F.array_prepend(F.coalesce(F.try_element_at(named, F.col("pattern_name")), F.array()), Attack.NONE.value)
     found = find_profiles(requests, profiles).withColumn("normal_power", F.col("power"))
     tampered = tamper(complete_days(found), F.explode(attacks), seed, "request_id")
-    hours = tampered.select("request_id", "attack", "normal_power", F.posexplode("power").alias("hour_no", "power"))
-    return hours.selectExpr("request_id", "attack", "hour_no", "normal_power[hour_no] AS normal_power", "power")
+    hours = tampered.select("*", F.posexplode(F.arrays_zip("normal_power", "power")).alias("hour_no", "hour"))
+    return hours.select("request_id", "attack", "hour_no", "hour.*")
 
 
 def find_metrics(requests: DataFrame, unclustered: DataFrame, clustered: DataFrame) -> DataFrame:

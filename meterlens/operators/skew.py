@@ -8,7 +8,7 @@ it has been measured. Nothing is dropped or sampled when it turns out too large.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,24 +33,29 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows divided by the size of their group. `oversized` is None when every group fits a task."""
+    """Rows divided by the size of their group.
+
+    `ordinary` is partitioned by the keys. `oversized` is None when every group fits a task.
+    """
 
     keys: tuple[str, ...]
     ordinary: DataFrame
     oversized: DataFrame | None
-    n_tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
-        n_tasks, oversized = _measure(rows, keys)
-        if oversized is None:
-            return cls(tuple(keys), rows, None, n_tasks)
-        listed = F.xxhash64(*keys) == F.col("_group")
-        return cls(tuple(keys), rows.join(oversized, listed, "anti"), rows.join(oversized, listed, "semi"), n_tasks)
+        n_tasks, too_large = _measure(rows, keys)
+        ordinary, oversized = rows, None
+        if too_large is not None:
+            listed = F.xxhash64(*keys) == F.col("_group")
+            ordinary, oversized = rows.join(too_large, listed, "anti"), rows.join(too_large, listed, "semi")
+        # Training costs far more per byte than adaptive execution assumes, so the task count is fixed.
+        return cls(tuple(keys), ordinary.repartition(n_tasks, *keys), oversized)
 
-    def transform(self, ordinary: Transform, oversized: Transform) -> "Groups":
-        large = None if self.oversized is None else oversized(self.oversized)
-        return replace(self, ordinary=ordinary(self.ordinary), oversized=large)
+    def transform(self, ordinary: Transform, oversized: Transform | None = None) -> "Groups":
+        """Transform both parts, by default alike. Rows that are added here do not pass through the shuffle."""
+        large = None if self.oversized is None else (oversized or ordinary)(self.oversized)
+        return Groups(self.keys, ordinary(self.ordinary), large)
 
     def apply(self, in_task: InTask, columns: StructType | str, across_cluster: Transform) -> "Groups":
         """Compute the same result in two ways.
@@ -67,9 +72,8 @@ class Groups:
             n_rows = len(next(iter(result.values())))
             return pa.table({**result, **{key: pa.repeat(group[key][0], n_rows) for key in keys}}, arrow_schema)
 
-        # Training costs far more per byte than adaptive execution assumes, so the task count is fixed.
         return self.transform(
-            lambda rows: rows.repartition(self.n_tasks, *keys).groupBy(*keys).applyInArrow(with_keys, schema),
+            lambda rows: rows.groupBy(*keys).applyInArrow(with_keys, schema),
             lambda rows: across_cluster(rows).select(*schema.names),
         )
 
@@ -77,6 +81,12 @@ class Groups:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
 
+def small_table(spark: SparkSession, values: Mapping[str, Sequence], columns: str) -> DataFrame:
+    """A few rows of model parameters, given the way `Groups.apply` takes them."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.table(values, to_arrow_schema(schema)), schema)
+
+
 def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, one row per list."""
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)

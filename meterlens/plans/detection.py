@@ -10,6 +10,7 @@ from meterlens.operators.detectors import Detector, fit_and_score, is_suspect
 from meterlens.operators.ordering import descending_ranks
 from meterlens.operators.profiles import complete_days, select_profiles, with_features
 from meterlens.operators.samples import FIRST_TEST_DAY, balanced_samples, split_by_time
+from meterlens.operators.skew import Groups
 from meterlens.plans.inputs import load_labelled_samples, load_profiles
 from meterlens.sources.storage import materialize, store
 from meterlens.sources.tables import TREE_MODELS
@@ -38,7 +39,7 @@ def fleet_mlp(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_T
 def meter_tree_predictions(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Train three tree models per meter on its earlier labelled days and score each of its later days."""
     samples = split_by_time(load_labelled_samples(spark, data_dir), first_test_day)
-    scored = fit_and_score(samples, ["meter_id"], [Detector(model) for model in TREE_MODELS]).rows()
+    scored = fit_and_score(Groups.of(samples, ["meter_id"]), [Detector(model) for model in TREE_MODELS]).rows()
     return scored.select("sample_id", "model", "meter_id", "true_label", "score", _prediction())
 
 
@@ -49,7 +50,7 @@ def routed_cluster_predictions(spark: SparkSession, data_dir: str, first_test_da
     # A meter without honest training days has no clusters, and nothing to train.
     routed = store(centres.assign(samples, models, "left"), None, "routed_days")
     routed = routed.where("cluster_no IS NOT NULL OR NOT is_train")
-    scored = fit_and_score(routed, ["meter_id", "cluster_no"], [Detector("rfc")]).rows()
+    scored = fit_and_score(Groups.of(routed, ["meter_id", "cluster_no"]), [Detector("rfc")]).rows()
     return scored.select("sample_id", "meter_id", "true_label", "cluster_no", "score", _prediction())
 
 
@@ -69,7 +70,7 @@ def rank_suspect_meters(spark: SparkSession, data_dir: str, first_new_day: date
     unlabelled = new_days.withColumnRenamed("row_no", "sample_id").withColumn("is_train", F.lit(False))
     samples = training.unionByName(unlabelled, allowMissingColumns=True)
     flags = (
-        fit_and_score(samples, ["meter_id"], [Detector("gbt")])
+        fit_and_score(Groups.of(samples, ["meter_id"]), [Detector("gbt")])
         .rows()
         .groupBy("meter_id")
         .agg(F.count("*").alias("n_new"), F.count_if(is_suspect()).alias("n_flagged"))

@@ -13,9 +13,10 @@ from meterlens.operators import experiments, profiles, readings, resampling, res
 from meterlens.operators.detectors import FEATURE_SETS, Detector
 from meterlens.operators.requests import CLASSIFIERS, CLUSTERED, UNCLUSTERED
 from meterlens.operators.samples import split_at_random
+from meterlens.operators.skew import Groups
 from meterlens.plans.inputs import load_labelled_samples, load_profiles, load_valid_days
 from meterlens.sources.storage import fingerprint, materialize, new_folder, store, write_once
-from meterlens.sources.tables import MEASURES, SCHEMAS, TREE_METRICS, TREE_MODELS, table_path
+from meterlens.sources.tables import MEASURES, TREE_METRICS, TREE_MODELS, read_table, table_path
 from meterlens.sources.upsert import UpsertTable, by_meter_bucket, replace_by
 
 TREES = tuple(Detector(model) for model in TREE_MODELS)
@@ -34,7 +35,7 @@ def evaluate_trees(
 def evaluate_mlp(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure a neural network per meter, trained on the meter's already labelled days."""
     samples = split_at_random(load_labelled_samples(spark, data_dir), "sample_id", seed=seed)
-    measured = experiments.evaluate(samples, ["meter_id"], [Detector("mlp", hidden=(60, 10))], seed)
+    measured = experiments.evaluate(Groups.of(samples, ["meter_id"]), [Detector("mlp", hidden=(60, 10))], seed)
     summary = measured.selectExpr("meter_id", "n_train + n_test AS n_rows", "n_train", "n_test", "accuracy")
     return store(summary, output, "network_results")
 
@@ -124,7 +125,7 @@ def run_in_stages(spark: SparkSession, readings_path: str, output: str, seed: in
         return spark.read.parquet(path)
 
     def daily() -> DataFrame:
-        lines = spark.read.schema(SCHEMAS["coded_readings"]).parquet(readings_path)
+        lines = read_table(spark, readings_path, "coded_readings")
         return resampling.daily_profiles(readings.decode_coded_lines(lines))
 
     def validated() -> DataFrame:

@@ -51,14 +51,14 @@ def read_meter_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 def write_coded_files(rows: DataFrame, root: str) -> list[str]:
     """Turn archived lines back into coded files. Returns the folders that hold them."""
     fields = (F.coalesce(F.col(name).cast("string"), F.lit(_MISSING)) for name in ("meter_id", "slot_code", "power"))
-    return _write_files(rows.select(F.col("file_name").alias("path"), F.concat_ws(" ", *fields).alias("line")), root)
+    return _write_files(rows, "file_name", F.concat_ws(" ", *fields), root)
 
 
 def write_meter_files(rows: DataFrame, root: str) -> list[str]:
     """Turn archived lines back into meter files. Returns the folders that hold their year folders."""
     line = F.concat_ws(",", csv_field(F.col("time_text")), F.coalesce(F.col("power").cast("string"), F.lit("")))
     one_line = F.replace(F.replace(line, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
-    return _write_files(rows.select(F.col("file_path").alias("path"), one_line.alias("line")), root, YEAR_FOLDERS)
+    return _write_files(rows, "file_path", one_line, root, YEAR_FOLDERS)
 
 
 def _end_of_path(n_names: int) -> Column:
@@ -66,13 +66,13 @@ def _end_of_path(n_names: int) -> Column:
     return percent_decode(percent_decode(F.substring_index("_metadata.file_path", "/", -n_names)))
 
 
-def _write_files(lines: DataFrame, root: str, subfolders: Sequence[str] = ()) -> list[str]:
-    """Write each `line` to the file named by its `path`, which Spark's own writers cannot do.
+def _write_files(rows: DataFrame, name: str, line: Column, root: str, subfolders: Sequence[str] = ()) -> list[str]:
+    """Write each row's `line` to the file given in its column `name`, which Spark's own writers cannot do.
 
     Range partitioning keeps a small file whole and cuts a large one into pieces. Every task attempt
     has a folder of its own and reports it when done, so the output of failed attempts is never read.
     """
-    root_uri = full_uri(lines.sparkSession, root).replace("s3a://", "s3://", 1)
+    root_uri = full_uri(rows.sparkSession, root).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
@@ -88,9 +88,10 @@ def _write_files(lines: DataFrame, root: str, subfolders: Sequence[str] = ()) ->
                     file.write(b"\n")
         yield pa.record_batch({"folder": [folder]})
 
-    # The row's place in the input breaks ties, so that even copies of one line spread over tasks.
-    spread = lines.withColumn("place", F.monotonically_increasing_id()).repartitionByRange("path", "place")
-    written = spread.sortWithinPartitions("path").select("path", "line").mapInArrow(write, "folder string")
+    # The input partition breaks ties, so that even copies of one line spread over tasks.
+    spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(name, "_source")
+    lines = spread.sortWithinPartitions(name).select(F.col(name).alias("path"), line.alias("line"))
+    written = lines.mapInArrow(write, "folder string")
     return [f"{root}/{folder}" for (folder,) in written.collect()]
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlens.session import limit_generated_methods
+
 TREE_MODELS = ("dtc", "rfc", "gbt")
 # The suffix of a result column, and the measure it holds.
 MEASURES = {"acc": "accuracy", "auroc": "auroc", "auprc": "auprc"}
@@ -44,4 +46,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, which is a Parquet file or folder named `<name>.parquet` in `data_dir`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_table(spark, table_path(data_dir, name), name)
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet at any path, with the schema of the input table `name`. Every job starts here."""
+    limit_generated_methods(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlens.sources.storage import exists, names_in, touch
+from meterlens.sources.storage import cached, exists, names_in, touch
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -48,11 +48,11 @@ class UpsertTable:
         self._publish_staged()
         if self.has_applied(batch):
             return
-        touched = {part for (part,) in changes.select(self.partition.cast("string")).distinct().collect()}
-        present = sorted(touched.intersection(names_in(self.spark, f"{self.path}/rows", "part=")))
-        stored = self._read(*(f"{self.path}/rows/part={part}" for part in present))
-        merged = merge(stored, changes).select(*self.schema.names, self.partition.alias("part"))
-        merged.write.mode("overwrite").parquet(f"{self.path}/staged")
+        with cached(changes):
+            touched = {part for (part,) in changes.select(self.partition.cast("string")).distinct().collect()}
+            present = sorted(touched.intersection(names_in(self.spark, f"{self.path}/rows", "part=")))
+            stored = self._read(*(f"{self.path}/rows/part={part}" for part in present))
+            merge(stored, changes).select(*self.schema.names).write.parquet(f"{self.path}/staged", "overwrite")
         touch(self.spark, f"{self.path}/staged/_BATCH-{batch}")
         self._publish_staged()
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.sources.storage import write_once
-from meterlens.sources.tables import SCHEMAS, load_table, table_path
+from meterlens.sources.tables import SCHEMAS, load_table, read_table, table_path
 
 N_BATCHES = 3
 
@@ -24,6 +24,6 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, n_b
 
     if len(table.inputFiles()) < n_batches:
         path = write_once(spark, f"{output}/inbox", write_pieces)
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    n_files = len(read_table(spark, path, name).inputFiles())
     files_per_batch = min(max(n_files // n_batches, 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
