@@ -16,9 +16,7 @@ def parse_power(text: Column) -> Column:
     bare = F.replace(F.replace(text, F.lit("[")), F.lit("]"))
     # A cast would also accept `inf`, `0x1p3` or `2f`. Each of those needs a character that no decimal has.
     pieces = F.split(F.regexp_replace(bare, r"[^-+.,0-9eE\s]", "?"), ",")
-    return F.when(text.rlike(r"\A[\[\]\s]*\z"), F.array().cast("array<double>")).otherwise(
-        F.transform(pieces, lambda piece: piece.try_cast("double"))
-    )
+    return F.when(text.rlike(r"\A[\[\]\s]*\z"), F.array()).otherwise(pieces.try_cast("array<double>"))
 
 
 def format_power(power: Column) -> Column:

@@ -8,5 +8,5 @@ N_COMPONENTS = 10
 def project(x: np.ndarray) -> np.ndarray:
     """Rows expressed in their own leading components. As in MLlib, the result is not centred."""
     centred = x - x.mean(axis=0)
-    _, axes = np.linalg.eigh(np.nan_to_num(centred.T @ centred, posinf=0.0, neginf=0.0))
+    _, axes = np.linalg.eigh(centred.T @ centred)
     return np.einsum("ij,jk->ik", x, axes[:, ::-1][:, :N_COMPONENTS])

@@ -12,12 +12,13 @@ from meterlens.functions.numbers import has_finite_values
 from meterlens.functions.profile import N_FEATURES
 from meterlens.functions.vectors import array_of, collect_in_order, squared_distances, sum_of
 from meterlens.learners import kmeans
-from meterlens.operators.skew import Groups, as_matrix, join_lookup
+from meterlens.operators.skew import Groups, as_matrix, join_lookup, small_table, spread_evenly
 from meterlens.sources.storage import materialize
 
 REFIT_ITERATIONS = 20
 
 _CLUSTER_KEY = ["meter_id", "cluster_no"]
+_REFIT_COLUMNS = "centres array<array<double>>, n_per_k array<bigint>"
 
 
 def is_usable() -> Column:
@@ -57,15 +58,13 @@ def silhouettes(assigned: DataFrame) -> DataFrame:
         F.avg(sum_of("pow(features[{i}], 2)", N_FEATURES)).alias("mean_square"),
     )
     spread = F.greatest(F.col("mean_square") - sum_of("pow(mean[{i}], 2)", N_FEATURES), F.lit(0.0))
-    meters = (
-        clusters.withColumn("spread", spread)
-        .groupBy("meter_id")
-        .agg(*(collect_in_order("cluster_no", name).alias(f"{name}s") for name in ("cluster_no", "size", "mean", "spread")))
-    )
+    lists = (collect_in_order("cluster_no", name).alias(f"{name}s") for name in ("cluster_no", "size", "mean"))
+    meters = clusters.groupBy("meter_id").agg(*lists, collect_in_order("cluster_no", spread).alias("spreads"))
+    to_means = squared_distances("features", "means", N_FEATURES)
     days = (
         join_lookup(assigned, materialize(meters), ["meter_id"])
         .withColumn("own", (F.array_position("cluster_nos", F.col("cluster_no")) - 1).cast("int"))
-        .withColumn("gaps", F.zip_with(squared_distances("features", "means", N_FEATURES), "spreads", lambda a, b: a + b))
+        .withColumn("gaps", F.zip_with(to_means, "spreads", lambda to_mean, spread: to_mean + spread))
         .selectExpr(
             "meter_id",
             "size(sizes) AS n_clusters",
@@ -86,9 +85,8 @@ def refit(days: DataFrame, models: DataFrame, iterations: int = REFIT_ITERATIONS
 
     Adds `n_per_k`, the days that each centre had in the last iteration; it is null for unusable models.
     """
-    usable = _usable(models)
     # A model travels with its meter's days as one more row, instead of being joined to each of them.
-    rows = days.unionByName(usable, allowMissingColumns=True)
+    rows = days.unionByName(_usable(models), allowMissingColumns=True)
 
     def in_task(meter: pa.Table) -> dict[str, Sequence]:
         saved, points = meter["centres"].drop_null().to_pylist(), meter["features"].drop_null()
@@ -97,35 +95,41 @@ def refit(days: DataFrame, models: DataFrame, iterations: int = REFIT_ITERATIONS
         centres, labels = kmeans.lloyd(as_matrix(points), np.array(saved[0]), iterations)
         return {"centres": [centres.tolist()], "n_per_k": [np.bincount(labels, minlength=len(centres))]}
 
-    def across_cluster(meters: DataFrame) -> DataFrame:
-        is_model = F.col("centres").isNotNull()
-        return _lloyd_by_aggregation(meters.where(~is_model).drop("centres"), meters.where(is_model), iterations)
+    def across_cluster(meter: DataFrame) -> DataFrame:
+        saved = meter.dropna(subset=["centres"]).select("centres").take(1)
+        points = meter.dropna(subset=["features"]).drop("centres")
+        fits = [_lloyd_across_cluster(points, np.array(centres), iterations) for (centres,) in saved]
+        values = {"centres": [centres.tolist() for centres, _ in fits], "n_per_k": [sizes for _, sizes in fits]}
+        return small_table(meter.sparkSession, values, _REFIT_COLUMNS)
 
-    columns = "centres array<array<double>>, n_per_k array<bigint>"
-    refitted = Groups.of(rows, ["meter_id"]).apply(in_task, columns, across_cluster).rows()
+    meters = Groups.of(rows, ["meter_id"])
+    refitted = meters.apply(in_task, across_cluster, _REFIT_COLUMNS).rows()
     return refitted.unionByName(models.where(~is_usable()).select("meter_id", "centres"), allowMissingColumns=True)
 
 
-def _lloyd_by_aggregation(days: DataFrame, models: DataFrame, iterations: int) -> DataFrame:
-    """Lloyd's iterations for meters of any size. MLlib's k-means cannot start from given centres."""
-    days, models = materialize(days), materialize(models.select("meter_id", "centres"))
-    # Means differ in their last digits from one pass to the next, so convergence is read off the members.
-    members = F.bit_xor(F.xxhash64(*days.columns))
-    totals = F.count("*").alias("n_days"), _mean_features().alias("mean"), members.alias("members")
-    assignment = None
+def _lloyd_across_cluster(days: DataFrame, centres: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+    """The moved centres and their sizes, by one aggregation per iteration. MLlib cannot start from given centres."""
+    days = materialize(spread_evenly(days.select("features", F.xxhash64(*days.columns).alias("id")), "id"))
+    # Means differ in their last digits from pass to pass, so convergence is read off a hash of the members.
+    totals = F.count("*"), _mean_features(), F.bit_xor("id")
+    sizes, members = np.zeros(len(centres), dtype=np.int64), {}
     for _ in range(iterations):
-        moved = totals_per_centre(days, models, *totals).groupBy("meter_id")
-        models = materialize(
-            moved.agg(
-                collect_in_order("cluster_no", F.coalesce("mean", "centre")).alias("centres"),
-                collect_in_order("cluster_no", F.coalesce("n_days", F.lit(0))).alias("n_per_k"),
-                F.bit_xor(F.xxhash64("cluster_no", "n_days", "members")).alias("members"),
-            )
-        )
-        previous, assignment = assignment, models.agg(F.bit_xor("members")).first()[0]
-        if assignment == previous:
+        clusters = days.groupBy(_nearest_of(centres)).agg(*totals).collect()
+        centres, sizes, previous, members = centres.copy(), np.zeros_like(sizes), members, {}
+        for cluster_no, *values in clusters:
+            sizes[cluster_no], centres[cluster_no], members[cluster_no] = values
+        if members == previous:
             break
-    return models
+    return centres, sizes
+
+
+def _nearest_of(centres: np.ndarray) -> Column:
+    """NumPy finds the nearest of fixed centres several times faster than an array lambda, which adds up in a loop."""
+
+    def nearest(features: pa.Array) -> pa.Array:
+        return pa.array(kmeans.nearest(as_matrix(features), centres))
+
+    return F.arrow_udf(nearest, "bigint")("features")
 
 
 def _usable(models: DataFrame) -> DataFrame:

@@ -13,9 +13,7 @@ from meterlens.learners import components, kmeans
 from meterlens.learners.kmeans import Clustering
 from meterlens.operators import pooled
 from meterlens.operators.centres import with_nearest_centre
-from meterlens.operators.skew import Groups, as_matrix, for_each_group, small_table
-
-METER = ("meter_id",)
+from meterlens.operators.skew import Groups, as_matrix, small_table
 
 _MODEL_COLUMNS = (
     "k int, n_days bigint, centres array<array<double>>, n_per_k array<bigint>, cost_per_k array<double>, "
@@ -66,9 +64,8 @@ def label_days(days: DataFrame, seed: int = DEFAULT_SEED, *, on_components: bool
         points = points.withColumns({name: F.lit(value) for name, value in model.items()})
         return with_nearest_centre(points, "point", best.centres.shape[1])
 
-    columns = StructType([*days.drop(*METER).schema, *StructType.fromDDL(_LABEL_COLUMNS)])
-    meters = Groups.of(days, METER)
-    return meters.apply(in_task, columns, lambda rows: for_each_group(rows, METER, across_cluster)).rows()
+    columns = StructType([*days.drop("meter_id").schema, *StructType.fromDDL(_LABEL_COLUMNS)])
+    return Groups.of(days, ["meter_id"]).apply(in_task, across_cluster, columns).rows()
 
 
 def _fit_meters(days: DataFrame, choose: Choice, seed: int) -> DataFrame:
@@ -78,8 +75,7 @@ def _fit_meters(days: DataFrame, choose: Choice, seed: int) -> DataFrame:
     def across_cluster(meter: DataFrame) -> DataFrame:
         return _as_table(meter, choose(pooled.sweep(meter, seed=seed)))
 
-    meters = Groups.of(days, METER)
-    return meters.apply(in_task, _MODEL_COLUMNS, lambda rows: for_each_group(rows, METER, across_cluster)).rows()
+    return Groups.of(days, ["meter_id"]).apply(in_task, across_cluster, _MODEL_COLUMNS).rows()
 
 
 def _as_columns(clusterings: list[Clustering]) -> dict[str, list]:

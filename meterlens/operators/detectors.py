@@ -13,9 +13,10 @@ from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.functions.profile import HOURS
 from meterlens.learners import components, network, trees
 from meterlens.operators import pooled
-from meterlens.operators.skew import Groups, as_matrix, for_each_group, run_side_by_side
+from meterlens.operators.skew import Groups, as_matrix, run_side_by_side
+from meterlens.sources.tables import TREE_MODELS
 
-MODELS = ("dtc", "rfc", "gbt", "mlp")
+MODELS = (*TREE_MODELS, "mlp")
 FEATURE_SETS = ("hours_stats", "hours", "pca")
 ALARM_THRESHOLD = 0.5
 
@@ -40,6 +41,12 @@ class Detector:
             raise ValueError(f"{self} needs a model from {MODELS} and a feature set from {FEATURE_SETS}.")
 
 
+TREES = tuple(Detector(model) for model in TREE_MODELS)
+METER_NETWORK = Detector("mlp")
+# A cluster has fewer days to learn from than its meter.
+CLUSTER_NETWORK = Detector("mlp", hidden=(50, 10))
+
+
 def is_suspect() -> Column:
     return F.col("score") > ALARM_THRESHOLD
 
@@ -79,7 +86,7 @@ def fit_and_score(samples: Groups, detectors: Sequence[Detector], seed: int = DE
 
     keys = samples.keys
     needed = samples.transform(lambda rows: rows.select(*keys, "sample_id", "true_label", "is_train", "features"))
-    return needed.apply(in_task, _SCORE_COLUMNS, lambda rows: for_each_group(rows, keys, across_cluster))
+    return needed.apply(in_task, across_cluster, _SCORE_COLUMNS)
 
 
 def in_sample_order(group: pa.Table) -> pa.Table:

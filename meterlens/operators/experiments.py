@@ -57,7 +57,7 @@ def evaluate_clusters(
     would choose a cluster by its own values.
     """
     labelled = label_days(with_features(days), seed, on_components=on_components)
-    clustered = store(without_features(labelled), None, "clustered_days")
+    clustered = store(without_features(labelled), "clustered_days")
     return evaluate(_tamper_and_split(clustered, [*_CLUSTERED_METER, "cluster_no"], SPLIT_ROWS, seed), detectors, seed)
 
 

@@ -14,7 +14,7 @@ from meterlens.learners.trees import Trees
 from meterlens.operators import pooled
 from meterlens.operators.detectors import in_sample_order
 from meterlens.operators.samples import balanced_samples
-from meterlens.operators.skew import Groups, as_matrix, co_partition, for_each_group, small_table
+from meterlens.operators.skew import Groups, as_matrix, co_partition, small_table
 from meterlens.sources.storage import new_folder
 
 _FOREST_COLUMNS = "n_history bigint, feature array<int>, threshold array<double>, leaf array<double>"
@@ -38,7 +38,7 @@ def fit_forests(history: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         return small_table(spark, as_row(forest, meter.count()), _FOREST_COLUMNS)
 
     meters = Groups.of(history, ["meter_id"]).transform(lambda days: balanced_samples(days, seed))
-    return meters.apply(in_task, _FOREST_COLUMNS, lambda rows: for_each_group(rows, meters.keys, across_cluster)).rows()
+    return meters.apply(in_task, across_cluster, _FOREST_COLUMNS).rows()
 
 
 def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
     def score(piece: pa.Table, stored: pa.Table) -> pa.Table:
         n_history, scores = 0, [None] * len(piece)
         if len(stored) and len(piece):
-            forest = Trees(*(as_matrix(stored[name]).reshape(trees.ENSEMBLE_SIZE, -1) for name in Trees._fields))
+            parts = (stored[name][0].values.to_numpy() for name in Trees._fields)
+            forest = Trees(*(part.reshape(trees.ENSEMBLE_SIZE, -1) for part in parts))
             n_history, scores = stored["n_history"][0].as_py(), forest.probability(as_matrix(piece["features"]))
         scored = piece.select(kept.names).append_column("n_history", pa.repeat(n_history, len(piece)))
         return scored.append_column("score", pa.array(scores, pa.float64()))

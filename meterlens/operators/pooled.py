@@ -1,6 +1,5 @@
 """MLlib fits over all rows given: the whole fleet, or one group that is too large for a task."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,21 +15,19 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, PCAModel, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
-from meterlens.learners import kmeans, network, trees
+from meterlens.learners import LARGEST_INPUT, kmeans, network, trees
 from meterlens.learners.components import N_COMPONENTS
-from meterlens.operators.skew import run_side_by_side, task_count
+from meterlens.operators.skew import run_side_by_side, spread_evenly
 from meterlens.sources.storage import cached, materialize
 
 _COMPONENT_COLUMNS = "component_no int, variance double, variance_share double, loadings array<double>"
 # Telling MLlib that there are two classes saves it a pass over the labels.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _THOROUGH_INIT_STEPS = 20
-# A fit runs hundreds of short stages, in which a smaller task would be all overhead.
-_MIN_ROWS_PER_TASK = 5000
 
 
 def fit_classifier(
@@ -44,7 +41,7 @@ def fit_classifier(
     if tampered_share in (None, 0, 1):
         constant = "NULL" if tampered_share is None else tampered_share
         return PipelineModel([SQLTransformer(statement=f"SELECT *, double({constant}) AS score FROM __THIS__")])
-    ordered = _in_fixed_order(training, n_rows, F.xxhash64("sample_id", "true_label"))
+    ordered = spread_evenly(training, F.xxhash64("sample_id", "true_label"), n_rows)
     label = F.col("true_label").alias("label", metadata=_BINARY_LABEL)
     rows = materialize(_with_vector(ordered).select("vector", label))
     return PipelineModel([_classifier(model, [len(rows.first().vector), *hidden, 2], seed).fit(rows)])
@@ -93,8 +90,8 @@ def sweep(rows: DataFrame, column: str = "features", seed: int = DEFAULT_SEED) -
     spark, n_rows = rows.sparkSession, rows.count()
     if not n_rows:
         return []
-    ordered = _in_fixed_order(rows, n_rows, F.xxhash64(*rows.drop(column).columns))
-    vectors = materialize(ordered.select(array_to_vector(column).alias("vector")))
+    ordered = spread_evenly(rows, F.xxhash64(*rows.drop(column).columns), n_rows)
+    vectors = materialize(_with_vector(ordered, column).select("vector"))
     fits = run_side_by_side(spark, lambda k: _cluster(vectors, k, seed), range(2, kmeans.MAX_K + 1))
     mean, variance = vectors.agg(Summarizer.metrics("mean", "variance").summary(F.col("vector"))).first()[0]
     cost = variance.toArray().sum() * (n_rows - 1)
@@ -118,7 +115,8 @@ def _cluster(vectors: DataFrame, k: int, seed: int) -> kmeans.Clustering | None:
     for cluster, (size, mean, variance) in assigned.groupBy("prediction").agg(moments).collect():
         sizes[cluster] = size
         costs[cluster] = (size - 1) * variance.toArray().sum() + size * ((mean.toArray() - centres[cluster]) ** 2).sum()
-    return kmeans.Clustering(centres, sizes, costs, ClusteringEvaluator(featuresCol="vector").evaluate(assigned))
+    silhouette = ClusteringEvaluator(featuresCol="vector").evaluate(assigned)
+    return kmeans.Clustering(centres, sizes, costs, min(silhouette, 1.0))
 
 
 def _classifier(model: str, layers: list[int], seed: int) -> Estimator:
@@ -136,15 +134,11 @@ def _classifier(model: str, layers: list[int], seed: int) -> Estimator:
     raise ValueError(f"Unknown model {model!r}.")
 
 
-def _in_fixed_order(rows: DataFrame, n_rows: int, place: Column) -> DataFrame:
-    """MLlib draws by position. Placing rows by a hash of their key makes a fit independent of the input's layout."""
-    n_tasks = min(task_count(rows.sparkSession, n_rows), math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return rows.repartition(n_tasks, place).sortWithinPartitions(place)
-
-
 def _fit_components(vectors: DataFrame) -> PCAModel:
     return PCA(k=N_COMPONENTS, inputCol="vector", outputCol="reduced").fit(vectors)
 
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("vector", array_to_vector("features"))
+def _with_vector(rows: DataFrame, column: str = "features") -> DataFrame:
+    clipped = F.transform(column, lambda value: F.greatest(F.least(value, F.lit(LARGEST_INPUT)), F.lit(-LARGEST_INPUT)))
+    in_range = F.greatest(F.array_max(column), -F.array_min(column)) <= LARGEST_INPUT
+    return rows.withColumn("vector", array_to_vector(F.when(in_range, F.col(column)).otherwise(clipped)))

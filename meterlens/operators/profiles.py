@@ -64,7 +64,7 @@ def with_fault_counts(profiles: DataFrame) -> DataFrame:
 
 def with_statistics(days: DataFrame) -> DataFrame:
     """Add the mean, population standard deviation, minimum and maximum of complete days."""
-    variance = sum_of("pow(power[{i}] - mean_power, 2)", HOURS) / HOURS
+    variance = sum_of(_squared_deviation("power[{i}]"), HOURS) / HOURS
     return _with_statistics(days, "power", daily_energy("power") / HOURS, variance)
 
 
@@ -75,7 +75,7 @@ def with_statistics_of_present_hours(profiles: DataFrame) -> DataFrame:
         return F.expr(f"try_divide(aggregate(_present, 0D, (total, value) -> total + {term}), size(_present))")
 
     present = profiles.withColumn("_present", F.filter("power", is_finite))
-    described = _with_statistics(present, "_present", mean_of("value"), mean_of("pow(value - mean_power, 2)"))
+    described = _with_statistics(present, "_present", mean_of("value"), mean_of(_squared_deviation("value")))
     return described.drop("_present")
 
 
@@ -169,12 +169,17 @@ def estimate_hourly_quartiles(days: DataFrame) -> DataFrame:
     )
 
 
-def _with_statistics(rows: DataFrame, values: str, mean: Column, variance: Column) -> DataFrame:
+def _with_statistics(rows: DataFrame, values: str, mean: Column, relative_variance: Column) -> DataFrame:
     # Summation noise would give a constant day a tiny spread.
-    is_constant = F.col("min_power") == F.col("max_power")
+    span = F.col("max_power") - F.col("min_power")
     return (
         rows.withColumns({"min_power": F.array_min(values), "max_power": F.array_max(values)})
-        .withColumn("mean_power", F.when(is_constant, F.col("min_power")).otherwise(mean))
-        .withColumn("std_power", F.when(is_constant, 0.0).otherwise(F.sqrt(variance)))
+        .withColumn("mean_power", F.when(span == 0, F.col("min_power")).otherwise(mean))
+        .withColumn("std_power", F.when(span == 0, 0.0).otherwise(span * F.sqrt(relative_variance)))
         .select(*rows.columns, *STATISTICS)
     )
+
+
+def _squared_deviation(value: str) -> str:
+    """Relative to the day's range, so that the square cannot overflow."""
+    return f"pow(try_divide({value} - mean_power, max_power - min_power), 2)"

@@ -34,23 +34,23 @@ def measure_groups(scored: Groups, *more_keys: str) -> DataFrame:
     The areas are null unless a group has finite scores for both classes.
     """
     keys = [*scored.keys, *more_keys]
-    order = [F.desc("score")]
 
     def ordinary(rows: DataFrame) -> DataFrame:
         # One shuffle serves the count per score, the window and the final sum.
         counts = _count_by_score(rows.repartition(*keys), keys)
-        return _measures(running_totals_in_window(counts, keys, order, _CLASSES), keys)
+        return _measures(running_totals_in_window(counts, keys, [F.desc("score")], _CLASSES), keys)
 
-    def oversized(rows: DataFrame) -> DataFrame:
-        return _measures(running_totals(_count_by_score(rows, keys), keys, order, _CLASSES), keys)
+    return scored.transform(ordinary, lambda rows: _measures(_sliced_points(rows, keys), keys)).rows()
 
-    return scored.transform(ordinary, oversized).rows()
+
+def measure_pooled(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `measure_groups`, for a few groups that are known to be large, such as a model over the fleet."""
+    return _measures(_sliced_points(_rankable(scored), keys), keys)
 
 
 def curve_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall point for every distinct score, flagging all rows that reach it."""
-    points = running_totals(_count_by_score(_rankable(scored), keys), keys, [F.desc("score")], _CLASSES)
-    return points.selectExpr(
+    return _sliced_points(_rankable(scored), keys).selectExpr(
         *keys,
         "score AS threshold",
         "tampered_so_far AS tp",
@@ -61,6 +61,20 @@ def curve_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def thresholds_within(points: DataFrame, keys: Sequence[str], false_alarm_budgets: Sequence[float]) -> DataFrame:
+    """For each budget, the lowest of the `curve_points` that keeps to it; null if even the highest does not."""
+
+    def within_budget(name: str) -> Column:
+        return F.when(F.col("fp_rate") <= F.col("max_fp_rate"), F.col(name))
+
+    budgets = points.withColumn("max_fp_rate", F.explode(F.lit(list(false_alarm_budgets))))
+    return budgets.groupBy(*keys, "max_fp_rate").agg(
+        F.min(within_budget("threshold")).alias("threshold"),
+        F.max(within_budget("tp_rate")).alias("tp_rate"),
+        F.max(within_budget("fp_rate")).alias("fp_rate"),
+    )
+
+
 def estimate_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Both curve areas of a few very large groups, without sorting or shuffling their rows.
 
@@ -129,6 +143,10 @@ def _count_by_score(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.groupBy(*keys, "score").agg(count(1).alias("tampered"), count(0).alias("normal"))
 
 
+def _sliced_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return running_totals(_count_by_score(scored, keys), keys, [F.desc("score")], _CLASSES)
+
+
 def _measures(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the trapezoids between each point and the one before it, which its own counts lead back to."""
     tampered, normal = F.col("tampered"), F.col("normal")

@@ -16,32 +16,28 @@ _SKETCH_BITS = 14
 _BITS_PER_WORD = 64
 
 
+def check_coded_lines(lines: DataFrame) -> DataFrame:
+    """Decode every line of coded files. `reason` says why it is rejected, and is null if it is accepted."""
+    reason = F.when(F.col("meter_id").isNull(), "no_meter").when(~_has_meter_and_slot(), "bad_slot_code")
+    decoded = {"ts": slot_time(F.col("slot_code")), "power": finite_or_null(F.col("power")), "reason": reason}
+    return lines.withColumns(decoded)
+
+
 def decode_coded_lines(lines: DataFrame) -> DataFrame:
     """Readings from the accepted lines of coded files. Other columns, such as the delivery, stay."""
-    decoded = {"ts": slot_time(F.col("slot_code")), "power": finite_or_null(F.col("power"))}
-    return lines.where(_has_meter_and_slot()).withColumns(decoded).drop("slot_code")
+    return check_coded_lines(lines.where(_has_meter_and_slot())).drop("slot_code", "reason")
 
 
-def rejected_coded_lines(lines: DataFrame) -> DataFrame:
-    reason = F.when(F.col("meter_id").isNull(), "no_meter").otherwise("bad_slot_code")
-    return lines.where(~_has_meter_and_slot()).withColumn("reason", reason)
+def check_meter_lines(lines: DataFrame) -> DataFrame:
+    """Decode every line of meter files. `reason` says why it is rejected, and is null if it is accepted."""
+    parsed = computed_once(meter_id=meter_of_file(F.col("file_path")), ts=parse_time(F.col("time_text")))
+    reason = F.when(F.col("meter_id").isNull(), "stray_file").when(F.col("ts").isNull(), "bad_time")
+    return lines.select("*", parsed).withColumns({"power": finite_or_null(F.col("power")), "reason": reason})
 
 
 def decode_meter_lines(lines: DataFrame) -> DataFrame:
     """Readings from the accepted lines of meter files. A meter's files are pooled, whatever their year."""
-    reading = computed_once(
-        meter_id=meter_of_file(F.col("file_path")),
-        ts=parse_time(F.col("time_text")),
-        power=finite_or_null(F.col("power")),
-    )
-    return lines.select(reading).dropna(subset=["meter_id", "ts"])
-
-
-def rejected_meter_lines(lines: DataFrame) -> DataFrame:
-    reason = F.when(meter_of_file(F.col("file_path")).isNull(), "stray_file").when(
-        parse_time(F.col("time_text")).isNull(), "bad_time"
-    )
-    return lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return check_meter_lines(lines).where(F.col("reason").isNull()).select("meter_id", "ts", "power")
 
 
 def audit_coded_files(lines: DataFrame) -> DataFrame:
@@ -73,6 +69,23 @@ def audit_coded_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def audit_meter_files(lines: DataFrame) -> DataFrame:
+    """Count each file's rejected lines, and among the others the missing and negative values.
+
+    A stray file has no meter, and all of its lines are rejected.
+    """
+    accepted = F.col("reason").isNull()
+    files = check_meter_lines(lines).groupBy("file_path", "meter_id")
+    return files.agg(
+        F.count("*").alias("n_rows"),
+        F.count("reason").alias("n_rejected"),
+        F.count_if(accepted & F.col("power").isNull()).alias("n_missing"),
+        F.count_if(accepted & (F.col("power") < 0)).alias("n_negative"),
+        F.min(F.when(accepted, F.col("ts"))).alias("first_ts"),
+        F.max(F.when(accepted, F.col("ts"))).alias("last_ts"),
+    )
+
+
 def distinct_meters(rows: DataFrame) -> DataFrame:
     return rows.select("meter_id").where(F.col("meter_id").isNotNull()).distinct()
 

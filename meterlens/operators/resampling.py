@@ -50,9 +50,10 @@ def hourly_sums(readings: DataFrame, readings_per_hour: int = 4, max_missing: in
     )
 
 
-def daily_profiles(readings: DataFrame) -> DataFrame:
-    """24 hourly means for each meter and day with a reading; null for an hour without a value."""
-    return _by_day(readings).agg(array_of("avg(power) FILTER (WHERE hour = {i})", HOURS).alias("power"))
+def daily_profiles(readings: DataFrame, *more_keys: str) -> DataFrame:
+    """24 hourly means for each meter and day, null for an hour without a value, and the `n_lines` behind them."""
+    power = array_of("avg(power) FILTER (WHERE hour = {i})", HOURS)
+    return _by_day(readings, *more_keys).agg(power.alias("power"), F.count("*").alias("n_lines"))
 
 
 def daily_totals(readings: DataFrame, *more_keys: str) -> DataFrame:
@@ -88,7 +89,7 @@ def fill_days(profiles: DataFrame, *, common_calendar: bool = False) -> DataFram
     if common_calendar:
         span = numbered.agg(F.struct(F.min("_step").alias("first"), F.max("_step").alias("last"))).scalar()
     filled = _fill_gaps(numbered, {"power": empty_day()}, span["first"], span["last"])
-    return filled.withColumn("profile_day", F.date_from_unix_date("_step")).select(*profiles.columns)
+    return filled.withColumn("profile_day", F.date_from_unix_date("_step")).select(*DAY_KEY, "power")
 
 
 def day_yield(profiles: DataFrame) -> DataFrame:

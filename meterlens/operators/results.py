@@ -56,6 +56,7 @@ def compare(unclustered: DataFrame, weighted_results: DataFrame) -> DataFrame:
     The better of two test results is an optimistic figure: the test rows had a say in the choice.
     """
     pairs = ", ".join(f"'{metric}', {metric}, {name}" for metric, name in zip(TREE_METRICS, WEIGHTED_METRICS))
+    rows = f"stack({len(TREE_METRICS)}, {pairs}) AS (metric, unclustered_value, clustered_value)"
     plain, clustered = F.col("unclustered_value"), F.col("clustered_value")
     winner = (
         F.when(clustered - plain > TIE_MARGIN, "clustered")
@@ -64,7 +65,7 @@ def compare(unclustered: DataFrame, weighted_results: DataFrame) -> DataFrame:
     )
     return (
         unclustered.join(weighted_results, "meter_id", "left")
-        .selectExpr("meter_id", "k", f"stack({len(TREE_METRICS)}, {pairs}) AS (metric, unclustered_value, clustered_value)")
+        .selectExpr("meter_id", "k", rows)
         .withColumn("unclustered_value", finite_or_null(plain))
         .withColumns({"best_value": F.greatest(plain, clustered), "winner": winner})
     )

@@ -12,19 +12,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterlens.learners import LARGEST_INPUT
 from meterlens.sources.storage import materialize, names_in, new_folder
 
 MAX_GROUP_ROWS = "spark.meterlens.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.meterlens.maxBroadcastBytes"
 DEFAULTS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 2**20}
 
-_ROWS_PER_TASK = 2_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5000, 2_000_000
 _CONCURRENT_JOBS = 6
 
 InTask = Callable[[pa.Table], Mapping[str, Sequence]]
@@ -57,11 +59,11 @@ class Groups:
         large = None if self.oversized is None else (oversized or ordinary)(self.oversized)
         return Groups(self.keys, ordinary(self.ordinary), large)
 
-    def apply(self, in_task: InTask, columns: StructType | str, across_cluster: Transform) -> "Groups":
-        """Compute the same result in two ways.
+    def apply(self, in_task: InTask, across_cluster: Transform, columns: StructType | str) -> "Groups":
+        """Compute `columns` for each group, in one of two ways, and add the keys.
 
-        `in_task` gets one ordinary group and returns `columns`, to which the keys are added.
-        `across_cluster` gets all oversized groups and returns the keys and `columns`.
+        `in_task` gets an ordinary group as an Arrow table. `across_cluster` gets an oversized group as
+        a DataFrame, and may run Spark jobs on it, such as an MLlib fit.
         """
         columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         schema = StructType([*self.ordinary.select(*self.keys).schema, *columns]).toNullable()
@@ -74,7 +76,7 @@ class Groups:
 
         return self.transform(
             lambda rows: rows.groupBy(*keys).applyInArrow(with_keys, schema),
-            lambda rows: across_cluster(rows).select(*schema.names),
+            lambda rows: _for_each_group(rows, keys, across_cluster, schema),
         )
 
     def rows(self) -> DataFrame:
@@ -87,29 +89,19 @@ def small_table(spark: SparkSession, values: Mapping[str, Sequence], columns: st
     return spark.createDataFrame(pa.table(values, to_arrow_schema(schema)), schema)
 
 
-def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists, one row per list."""
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as a learner's input, one row per list."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1).clip(-LARGEST_INPUT, LARGEST_INPUT)
 
 
-def for_each_group(rows: DataFrame, keys: Sequence[str], job: Transform) -> DataFrame:
-    """Run a whole Spark job, such as an MLlib fit, on each of a few oversized groups.
+def spread_evenly(rows: DataFrame, place: Column | str, n_rows: int | None = None) -> DataFrame:
+    """Partition and order rows by `place`, a hash of their key, for a fit that makes many short passes.
 
-    The rows are first written with one folder per group, so that no job scans the others' rows.
+    The layout then follows from the rows alone. That keeps MLlib repeatable, which draws by position.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "oversized")
-    group_name = F.concat(F.lit("g"), F.sha2(F.to_json(F.struct(*keys)), 256))
-    rows.withColumn("group", group_name).write.partitionBy("group").parquet(f"{folder}/rows")
-
-    def run(name: str) -> None:
-        group = spark.read.schema(rows.schema).parquet(f"{folder}/rows/group={name}")
-        first = group.select(*keys).first()
-        key_columns = {key: F.lit(first[key]).cast(group.schema[key].dataType) for key in keys}
-        job(group).withColumns(key_columns).write.parquet(f"{folder}/results/group={name}")
-
-    run_side_by_side(spark, run, names_in(spark, f"{folder}/rows", "group="))
-    return spark.read.parquet(f"{folder}/results").drop("group")
+    n_rows = rows.count() if n_rows is None else n_rows
+    n_tasks = min(_task_count(rows.sparkSession, n_rows), 1 + n_rows // _MIN_ROWS_PER_TASK)
+    return rows.repartition(n_tasks, place).sortWithinPartitions(place)
 
 
 def run_side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], arguments: Sequence[T]) -> list[R]:
@@ -137,7 +129,7 @@ def co_partition(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tup
     n_pieces = F.coalesce("_pieces", F.lit(1))
     salts = F.pmod(F.xxhash64(*rows.columns), n_pieces), F.explode(F.sequence(F.lit(0), n_pieces - 1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         if oversized is None:
             return side.repartition(n_tasks, *keys).withColumn("salt", F.lit(0))
         sized = side.join(oversized, F.xxhash64(*keys) == F.col("_group"), "left")
@@ -152,9 +144,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) < _setting(table.sparkSession, MAX_BROADCAST_BYTES)
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
+def _for_each_group(rows: DataFrame, keys: Sequence[str], job: Transform, schema: StructType) -> DataFrame:
+    """Run a job on each of a few large groups. They get a folder each, so that no job scans the others' rows."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "oversized")
+    group_name = F.concat(F.lit("g"), F.sha2(F.to_json(F.struct(*keys)), 256))
+    rows.withColumn("group", group_name).write.partitionBy("group").parquet(f"{folder}/rows")
+
+    def run(name: str) -> str:
+        group = spark.read.schema(rows.schema).parquet(f"{folder}/rows/group={name}")
+        first = group.select(*keys).first()
+        result = job(group).withColumns({key: F.lit(first[key]) for key in keys})
+        path = f"{folder}/results/{name}"
+        result.select(*(F.col(field.name).cast(field.dataType) for field in schema)).write.parquet(path)
+        return path
+
+    paths = run_side_by_side(spark, run, names_in(spark, f"{folder}/rows", "group="))
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to use every core and to keep each task's share of the rows bounded."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
 def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame | None]:
@@ -163,7 +174,7 @@ def _measure(rows: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame | Non
     limit = _setting(spark, MAX_GROUP_ROWS)
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).count()
     n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    n_tasks = task_count(spark, n_rows or 0)
+    n_tasks = _task_count(spark, n_rows or 0)
     if (largest or 0) <= limit:
         return n_tasks, None
     pieces = F.ceil(F.col("count") / limit).alias("_pieces")

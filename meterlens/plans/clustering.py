@@ -18,7 +18,7 @@ _SUMMARY = ("meter_id", "n_days", "k", "silhouette", "n_per_k")
 def cluster_meters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find each meter's kinds of day and store its best model, which `operators.centres` can then apply."""
     models = clustering.best_models(load_day_features(spark, data_dir))
-    return store(models.select(*_SUMMARY, "centres"), output, "cluster_models")
+    return store(models.select(*_SUMMARY, "centres"), "cluster_models", output)
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def cluster_meters_pca(spark: SparkSession, data_dir: str, output: str | None =
     projected = pooled.with_projection(load_day_features(spark, data_dir), "projection")
     # A fleet of a single day has no components, but still has its one cluster.
     days = projected.select("row_no", "meter_id", F.coalesce("projection", "features").alias("features"))
-    return store(clustering.best_models(days).select(*_SUMMARY), output, "component_clusters")
+    return store(clustering.best_models(days).select(*_SUMMARY), "component_clusters", output)
 
 
 def cluster_mixed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def saved_model_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring outdated models up to date by continuing k-means from their centres, and store them anew."""
-    stored = store(centres.refit(*_days_and_models(spark, data_dir)), output, "cluster_models")
+    stored = store(centres.refit(*_days_and_models(spark, data_dir)), "cluster_models", output)
     refitted = stored.where(F.col("n_per_k").isNotNull())
     return refitted.select("*", F.posexplode("centres").alias("cluster_no", "centre")).selectExpr(
         "meter_id", "cluster_no", "centre", "n_per_k[cluster_no] AS n_days"

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.operators import centres, clustering, forests, pooled
-from meterlens.operators.detectors import Detector, fit_and_score, is_suspect
+from meterlens.operators.detectors import TREES, Detector, fit_and_score, is_suspect
 from meterlens.operators.ordering import descending_ranks
 from meterlens.operators.profiles import complete_days, select_profiles, with_features
 from meterlens.operators.samples import FIRST_TEST_DAY, balanced_samples, split_by_time
 from meterlens.operators.skew import Groups
 from meterlens.plans.inputs import load_labelled_samples, load_profiles
 from meterlens.sources.storage import materialize, store
-from meterlens.sources.tables import TREE_MODELS
 
 
 def fleet_decision_tree(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
@@ -33,13 +32,13 @@ def fleet_boosted_trees(spark: SparkSession, data_dir: str, first_test_day: date
 
 def fleet_mlp(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Train one neural network on the labelled days of all meters and score their later days."""
-    return _fleet_predictions(spark, data_dir, Detector("mlp", hidden=(60, 10)), first_test_day)
+    return _fleet_predictions(spark, data_dir, Detector("mlp"), first_test_day)
 
 
 def meter_tree_predictions(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """Train three tree models per meter on its earlier labelled days and score each of its later days."""
     samples = split_by_time(load_labelled_samples(spark, data_dir), first_test_day)
-    scored = fit_and_score(Groups.of(samples, ["meter_id"]), [Detector(model) for model in TREE_MODELS]).rows()
+    scored = fit_and_score(Groups.of(samples, ["meter_id"]), TREES).rows()
     return scored.select("sample_id", "model", "meter_id", "true_label", "score", _prediction())
 
 
@@ -48,7 +47,7 @@ def routed_cluster_predictions(spark: SparkSession, data_dir: str, first_test_da
     samples = split_by_time(load_labelled_samples(spark, data_dir), first_test_day)
     models = materialize(clustering.best_models(samples.where("is_train AND true_label = 0")))
     # A meter without honest training days has no clusters, and nothing to train.
-    routed = store(centres.assign(samples, models, "left"), None, "routed_days")
+    routed = store(centres.assign(samples, models, "left"), "routed_days")
     routed = routed.where("cluster_no IS NOT NULL OR NOT is_train")
     scored = fit_and_score(Groups.of(routed, ["meter_id", "cluster_no"]), [Detector("rfc")]).rows()
     return scored.select("sample_id", "meter_id", "true_label", "cluster_no", "score", _prediction())
@@ -59,8 +58,8 @@ def score_new_days(
 ) -> DataFrame:
     """Train and store one forest per meter from its history, then reload it to score the meter's new days."""
     history, new_days = _history_and_new_days(spark, data_dir, first_new_day)
-    scored = forests.score_with_forests(new_days, store(forests.fit_forests(history), output, "forests"))
-    return store(scored.withColumn("is_suspect", is_suspect()), output, "scores")
+    scored = forests.score_with_forests(new_days, store(forests.fit_forests(history), "forests", output))
+    return store(scored.withColumn("is_suspect", is_suspect()), "scores", output)
 
 
 def rank_suspect_meters(spark: SparkSession, data_dir: str, first_new_day: date = FIRST_TEST_DAY) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from meterlens.functions.draws import DEFAULT_SEED, draw_key
 from meterlens.functions.numbers import weighted_mean
 from meterlens.functions.profile import is_valid
-from meterlens.operators import experiments, profiles, readings, resampling, results
-from meterlens.operators.detectors import FEATURE_SETS, Detector
+from meterlens.operators import experiments, pooled, profiles, readings, resampling, results
+from meterlens.operators.detectors import CLUSTER_NETWORK, FEATURE_SETS, METER_NETWORK, TREES, Detector
+from meterlens.operators.quality import measure_groups
 from meterlens.operators.requests import CLASSIFIERS, CLUSTERED, UNCLUSTERED
 from meterlens.operators.samples import split_at_random
 from meterlens.operators.skew import Groups
@@ -19,8 +20,6 @@ from meterlens.sources.storage import fingerprint, materialize, new_folder, stor
 from meterlens.sources.tables import MEASURES, TREE_METRICS, TREE_MODELS, read_table, table_path
 from meterlens.sources.upsert import UpsertTable, by_meter_bucket, replace_by
 
-TREES = tuple(Detector(model) for model in TREE_MODELS)
-
 _MEASURES = tuple(MEASURES.values())
 
 
@@ -29,15 +28,31 @@ def evaluate_trees(
 ) -> DataFrame:
     """Measure three tree models per meter, each trained on the meter's own honest and tampered days."""
     measured = experiments.evaluate_meters(load_valid_days(spark, data_dir), TREES, seed)
-    return store(experiments.one_column_per_metric(measured, TREE_MODELS).drop("feature_set"), output, "tree_results")
+    return store(experiments.one_column_per_metric(measured, TREE_MODELS).drop("feature_set"), "tree_results", output)
+
+
+def evaluate_trees_by_day(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Measure the same trees with whole days held out, so that no test row has its original or copy in training."""
+    measured = experiments.evaluate_meters(load_valid_days(spark, data_dir), TREES, seed, experiments.SPLIT_DAYS)
+    per_meter = experiments.one_column_per_metric(measured, TREE_MODELS).drop("feature_set")
+    return store(per_meter, "tree_results_by_day", output)
 
 
 def evaluate_mlp(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure a neural network per meter, trained on the meter's already labelled days."""
     samples = split_at_random(load_labelled_samples(spark, data_dir), "sample_id", seed=seed)
-    measured = experiments.evaluate(Groups.of(samples, ["meter_id"]), [Detector("mlp", hidden=(60, 10))], seed)
+    measured = experiments.evaluate(Groups.of(samples, ["meter_id"]), [METER_NETWORK], seed)
     summary = measured.selectExpr("meter_id", "n_train + n_test AS n_rows", "n_train", "n_test", "accuracy")
-    return store(summary, output, "network_results")
+    return store(summary, "network_results", output)
+
+
+def evaluate_fleet_mlp(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Measure per meter one network trained on all meters, over the split that `evaluate_mlp` uses."""
+    samples = split_at_random(load_labelled_samples(spark, data_dir), "sample_id", seed=seed)
+    model = pooled.fit_classifier(samples.where("is_train"), "mlp", METER_NETWORK.hidden, seed)
+    return measure_groups(Groups.of(pooled.score(model, samples.where("NOT is_train")), ["meter_id"]))
 
 
 def evaluate_clustered_trees(
@@ -45,17 +60,17 @@ def evaluate_clustered_trees(
 ) -> DataFrame:
     """The main experiment: cluster each meter's days, then measure three tree models within each cluster."""
     measured = experiments.evaluate_clusters(load_valid_days(spark, data_dir), TREES, seed)
-    return store(experiments.one_list_per_metric(measured, TREE_MODELS), output, "cluster_results")
+    return store(experiments.one_list_per_metric(measured, TREE_MODELS), "cluster_results", output)
 
 
 def evaluate_clustered_mlp(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Cluster each meter's days, then measure a neural network within each cluster."""
-    measured = experiments.evaluate_clusters(load_valid_days(spark, data_dir), [Detector("mlp", hidden=(50, 10))], seed)
+    measured = experiments.evaluate_clusters(load_valid_days(spark, data_dir), [CLUSTER_NETWORK], seed)
     nested = experiments.one_list_per_metric(measured, ["mlp"]).drop("mlp_auroc", "mlp_auprc")
     summary = nested.withColumn("mlp_acc_agg", weighted_mean("mlp_acc", "n_per_k"))
-    return store(summary, output, "cluster_network_results")
+    return store(summary, "cluster_network_results", output)
 
 
 def evaluate_clustered_trees_pca(
@@ -64,7 +79,7 @@ def evaluate_clustered_trees_pca(
     """Run the clustered tree experiment on ten principal components instead of the 28 features."""
     detectors = [Detector(model, "pca") for model in TREE_MODELS]
     measured = experiments.evaluate_clusters(load_valid_days(spark, data_dir), detectors, seed, on_components=True)
-    weighted = experiments.weight_by_cluster_size(store(measured, output, "cluster_component_results"))
+    weighted = experiments.weight_by_cluster_size(store(measured, "cluster_component_results", output))
     return weighted.select("meter_id", "model", "n_days", "k", "silhouette", *_MEASURES)
 
 
@@ -74,7 +89,7 @@ def compare_feature_sets(
     """Compare tree models on hours with statistics, on hours alone and on components, over the same samples."""
     detectors = [Detector(model, feature_set) for feature_set in FEATURE_SETS for model in TREE_MODELS]
     measured = experiments.evaluate_meters(load_valid_days(spark, data_dir), detectors, seed)
-    stored = store(experiments.one_column_per_metric(measured, TREE_MODELS), output, "feature_set_results")
+    stored = store(experiments.one_column_per_metric(measured, TREE_MODELS), "feature_set_results", output)
     values = results.plain_values(stored, ["feature_set"])
     summary = results.describe(values, {"feature_set": FEATURE_SETS, "metric": TREE_METRICS})
     return summary.withColumnRenamed("n_rows", "n_meters")

@@ -4,26 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.text import format_power
-from meterlens.functions.times import format_time
+from meterlens.functions.times import day_of, format_time
 from meterlens.operators import profiles, readings, resampling
 from meterlens.operators.ordering import running_totals_by_slice
+from meterlens.operators.skew import run_side_by_side
 from meterlens.plans.inputs import load_profiles
 from meterlens.sources import profile_text, wide_csv
-from meterlens.sources.storage import materialize, new_folder, store
+from meterlens.sources.storage import materialize, output_path, store
 from meterlens.sources.tables import load_table
 
 
 def export_profile_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every profile as one JSON object with id, power and date."""
-    path = f"{output or new_folder(spark, 'export')}/profiles_json"
-    profile_text.write_profile_json(load_profiles(spark, data_dir), path)
+    path = output_path(spark, output, "profiles_json")
+    profile_text.write_profile_json(load_profiles(spark, data_dir), path, "overwrite")
     return profile_text.read_profile_json(spark, path)
 
 
 def export_profile_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every profile as CSV in day and meter order. `line_no` is a record's place in the export."""
-    path = f"{output or new_folder(spark, 'export')}/profiles_csv"
-    profile_text.write_profile_csv(load_profiles(spark, data_dir), path)
+    path = output_path(spark, output, "profiles_csv")
+    profile_text.write_profile_csv(load_profiles(spark, data_dir), path, "overwrite")
     records = profile_text.read_profile_csv(spark, path).select(
         "*", "_metadata.file_name", F.monotonically_increasing_id().alias("place"), F.lit(1).alias("line")
     )
@@ -37,7 +38,7 @@ def export_profile_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 def export_meter_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the distinct meters of the coded readings as CSV, and count them."""
-    path = f"{output or new_folder(spark, 'export')}/meter_ids"
+    path = output_path(spark, output, "meter_ids")
     meters = readings.distinct_meters(load_table(spark, data_dir, "coded_readings"))
     meters.write.csv(path, mode="overwrite", header=True)
     exported = spark.read.csv(path, schema=meters.schema, header=True)
@@ -50,24 +51,26 @@ def export_wide_tables(
     """Export all readings by time, and all daily profiles by day, with one column per meter.
 
     The tables `readings` and `profiles` are folders of CSV sheets, and `columns` tells which sheet and
-    column hold a meter. The result has one row per file.
+    column hold a meter. The result has one row per file that has lines.
     """
-    output = output or new_folder(spark, "export")
-    long = store(readings.decode_meter_lines(load_table(spark, data_dir, "meter_file_rows")), None, "readings")
+    long = store(readings.decode_meter_lines(load_table(spark, data_dir, "meter_file_rows")), "long_readings")
     columns = wide_csv.assign_columns(materialize(readings.distinct_meters(long)), meters_per_sheet)
-    columns = store(columns, output, "columns")
-    days = resampling.fill_days(materialize(resampling.daily_profiles(long)), common_calendar=True)
+    columns = store(columns, "columns", output)
+    instants = resampling.mean_per_instant(long)
+    days = resampling.fill_days(resampling.daily_profiles(long), common_calendar=True)
     tables = {
-        "readings": resampling.mean_per_instant(long).select(
-            "meter_id", format_time(F.col("ts")).alias("label"), F.col("power").cast("string").alias("text")
-        ),
-        "profiles": days.select(
-            "meter_id", F.col("profile_day").cast("string").alias("label"), format_power(F.col("power")).alias("text")
-        ),
+        "readings": instants.select("meter_id", format_time(F.col("ts")), F.col("power").cast("string")),
+        "profiles": days.select("meter_id", F.col("profile_day").cast("string"), format_power(F.col("power"))),
     }
-    for name, cells in tables.items():
-        wide_csv.write_sheets(cells, columns, f"{output}/{name}")
-    files = profiles.stack({name: wide_csv.list_sheets(spark, f"{output}/{name}") for name in tables})
+    month = F.trunc(day_of(F.col("ts")), "month")
+    (months,) = long.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))).first()
+
+    def export(name: str) -> tuple[str, DataFrame]:
+        path = output_path(spark, output, name)
+        wide_csv.write_sheets(tables[name].toDF("meter_id", "label", "text"), columns, months or [], path, "overwrite")
+        return name, wide_csv.list_sheets(spark, path)
+
+    files = profiles.stack(dict(run_side_by_side(spark, export, list(tables))))
     sheets = columns.groupBy("sheet_no").agg(
         F.count("*").alias("n_meters"), F.min("meter_id").alias("first_meter"), F.max("meter_id").alias("last_meter")
     )

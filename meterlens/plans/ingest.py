@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlens.operators import profiles, readings, resampling
 from meterlens.operators.ordering import with_position
 from meterlens.sources import profile_text, raw_files
-from meterlens.sources.storage import names_in, new_folder, store
+from meterlens.sources.storage import names_in, new_folder, output_path, store
 from meterlens.sources.tables import load_table
 from meterlens.sources.upsert import UpsertTable, combine_with
 
@@ -16,20 +16,20 @@ from meterlens.sources.upsert import UpsertTable, combine_with
 def coded_files_to_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived coded half-hour files and load them into a table of daily profiles."""
     folders = raw_files.write_coded_files(load_table(spark, data_dir, "coded_readings"), new_folder(spark, "files"))
-    return load_coded_files(spark, folders, output or new_folder(spark, "coded_profiles"))
+    return load_coded_files(spark, folders, output)
 
 
 def meter_files_to_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived per-meter CSV files and load them into daily profiles on one common calendar."""
     folders = raw_files.write_meter_files(load_table(spark, data_dir, "meter_file_rows"), new_folder(spark, "files"))
-    return load_meter_files(spark, folders, output or new_folder(spark, "meter_profiles"))
+    return load_meter_files(spark, folders, output)
 
 
 def prepare_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived profile CSV and load its valid days into the table that models start from."""
     path = new_folder(spark, "files")
     profile_text.write_profile_lines(load_table(spark, data_dir, "profile_csv_rows"), path)
-    return load_profile_csv(spark, path, output or new_folder(spark, "prepared"))
+    return load_profile_csv(spark, path, output)
 
 
 def merge_late_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,29 +37,26 @@ def merge_late_deliveries(spark: SparkSession, data_dir: str, output: str | None
     return apply_deliveries(load_table(spark, data_dir, "coded_readings"), output or new_folder(spark, "deliveries"))
 
 
-def load_coded_files(spark: SparkSession, folders: Sequence[str], output: str) -> DataFrame:
+def load_coded_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
     """Replace `output/profiles`, with every day of each meter's span, and `output/rejected`."""
     lines = raw_files.read_coded_files(spark, folders)
-    store(readings.rejected_coded_lines(lines), output, "rejected")
-    days = resampling.daily_profiles(readings.decode_coded_lines(lines))
-    return store(resampling.fill_days(days), output, "profiles")
+    days = _profile_or_reject(readings.check_coded_lines(lines), lines.columns, output)
+    return store(resampling.fill_days(days), "profiles", output)
 
 
-def load_meter_files(spark: SparkSession, folders: Sequence[str], output: str) -> DataFrame:
+def load_meter_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
     """Replace `output/profiles`, with every day of the fleet's span, its CSV export and `output/rejected`."""
     lines = raw_files.read_meter_files(spark, folders)
-    store(readings.rejected_meter_lines(lines), output, "rejected")
-    # The calendar needs a pass of its own, which is far cheaper over days than over the files.
-    days = store(resampling.daily_profiles(readings.decode_meter_lines(lines)), None, "reported_days")
-    stored = store(resampling.fill_days(days, common_calendar=True), output, "profiles")
+    days = _profile_or_reject(readings.check_meter_lines(lines), lines.columns, output)
+    stored = store(resampling.fill_days(days, common_calendar=True), "profiles", output)
     numbered = with_position(stored, ["profile_day", "meter_id"], "place").withColumn("row_no", F.col("place") - 1)
-    profile_text.write_profile_csv(numbered, f"{output}/profiles_csv")
+    profile_text.write_profile_csv(numbered, output_path(spark, output, "profiles_csv"), "overwrite")
     return stored
 
 
-def load_profile_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
+def load_profile_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Replace `output/prepared_profiles` by the valid days of a profile CSV."""
-    return store(profiles.prepare(profile_text.read_profile_csv(spark, path)), output, "prepared_profiles")
+    return store(profiles.prepare(profile_text.read_profile_csv(spark, path)), "prepared_profiles", output)
 
 
 def apply_deliveries(lines: DataFrame, output: str) -> DataFrame:
@@ -87,3 +84,16 @@ def apply_deliveries(lines: DataFrame, output: str) -> DataFrame:
     return resampling.with_daily_means(table.read()).select(
         "meter_id", "profile_day", "power", n_readings.alias("n_readings"), "first_delivery", "last_delivery"
     )
+
+
+def _profile_or_reject(checked: DataFrame, fields: Sequence[str], output: str | None) -> DataFrame:
+    """The accepted lines as daily profiles. The others go to `output/rejected`, with their number of copies.
+
+    Parsing text is the costly part of a load. So that it happens only once, each rejected line passes
+    through the daily aggregation as a group of its own.
+    """
+    line = F.struct(*fields, "reason")
+    marked = checked.withColumn("rejected", F.when(F.col("reason").isNotNull(), line))
+    groups = store(resampling.daily_profiles(marked, "rejected"), "days_and_rejects")
+    store(groups.where(F.col("rejected").isNotNull()).select("rejected.*", "n_lines"), "rejected", output)
+    return groups.where(F.col("rejected").isNull())

@@ -9,13 +9,18 @@ CODED_READINGS = f"""
     SELECT meter_id, {SLOT_TIME} AS ts, CASE WHEN isfinite(power) THEN power END AS power, file_name, delivery_no
     FROM coded_readings WHERE {IS_ACCEPTED_CODED_LINE}"""
 
-METER_READINGS = r"""
-    SELECT regexp_replace(file_path[6:-5], '_\d{4}$', '') AS meter_id,
-           try_strptime(time_text, '%Y-%m-%d %H:%M:%S') AS ts,
-           CASE WHEN isfinite(power) THEN power END AS power
-    FROM meter_file_rows
-    WHERE regexp_full_match(file_path, '201[456]/Apt[^/]*\.csv')
-      AND strftime(ts, '%Y-%m-%d %H:%M:%S') = time_text AND year(ts) > 0"""
+METER_LINES = r"""
+    SELECT file_path,
+           CASE WHEN regexp_full_match(file_path, '201[456]/Apt[^/]*\.csv')
+                THEN regexp_replace(file_path[6:-5], '_\d{4}$', '') END AS meter_id,
+           try_strptime(time_text, '%Y-%m-%d %H:%M:%S') AS lenient_ts,
+           CASE WHEN strftime(lenient_ts, '%Y-%m-%d %H:%M:%S') = time_text AND year(lenient_ts) > 0
+                THEN lenient_ts END AS ts,
+           CASE WHEN isfinite(power) THEN power END AS power,
+           meter_id IS NOT NULL AND ts IS NOT NULL AS accepted
+    FROM meter_file_rows"""
+
+METER_READINGS = f"SELECT meter_id, ts, power FROM ({METER_LINES}) WHERE accepted"
 
 PARSED_LINES = r"""
     SELECT row_no, meter_id,

@@ -77,8 +77,8 @@ def store_time_split(
     spark: SparkSession, data_dir: str, output: str | None = None, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
     """Store the valid profiles as the tables `full`, `train` and `test`, and load the last two again."""
-    full = store(load_valid_days(spark, data_dir), output, "full")
+    full = store(load_valid_days(spark, data_dir), "full", output)
     is_train = F.col("profile_day") < first_test_day
-    train = store(full.where(is_train), output, "train").withColumn("split_name", F.lit("train"))
-    test = store(full.where(~is_train), output, "test").withColumn("split_name", F.lit("test"))
+    train = store(full.where(is_train), "train", output).withColumn("split_name", F.lit("train"))
+    test = store(full.where(~is_train), "test", output).withColumn("split_name", F.lit("test"))
     return train.unionByName(test)

@@ -6,6 +6,8 @@ from meterlens.operators import quality
 from meterlens.operators.skew import Groups
 from meterlens.sources.tables import TREE_MODELS, load_table
 
+FALSE_ALARM_BUDGETS = (0.001, 0.01, 0.05, 0.1)
+
 _METER_AND_MODEL = ("meter_id", "model")
 
 
@@ -29,6 +31,16 @@ def fleet_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.curve_points(_scored(spark, data_dir), ["model"])
 
 
+def alarm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each model's most sensitive threshold for a few false-alarm budgets, and the thefts it would catch."""
+    return quality.thresholds_within(fleet_curve_points(spark, data_dir), ["model"], FALSE_ALARM_BUDGETS)
+
+
+def fleet_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each model's exact areas under the ROC and precision-recall curves over all meters."""
+    return quality.measure_pooled(_scored(spark, data_dir), ["model"]).drop("accuracy")
+
+
 def approx_fleet_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's two curve areas over all meters, to within 0.005 and without a sort."""
     return quality.estimate_areas(_scored(spark, data_dir), ["model"])

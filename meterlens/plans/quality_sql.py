@@ -35,6 +35,13 @@ FLEET_CURVE_POINTS = _POINTS.format(keys="model")
 
 FLEET_CURVE_AREAS = _AREAS.format(keys="model")
 
+ALARM_THRESHOLDS = f"""
+    WITH points AS ({FLEET_CURVE_POINTS}),
+    budgets AS (SELECT DISTINCT model, unnest([0.001, 0.01, 0.05, 0.1]::DOUBLE[]) AS max_fp_rate FROM points)
+    SELECT budgets.model, max_fp_rate, threshold, tp_rate, fp_rate
+    FROM budgets LEFT JOIN points ON budgets.model = points.model AND fp_rate <= max_fp_rate
+    QUALIFY row_number() OVER (PARTITION BY budgets.model, max_fp_rate ORDER BY threshold) = 1"""
+
 ACCURACY_PER_METER = """
     SELECT meter_id, model,
            count(*) FILTER (true_label = 1 AND prediction = 1) AS tp,

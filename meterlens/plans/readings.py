@@ -6,6 +6,22 @@ from meterlens.operators import readings, resampling
 from meterlens.sources.tables import load_table
 
 
+def decode_coded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the accepted lines of all coded files into timed readings, the form that every series starts from."""
+    lines = load_table(spark, data_dir, "coded_readings")
+    return readings.decode_coded_lines(lines).select("meter_id", "ts", "power")
+
+
+def decode_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the accepted lines of all per-meter files into timed readings, taking the meter from the file name."""
+    return readings.decode_meter_lines(load_table(spark, data_dir, "meter_file_rows"))
+
+
+def meter_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each per-meter file before loading: whose it is, its faulty lines, and the time it covers."""
+    return readings.audit_meter_files(load_table(spark, data_dir, "meter_file_rows"))
+
+
 def coded_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered coded file before loading: its faulty and repeated lines, and the time it covers."""
     return readings.audit_coded_files(load_table(spark, data_dir, "coded_readings"))
@@ -13,37 +29,29 @@ def coded_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring readings of mixed and irregular cadence to mean power per meter and hour."""
-    return resampling.hourly_means(_meter_readings(spark, data_dir))
+    return resampling.hourly_means(decode_meter_readings(spark, data_dir))
 
 
 def resample_hourly_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum readings per meter and hour, leaving the sum empty when more than two quarters have no value."""
-    return resampling.hourly_sums(_meter_readings(spark, data_dir))
+    return resampling.hourly_sums(decode_meter_readings(spark, data_dir))
 
 
 def align_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all meters on one time axis: how many report at each time, how many do not, and their joint load."""
-    return resampling.fleet_load(_meter_readings(spark, data_dir))
+    return resampling.fleet_load(decode_meter_readings(spark, data_dir))
 
 
 def fill_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each meter an unbroken hourly series over its own span, so that outages show as empty hours."""
-    return resampling.fill_hours(resampling.hourly_means(_coded_readings(spark, data_dir)))
+    return resampling.fill_hours(resampling.hourly_means(decode_coded_readings(spark, data_dir)))
 
 
 def valid_day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each meter's days survive validation, and why the others are lost."""
-    return resampling.day_yield(resampling.daily_profiles(_coded_readings(spark, data_dir)))
+    return resampling.day_yield(resampling.daily_profiles(decode_coded_readings(spark, data_dir)))
 
 
 def approx_active_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many meters report on each day, and how many have been seen so far."""
-    return readings.estimate_active_meters(_coded_readings(spark, data_dir))
-
-
-def _coded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.decode_coded_lines(load_table(spark, data_dir, "coded_readings"))
-
-
-def _meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.decode_meter_lines(load_table(spark, data_dir, "meter_file_rows"))
+    return readings.estimate_active_meters(decode_coded_readings(spark, data_dir))

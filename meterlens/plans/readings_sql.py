@@ -1,6 +1,17 @@
 """DuckDB SQL for the results of `readings`."""
 
-from meterlens.plans.inputs_sql import CODED_READINGS, IS_ACCEPTED_CODED_LINE, METER_READINGS, SLOT_TIME
+from meterlens.plans.inputs_sql import CODED_READINGS, IS_ACCEPTED_CODED_LINE, METER_LINES, METER_READINGS, SLOT_TIME
+
+DECODE_CODED_READINGS = f"SELECT meter_id, ts, power FROM ({CODED_READINGS})"
+
+DECODE_METER_READINGS = METER_READINGS
+
+METER_FILE_AUDIT = f"""
+    SELECT file_path, meter_id, count(*) AS n_rows, count(*) FILTER (NOT accepted) AS n_rejected,
+           count(*) FILTER (accepted AND power IS NULL) AS n_missing,
+           count(*) FILTER (accepted AND power < 0) AS n_negative,
+           min(ts) FILTER (accepted) AS first_ts, max(ts) FILTER (accepted) AS last_ts
+    FROM ({METER_LINES}) GROUP BY 1, 2"""
 
 CODED_FILE_AUDIT = f"""
     SELECT file_name, file_name LIKE 'File%.txt' AS is_data_file, count(*) AS n_rows,

@@ -1,25 +1,27 @@
 """Reports on the archived results of clustered and unclustered experiments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.operators import results
 from meterlens.operators.results import WEIGHTED_METRICS
 from meterlens.sources.storage import materialize, new_folder, store
-from meterlens.sources.tables import TREE_METRICS, load_table
+from meterlens.sources.tables import CLUSTER_METRICS, TREE_METRICS, load_table
 from meterlens.sources.upsert import UpsertTable, by_meter_bucket, replace_by
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each meter's per-cluster metrics to one value each, weighted by cluster size."""
-    values = results.weighted_values(_clustered(spark, data_dir), (*TREE_METRICS, "mlp_acc"))
+    values = results.weighted_values(_clustered(spark, data_dir), CLUSTER_METRICS)
     return values.withColumnRenamed("value", "weighted_value")
 
 
 def consolidate_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the final clustered results: weighted by cluster size, or unclustered where that fails."""
     consolidated = results.consolidate(_clustered(spark, data_dir), _unclustered(spark, data_dir))
-    return store(consolidated, output, "consolidated_results")
+    return store(consolidated, "consolidated_results", output)
 
 
 def best_of_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,11 @@ def describe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described(results.plain_values(_unclustered(spark, data_dir)))
 
 
+def describe_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each weighted metric of the clustered runs across all meters, in the same way."""
+    return _described(results.weighted_values(_clustered(spark, data_dir), CLUSTER_METRICS), CLUSTER_METRICS)
+
+
 def missing_metric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every missing result by meter and metric, with totals, so that failed runs can be repeated."""
     return results.missing_values(
@@ -65,8 +72,8 @@ def best_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described(materialize(best.select("metric", F.col("best_value").alias("value"))))
 
 
-def _described(values: DataFrame) -> DataFrame:
-    return results.describe(values, {"metric": TREE_METRICS}).drop("n_rows").withColumnRenamed("n_values", "n_meters")
+def _described(values: DataFrame, metrics: Sequence[str] = TREE_METRICS) -> DataFrame:
+    return results.describe(values, {"metric": metrics}).drop("n_rows").withColumnRenamed("n_values", "n_meters")
 
 
 def _compared(spark: SparkSession, data_dir: str) -> DataFrame:

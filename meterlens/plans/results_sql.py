@@ -1,17 +1,17 @@
 """DuckDB SQL for the results of `results`."""
 
 from meterlens.plans.inputs_sql import CONSOLIDATED_VALUES, UNCLUSTERED_VALUES, WEIGHTED_VALUES
-from meterlens.sources.tables import TREE_METRICS
+from meterlens.sources.tables import CLUSTER_METRICS, TREE_METRICS
 
 _LATEST_FIXES = """
     SELECT meter_id, metric, arg_max(new_value, fix_id) AS new_value
     FROM metric_fixes WHERE isfinite(new_value) GROUP BY 1, 2"""
 
-_SUMMARY_OF_FIGURES = f"""
+_SUMMARY_OF_FIGURES = """
     SELECT metric, count(figure) AS n_meters, avg(figure) AS mean_value, stddev_samp(figure) AS std_value,
            min(figure) AS min_value, quantile_cont(figure, 0.25) AS q25, quantile_cont(figure, 0.5) AS q50,
            quantile_cont(figure, 0.75) AS q75, max(figure) AS max_value
-    FROM (SELECT unnest({list(TREE_METRICS)}) AS metric) LEFT JOIN figures USING (metric) GROUP BY 1"""
+    FROM (SELECT unnest({metrics}) AS metric) LEFT JOIN figures USING (metric) GROUP BY 1"""
 
 WEIGHTED_METRICS = f"SELECT meter_id, metric, clustered_value AS weighted_value FROM ({WEIGHTED_VALUES})"
 
@@ -47,7 +47,11 @@ OVERRIDE_METRICS = f"""
 
 DESCRIBE_METRICS = f"""
     WITH figures AS (SELECT metric, unclustered_value AS figure FROM ({UNCLUSTERED_VALUES}))
-    {_SUMMARY_OF_FIGURES}"""
+    {_SUMMARY_OF_FIGURES.format(metrics=list(TREE_METRICS))}"""
+
+DESCRIBE_WEIGHTED_METRICS = f"""
+    WITH figures AS (SELECT metric, clustered_value AS figure FROM ({WEIGHTED_VALUES}))
+    {_SUMMARY_OF_FIGURES.format(metrics=list(CLUSTER_METRICS))}"""
 
 MISSING_METRIC_AUDIT = f"""
     SELECT *, count(*) OVER (PARTITION BY source_table, metric) AS n_missing
@@ -69,4 +73,4 @@ BEST_RESULTS_REPORT = f"""
         SELECT metric, greatest(unclustered_value, clustered_value) AS figure
         FROM ({UNCLUSTERED_VALUES}) LEFT JOIN corrected USING (meter_id, metric)
     )
-    {_SUMMARY_OF_FIGURES}"""
+    {_SUMMARY_OF_FIGURES.format(metrics=list(TREE_METRICS))}"""

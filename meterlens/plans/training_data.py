@@ -61,7 +61,7 @@ def build_training_set(
 ) -> DataFrame:
     """Store the balanced training table: every valid day and one tampered copy, as features with labels."""
     balanced = tampering.with_tampered_copies(load_valid_days(spark, data_dir), seed)
-    return store(with_features(balanced), output, "training_set")
+    return store(with_features(balanced), "training_set", output)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

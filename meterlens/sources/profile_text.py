@@ -12,11 +12,11 @@ CSV_HEADER = ("", "date", "variable", "power")
 EXPORT_ORDER = ("profile_day", "meter_id", "row_no")
 
 
-def write_profile_lines(lines: DataFrame, path: str) -> None:
-    """Write `row_no`, `date_text`, `meter_id` and `power_text` as they are, replacing an earlier export."""
+def write_profile_lines(lines: DataFrame, path: str, mode: str = "error") -> None:
+    """Write `row_no`, `date_text`, `meter_id` and `power_text` as they are."""
     lines.select("row_no", "date_text", "meter_id", "power_text").toDF(*CSV_HEADER).write.csv(
         path,
-        mode="overwrite",
+        mode,
         header=True,
         escape='"',
         emptyValue="",
@@ -25,12 +25,12 @@ def write_profile_lines(lines: DataFrame, path: str) -> None:
     )
 
 
-def write_profile_csv(profiles: DataFrame, path: str) -> None:
+def write_profile_csv(profiles: DataFrame, path: str, mode: str = "error") -> None:
     """Export profiles by day, meter and row number. The order runs across the files in name order."""
     lines = profiles.orderBy(*EXPORT_ORDER).withColumns(
         {"date_text": F.col("profile_day").cast("string"), "power_text": format_power(F.col("power"))}
     )
-    write_profile_lines(lines, path)
+    write_profile_lines(lines, path, mode)
 
 
 def read_profile_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
@@ -42,13 +42,13 @@ def read_profile_csv(spark: SparkSession, path: str, *, multi_line: bool = True)
     return spark.read.csv(path, schema=SCHEMAS["profile_csv_rows"], header=True, escape='"', multiLine=multi_line)
 
 
-def write_profile_json(profiles: DataFrame, path: str) -> None:
+def write_profile_json(profiles: DataFrame, path: str, mode: str = "error") -> None:
     """Export one object per profile. JSON has no NaN or infinity, so those are written as null."""
     profiles.select(
         F.col("meter_id").alias("id"),
         F.transform("power", finite_or_null).alias("power"),
         F.concat(F.col("profile_day").cast("string"), F.lit(" 00:00:00")).alias("date"),
-    ).write.json(path, mode="overwrite", ignoreNullFields=False)
+    ).write.json(path, mode, ignoreNullFields=False)
 
 
 def read_profile_json(spark: SparkSession, path: str) -> DataFrame:

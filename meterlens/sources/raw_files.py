@@ -51,22 +51,17 @@ def read_meter_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 def write_coded_files(rows: DataFrame, root: str) -> list[str]:
     """Turn archived lines back into coded files. Returns the folders that hold them."""
     fields = (F.coalesce(F.col(name).cast("string"), F.lit(_MISSING)) for name in ("meter_id", "slot_code", "power"))
-    return _write_files(rows, "file_name", F.concat_ws(" ", *fields), root)
+    return write_lines(rows, "file_name", F.concat_ws(" ", *fields), root)
 
 
 def write_meter_files(rows: DataFrame, root: str) -> list[str]:
     """Turn archived lines back into meter files. Returns the folders that hold their year folders."""
     line = F.concat_ws(",", csv_field(F.col("time_text")), F.coalesce(F.col("power").cast("string"), F.lit("")))
     one_line = F.replace(F.replace(line, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
-    return _write_files(rows, "file_path", one_line, root, YEAR_FOLDERS)
+    return write_lines(rows, "file_path", one_line, root, YEAR_FOLDERS)
 
 
-def _end_of_path(n_names: int) -> Column:
-    # Spark reports a URI, which escapes the name on disk a second time.
-    return percent_decode(percent_decode(F.substring_index("_metadata.file_path", "/", -n_names)))
-
-
-def _write_files(rows: DataFrame, name: str, line: Column, root: str, subfolders: Sequence[str] = ()) -> list[str]:
+def write_lines(rows: DataFrame, name: str, line: Column, root: str, subfolders: Sequence[str] = ()) -> list[str]:
     """Write each row's `line` to the file given in its column `name`, which Spark's own writers cannot do.
 
     Range partitioning keeps a small file whole and cuts a large one into pieces. Every task attempt
@@ -95,6 +90,12 @@ def _write_files(rows: DataFrame, name: str, line: Column, root: str, subfolders
     return [f"{root}/{folder}" for (folder,) in written.collect()]
 
 
+def _end_of_path(n_names: int) -> Column:
+    end = F.substring_index("_metadata.file_path", "/", -n_names)
+    # Spark reports a URI, which escapes the name on disk a second time.
+    return F.when(end.contains("%"), percent_decode(percent_decode(end))).otherwise(end)
+
+
 def _text_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["path"])

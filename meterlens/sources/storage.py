@@ -46,14 +46,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def store(rows: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Write the Parquet table `output/name`, replacing an earlier one, and return what it holds.
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job keeps `name`: below the caller's `output`, or else at a new place in the shared folder.
 
-    Without `output`, the table goes to a new place in the shared folder.
+    A rerun replaces only such named folders, never `output` itself or anything else in it.
     """
+    return f"{output}/{name}" if output else new_folder(spark, name)
+
+
+def store(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """Write a Parquet table to its `output_path` and return what it holds."""
     spark = rows.sparkSession
-    path = f"{output}/{name}" if output else new_folder(spark, name)
-    rows.write.mode("overwrite").parquet(path)
+    path = output_path(spark, output, name)
+    rows.write.parquet(path, "overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ TREE_MODELS = ("dtc", "rfc", "gbt")
 # The suffix of a result column, and the measure it holds.
 MEASURES = {"acc": "accuracy", "auroc": "auroc", "auprc": "auprc"}
 TREE_METRICS = tuple(f"{model}_{suffix}" for model in TREE_MODELS for suffix in MEASURES)
+CLUSTER_METRICS = (*TREE_METRICS, "mlp_acc")
 FLATS = tuple(f"apt{number}" for number in range(1, 7))
 
 
@@ -29,8 +30,7 @@ SCHEMAS = {
     ),
     "tree_results": f"meter_id string, {_columns(TREE_METRICS, 'double')}",
     "cluster_results": (
-        "meter_id string, k int, silhouette double, n_per_k array<int>, "
-        + _columns((*TREE_METRICS, "mlp_acc"), "array<double>")
+        f"meter_id string, k int, silhouette double, n_per_k array<int>, {_columns(CLUSTER_METRICS, 'array<double>')}"
     ),
     "metric_fixes": "fix_id bigint, meter_id string, metric string, new_value double",
     "form_requests": (

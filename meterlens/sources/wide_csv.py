@@ -4,6 +4,9 @@ A fleet has more meters than any file can have columns. Meters are therefore dea
 their ids, to sheets of a fixed width, and each sheet has one file per month.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,25 +30,23 @@ def assign_columns(meters: DataFrame, width: int = METERS_PER_SHEET) -> DataFram
     )
 
 
-def write_sheets(cells: DataFrame, columns: DataFrame, path: str) -> None:
-    """Write cells of `meter_id`, `label` and `text`. A label starts with a date and heads one line."""
-    placed = join_lookup(cells, columns, ["meter_id"])
+def write_sheets(cells: DataFrame, columns: DataFrame, months: Sequence[date], path: str, mode: str = "error") -> None:
+    """Write cells of `meter_id`, `label` and `text`. A label heads one line and starts with a date in `months`."""
     month = F.trunc(F.left("label", F.lit(10)).cast("date"), "month")
-    months = cells.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))).scalar()
-    body = _lines(placed).withColumns({"month_start": month, "is_header": F.lit(False)})
+    body = _lines(join_lookup(cells, columns, ["meter_id"])).withColumn("month_start", month)
     names = columns.withColumns({"label": F.lit("date"), "text": F.col("meter_id").cast("string")})
-    headers = _lines(names).withColumns({"months": months, "is_header": F.lit(True)})
-    lines = body.unionByName(headers.withColumn("month_start", F.explode("months")).drop("months"))
+    headers = _lines(names).withColumn("month_start", F.explode(F.lit(list(months)).cast("array<date>")))
+    lines = body.withColumn("is_header", F.lit(False)).unionByName(headers.withColumn("is_header", F.lit(True)))
     ordered = lines.repartition(*_FILE_KEY).sortWithinPartitions(*_FILE_KEY, F.desc("is_header"), "label")
-    ordered.select(*_FILE_KEY, "line").write.mode("overwrite").partitionBy(*_FILE_KEY).text(path)
+    ordered.select(*_FILE_KEY, "line").write.mode(mode).partitionBy(*_FILE_KEY).text(path)
 
 
 def list_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back and give each file's number of lines and its first and last label."""
-    lines = spark.read.schema("value string, sheet_no int, month_start date").text(path)
-    label = F.nullif(F.regexp_extract("value", r"\A(\d[-\d :]*),", 1), F.lit(""))
+    schema = "label string, sheet_no int, month_start date"
+    lines = spark.read.csv(path, schema, header=True, escape='"', multiLine=True)
     return lines.groupBy(*_FILE_KEY).agg(
-        F.count(label).alias("n_lines"), F.min(label).alias("first_label"), F.max(label).alias("last_label")
+        F.count("*").alias("n_lines"), F.min("label").alias("first_label"), F.max("label").alias("last_label")
     )
 
 

@@ -58,10 +58,19 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: no broadcasts, several slices, and oversized groups."""
     large = {
-        MAX_GROUP_ROWS: 300,
+        MAX_GROUP_ROWS: 240,
         MAX_BROADCAST_BYTES: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(params=["sample", "odd", "oversized"])
+def varied_dir(request: pytest.FixtureRequest) -> str:
+    """Like `data_dir`, and also the tiny tables with their largest meter counting as oversized."""
+    if request.param != "oversized":
+        return request.getfixturevalue(f"{request.param}_dir")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("tiny_dir")

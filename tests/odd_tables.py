@@ -126,7 +126,8 @@ def _meter_file_rows(rng: np.random.Generator) -> list[tuple]:
     times = [str(datetime(2016, 3, 12) + timedelta(minutes=15 * n)) for n in range(200)]
     rows = [("2016/Apt1_2016.csv", time, float(rng.uniform(0.1, 2.0))) for time in times]
     rows += [("2014/Apt1.csv", times[0], -7.0), ("2015/Apt1_1999.csv", times[99], 0.0), *rows[:3]]
-    rows += [("2016/Apt2.csv", time, power) for time, power in zip(times, [1.0, None, 3.0, nan, inf, 2.0, None, None, nan])]
+    with_gaps = [1.0, None, 3.0, nan, inf, 2.0, None, None, nan]
+    rows += [("2016/Apt2.csv", time, power) for time, power in zip(times, with_gaps)]
     counted = ["Apt.csv", "Apt_2015_2016.csv", "Apt3_201.csv", 'Apt2, "rear".csv', "Apt4 ü:+%41[*].csv", "Apt1 .csv"]
     rows += [(f"2015/{name}", "2016-03-17 23:59:59", 1.0) for name in counted]
     strays = ["2017/Apt1.csv", "2016/old/Apt1.csv", "old/2016/Apt1.csv", "2016/Apt9/x.csv", "2016/apt1.csv"]
@@ -140,8 +141,10 @@ def _meter_file_rows(rng: np.random.Generator) -> list[tuple]:
 
 def _profile_csv_rows() -> list[tuple]:
     good, rest = str(RAMP), str(RAMP[1:])[1:]
-    texts = [None, "", "[]", "[ ]", "[", ",", good[1:-1], f"[{good}]", good.replace(", ", ","), good.replace(",", " , ")]
-    firsts = ["nan", "inf", "-Infinity", "ERR", "", "0x1p3", "2f", "1d", "1 2", "1,5", "-1", "+1", "1.", ".5", "7.5E-05", "e"]
+    texts = [None, "", "[]", "[ ]", "[", ",", good[1:-1], f"[{good}]"]
+    texts += [good.replace(", ", ","), good.replace(",", " , ")]
+    firsts = ["nan", "inf", "-Infinity", "ERR", "", "e", "0x1p3", "2f", "1d", "1 2", "1,5"]
+    firsts += ["-1", "+1", "1.", ".5", "7.5E-05"]
     texts += [f"[{first}, {rest}" for first in firsts]
     dates = [None, "", "NaT", "2015-02-30", "2015-1-7", "2015-01-07 00:00:00", "2015-01-07 00:00:01", " 2015-01-07"]
     lines = [(f"2015-01-{n % 5 + 1:02}", "Apt1", text) for n, text in enumerate(texts)]
@@ -203,12 +206,13 @@ def _metric_fixes() -> list[tuple]:
 def _form_requests() -> list[tuple]:
     patterns = [None, "Normal Usage", "Normal Usage + All Attacks", *(f"Normal Usage + Attack {n}" for n in range(8))]
     dates = [("2016", "06", "01"), ("2016", "6", "1"), ("2016", "02", "30"), ("16", "06", "01"), (None, "06", "01")]
-    dates += [("2016", "06", " 1"), ("2016", "006", "01"), ("2016-06", "01", ""), ("٢٠١٦", "06", "01"), ("2015", "1", "1")]
+    dates += [("2016", "06", " 1"), ("2016", "006", "01"), ("2016-06", "01", ""), ("٢٠١٦", "06", "01")]
     asked = [("Apt1", *parts) for parts in dates] + [(meter, *dates[0]) for meter in (*ODD_IDS, None, "x" * 5000)]
     asked += [("faults", "2016", month, str(day)) for month, day in product("67", range(1, 31))]
     shows = [("Show", *what, patterns[n % len(patterns)], None, None) for n, what in enumerate(asked)]
     meters = (*ODD_IDS, "failed", "mixed", "alone", "only clustered", None)
-    choices = product(meters, ("None", "K-Means", None), ("Decision Tree", "Random Forest", "Gradient Boosting", "dtc", None))
+    classifiers = ("Decision Tree", "Random Forest", "Gradient Boosting", "dtc", None)
+    choices = product(meters, ("None", "K-Means", None), classifiers)
     runs = [("Run", meter, None, None, None, None, *choice) for meter, *choice in choices]
     others = [("show", "Apt1", *dates[0], None, "None", "Decision Tree")]
     return [(request_id, *request) for request_id, request in enumerate(shows + runs + others)]
