@@ -1,6 +1 @@
-"""Column expressions. All of them run in the JVM.
-
-Spark interprets array lambdas but compiles plain arithmetic, which is several times faster. Loops
-over lists of a fixed length are therefore written out as SQL text, and the functions that do so
-take column names instead of columns.
-"""
+"""Column expressions. All of them run in the JVM."""

@@ -7,8 +7,6 @@ partitioning or row order, so a rerun or a retried task sees the same numbers.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlens.functions.vectors import array_of
-
 DEFAULT_SEED = 42
 
 _FRACTION_BITS = 53
@@ -28,7 +26,6 @@ def uniform_integer(key: Column, low: int, high: Column | int) -> Column:
     return (low + F.pmod(key, high - low + 1)).cast("int")
 
 
-def uniform_list(key: str, length: int, low: float, high: float) -> Column:
-    """Independent uniform draws, all derived from the column `key`."""
-    step = (high - low) / 2**_FRACTION_BITS
-    return array_of(f"{low!r}D + shiftrightunsigned(xxhash64({key}, {{i}}), {64 - _FRACTION_BITS}) * {step!r}D", length)
+def uniform_list(key: Column, length: int, low: float, high: float) -> Column:
+    """Independent uniform draws, all derived from one key."""
+    return F.transform(F.array_repeat(key, length), lambda copy, index: uniform(F.xxhash64(copy, index), low, high))

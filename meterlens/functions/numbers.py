@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlens.functions.lists import products, total
+
 
 def is_finite(value: Column) -> Column:
     """Null for null. Spark orders NaN above infinity, so one comparison rules out both."""
@@ -29,11 +31,10 @@ def weighted_mean(values: str, weights: str) -> Column:
     Null unless the lists pair up, every element is finite and the weights do not total zero: an
     average that skipped a failed part would look better than it is.
     """
-    return F.expr(f"""
-        CASE WHEN size({values}) = size({weights}) THEN try_divide(
-            aggregate(
-                zip_with({values}, {weights}, (v, w) -> IF(abs(v) < double('inf'), v * w, NULL)),
-                0D, (total, term) -> total + term
-            ),
-            aggregate({weights}, 0D, (total, w) -> total + w)
-        ) END""")
+    # Each of these faults carries through the sums: a shorter list is padded with nulls.
+    return finite_or_null(F.try_divide(total(products(values, weights)), total(weights)))
+
+
+def combined_mean(mean: Column, count: Column, other_mean: Column, other_count: Column) -> Column:
+    """The mean of two sets of values together. The mean of an empty set is null."""
+    return F.coalesce(F.try_divide(mean * count + other_mean * other_count, count + other_count), mean, other_mean)

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterlens.functions.numbers import has_finite_values
-from meterlens.functions.vectors import sum_of
 
 HOURS = 24
 MAX_ZERO_HOURS = 2
@@ -26,10 +25,5 @@ def zero_hours(power: Column) -> Column:
     return F.size(power) - F.size(F.array_remove(power, 0.0))
 
 
-def daily_energy(power: str) -> Column:
-    """The kWh of a complete day."""
-    return sum_of(f"{power}[{{i}}]", HOURS)
-
-
 def empty_day() -> Column:
     return F.array_repeat(F.lit(None).cast("double"), HOURS)

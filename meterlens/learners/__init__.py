@@ -1,8 +1,8 @@
-"""NumPy fits for one small group of days, called from inside Spark tasks.
+"""NumPy fits for small groups of days, called from inside Spark tasks.
 
 MLlib trains one model per call, and a fleet needs one per meter. These routines let a task fit
 many small models in a row, with MLlib's default settings. They only ever see groups whose size has
-been checked (see `meterlens.operators.skew`); larger groups are trained across the cluster.
+been checked (see `meterlens.scaling.groups`); larger groups are trained across the cluster.
 """
 
 # Learners see no value beyond this. The square of one corrupt reading could otherwise overflow and stop a fit.

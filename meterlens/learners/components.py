@@ -1,12 +1,32 @@
 """Principal components."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 N_COMPONENTS = 10
 
 
+class Components(NamedTuple):
+    """The variance along every principal axis, largest first, and the leading axes as columns."""
+
+    variances: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def of_covariance(cls, covariance: np.ndarray) -> "Components":
+        variances, axes = np.linalg.eigh(covariance)
+        leading = axes[:, ::-1][:, :N_COMPONENTS]
+        # An axis has no natural sign. Making its largest loading positive keeps reruns alike.
+        signs = np.where(leading.max(axis=0) >= -leading.min(axis=0), 1.0, -1.0)
+        return cls(variances[::-1].clip(min=0), leading * signs)
+
+    def project(self, x: np.ndarray) -> np.ndarray:
+        """Not centred, as in MLlib. Unlike a matrix product, `einsum` gives equal rows exactly equal results."""
+        return np.einsum("ij,jk->ik", x, self.axes)
+
+
 def project(x: np.ndarray) -> np.ndarray:
-    """Rows expressed in their own leading components. As in MLlib, the result is not centred."""
+    """Rows expressed in their own leading components."""
     centred = x - x.mean(axis=0)
-    _, axes = np.linalg.eigh(centred.T @ centred)
-    return np.einsum("ij,jk->ik", x, axes[:, ::-1][:, :N_COMPONENTS])
+    return Components.of_covariance(centred.T @ centred / max(len(x) - 1, 1)).project(x)

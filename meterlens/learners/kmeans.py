@@ -7,6 +7,11 @@ import numpy as np
 
 MAX_K = 7
 MAX_ITERATIONS = 100
+# A sweep counts as converged once fewer than this share of the rows change their cluster.
+SETTLED_SHARE = 0.001
+
+_SEEDING_TRIALS = 4
+_ROWS_PER_CHUNK = 512
 
 
 class Clustering(NamedTuple):
@@ -18,16 +23,25 @@ class Clustering(NamedTuple):
     silhouette: float
 
 
-def sweep(x: np.ndarray, seed: int) -> list[Clustering]:
-    """One clustering for each k from 1 to `MAX_K`, or to the number of distinct rows if that is lower."""
+class Moments(NamedTuple):
+    """Each cluster's number of rows, their mean, and their mean squared distance from that mean."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    spreads: np.ndarray
+
+
+def sweep(x: np.ndarray, seed: int, max_k: int = MAX_K) -> list[Clustering]:
+    """One clustering for each k from 1 to `max_k`, or to the number of distinct rows if that is lower."""
     x = x[np.lexsort(x.T)]
-    starts = _spread_out_rows(x, MAX_K, np.random.default_rng(seed))
+    starts = _spread_out_rows(x, max_k, np.random.default_rng(seed))
     clusterings = []
     for k in range(1, len(starts) + 1):
-        centres, _ = lloyd(x, starts[:k], MAX_ITERATIONS)
-        labels = nearest(x, centres)
-        costs = np.bincount(labels, ((x - centres[labels]) ** 2).sum(axis=1), k)
-        clusterings.append(Clustering(centres, np.bincount(labels, minlength=k), costs, silhouette(x, labels)))
+        centres, _ = lloyd(x, starts[:k], MAX_ITERATIONS, SETTLED_SHARE)
+        distances = squared_distances(x, centres)
+        labels = distances.argmin(axis=1)
+        sizes, costs = np.bincount(labels, None, k), np.bincount(labels, distances.min(axis=1), k)
+        clusterings.append(Clustering(centres, sizes, costs, silhouette(x, labels)))
     return clusterings
 
 
@@ -36,51 +50,62 @@ def best_of(clusterings: Iterable[Clustering]) -> Clustering:
     return max((each for each in clusterings if each.sizes.all()), key=lambda each: each.silhouette)
 
 
+def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From every row to every centre. Working in chunks keeps the differences in the processor's cache."""
+    chunks = (x[start : start + _ROWS_PER_CHUNK, None] - centres for start in range(0, len(x), _ROWS_PER_CHUNK))
+    return np.concatenate([np.einsum("ijk,ijk->ij", offsets, offsets) for offsets in chunks])
+
+
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _squared_distances(x, centres).argmin(axis=1)
+    return squared_distances(x, centres).argmin(axis=1)
 
 
-def lloyd(x: np.ndarray, centres: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
-    """The moved centres and the assignment they were last moved by. A centre without rows stays."""
+def lloyd(x: np.ndarray, centres: np.ndarray, iterations: int, settled: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """The moved centres and the last assignment. A centre without rows stays."""
     labels = np.full(len(x), -1)
     for _ in range(iterations):
         previous, labels = labels, nearest(x, centres)
-        if (previous == labels).all():
+        if np.count_nonzero(previous != labels) <= settled * len(x):
             break
         members = labels == np.arange(len(centres))[:, None]
-        sizes = members.sum(axis=1, keepdims=True)
+        sizes = np.bincount(labels, None, len(centres))[:, None]
         centres = np.where(sizes > 0, members @ x / np.maximum(sizes, 1), centres)
     return centres, labels
 
 
 def silhouette(x: np.ndarray, labels: np.ndarray) -> float:
-    """Mean silhouette by squared distance, from cluster means and spreads rather than from pairs."""
-    members = labels == np.unique(labels)[:, None]
-    if len(members) < 2:
+    """The mean silhouette by squared distance."""
+    sizes = np.bincount(labels)
+    means = (labels == np.arange(len(sizes))[:, None]) @ x / np.maximum(sizes, 1)[:, None]
+    spreads = np.bincount(labels, ((x - means[labels]) ** 2).sum(axis=1)) / np.maximum(sizes, 1)
+    return silhouette_sum(x, labels, Moments(sizes, means, spreads)) / len(x)
+
+
+def silhouette_sum(x: np.ndarray, labels: np.ndarray, clusters: Moments) -> float:
+    """The summed silhouettes of some rows of the clusters. A lone row and a single cluster score 0.
+
+    The mean squared distance to a cluster's members is the squared distance to their mean plus their
+    spread, so no pairs of rows are formed.
+    """
+    if np.count_nonzero(clusters.sizes) < 2:
         return 0.0
-    sizes, own = members.sum(axis=1), members.argmax(axis=0)
-    to_means = _squared_distances(x, members @ x / sizes[:, None])
-    to_members = to_means + (to_means.T * members).sum(axis=1) / sizes
-    inside = to_members[members.T] * sizes[own] / np.maximum(sizes[own] - 1, 1)
-    outside = np.where(members.T, np.inf, to_members).min(axis=1)
-    counts = (sizes[own] > 1) & (inside != outside)
-    return float(((outside - inside)[counts] / np.maximum(inside, outside)[counts]).sum() / len(x))
+    to_members = squared_distances(x, clusters.means) + clusters.spreads
+    is_own, own_size = labels[:, None] == np.arange(len(clusters.sizes)), clusters.sizes[labels]
+    inside = to_members[is_own] * own_size / np.maximum(own_size - 1, 1)
+    outside = np.where(is_own | (clusters.sizes == 0), np.inf, to_members).min(axis=1)
+    counts = (own_size > 1) & (inside != outside)
+    return float(((outside - inside)[counts] / np.maximum(inside, outside)[counts]).sum())
 
 
 def _spread_out_rows(x: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
     """Up to `count` distinct rows by greedy k-means++; any leading part is a good start too."""
     chosen = [rng.integers(len(x))]
-    gaps = _squared_distances(x, x[chosen])[:, 0]
+    gaps = squared_distances(x, x[chosen])[:, 0]
     while len(chosen) < count and gaps.any():
         reach = gaps.cumsum()
-        trials = np.minimum(reach.searchsorted(rng.random(4) * reach[-1], side="right"), len(x) - 1)
-        trial_gaps = np.minimum(gaps[:, None], _squared_distances(x, x[trials]))
+        trials = np.minimum(reach.searchsorted(rng.random(_SEEDING_TRIALS) * reach[-1], side="right"), len(x) - 1)
+        trial_gaps = np.minimum(gaps[:, None], squared_distances(x, x[trials]))
         best = trial_gaps.sum(axis=0).argmin()
         chosen.append(trials[best])
         gaps = trial_gaps[:, best]
     return x[chosen]
-
-
-def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = x[:, None, :] - centres
-    return np.einsum("ijk,ijk->ij", offsets, offsets)

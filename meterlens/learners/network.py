@@ -11,48 +11,65 @@ MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
 _HISTORY = 10
-_STEP_LENGTHS = 0.5 ** np.arange(25)
+_STEP_LENGTHS = [0.5**halvings for halvings in range(25)]
 _SUFFICIENT_DECREASE = 1e-4
+_MIN_CURVATURE = 1e-12
+# Training runs in single precision, in which the square of anything larger would overflow.
+_LARGEST_INPUT = 1e15
 
 
 class Network(NamedTuple):
-    """One matrix per layer; its last row holds the biases."""
+    """The weights and biases of each layer."""
 
-    layers: list[np.ndarray]
+    layers: list[tuple[np.ndarray, np.ndarray]]
 
-    def activations(self, x: np.ndarray) -> list[np.ndarray]:
-        """The input, the output of each hidden layer, and the two logits."""
-        values = [x]
-        for layer in self.layers[:-1]:
-            values.append(1.0 / (1.0 + np.exp(np.minimum(-layer[-1] - values[-1] @ layer[:-1], 50.0))))
-        return [*values, values[-1] @ self.layers[-1][:-1] + self.layers[-1][-1]]
+    def forward(self, x: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The input of each layer, and the log-odds of tampering."""
+        *hidden, (out_weights, out_biases) = self.layers
+        inputs = [x]
+        for weights, biases in hidden:
+            inputs.append(_sigmoid(inputs[-1].dot(weights) + biases))
+        logits = inputs[-1].dot(out_weights) + out_biases
+        return inputs, logits[:, 1] - logits[:, 0]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        logits = self.activations(x)[-1]
-        return 0.5 + 0.5 * np.tanh((logits[:, 1] - logits[:, 0]) / 2)
+        return _sigmoid(self.forward(x)[1])
 
 
 def fit_network(x: np.ndarray, y: np.ndarray, hidden: Sequence[int], seed: int) -> Network:
+    """Minimise the cross-entropy from random weights."""
+    x, y = x.clip(-_LARGEST_INPUT, _LARGEST_INPUT).astype(np.float32), y.astype(np.float32)
     shapes = [(n_in + 1, n_out) for n_in, n_out in pairwise([x.shape[1], *hidden, 2])]
-    spans = list(pairwise(np.cumsum([0, *(rows * columns for rows, columns in shapes)]).tolist()))
-
-    def unpack(weights: np.ndarray) -> Network:
-        return Network([weights[start:end].reshape(shape) for (start, end), shape in zip(spans, shapes)])
-
-    def cross_entropy(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        network, gradient = unpack(weights), np.empty_like(weights)
-        *inputs, logits = network.activations(x)
-        odds = logits[:, 1] - logits[:, 0]
-        error = np.outer(0.5 + 0.5 * np.tanh(odds / 2) - y, [-1 / len(x), 1 / len(x)])
-        for layer, slope, below in reversed(list(zip(network.layers, unpack(gradient).layers, inputs))):
-            slope[:-1], slope[-1] = below.T @ error, error.sum(axis=0)
-            if below is not x:
-                error = error @ layer[:-1].T * below * (1.0 - below)
-        return (np.logaddexp(0.0, odds).sum() - y @ odds) / len(x), gradient
-
     rng = np.random.default_rng(seed)
-    start = np.concatenate([rng.uniform(-2.4, 2.4, rows * columns) / (rows - 1) ** 0.5 for rows, columns in shapes])
-    return unpack(_minimise(cross_entropy, start))
+    start = [rng.uniform(-2.4, 2.4, rows * columns) / (rows - 1) ** 0.5 for rows, columns in shapes]
+    parameters = np.concatenate(start, dtype=np.float32)
+    gradient = np.empty_like(parameters)
+    network, slopes = _view(parameters, shapes), _view(gradient, shapes)
+    to_logits = np.array([-1, 1], dtype=np.float32) / len(x)
+
+    def cross_entropy(point: np.ndarray) -> tuple[float, np.ndarray]:
+        parameters[:] = point
+        inputs, odds = network.forward(x)
+        error = (_sigmoid(odds) - y)[:, None] * to_logits
+        for index in reversed(range(len(inputs))):
+            below, (weight_slopes, bias_slopes) = inputs[index], slopes.layers[index]
+            below.T.dot(error, out=weight_slopes)
+            error.sum(axis=0, out=bias_slopes)
+            if index:
+                error = error.dot(network.layers[index][0].T) * below * (1.0 - below)
+        return float((np.logaddexp(0.0, odds) - y * odds).sum()) / len(x), gradient.copy()
+
+    return _view(_minimise(cross_entropy, parameters.copy()), shapes)
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def _view(parameters: np.ndarray, shapes: Sequence[tuple[int, int]]) -> Network:
+    """A flat array seen as layers, without copying it. The last row of each shape holds the biases."""
+    pieces = np.split(parameters, np.cumsum([rows * columns for rows, columns in shapes]))
+    return Network([(layer[:-1], layer[-1]) for layer in map(np.reshape, pieces, shapes)])
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
@@ -63,23 +80,23 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     for _ in range(MAX_ITERATIONS):
         direction, shares = -gradient, []
         for move, change, curvature in reversed(history):
-            shares.append(move @ direction / curvature)
-            direction -= shares[-1] * change
+            shares.append(move.dot(direction) / curvature)
+            direction -= change * shares[-1]
         direction *= scale
         for move, change, curvature in history:
-            direction += (shares.pop() - change @ direction / curvature) * move
+            direction += move * (shares.pop() - change.dot(direction) / curvature)
         for length in _STEP_LENGTHS:
-            move = length * direction
+            move = direction * length
             new_loss, new_gradient = objective(point + move)
-            if new_loss <= loss + _SUFFICIENT_DECREASE * (gradient @ move):
+            if new_loss <= loss + _SUFFICIENT_DECREASE * gradient.dot(move):
                 break
         else:
             break
         change = new_gradient - gradient
-        if (curvature := move @ change) > 1e-12:
+        if (curvature := move.dot(change)) > _MIN_CURVATURE:
             history.append((move, change, curvature))
-            scale = curvature / (change @ change)
+            scale = curvature / change.dot(change)
         point, loss, gradient = point + move, new_loss, new_gradient
-        if gradient @ gradient < TOLERANCE**2:
+        if gradient.dot(gradient) < TOLERANCE**2:
             break
     return point

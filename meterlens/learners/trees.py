@@ -1,5 +1,9 @@
-"""A decision tree, a random forest and boosted trees, all grown by one binned split search."""
+"""A decision tree, a random forest and boosted trees, all grown by one split search.
 
+Labels are 0 (honest) or 1 (tampered). As in MLlib, a node chooses among quantile thresholds of each feature.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -53,89 +57,110 @@ class BoostedTrees(Trees):
 
 
 def fit_decision_tree(x: np.ndarray, y: np.ndarray) -> Trees:
-    return _grow(*_bin(x), y, np.zeros(len(x), dtype=np.intp))[0]
+    bins, edges = _bin(x)
+    tree, _ = _grow(bins, y, np.zeros(len(x), dtype=np.intp))
+    return _with_thresholds(tree, edges)
 
 
 def fit_random_forest(x: np.ndarray, y: np.ndarray, seed: int) -> Trees:
     """Each tree sees a bootstrap sample, and each node the square root of the features."""
     rng = np.random.default_rng(seed)
-    bins, cuts = _bin(x)
+    bins, edges = _bin(x)
     drawn = rng.integers(len(x), size=ENSEMBLE_SIZE * len(x))
-    forest, _ = _grow(bins[drawn], cuts, y[drawn], np.arange(ENSEMBLE_SIZE).repeat(len(x)), rng)
-    return forest._replace(leaf=forest.leaf / ENSEMBLE_SIZE)
+    forest, _ = _grow(bins[drawn], y[drawn], np.arange(ENSEMBLE_SIZE).repeat(len(x)), rng)
+    return _with_thresholds(forest._replace(leaf=forest.leaf / ENSEMBLE_SIZE), edges)
+
 
+def fit_boosted_trees(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray]) -> list[BoostedTrees]:
+    """One model per training set. The first tree fits the labels, each later one the gradient of the logistic loss.
 
-def fit_boosted_trees(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-    """The first tree fits the labels; each later one steps down the gradient of the logistic loss."""
-    bins, cuts = _bin(x)
-    root, sign = np.zeros(len(x), dtype=np.intp), 2.0 * y - 1.0
-    first, margin = _grow(bins, cuts, sign, root)
+    The sets do not influence each other. They advance together because each step is too short to run well alone.
+    """
+    bins, edges = zip(*map(_bin, xs))
+    bins, sign = np.concatenate(bins), 2.0 * np.concatenate(ys) - 1.0
+    set_of_row = np.arange(len(xs)).repeat([len(x) for x in xs])
+    first, margin = _grow(bins, sign, set_of_row)
     stages = [first]
-    for _ in range(ENSEMBLE_SIZE - 1):
-        stage, fitted = _grow(bins, cuts, 2.0 * (sign - np.tanh(margin)), root)
+    while len(stages) < ENSEMBLE_SIZE:
+        stage, fitted = _grow(bins, 2.0 * (sign - np.tanh(margin)), set_of_row)
         stages.append(stage._replace(leaf=BOOSTING_STEP * stage.leaf))
         margin += BOOSTING_STEP * fitted
-    return BoostedTrees(*map(np.concatenate, zip(*stages)))
+    by_set = (np.stack(part, axis=1) for part in zip(*stages))
+    return list(map(_with_thresholds, map(BoostedTrees, *by_set), edges))
 
 
 def _bin(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's quantile bin, and the upper edge of every bin of every feature."""
     ordered = np.sort(x, axis=0)
-    ranks = np.setdiff1d(np.arange(MAX_BINS) * len(x) // MAX_BINS, [0])
-    cuts = np.vstack([ordered[ranks - 1] / 2 + ordered[ranks] / 2, np.full(x.shape[1], np.inf)])
-    return np.column_stack([edges.searchsorted(values) for edges, values in zip(cuts.T, x.T)]), cuts
+    ranks = np.unique(np.arange(MAX_BINS) * len(x) // MAX_BINS)[1:]
+    edges = np.vstack([ordered[ranks - 1] / 2 + ordered[ranks] / 2, np.full(x.shape[1], np.inf)])
+    return (x > edges[:, None]).sum(axis=0, dtype=np.uint8), edges
+
+
+def _with_thresholds[T: Trees](trees: T, edges: np.ndarray) -> T:
+    """Turn trees that split on bin numbers into trees that split on values."""
+    last_left_bin = np.minimum(trees.threshold, len(edges) - 1).astype(np.intp)
+    return trees._replace(threshold=edges[last_left_bin, trees.feature])
 
 
 def _grow(
-    bins: np.ndarray,
-    cuts: np.ndarray,
-    target: np.ndarray,
-    tree_of_row: np.ndarray,
-    rng: np.random.Generator | None = None,
+    bins: np.ndarray, target: np.ndarray, tree_of_row: np.ndarray, rng: np.random.Generator | None = None
 ) -> tuple[Trees, np.ndarray]:
-    """Grow regression trees level by level; also return each row's fitted value.
+    """Grow regression trees on bin numbers, level by level; also return each row's fitted value.
 
-    On 0/1 targets the variance criterion picks the same splits as Gini impurity.
+    `node` numbers each row's node within its level, across all trees. `row` lists the rows whose node
+    may still split, and `slot` numbers those nodes without gaps.
     """
-    n_trees, n_features = tree_of_row[-1] + 1, bins.shape[1]
-    trees = Trees.unsplit(n_trees)
+    n_features = bins.shape[1]
+    trees = Trees.unsplit(tree_of_row[-1] + 1)
     node, row = tree_of_row.copy(), np.arange(len(bins))
     for level in range(DEPTH):
-        occupied = np.bincount(node[row]).nonzero()[0]
-        slot = occupied.searchsorted(node[row])
+        residual = target[row] - _means(node[row], target[row])[node[row]]
+        is_open = np.bincount(node[row], residual * residual) > _MIN_GAIN
+        reached, stays = np.bincount(node[row]) > 0, is_open[node[row]]
+        row, residual = row[stays], residual[stays]
+        open_nodes, slot = is_open.nonzero()[0], (is_open.cumsum() - 1)[node[row]]
         node *= 2
         if not len(row):
             continue
         if rng is None:
-            feature, cut, gains = _best_splits(bins[row], target[row], slot, len(occupied), len(cuts))
+            feature, cut, gains = _best_splits(bins.take(row, axis=0), residual, slot)
         else:
-            offered = rng.random((len(occupied), n_features)).argsort()[:, : int(np.ceil(n_features**0.5))]
-            seen = bins[row[:, None], offered[slot]]
-            choice, cut, gains = _best_splits(seen, target[row], slot, len(occupied), len(cuts))
-            feature = offered[np.arange(len(occupied)), choice]
-        tree, position = np.divmod(occupied[gains], 2**level)
-        position += 2**level - 1
-        trees.feature[tree, position] = feature[gains]
-        trees.threshold[tree, position] = cuts[cut, feature][gains]
-        still_open = gains[slot]
-        row, slot = row[still_open], slot[still_open]
+            draws = rng.random((reached.sum(), n_features))[is_open[reached]]
+            offered = draws.argsort()[:, : int(np.ceil(n_features**0.5))]
+            choice, cut, gains = _best_splits(bins.take(offered[slot] + row[:, None] * n_features), residual, slot)
+            feature = offered[np.arange(len(open_nodes)), choice]
+        tree, place = np.divmod(open_nodes[gains], 2**level)
+        position = tree, place + 2**level - 1
+        trees.feature[position], trees.threshold[position] = feature[gains], cut[gains]
+        row, slot = row[gains[slot]], slot[gains[slot]]
         node[row] += bins[row, feature[slot]] > cut[slot]
-    means = np.bincount(node, target, trees.leaf.size) / np.maximum(np.bincount(node, None, trees.leaf.size), 1)
-    return trees._replace(leaf=means.reshape(trees.leaf.shape)), means[node]
-
-
-def _best_splits(
-    bins: np.ndarray, target: np.ndarray, slot: np.ndarray, n_slots: int, n_bins: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node: the best column, the last bin that goes left, and whether the split gains."""
-    n_columns = bins.shape[1]
-    size = np.bincount(slot).astype(float)
-    centred = target - (np.bincount(slot, target) / size)[slot]
-    cell = (bins + (slot * (n_columns * n_bins))[:, None] + np.arange(n_columns) * n_bins).ravel()
-    n_cells = n_slots * n_columns * n_bins
-    left_size = np.bincount(cell, None, n_cells).reshape(-1, n_bins).cumsum(axis=1).reshape(n_slots, -1)
-    # Centred targets add up to zero in every column, so one running sum serves all of them.
-    left_sum = np.bincount(cell, centred.repeat(n_columns), n_cells).cumsum().reshape(n_slots, -1)
-    gain = left_sum * left_sum / np.maximum(left_size * (size[:, None] - left_size), 1.0)
-    best = gain.argmax(axis=1)
-    return *np.divmod(best, n_bins), gain[np.arange(n_slots), best] > _MIN_GAIN
+    leaf = _means(node, target, trees.leaf.size)
+    return trees._replace(leaf=leaf.reshape(trees.leaf.shape)), leaf[node]
+
+
+def _best_splits(bins: np.ndarray, residual: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node: the best column, the last bin that goes left, and whether the split gains.
+
+    The gain is the drop in variance, which ranks splits of 0/1 targets as Gini impurity does.
+    """
+    size = np.bincount(slot).astype(np.float32)
+    shape = _, n_slots, n_columns = MAX_BINS, len(size), bins.shape[1]
+    cell = np.multiply(bins, n_slots * n_columns, dtype=np.intp)
+    cell += np.arange(n_slots * n_columns).reshape(n_slots, n_columns).take(slot, axis=0)
+    left = np.empty((MAX_BINS, 2, n_slots, n_columns), dtype=np.float32)
+    left[:, 0] = np.bincount(cell.ravel(), None, left.size // 2).reshape(shape)
+    left[:, 1] = np.bincount(cell.ravel(), residual.repeat(n_columns), left.size // 2).reshape(shape)
+    # This is several times faster than `cumsum` along the first axis.
+    for below, above in zip(left, left[1:]):
+        above += below
+    left_size, left_sum = left[:, 0], left[:, 1]
+    balance = left_size * (left_size[-1] - left_size)
+    gain = left_sum * left_sum * (balance > 0) / np.maximum(balance, 1)
+    column = gain.max(axis=0).argmax(axis=1)
+    by_bin = gain[:, np.arange(n_slots), column]
+    return column, by_bin.argmax(axis=0), by_bin.max(axis=0) > _MIN_GAIN
+
+
+def _means(group: np.ndarray, values: np.ndarray, n_groups: int = 0) -> np.ndarray:
+    return np.bincount(group, values, n_groups) / np.maximum(np.bincount(group, None, n_groups), 1)

@@ -11,34 +11,36 @@ from pyspark.sql.types import StructType
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.learners import trees
 from meterlens.learners.trees import Trees
-from meterlens.operators import pooled
-from meterlens.operators.detectors import in_sample_order
+from meterlens.models.detectors import in_sample_order
+from meterlens.models.pooled_classifiers import fit_classifier
 from meterlens.operators.samples import balanced_samples
-from meterlens.operators.skew import Groups, as_matrix, co_partition, small_table
-from meterlens.sources.storage import new_folder
+from meterlens.scaling.arrays import Columns, as_matrix, small_table
+from meterlens.scaling.groups import Groups
+from meterlens.scaling.joins import co_partition
+from meterlens.storage import new_folder
 
 _FOREST_COLUMNS = "n_history bigint, feature array<int>, threshold array<double>, leaf array<double>"
 _SCORE_COLUMNS = "n_history bigint, score double"
 
 
-def fit_forests(history: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def fit_forests(history: Groups, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train each meter's forest to tell its valid days, `n_history` of them, from tampered copies."""
 
-    def as_row(forest: Trees, n_samples: int) -> dict[str, list]:
+    def as_row(forest: Trees, n_samples: int) -> Columns:
         return {"n_history": [n_samples // 2], **{name: [part.ravel()] for name, part in forest._asdict().items()}}
 
-    def in_task(meter: pa.Table) -> dict[str, list]:
+    def in_task(meter: pa.Table) -> Columns:
         meter = in_sample_order(meter)
         labels = meter["true_label"].to_numpy().astype(float)
         return as_row(trees.fit_random_forest(as_matrix(meter["features"]), labels, seed), len(meter))
 
     def across_cluster(meter: DataFrame) -> DataFrame:
         spark = meter.sparkSession
-        forest = as_trees(spark, pooled.fit_classifier(meter, "rfc", seed=seed).stages[0])
+        forest = as_trees(spark, fit_classifier(meter, "rfc", seed=seed).stages[0])
         return small_table(spark, as_row(forest, meter.count()), _FOREST_COLUMNS)
 
-    meters = Groups.of(history, ["meter_id"]).transform(lambda days: balanced_samples(days, seed))
-    return meters.apply(in_task, across_cluster, _FOREST_COLUMNS).rows()
+    samples = history.transform(lambda days: balanced_samples(days, seed)).select("sample_id", "features", "true_label")
+    return samples.apply(in_task, across_cluster, _FOREST_COLUMNS).rows()
 
 
 def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:

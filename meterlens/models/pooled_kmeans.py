@@ -1,0 +1,103 @@
+"""k-means over all rows given, with one Spark aggregation per iteration.
+
+A pass over the rows advances the models for every k at once. MLlib's `KMeans` would take its own
+passes for each k, and cannot continue from stored centres.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from meterlens.functions.draws import DEFAULT_SEED, draw_key, uniform
+from meterlens.learners import kmeans
+from meterlens.learners.kmeans import Clustering, Moments
+from meterlens.scaling.arrays import as_matrix, sum_over_rows
+from meterlens.storage import cached
+
+# A sweep ends when one more iteration would lower no model's cost by this share.
+COST_TOLERANCE = 5e-4
+
+_SEEDING_ROWS = 1000
+
+
+class Assignment(NamedTuple):
+    """The outcome of giving every row to the nearest of `centres`."""
+
+    centres: np.ndarray
+    costs: np.ndarray
+    clusters: Moments
+
+
+def sweep(rows: DataFrame, seed: int = DEFAULT_SEED, max_k: int = kmeans.MAX_K) -> list[Clustering]:
+    """What `learners.kmeans.sweep` returns for the rows' `features`.
+
+    A small sample suggests where the centres start. Every iteration and the silhouettes use all rows.
+    """
+    with cached(rows.select("features")) as points:
+        n_rows = points.count()
+        if not n_rows:
+            return []
+        starts = kmeans.sweep(as_matrix(_seeding_rows(points, n_rows, max_k, seed)), seed, max_k)
+        fits = _converge(points, [start.centres for start in starts])
+
+        def silhouette_sums(x: np.ndarray) -> np.ndarray:
+            return np.array([kmeans.silhouette_sum(x, kmeans.nearest(x, fit.centres), fit.clusters) for fit in fits])
+
+        silhouettes = (sum_over_rows(points, silhouette_sums) / n_rows).tolist()
+    return [Clustering(fit.centres, fit.clusters.sizes, fit.costs, score) for fit, score in zip(fits, silhouettes)]
+
+
+def lloyd(rows: DataFrame, centres: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres after that many iterations, and the rows that each had in the last one."""
+    sizes = np.zeros(len(centres), dtype=np.int64)
+    with cached(rows.select("features")) as points:
+        for _ in range(iterations):
+            (step,) = assign(points, [centres])
+            sizes, centres = step.clusters.sizes, step.clusters.means
+            # Sums differ in their last digits from pass to pass, so the centres never stand exactly still.
+            if np.allclose(centres, step.centres, rtol=1e-13, atol=0):
+                break
+    return centres, sizes
+
+
+def assign(rows: DataFrame, models: Sequence[np.ndarray]) -> list[Assignment]:
+    """Total the rows nearest to each centre of each model, in one pass. An empty cluster's mean is its centre."""
+
+    def cluster_totals(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        distances = kmeans.squared_distances(x, centres)
+        labels = distances.argmin(axis=1)
+        members = labels == np.arange(len(centres))[:, None]
+        return members @ np.column_stack([np.ones(len(x)), distances.min(axis=1), x - centres[labels]])
+
+    def assignment(centres: np.ndarray, totals: np.ndarray) -> Assignment:
+        sizes, costs = totals[:, 0].astype(np.int64), totals[:, 1]
+        shifts = totals[:, 2:] / np.maximum(sizes, 1)[:, None]
+        spreads = (costs / np.maximum(sizes, 1) - (shifts**2).sum(axis=1)).clip(min=0)
+        return Assignment(centres, costs, Moments(sizes, centres + shifts, spreads))
+
+    ends = np.cumsum([len(centres) for centres in models])
+    shape = ends[-1], models[0].shape[1] + 2
+    totals = sum_over_rows(rows.select("features"), lambda x: np.vstack([cluster_totals(x, each) for each in models]))
+    return list(map(assignment, models, np.split(totals.reshape(shape) if totals.size else np.zeros(shape), ends)))
+
+
+def _converge(points: DataFrame, models: Sequence[np.ndarray]) -> list[Assignment]:
+    current = assign(points, models)
+    for _ in range(kmeans.MAX_ITERATIONS):
+        moved = assign(points, [each.clusters.means for each in current])
+        if all(new.costs.sum() >= (1 - COST_TOLERANCE) * old.costs.sum() for old, new in zip(current, moved)):
+            break
+        current = moved
+    return current
+
+
+def _seeding_rows(points: DataFrame, n_rows: int, max_k: int, seed: int) -> pa.ChunkedArray:
+    """A bounded number of distinct rows; at least `max_k` if there are that many, however rare they are."""
+    draw = uniform(draw_key(seed, "seeding", "features"))
+    drawn = points.where(draw < _SEEDING_ROWS / n_rows).distinct().toArrow()
+    if len(drawn) < max_k:
+        drawn = points.distinct().orderBy(draw).limit(max(max_k, _SEEDING_ROWS)).toArrow()
+    return drawn["features"]

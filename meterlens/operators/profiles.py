@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.functions.evaluation import computed_once
+from meterlens.functions.lists import list_of_aggregates, total
 from meterlens.functions.numbers import is_finite
-from meterlens.functions.profile import HOURS, STATISTICS, daily_energy, is_complete, is_valid, zero_hours
+from meterlens.functions.profile import HOURS, STATISTICS, is_complete, is_valid, zero_hours
+from meterlens.functions.projection import computed_once
 from meterlens.functions.text import parse_power
 from meterlens.functions.times import parse_day
-from meterlens.functions.vectors import array_of, sum_of
 
 PROFILE_COLUMNS = ("row_no", "meter_id", "profile_day", "power")
 
@@ -48,6 +48,10 @@ def select_profiles(
     return profiles
 
 
+def with_validity(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("is_valid", is_valid(F.col("power")))
+
+
 def with_fault_counts(profiles: DataFrame) -> DataFrame:
     """Add `is_valid` and the counts that explain it."""
     power = F.coalesce("power", F.array())
@@ -57,26 +61,28 @@ def with_fault_counts(profiles: DataFrame) -> DataFrame:
         "n_missing": F.size(power) - F.size(finite),
         "n_negative": F.size(F.filter(finite, lambda value: value < 0)),
         "n_zeros": zero_hours(finite),
-        "is_valid": is_valid(F.col("power")),
     }
-    return profiles.withColumn("_finite", F.filter(power, is_finite)).withColumns(counts).drop("_finite")
+    return with_validity(profiles.withColumn("_finite", F.filter(power, is_finite)).withColumns(counts).drop("_finite"))
 
 
-def with_statistics(days: DataFrame) -> DataFrame:
-    """Add the mean, population standard deviation, minimum and maximum of complete days."""
-    variance = sum_of(_squared_deviation("power[{i}]"), HOURS) / HOURS
-    return _with_statistics(days, "power", daily_energy("power") / HOURS, variance)
+def with_statistics(days: DataFrame, values: str = "power") -> DataFrame:
+    """Add the mean, population standard deviation, minimum and maximum of lists without gaps."""
+    mean, span = F.col("mean_power"), F.col("max_power") - F.col("min_power")
+    # Deviations are taken relative to the day's range, so that their squares cannot overflow.
+    squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.pow((value - mean) / span, 2))
+    # A constant day is a case of its own, because summation noise would give it a tiny spread.
+    return (
+        days.withColumns({"min_power": F.array_min(values), "max_power": F.array_max(values)})
+        .withColumn("mean_power", F.when(span > 0, total(values) / F.size(values)).otherwise(F.col("min_power")))
+        .withColumn("std_power", F.when(span > 0, span * F.sqrt(squares / F.size(values))).otherwise(span))
+        .select(*days.columns, *STATISTICS)
+    )
 
 
 def with_statistics_of_present_hours(profiles: DataFrame) -> DataFrame:
     """`with_statistics` for lists of any length and with gaps. All four are null if no value is present."""
-
-    def mean_of(term: str) -> Column:
-        return F.expr(f"try_divide(aggregate(_present, 0D, (total, value) -> total + {term}), size(_present))")
-
     present = profiles.withColumn("_present", F.filter("power", is_finite))
-    described = _with_statistics(present, "_present", mean_of("value"), mean_of(_squared_deviation("value")))
-    return described.drop("_present")
+    return with_statistics(present, "_present").drop("_present")
 
 
 def with_features(days: DataFrame) -> DataFrame:
@@ -162,24 +168,8 @@ def estimate_hourly_quartiles(days: DataFrame) -> DataFrame:
     """The quartiles of each hour in each month over complete days. Only sketches are shuffled."""
     sketch = f"percentile_approx(power[{{i}}], array(0.25, 0.5, 0.75), {_QUANTILE_ACCURACY})"
     months = days.groupBy(F.trunc("profile_day", "month").alias("month_start")).agg(
-        F.count("*").alias("n_days"), array_of(sketch, HOURS).alias("hours")
+        F.count("*").alias("n_days"), list_of_aggregates(sketch, HOURS).alias("hours")
     )
     return months.select("month_start", F.posexplode("hours").alias("hour_no", "q"), "n_days").selectExpr(
         "month_start", "hour_no", "n_days", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75"
     )
-
-
-def _with_statistics(rows: DataFrame, values: str, mean: Column, relative_variance: Column) -> DataFrame:
-    # Summation noise would give a constant day a tiny spread.
-    span = F.col("max_power") - F.col("min_power")
-    return (
-        rows.withColumns({"min_power": F.array_min(values), "max_power": F.array_max(values)})
-        .withColumn("mean_power", F.when(span == 0, F.col("min_power")).otherwise(mean))
-        .withColumn("std_power", F.when(span == 0, 0.0).otherwise(span * F.sqrt(relative_variance)))
-        .select(*rows.columns, *STATISTICS)
-    )
-
-
-def _squared_deviation(value: str) -> str:
-    """Relative to the day's range, so that the square cannot overflow."""
-    return f"pow(try_divide({value} - mean_power, max_power - min_power), 2)"

@@ -5,19 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.functions.lists import collect_in_order
 from meterlens.functions.numbers import finite_or_null, is_finite
-from meterlens.functions.vectors import collect_in_order
-from meterlens.operators.detectors import is_suspect
-from meterlens.operators.ordering import running_totals, running_totals_in_window
-from meterlens.operators.skew import Groups, join_lookup
 from meterlens.operators.tampering import Attack
-from meterlens.sources.storage import materialize
+from meterlens.scaling.joins import join_lookup
+from meterlens.scaling.limits import split_by_size
+from meterlens.scaling.ordering import running_totals, running_totals_in_window
+from meterlens.storage import materialize
+
+ALARM_THRESHOLD = 0.5
 
 _CLASSES = ("tampered", "normal")
 _SEARCH_STEPS = 12
 _N_CUTS = 2**_SEARCH_STEPS - 1
 
 
+def is_suspect() -> Column:
+    return F.col("score") > ALARM_THRESHOLD
+
+
 def confusion_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """True and false positives and negatives, and accuracy. Rows without a label or prediction don't count."""
     outcomes = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
@@ -28,19 +34,16 @@ def confusion_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scored.groupBy(*keys).agg(*counts).withColumn("accuracy", F.expr("try_divide(tp + tn, tp + fp + tn + fn)"))
 
 
-def measure_groups(scored: Groups, *more_keys: str) -> DataFrame:
+def measure_groups(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Class sizes, `accuracy` at the alarm threshold and the exact `auroc` and `auprc` of each group.
 
     The areas are null unless a group has finite scores for both classes.
     """
-    keys = [*scored.keys, *more_keys]
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        # One shuffle serves the count per score, the window and the final sum.
-        counts = _count_by_score(rows.repartition(*keys), keys)
-        return _measures(running_totals_in_window(counts, keys, [F.desc("score")], _CLASSES), keys)
-
-    return scored.transform(ordinary, lambda rows: _measures(_sliced_points(rows, keys), keys)).rows()
+    ordinary, oversized, _ = split_by_size(scored, keys)
+    # One shuffle serves the count per score, the window and the final sum.
+    counts = _count_by_score(ordinary.repartition(*keys), keys)
+    measured = _measures(running_totals_in_window(counts, keys, [F.desc("score")], _CLASSES), keys)
+    return measured if oversized is None else measured.unionByName(_measures(_sliced_points(oversized, keys), keys))
 
 
 def measure_pooled(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,8 +6,8 @@ A reading's power is finite or null. A line without a meter or a time is rejecte
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions.evaluation import computed_once
 from meterlens.functions.numbers import finite_or_null
+from meterlens.functions.projection import computed_once
 from meterlens.functions.text import is_coded_file, meter_of_file
 from meterlens.functions.times import SLOT_CODE_RANGE, day_of, parse_time, slot_time
 

@@ -8,23 +8,20 @@ from meterlens.functions.numbers import finite_or_null
 from meterlens.functions.times import day_from_parts
 from meterlens.operators.profiles import complete_days, newest_versions
 from meterlens.operators.results import WEIGHTED_METRICS, consolidate
-from meterlens.operators.skew import fits_broadcast
 from meterlens.operators.tampering import ATTACKS, Attack, tamper
-from meterlens.sources.tables import MEASURES, TREE_METRICS
+from meterlens.scaling.joins import salted_join
+from meterlens.scaling.limits import fits_broadcast
+from meterlens.schemas import CLASSIFIERS, MEASURES, TREE_METRICS, UNCLUSTERED
 
-# The choices that the form offers.
-UNCLUSTERED, CLUSTERED = "None", "K-Means"
-CLASSIFIERS = {"Decision Tree": "dtc", "Random Forest": "rfc", "Gradient Boosting": "gbt"}
+# The charts that the form offers, and the attacks that each shows.
 PATTERNS = {"Normal Usage + All Attacks": ATTACKS} | {f"Normal Usage + Attack {number}": [number] for number in ATTACKS}
 
 
 def find_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add to each Show request its `profile_day`, a `status` and that day's newest `row_no` and `power`.
-
-    The last step is a plain join, which adaptive execution can split if many requests ask for one day.
-    """
+    """Add to each Show request its `profile_day`, a `status` and that day's newest `row_no` and `power`."""
     day = day_from_parts(F.col("year_text"), F.col("month_text"), F.col("day_text"))
-    asked = requests.where(F.col("button") == "Show").withColumn("profile_day", day)
+    asked = requests.where(F.col("button") == "Show")
+    asked = asked.select("request_id", "meter_id", day.alias("profile_day"), "pattern_name")
     day_hash = F.xxhash64("meter_id", "profile_day")
     wanted = asked.select(day_hash.alias("wanted")).distinct()
     if fits_broadcast(wanted):
@@ -33,7 +30,8 @@ def find_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("profile_day").isNull(), "bad_date").when(F.col("row_no").isNull(), "not_found").otherwise("found")
     )
-    return asked.join(newest_versions(profiles), ["meter_id", "profile_day"], "left").withColumn("status", status)
+    found = salted_join(asked, newest_versions(profiles), ["meter_id", "profile_day"], "left")
+    return found.withColumn("status", status)
 
 
 def requested_series(requests: DataFrame, profiles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -50,13 +48,13 @@ def find_metrics(requests: DataFrame, unclustered: DataFrame, clustered: DataFra
     """The stored accuracy and curve areas for each Run request; null for an unknown meter or classifier."""
     consolidated = consolidate(clustered, unclustered).select("meter_id", F.lit(True), *WEIGHTED_METRICS)
     answers = unclustered.select("meter_id", F.lit(False).alias("is_clustered"), *TREE_METRICS).union(consolidated)
-    asked = requests.where(F.col("button") == "Run")
-    asked = asked.withColumn("is_clustered", ~F.col("clustering").eqNullSafe(UNCLUSTERED))
+    is_clustered = (~F.col("clustering").eqNullSafe(UNCLUSTERED)).alias("is_clustered")
+    asked = requests.where(F.col("button") == "Run").select("request_id", "meter_id", is_clustered, "classification")
 
     def chosen(suffix: str) -> Column:
         cases = " ".join(f"WHEN '{name}' THEN {model}_{suffix}" for name, model in CLASSIFIERS.items())
         return finite_or_null(F.expr(f"CASE classification {cases} END"))
 
-    return asked.join(answers, ["meter_id", "is_clustered"], "left").select(
+    return salted_join(asked, answers, ["meter_id", "is_clustered"], "left").select(
         "request_id", "meter_id", *(chosen(suffix).alias(measure) for suffix, measure in MEASURES.items())
     )

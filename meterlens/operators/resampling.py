@@ -4,38 +4,31 @@ Every operator here starts with an aggregation that Spark runs partly before the
 left of even the busiest meter is bounded by the calendar.
 """
 
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from meterlens.functions.lists import list_of_aggregates
+from meterlens.functions.numbers import combined_mean
 from meterlens.functions.profile import HOURS, MAX_ZERO_HOURS, empty_day, is_complete, zero_hours
 from meterlens.functions.times import HOUR_SECONDS, day_of, hour_of_day, hour_start, period_no
-from meterlens.functions.vectors import array_of
+from meterlens.storage import materialize
 
 HOUR_KEY = ("meter_id", "hour_ts")
 DAY_KEY = ("meter_id", "profile_day")
 
 
-def hourly_totals(readings: DataFrame) -> DataFrame:
-    """The number and sum of values per meter and hour. Unlike means, totals can take in late readings."""
-    return readings.groupBy("meter_id", hour_start(F.col("ts")).alias("hour_ts")).agg(
-        F.count("power").alias("n_readings"), F.sum("power").alias("power_sum")
-    )
-
-
-def add_hourly_totals(totals: DataFrame) -> DataFrame:
-    """Add up totals that belong to the same meter and hour."""
-    return totals.groupBy(*HOUR_KEY).agg(F.sum("n_readings").alias("n_readings"), F.sum("power_sum").alias("power_sum"))
-
-
-def with_hourly_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("power", F.try_divide("power_sum", "n_readings"))
+def hourly_means(readings: DataFrame) -> DataFrame:
+    """The number and mean of the values for each meter and hour with a reading."""
+    return _by_hour(readings).agg(F.count("power").alias("n_readings"), F.avg("power").alias("power"))
 
 
-def hourly_means(readings: DataFrame) -> DataFrame:
-    """Mean power for each meter and hour with a reading; null if none of them has a value."""
-    return with_hourly_mean(hourly_totals(readings)).drop("power_sum")
+def revised_hour(stored: Column, late: Column) -> Column:
+    """Two structs of `hourly_means` for the same hour as one."""
+    power = combined_mean(stored.power, stored.n_readings, late.power, late.n_readings)
+    return stored.withField("power", power).withField("n_readings", stored.n_readings + late.n_readings)
 
 
 def hourly_sums(readings: DataFrame, readings_per_hour: int = 4, max_missing: int = 2) -> DataFrame:
@@ -45,34 +38,27 @@ def hourly_sums(readings: DataFrame, readings_per_hour: int = 4, max_missing: in
     interval = F.pmod(period_no(F.col("ts"), HOUR_SECONDS // readings_per_hour), readings_per_hour).cast("int")
     seen = F.bit_or(F.call_function("shiftleft", F.col("power").isNotNull().cast("bigint"), interval))
     n_missing = readings_per_hour - F.bit_count(seen)
-    return readings.groupBy("meter_id", hour_start(F.col("ts")).alias("hour_ts")).agg(
+    return _by_hour(readings).agg(
         n_missing.alias("n_missing"), F.when(n_missing <= max_missing, F.sum("power")).alias("power_sum")
     )
 
 
 def daily_profiles(readings: DataFrame, *more_keys: str) -> DataFrame:
     """24 hourly means for each meter and day, null for an hour without a value, and the `n_lines` behind them."""
-    power = array_of("avg(power) FILTER (WHERE hour = {i})", HOURS)
-    return _by_day(readings, *more_keys).agg(power.alias("power"), F.count("*").alias("n_lines"))
+    return _by_day(readings, *more_keys).agg(_per_hour("avg").alias("power"), F.count("*").alias("n_lines"))
 
 
-def daily_totals(readings: DataFrame, *more_keys: str) -> DataFrame:
-    """Like `daily_profiles`, but as 24 sums and counts that can take in late readings."""
-    return _by_day(readings, *more_keys).agg(
-        array_of("sum(power) FILTER (WHERE hour = {i})", HOURS).alias("sums"),
-        array_of("count(power) FILTER (WHERE hour = {i})", HOURS).alias("counts"),
-    )
+def revisable_profiles(readings: DataFrame, *more_keys: str) -> DataFrame:
+    """Like `daily_profiles`, with the `counts` behind each mean, so that late readings can be merged in."""
+    return _by_day(readings, *more_keys).agg(_per_hour("avg").alias("power"), _per_hour("count").alias("counts"))
 
 
-def add_daily_totals(totals: DataFrame, *extras: Column) -> DataFrame:
-    """Add up totals that belong to the same meter and day."""
-    return totals.groupBy(*DAY_KEY).agg(
-        array_of("sum(sums[{i}])", HOURS).alias("sums"), array_of("sum(counts[{i}])", HOURS).alias("counts"), *extras
+def revised_day(stored: Column, late: Column) -> Column:
+    """Two structs of `revisable_profiles` for the same day as one."""
+    power = F.transform(
+        stored.power, lambda mean, hour: combined_mean(mean, stored.counts[hour], late.power[hour], late.counts[hour])
     )
-
-
-def with_daily_means(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("power", F.zip_with("sums", "counts", F.try_divide))
+    return stored.withField("power", power).withField("counts", F.zip_with(stored.counts, late.counts, operator.add))
 
 
 def fill_hours(hourly: DataFrame) -> DataFrame:
@@ -123,11 +109,18 @@ def mean_per_instant(readings: DataFrame) -> DataFrame:
 
 def fleet_load(readings: DataFrame) -> DataFrame:
     """For every time at which any meter has a reading: who reports, who does not, and the joint load."""
-    n_meters = readings.agg(F.count_distinct("meter_id")).scalar()
-    times = mean_per_instant(readings).groupBy("ts")
-    return times.agg(F.count("power").alias("n_reporting"), F.sum("power").alias("total_power")).select(
-        "ts", "n_reporting", (n_meters - F.col("n_reporting")).alias("n_absent"), "total_power"
+    # One pass over the readings gives a row for each time and a row for each meter.
+    totals = materialize(
+        mean_per_instant(readings)
+        .groupingSets([["ts"], ["meter_id"]], "ts", "meter_id")
+        .agg(F.count("power").alias("n_reporting"), F.sum("power").alias("total_power"))
     )
+    n_absent = totals.agg(F.count("meter_id")).scalar() - F.col("n_reporting")
+    return totals.where(F.col("ts").isNotNull()).select("ts", "n_reporting", n_absent.alias("n_absent"), "total_power")
+
+
+def _by_hour(readings: DataFrame) -> GroupedData:
+    return readings.groupBy("meter_id", hour_start(F.col("ts")).alias("hour_ts"))
 
 
 def _by_day(readings: DataFrame, *more_keys: str) -> GroupedData:
@@ -135,6 +128,10 @@ def _by_day(readings: DataFrame, *more_keys: str) -> GroupedData:
     return readings.withColumns({"profile_day": day_of(ts), "hour": hour_of_day(ts)}).groupBy(*DAY_KEY, *more_keys)
 
 
+def _per_hour(function: str) -> Column:
+    return list_of_aggregates(f"{function}(power) FILTER (WHERE hour = {{i}})", HOURS)
+
+
 def _fill_gaps(
     rows: DataFrame, empty: Mapping[str, Column], first: Column | str = "_step", last: Column | str = "_step"
 ) -> DataFrame:

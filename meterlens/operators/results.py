@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.numbers import finite_or_null, is_finite, weighted_mean
-from meterlens.operators.ordering import exact_quantiles
 from meterlens.operators.profiles import stack
-from meterlens.sources.tables import TREE_METRICS
+from meterlens.scaling.ordering import exact_quantiles
+from meterlens.schemas import TREE_METRICS
 
 WEIGHTED_METRICS = tuple(f"{metric}_agg" for metric in TREE_METRICS)
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED, draw_key, uniform
+from meterlens.functions.profile import is_complete, is_valid
 from meterlens.operators.profiles import complete_days, with_features
 from meterlens.operators.tampering import with_tampered_copies
 
@@ -24,6 +25,13 @@ def balanced_samples(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return with_features(with_tampered_copies(days, seed)).withColumnRenamed("row_no", "sample_id")
 
 
+def history_and_new_days(profiles: DataFrame, first_new_day: date, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Balanced training samples from the valid earlier days, and the complete new days as they were reported."""
+    is_train, power = F.col("is_train"), F.col("power")
+    days = split_by_time(profiles, first_new_day).where(F.when(is_train, is_valid(power)).otherwise(is_complete(power)))
+    return balanced_samples(days, seed).where(is_train | (F.col("true_label") == 0))
+
+
 def split_at_random(
     samples: DataFrame, *row_key: str, share: float = TRAINING_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Six ways to falsify a day's readings. Real thefts come without labels, so these supply them.
-
-Every attack multiplies a *shape* (the day, its mean or its mirror image) by a *gain* for each hour.
-"""
+"""Six ways to falsify a day's readings. Real thefts come without labels, so these supply them."""
 
 from enum import IntEnum
 
@@ -9,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED, draw_key, uniform, uniform_integer, uniform_list
-from meterlens.functions.profile import HOURS, daily_energy
-from meterlens.functions.vectors import array_of
+from meterlens.functions.lists import products, total
+from meterlens.functions.profile import HOURS
 
 # The share of true use that a tampered meter reports, and the shortest bypass in hours.
 FACTOR_RANGE = (0.1, 0.8)
@@ -18,6 +15,16 @@ MIN_BYPASS_HOURS = 4
 
 
 class Attack(IntEnum):
+    """What a meter reports in place of its true hourly values.
+
+    1. All hours times one factor.
+    2. Zero for a stretch of hours, which ends before the last hour.
+    3. Each hour times its own factor.
+    4. In each hour, the day's mean times that hour's own factor.
+    5. In each hour, the day's mean.
+    6. The hours in reverse order.
+    """
+
     NONE = 0
     SCALE = 1
     ZERO_WINDOW = 2
@@ -33,49 +40,27 @@ ATTACKS = [attack.value for attack in Attack if attack != Attack.NONE]
 def tamper(days: DataFrame, attack: Column, seed: int = DEFAULT_SEED, row_key: str = "row_no") -> DataFrame:
     """Change the `power` of complete days by `attack`, which may be a generator of several per day.
 
-    What was drawn is kept in `factor`, `factors`, `start_hour` and `n_hours`, and the honest day's
-    mean in `honest_mean`. Draws depend only on the seed, `row_key` and the attack.
+    Adds `attack` and what it drew: `factor`, `factors`, or `start_hour` and `n_hours`. The two attacks
+    that report the honest day's mean keep it in `honest_mean`. Draws depend only on the seed, `row_key`
+    and the attack.
     """
-    last_hour = HOURS - 1
-    shape = f"""
-        CASE WHEN attack IN ({Attack.SCALED_MEAN}, {Attack.FLAT_MEAN}) THEN array_repeat(honest_mean, {HOURS})
-             WHEN attack = {Attack.REVERSE} THEN reverse(power)
-             ELSE power END"""
-    gain = f"""
-        CASE WHEN attack = {Attack.SCALE} THEN array_repeat(factor, {HOURS})
-             WHEN attack IN ({Attack.HOURLY_SCALE}, {Attack.SCALED_MEAN}) THEN factors
-             WHEN attack = {Attack.ZERO_WINDOW} THEN concat(
-                 array_repeat(1D, start_hour),
-                 array_repeat(0D, n_hours),
-                 array_repeat(1D, {HOURS} - start_hour - n_hours))
-             ELSE array_repeat(1D, {HOURS}) END"""
-
-    def key(purpose: str) -> Column:
-        return draw_key(seed, purpose, row_key, "attack")
-
-    return (
-        days.withColumn("attack", attack)
-        .withColumns(
-            {
-                "honest_mean": daily_energy("power") / HOURS,
-                "factor": uniform(key("factor"), *FACTOR_RANGE),
-                "n_hours": uniform_integer(key("bypass length"), MIN_BYPASS_HOURS, last_hour),
-                "_key": key("factors"),
-            }
-        )
-        .withColumns(
-            {
-                "start_hour": uniform_integer(key("bypass start"), 0, last_hour - F.col("n_hours")),
-                "factors": uniform_list("_key", HOURS, *FACTOR_RANGE),
-            }
-        )
-        .withColumns({"_shape": F.expr(shape), "_gain": F.expr(gain)})
-        .withColumn("power", array_of("_shape[{i}] * _gain[{i}]", HOURS))
-        .drop("_key", "_shape", "_gain")
+    power, start, length = F.col("power"), F.col("start_hour"), F.col("n_hours")
+    flat = F.array_repeat("honest_mean", HOURS)
+    before, after = F.slice(power, 1, start), F.slice(power, start + length + 1, HOURS)
+    reported = (
+        F.when(_is(Attack.SCALE), products(power, F.array_repeat("factor", HOURS)))
+        .when(_is(Attack.ZERO_WINDOW), F.concat(before, F.array_repeat(F.lit(0.0), length), after))
+        .when(_is(Attack.HOURLY_SCALE), products(power, "factors"))
+        .when(_is(Attack.SCALED_MEAN), products(flat, "factors"))
+        .when(_is(Attack.FLAT_MEAN), flat)
+        .when(_is(Attack.REVERSE), F.reverse(power))
+        .otherwise(power)
     )
+    return _with_parameters(days.withColumn("attack", attack), seed, row_key).withColumn("power", reported)
 
 
 def random_attack(seed: int = DEFAULT_SEED) -> Column:
+    """One of the six attacks for each `row_no`, all equally likely."""
     return uniform_integer(draw_key(seed, "attack", "row_no"), min(ATTACKS), max(ATTACKS))
 
 
@@ -85,18 +70,40 @@ def with_tampered_copies(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     Validate before this step and never after it: a bypass leaves more zeros than a valid day has.
     """
     both = tamper(days, F.explode(F.array(F.lit(Attack.NONE.value), random_attack(seed))), seed)
-    return both.select(*days.columns, (F.col("attack") != Attack.NONE.value).cast("int").alias("true_label"), "attack")
+    return both.select(*days.columns, (~_is(Attack.NONE)).cast("int").alias("true_label"), "attack")
 
 
 def hidden_energy(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The kWh that each meter would leave unreported if it applied one attack to all of its days."""
-    tampered = tamper(days.withColumn("kwh", daily_energy("power")), F.explode(F.lit(ATTACKS)), seed)
+    tampered = tamper(days.withColumn("kwh", total("power")), F.explode(F.lit(ATTACKS)), seed)
     # These two only move energy between hours. Summing it again would show noise as a loss.
-    keeps_total = F.col("attack").isin(Attack.FLAT_MEAN.value, Attack.REVERSE.value)
-    true, reported = F.sum("kwh"), F.sum(F.when(keeps_total, F.col("kwh")).otherwise(daily_energy("power")))
+    keeps_total = _is(Attack.FLAT_MEAN, Attack.REVERSE)
+    tampered = tampered.withColumn("reported", F.when(keeps_total, F.col("kwh")).otherwise(total("power")))
     return tampered.groupBy("meter_id", "attack").agg(
         F.count("*").alias("n_days"),
-        true.alias("true_kwh"),
-        reported.alias("reported_kwh"),
-        (true - reported).alias("hidden_kwh"),
+        F.sum("kwh").alias("true_kwh"),
+        F.sum("reported").alias("reported_kwh"),
+        (F.sum("kwh") - F.sum("reported")).alias("hidden_kwh"),
     )
+
+
+def _is(*attacks: Attack) -> Column:
+    return F.col("attack").isin([attack.value for attack in attacks])
+
+
+def _with_parameters(days: DataFrame, seed: int, row_key: str) -> DataFrame:
+    """What each row's attack needs. The parameters of other attacks are null."""
+
+    def key(purpose: str) -> Column:
+        return draw_key(seed, purpose, row_key, "attack")
+
+    last_hour = HOURS - 1
+    factors = uniform_list(key("factors"), HOURS, *FACTOR_RANGE)
+    parameters = {
+        "factor": F.when(_is(Attack.SCALE), uniform(key("factor"), *FACTOR_RANGE)),
+        "factors": F.when(_is(Attack.HOURLY_SCALE, Attack.SCALED_MEAN), factors),
+        "honest_mean": F.when(_is(Attack.SCALED_MEAN, Attack.FLAT_MEAN), total("power") / HOURS),
+        "n_hours": F.when(_is(Attack.ZERO_WINDOW), uniform_integer(key("bypass length"), MIN_BYPASS_HOURS, last_hour)),
+    }
+    start_hour = uniform_integer(key("bypass start"), 0, last_hour - F.col("n_hours"))
+    return days.withColumns(parameters).withColumn("start_hour", start_hour)

@@ -1,69 +1,78 @@
-"""Kinds of day per meter and across the fleet, principal components, and upkeep of saved models."""
+"""Kinds of day per meter and across the fleet, principal components, and upkeep of saved models.
+
+Days are compared by their 28 unscaled features. Costs and silhouettes use the squared Euclidean distance.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.functions.vectors import collect_in_order
-from meterlens.operators import centres, clustering, pooled
+from meterlens.functions.draws import DEFAULT_SEED
+from meterlens.functions.lists import squared_length
+from meterlens.learners.kmeans import MAX_K
+from meterlens.models import centres, clustering, pooled_pca
 from meterlens.operators.profiles import PROFILE_COLUMNS, without_features
-from meterlens.plans.inputs import load_day_features, load_labelled_samples
-from meterlens.sources.storage import materialize, store
+from meterlens.plans.inputs import load_day_features, load_day_features_by_meter, load_labelled_samples_by_meter
 from meterlens.sources.tables import load_table
+from meterlens.storage import store
 
 LARGE_CLUSTER_DAYS = 200
 
 _SUMMARY = ("meter_id", "n_days", "k", "silhouette", "n_per_k")
 
 
-def cluster_meters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find each meter's kinds of day and store its best model, which `operators.centres` can then apply."""
-    models = clustering.best_models(load_day_features(spark, data_dir))
+def cluster_meters(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED, max_k: int = MAX_K
+) -> DataFrame:
+    """Find each meter's kinds of day and store its best model.
+
+    The table `cluster_models` has one row per meter, with the k of the highest silhouette, the
+    centres and the cluster sizes. It can stand in for `saved_models` in later jobs.
+    """
+    models = clustering.best_models(load_day_features_by_meter(spark, data_dir), seed, max_k)
     return store(models.select(*_SUMMARY, "centres"), "cluster_models", output)
 
 
-def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each meter's clustering cost and silhouette for every k from 2 to 7, and mark the best."""
-    swept = clustering.sweep_meters(load_day_features(spark, data_dir))
+def kmeans_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
+    """Give each meter's clustering cost and silhouette for every k from 2 to 7, and mark the best.
+
+    This is the data for an elbow chart. A meter with fewer distinct days than k has no row for that k.
+    """
+    swept = clustering.sweep_meters(load_day_features_by_meter(spark, data_dir), seed, max_k)
     return swept.select("meter_id", "k", "n_days", "centres", "cost", "silhouette", "is_best")
 
 
-def attach_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_clusters(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
     """Label every valid day with the cluster it belongs to among its own meter's days."""
-    labelled = without_features(clustering.label_days(load_day_features(spark, data_dir)))
-    return labelled.select(*PROFILE_COLUMNS, "k", "silhouette", "cluster_no")
-
-
-def cluster_meters_pca(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cluster each meter's days after reducing the whole fleet's features to ten principal components."""
-    projected = pooled.with_projection(load_day_features(spark, data_dir), "projection")
-    # A fleet of a single day has no components, but still has its one cluster.
-    days = projected.select("row_no", "meter_id", F.coalesce("projection", "features").alias("features"))
-    return store(clustering.best_models(days).select(*_SUMMARY), "component_clusters", output)
-
-
-def cluster_mixed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster each meter's honest and tampered days together, to see if tampering stands out without labels."""
-    days = load_labelled_samples(spark, data_dir)
-    models = materialize(clustering.best_models(days.select("sample_id", "meter_id", "features")))
-    labels = {"normal": 0, "tampered": 1}
-    totals = (F.count_if(F.col("true_label") == label).alias(name) for name, label in labels.items())
-    counts = (
-        centres.totals_per_centre(days, models, *totals)
-        .fillna(0, list(labels))
-        .groupBy("meter_id")
-        .agg(
-            *(F.sum(name).alias(f"n_{name}") for name in labels),
-            *(collect_in_order("cluster_no", name).alias(f"{name}_per_k") for name in labels),
-        )
-    )
-    return models.join(counts, "meter_id").select(
-        "meter_id", "n_normal", "n_tampered", "k", "silhouette", "centres", "normal_per_k", "tampered_per_k"
-    )
+    labelled = clustering.label_days(load_day_features_by_meter(spark, data_dir), seed, max_k).rows()
+    return without_features(labelled).select(*PROFILE_COLUMNS, "k", "silhouette", "cluster_no")
+
+
+def cluster_meters_pca(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED, max_k: int = MAX_K
+) -> DataFrame:
+    """Cluster each meter's days after reducing the whole fleet's features to ten principal components.
+
+    Stores `component_clusters`, whose silhouettes are measured on the reduced features.
+    """
+    projection = pooled_pca.projection(pooled_pca.fit(load_day_features(spark, data_dir)))
+    meters = load_day_features_by_meter(spark, data_dir).transform(lambda days: days.withColumn("features", projection))
+    return store(clustering.best_models(meters, seed, max_k).select(*_SUMMARY), "component_clusters", output)
 
 
-def cluster_fleet_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fleet's typical load shapes by clustering all days together, for every k from 2 to 7."""
-    swept = clustering.sweep_fleet(load_day_features(spark, data_dir))
+def cluster_mixed_days(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
+    """Cluster each meter's honest and tampered days together, to see if tampering stands out without labels.
+
+    One row per meter, with its best model and the number of days of each label in each cluster.
+    """
+    return clustering.label_mix(load_labelled_samples_by_meter(spark, data_dir), seed, max_k)
+
+
+def cluster_fleet_days(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
+    """Find the fleet's typical load shapes by clustering all days together, for every k from 2 to 7.
+
+    One row per k and cluster. `is_best` marks the rows of the k with the highest silhouette.
+    """
+    swept = clustering.sweep_fleet(load_day_features(spark, data_dir), seed, max_k)
     return swept.select("*", F.posexplode("centres").alias("cluster_no", "centre")).selectExpr(
         "k",
         "cluster_no",
@@ -78,38 +87,51 @@ def cluster_fleet_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten principal components of the fleet's day features, and the variance that each explains."""
-    return pooled.principal_components(load_day_features(spark, data_dir))
+    return pooled_pca.describe(load_day_features(spark, data_dir))
 
 
 def pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce every valid day from 28 features to the fleet's ten principal components."""
+    """Reduce every valid day from 28 features to the fleet's ten principal components.
+
+    The features are not centred first. A single day has no components, and gives no row.
+    """
     days = load_day_features(spark, data_dir)
-    projected = pooled.with_projection(days, "projection").where(F.lit(pooled.has_components(days)))
-    length = F.sqrt(F.aggregate("projection", F.lit(0.0), lambda total, value: total + value * value))
-    return projected.select("row_no", "meter_id", "profile_day", "projection", length.alias("projection_length"))
+    fitted = pooled_pca.fit(days)
+    projected = days.where(F.lit(fitted is not None)).withColumn("projection", pooled_pca.projection(fitted))
+    return projected.withColumn("projection_length", F.sqrt(squared_length("projection"))).drop("features")
 
 
 def assign_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every valid day the nearest centre of its meter's saved model, or null without a usable one."""
-    assigned = centres.assign(*_days_and_models(spark, data_dir), "left")
-    return assigned.select("row_no", "meter_id", "profile_day", "cluster_no", "sq_distance")
+    """Give every valid day the nearest centre of its meter's saved model, or null without a usable one.
+
+    A model is usable if each of its centres has 28 finite values.
+    """
+    return centres.assign(*_days_and_models(spark, data_dir), "left").drop("features")
 
 
 def saved_cluster_sizes(spark: SparkSession, data_dir: str, large_above: int = LARGE_CLUSTER_DAYS) -> DataFrame:
-    """Count the days in each cluster of each saved model, with their cost, and flag the large clusters."""
-    totals = F.count("*").alias("n_days"), F.sum("sq_distance").alias("cost")
-    sizes = centres.totals_per_centre(*_days_and_models(spark, data_dir), *totals).fillna(0, ["n_days", "cost"])
-    return sizes.drop("centre").withColumn("is_large", F.col("n_days") > large_above)
+    """Count the days in each cluster of each saved model, with their cost, and flag the large clusters.
+
+    A large cluster has enough days for a detector of its own. Empty clusters are listed too.
+    """
+    sizes = centres.cluster_sizes(*_days_and_models(spark, data_dir))
+    return sizes.withColumn("is_large", F.col("n_days") > large_above)
 
 
 def saved_model_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each meter's saved model still separates its days."""
-    return centres.silhouettes(centres.assign(*_days_and_models(spark, data_dir)))
+    """Measure how well each meter's saved model still separates its days, to see which models need refitting."""
+    return centres.silhouettes(*_days_and_models(spark, data_dir))
+
 
+def refit_saved_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, iterations: int = centres.REFIT_ITERATIONS
+) -> DataFrame:
+    """Bring outdated models up to date by continuing k-means from their centres, and store them anew.
 
-def refit_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring outdated models up to date by continuing k-means from their centres, and store them anew."""
-    stored = store(centres.refit(*_days_and_models(spark, data_dir)), "cluster_models", output)
+    Clusters keep their numbers. `cluster_models` also carries over the unusable models, while the
+    result has one row per refitted centre.
+    """
+    stored = store(centres.refit(*_days_and_models(spark, data_dir), iterations), "cluster_models", output)
     refitted = stored.where(F.col("n_per_k").isNotNull())
     return refitted.select("*", F.posexplode("centres").alias("cluster_no", "centre")).selectExpr(
         "meter_id", "cluster_no", "centre", "n_per_k[cluster_no] AS n_days"

@@ -1,18 +1,24 @@
-"""Detectors as they run in service: trained on earlier days, applied to later ones."""
+"""Detectors as they run in service: trained on earlier days, applied to later ones.
+
+A `score` is the estimated probability of tampering. A day is suspect when it exceeds 0.5.
+"""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.operators import centres, clustering, forests, pooled
-from meterlens.operators.detectors import TREES, Detector, fit_and_score, is_suspect
-from meterlens.operators.ordering import descending_ranks
-from meterlens.operators.profiles import complete_days, select_profiles, with_features
-from meterlens.operators.samples import FIRST_TEST_DAY, balanced_samples, split_by_time
-from meterlens.operators.skew import Groups
-from meterlens.plans.inputs import load_labelled_samples, load_profiles
-from meterlens.sources.storage import materialize, store
+from meterlens.functions.draws import DEFAULT_SEED
+from meterlens.models import clustering, forests, pooled_classifiers
+from meterlens.models.detectors import TREES, Detector, fit_and_score
+from meterlens.models.experiments import valid_days_by_meter
+from meterlens.operators.profiles import complete_days, with_features
+from meterlens.operators.quality import is_suspect
+from meterlens.operators.samples import FIRST_TEST_DAY, history_and_new_days, split_by_time
+from meterlens.plans.inputs import load_labelled_samples, load_labelled_samples_by_meter, load_profiles
+from meterlens.scaling.groups import Groups
+from meterlens.scaling.ordering import with_descending_rank
+from meterlens.storage import store
 
 
 def fleet_decision_tree(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
@@ -36,62 +42,76 @@ def fleet_mlp(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_T
 
 
 def meter_tree_predictions(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
-    """Train three tree models per meter on its earlier labelled days and score each of its later days."""
-    samples = split_by_time(load_labelled_samples(spark, data_dir), first_test_day)
-    scored = fit_and_score(Groups.of(samples, ["meter_id"]), TREES).rows()
+    """Train three tree models per meter on its earlier labelled days and score each of its later days.
+
+    One row per later day and model. A meter without earlier days gets null scores.
+    """
+    scored = fit_and_score(_split_meters(spark, data_dir, first_test_day), TREES)
     return scored.select("sample_id", "model", "meter_id", "true_label", "score", _prediction())
 
 
 def routed_cluster_predictions(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
-    """Test cluster-then-classify fairly: every day picks its cluster by its own, possibly tampered, values."""
-    samples = split_by_time(load_labelled_samples(spark, data_dir), first_test_day)
-    models = materialize(clustering.best_models(samples.where("is_train AND true_label = 0")))
-    # A meter without honest training days has no clusters, and nothing to train.
-    routed = store(centres.assign(samples, models, "left"), "routed_days")
-    routed = routed.where("cluster_no IS NOT NULL OR NOT is_train")
-    scored = fit_and_score(Groups.of(routed, ["meter_id", "cluster_no"]), [Detector("rfc")]).rows()
+    """Test cluster-then-classify fairly: every day picks its cluster by its own, possibly tampered, values.
+
+    A meter's honest earlier days define its clusters, and each cluster's earlier days train a random
+    forest. A meter without honest earlier days has no clusters, and gets null scores.
+    """
+    is_known_honest = F.col("is_train") & (F.col("true_label") == 0)
+    meters = _split_meters(spark, data_dir, first_test_day)
+    meters = meters.transform(lambda samples: samples.withColumn("is_known_honest", is_known_honest))
+    routed = clustering.label_days(meters, learn_from="is_known_honest")
+    clusters = routed.transform(lambda rows: rows.where("cluster_no IS NOT NULL OR NOT is_train"))
+    scored = fit_and_score(clusters.subdivided("cluster_no"), [Detector("rfc")])
     return scored.select("sample_id", "meter_id", "true_label", "cluster_no", "score", _prediction())
 
 
 def score_new_days(
-    spark: SparkSession, data_dir: str, output: str | None = None, first_new_day: date = FIRST_TEST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_new_day: date = FIRST_TEST_DAY,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and store one forest per meter from its history, then reload it to score the meter's new days."""
-    history, new_days = _history_and_new_days(spark, data_dir, first_new_day)
-    scored = forests.score_with_forests(new_days, store(forests.fit_forests(history), "forests", output))
+    """Train and store one forest per meter from its history, then reload it to score the meter's new days.
+
+    Stores `forests` and `scores`. The history must be valid, but new days need only be complete:
+    runs of zeros are the very thing to look for. A meter without a history gets null scores.
+    """
+    stored, is_new = load_profiles(spark, data_dir), F.col("profile_day") >= first_new_day
+    saved = store(forests.fit_forests(valid_days_by_meter(stored.where(~is_new)), seed), "forests", output)
+    scored = forests.score_with_forests(with_features(complete_days(stored.where(is_new))), saved)
     return store(scored.withColumn("is_suspect", is_suspect()), "scores", output)
 
 
-def rank_suspect_meters(spark: SparkSession, data_dir: str, first_new_day: date = FIRST_TEST_DAY) -> DataFrame:
-    """Rank meters for inspection by the share of their new days that their own detector calls tampered."""
-    history, new_days = _history_and_new_days(spark, data_dir, first_new_day)
-    training = balanced_samples(history).withColumn("is_train", F.lit(True))
-    unlabelled = new_days.withColumnRenamed("row_no", "sample_id").withColumn("is_train", F.lit(False))
-    samples = training.unionByName(unlabelled, allowMissingColumns=True)
+def rank_suspect_meters(
+    spark: SparkSession, data_dir: str, first_new_day: date = FIRST_TEST_DAY, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rank meters for inspection by the share of their new days that their own boosted trees call tampered.
+
+    One row per meter that has both a history and new days. Meters with equal shares have the same rank.
+    """
+    meters = Groups.of(load_profiles(spark, data_dir), ["meter_id"])
+    samples = meters.transform(lambda profiles: history_and_new_days(profiles, first_new_day, seed))
     flags = (
-        fit_and_score(Groups.of(samples, ["meter_id"]), [Detector("gbt")])
-        .rows()
-        .groupBy("meter_id")
+        fit_and_score(samples, [Detector("gbt")], seed)
+        .where(F.col("n_train") > 0)
+        .groupBy("meter_id", F.expr("n_train div 2 AS n_history"))
         .agg(F.count("*").alias("n_new"), F.count_if(is_suspect()).alias("n_flagged"))
         .withColumn("flagged_share", F.col("n_flagged") / F.col("n_new"))
     )
-    meters = materialize(history.groupBy("meter_id").agg(F.count("*").alias("n_history")).join(flags, "meter_id"))
-    ranked = meters.join(descending_ranks(meters, "flagged_share", "rank_no"), "flagged_share")
-    return ranked.select(*meters.columns, "rank_no")
+    return with_descending_rank(flags, "flagged_share", "rank_no")
 
 
 def _fleet_predictions(spark: SparkSession, data_dir: str, detector: Detector, first_test_day: date) -> DataFrame:
     samples = split_by_time(load_labelled_samples(spark, data_dir), first_test_day)
-    model = pooled.fit_classifier(samples.where("is_train"), detector.model, detector.hidden)
-    scored = pooled.score(model, samples.where("NOT is_train"))
+    model = pooled_classifiers.fit_classifier(samples.where("is_train"), detector.model, detector.hidden)
+    scored = pooled_classifiers.score(model, samples.where("NOT is_train"))
     return scored.select("sample_id", "meter_id", "true_label", "score", _prediction())
 
 
-def _history_and_new_days(spark: SparkSession, data_dir: str, first_new_day: date) -> tuple[DataFrame, DataFrame]:
-    """New days need only be complete: runs of zeros are the very thing to look for."""
-    stored = load_profiles(spark, data_dir)
-    new_days = complete_days(stored.where(F.col("profile_day") >= first_new_day))
-    return select_profiles(stored, before=first_new_day, valid=True), with_features(new_days)
+def _split_meters(spark: SparkSession, data_dir: str, first_test_day: date) -> Groups:
+    meters = load_labelled_samples_by_meter(spark, data_dir)
+    return meters.transform(lambda samples: split_by_time(samples, first_test_day))
 
 
 def _prediction() -> Column:

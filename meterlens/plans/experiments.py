@@ -1,4 +1,9 @@
-"""Experiments that measure how well each meter's own detectors spot tampering."""
+"""Experiments that measure how well each meter's own detectors spot tampering.
+
+Unless a job starts from labelled days, every valid day gets one tampered copy. Each row then goes to
+training with probability 0.7. Results are the test accuracy and the areas under the ROC and
+precision-recall curves. They are null without training or test rows, the areas also with one test class.
+"""
 
 import hashlib
 from collections.abc import Callable, Collection
@@ -8,17 +13,22 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED, draw_key
 from meterlens.functions.numbers import weighted_mean
-from meterlens.functions.profile import is_valid
-from meterlens.operators import experiments, pooled, profiles, readings, resampling, results
-from meterlens.operators.detectors import CLUSTER_NETWORK, FEATURE_SETS, METER_NETWORK, TREES, Detector
+from meterlens.learners.kmeans import MAX_K
+from meterlens.models import experiments, pooled_classifiers
+from meterlens.models.detectors import CLUSTER_NETWORK, FEATURE_SETS, METER_NETWORK, TREES, Detector, fit_and_measure
+from meterlens.operators import profiles, readings, resampling, results
 from meterlens.operators.quality import measure_groups
-from meterlens.operators.requests import CLASSIFIERS, CLUSTERED, UNCLUSTERED
 from meterlens.operators.samples import split_at_random
-from meterlens.operators.skew import Groups
-from meterlens.plans.inputs import load_labelled_samples, load_profiles, load_valid_days
-from meterlens.sources.storage import fingerprint, materialize, new_folder, store, write_once
-from meterlens.sources.tables import MEASURES, TREE_METRICS, TREE_MODELS, read_table, table_path
-from meterlens.sources.upsert import UpsertTable, by_meter_bucket, replace_by
+from meterlens.plans.inputs import (
+    load_labelled_samples,
+    load_labelled_samples_by_meter,
+    load_profiles,
+    load_valid_days_by_meter,
+)
+from meterlens.schemas import CLASSIFIERS, CLUSTERED, MEASURES, TREE_METRICS, TREE_MODELS, UNCLUSTERED
+from meterlens.sources.tables import read_table, table_path
+from meterlens.sources.upsert import UpsertTable, by_meter_bucket, merge_on
+from meterlens.storage import fingerprint, materialize, new_folder, store, write_once
 
 _MEASURES = tuple(MEASURES.values())
 
@@ -26,8 +36,11 @@ _MEASURES = tuple(MEASURES.values())
 def evaluate_trees(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Measure three tree models per meter, each trained on the meter's own honest and tampered days."""
-    measured = experiments.evaluate_meters(load_valid_days(spark, data_dir), TREES, seed)
+    """Measure three tree models per meter, each trained on the meter's own honest and tampered days.
+
+    Stores `tree_results`: one row per meter, with one column per model and measure.
+    """
+    measured = experiments.evaluate_meters(load_valid_days_by_meter(spark, data_dir), TREES, seed)
     return store(experiments.one_column_per_metric(measured, TREE_MODELS).drop("feature_set"), "tree_results", output)
 
 
@@ -35,50 +48,70 @@ def evaluate_trees_by_day(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Measure the same trees with whole days held out, so that no test row has its original or copy in training."""
-    measured = experiments.evaluate_meters(load_valid_days(spark, data_dir), TREES, seed, experiments.SPLIT_DAYS)
+    meters = load_valid_days_by_meter(spark, data_dir)
+    measured = experiments.evaluate_meters(meters, TREES, seed, experiments.SPLIT_DAYS)
     per_meter = experiments.one_column_per_metric(measured, TREE_MODELS).drop("feature_set")
     return store(per_meter, "tree_results_by_day", output)
 
 
 def evaluate_mlp(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Measure a neural network per meter, trained on the meter's already labelled days."""
-    samples = split_at_random(load_labelled_samples(spark, data_dir), "sample_id", seed=seed)
-    measured = experiments.evaluate(Groups.of(samples, ["meter_id"]), [METER_NETWORK], seed)
+    """Measure a neural network per meter, trained on the meter's already labelled days.
+
+    The layers have 28, 60, 10 and 2 units. Stores `network_results`, one row per meter.
+    """
+    meters = load_labelled_samples_by_meter(spark, data_dir)
+    samples = meters.transform(lambda rows: split_at_random(rows, "sample_id", seed=seed))
+    measured = fit_and_measure(samples, [METER_NETWORK], seed)
     summary = measured.selectExpr("meter_id", "n_train + n_test AS n_rows", "n_train", "n_test", "accuracy")
     return store(summary, "network_results", output)
 
 
 def evaluate_fleet_mlp(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Measure per meter one network trained on all meters, over the split that `evaluate_mlp` uses."""
+    """Measure per meter one network trained on all meters, over the split that `evaluate_mlp` uses.
+
+    Next to that job, this shows which meters gain from a network of their own.
+    """
     samples = split_at_random(load_labelled_samples(spark, data_dir), "sample_id", seed=seed)
-    model = pooled.fit_classifier(samples.where("is_train"), "mlp", METER_NETWORK.hidden, seed)
-    return measure_groups(Groups.of(pooled.score(model, samples.where("NOT is_train")), ["meter_id"]))
+    model = pooled_classifiers.fit_classifier(samples.where("is_train"), "mlp", METER_NETWORK.hidden, seed)
+    scored = pooled_classifiers.score(model, samples.where("NOT is_train"))
+    return measure_groups(scored.select("meter_id", "true_label", "score"), ["meter_id"])
 
 
 def evaluate_clustered_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED, max_k: int = MAX_K
 ) -> DataFrame:
-    """The main experiment: cluster each meter's days, then measure three tree models within each cluster."""
-    measured = experiments.evaluate_clusters(load_valid_days(spark, data_dir), TREES, seed)
+    """The main experiment: cluster each meter's days, then measure three tree models within each cluster.
+
+    Stores `cluster_results`: one row per meter, with sizes and metrics as lists in cluster order.
+    """
+    measured = experiments.evaluate_clusters(load_valid_days_by_meter(spark, data_dir), TREES, seed, max_k)
     return store(experiments.one_list_per_metric(measured, TREE_MODELS), "cluster_results", output)
 
 
 def evaluate_clustered_mlp(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED, max_k: int = MAX_K
 ) -> DataFrame:
-    """Cluster each meter's days, then measure a neural network within each cluster."""
-    measured = experiments.evaluate_clusters(load_valid_days(spark, data_dir), [CLUSTER_NETWORK], seed)
+    """Cluster each meter's days, then measure a neural network within each cluster.
+
+    The layers have 28, 50, 10 and 2 units. Stores `cluster_network_results`: one row per meter, with
+    each cluster's accuracy and their mean weighted by cluster size.
+    """
+    measured = experiments.evaluate_clusters(load_valid_days_by_meter(spark, data_dir), [CLUSTER_NETWORK], seed, max_k)
     nested = experiments.one_list_per_metric(measured, ["mlp"]).drop("mlp_auroc", "mlp_auprc")
     summary = nested.withColumn("mlp_acc_agg", weighted_mean("mlp_acc", "n_per_k"))
     return store(summary, "cluster_network_results", output)
 
 
 def evaluate_clustered_trees_pca(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED, max_k: int = MAX_K
 ) -> DataFrame:
-    """Run the clustered tree experiment on ten principal components instead of the 28 features."""
-    detectors = [Detector(model, "pca") for model in TREE_MODELS]
-    measured = experiments.evaluate_clusters(load_valid_days(spark, data_dir), detectors, seed, on_components=True)
+    """Run the clustered tree experiment on ten principal components instead of the 28 features.
+
+    Each meter is clustered on its own components, and each cluster's samples are reduced anew. Stores
+    `cluster_component_results`, and returns their means per meter and model, weighted by cluster size.
+    """
+    meters, detectors = load_valid_days_by_meter(spark, data_dir), [Detector(model, "pca") for model in TREE_MODELS]
+    measured = experiments.evaluate_clusters(meters, detectors, seed, max_k, on_components=True)
     weighted = experiments.weight_by_cluster_size(store(measured, "cluster_component_results", output))
     return weighted.select("meter_id", "model", "n_days", "k", "silhouette", *_MEASURES)
 
@@ -86,9 +119,13 @@ def evaluate_clustered_trees_pca(
 def compare_feature_sets(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Compare tree models on hours with statistics, on hours alone and on components, over the same samples."""
+    """Compare tree models on hours with statistics, on hours alone and on components, over the same samples.
+
+    Stores every meter's results in `feature_set_results`, and returns their distribution over the
+    fleet for each feature set and metric.
+    """
     detectors = [Detector(model, feature_set) for feature_set in FEATURE_SETS for model in TREE_MODELS]
-    measured = experiments.evaluate_meters(load_valid_days(spark, data_dir), detectors, seed)
+    measured = experiments.evaluate_meters(load_valid_days_by_meter(spark, data_dir), detectors, seed)
     stored = store(experiments.one_column_per_metric(measured, TREE_MODELS), "feature_set_results", output)
     values = results.plain_values(stored, ["feature_set"])
     summary = results.describe(values, {"feature_set": FEATURE_SETS, "metric": TREE_METRICS})
@@ -106,25 +143,29 @@ def run_experiment(
 ) -> DataFrame:
     """Run detection for a meter, a clustering and a classifier, and keep the stored results current.
 
-    A choice that is left out means all of its values. Results replace the stored ones for the same
-    meter and choices; all other stored rows stay. The whole store is returned.
+    `clustering` is `None` or `K-Means`; `classification` is `Decision Tree`, `Random Forest` or
+    `Gradient Boosting`. A choice that is left out means all of its values. Results replace the stored
+    ones for the same meter and choices; all other stored rows stay. The whole store is returned.
     """
     clusterings = _chosen(clustering, (UNCLUSTERED, CLUSTERED))
     classifiers = {CLASSIFIERS[name]: name for name in _chosen(classification, CLASSIFIERS)}
-    days = profiles.select_profiles(load_profiles(spark, data_dir), meter_id=meter_id, valid=True)
-    measured = _evaluate_choices(days, clusterings, [Detector(model) for model in classifiers], seed)
+    days = profiles.select_profiles(load_profiles(spark, data_dir), meter_id=meter_id)
+    measured = experiments.evaluate_clusterings(days, clusterings, [Detector(model) for model in classifiers], seed)
     named = measured.replace(classifiers, subset=["model"]).withColumnRenamed("model", "classification")
     key = ("meter_id", "clustering", "classification")
     changes = materialize(named.select(*key, "n_days", *_MEASURES, "used_fallback"))
     table = UpsertTable(spark, output or new_folder(spark, "experiments"), changes.schema, by_meter_bucket())
-    table.upsert(changes, replace_by(*key))
+    table.upsert(changes, merge_on(key))
     return table.read()
 
 
 def readings_to_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Run the whole chain from coded readings to detection quality per meter, in stages that can be resumed."""
+    """Run the whole chain from coded readings to detection quality per meter, in stages that can be resumed.
+
+    One row per meter and tree model. A meter without valid days is listed with null results.
+    """
     return run_in_stages(spark, table_path(data_dir, "coded_readings"), output or new_folder(spark, "stages"), seed)
 
 
@@ -144,15 +185,14 @@ def run_in_stages(spark: SparkSession, readings_path: str, output: str, seed: in
         return resampling.daily_profiles(readings.decode_coded_lines(lines))
 
     def validated() -> DataFrame:
-        described = profiles.with_statistics_of_present_hours(stage("profiles", daily))
-        return described.withColumn("is_valid", is_valid(F.col("power")))
+        return profiles.with_validity(profiles.with_statistics_of_present_hours(stage("profiles", daily)))
 
     def measured() -> DataFrame:
         days = stage("validated", validated)
         row_no = draw_key(seed, "day", *resampling.DAY_KEY).alias("row_no")
-        valid = days.where("is_valid").select(row_no, *resampling.DAY_KEY, "power")
+        meters = experiments.valid_days_by_meter(days.select(row_no, *resampling.DAY_KEY, "power"))
         expected = readings.distinct_meters(days).withColumn("model", F.explode(F.lit(list(TREE_MODELS))))
-        found = expected.join(experiments.evaluate_meters(valid, TREES, seed), ["meter_id", "model"], "left")
+        found = expected.join(experiments.evaluate_meters(meters, TREES, seed), ["meter_id", "model"], "left")
         return found.select("meter_id", "model", "n_days", *_MEASURES).fillna(0, ["n_days"])
 
     return stage("results", measured)
@@ -162,28 +202,3 @@ def _chosen(choice: str | None, known: Collection[str]) -> list[str]:
     if choice is not None and choice not in known:
         raise ValueError(f"Unknown choice {choice!r}. Use one of: {', '.join(known)}.")
     return list(known) if choice is None else [choice]
-
-
-def _evaluate_choices(days: DataFrame, clusterings: list[str], detectors: list[Detector], seed: int) -> DataFrame:
-    """Results per meter, model and `clustering`. A meter whose clustered run fails gets its unclustered ones."""
-
-    def labelled(measured: DataFrame, clustering: str, used_fallback: bool) -> DataFrame:
-        labels = F.lit(clustering).alias("clustering"), F.lit(used_fallback).alias("used_fallback")
-        return measured.select("meter_id", "model", "n_days", *_MEASURES, *labels)
-
-    if CLUSTERED not in clusterings:
-        return labelled(experiments.evaluate_meters(days, detectors, seed), UNCLUSTERED, False)
-
-    clustered = materialize(experiments.weight_by_cluster_size(experiments.evaluate_clusters(days, detectors, seed)))
-    # All models share one split, so the decision tree's accuracy is undefined exactly when any model's is.
-    has_failed = F.col("accuracy").isNull()
-    failed = clustered.where(has_failed)
-    if UNCLUSTERED not in clusterings:
-        days = days.join(failed, "meter_id", "semi")
-    plain = materialize(experiments.evaluate_meters(days, detectors, seed))
-    return (
-        labelled(clustered.where(~has_failed), CLUSTERED, False)
-        .unionByName(labelled(plain.join(failed, "meter_id", "semi"), CLUSTERED, True))
-        .unionByName(labelled(plain, UNCLUSTERED, False))
-        .where(F.col("clustering").isin(clusterings))
-    )

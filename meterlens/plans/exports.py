@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from meterlens.functions.text import format_power
 from meterlens.functions.times import day_of, format_time
 from meterlens.operators import profiles, readings, resampling
-from meterlens.operators.ordering import running_totals_by_slice
-from meterlens.operators.skew import run_side_by_side
 from meterlens.plans.inputs import load_profiles
+from meterlens.scaling.concurrency import run_side_by_side
+from meterlens.scaling.ordering import running_totals_by_slice
 from meterlens.sources import profile_text, wide_csv
-from meterlens.sources.storage import materialize, output_path, store
 from meterlens.sources.tables import load_table
+from meterlens.storage import materialize, output_path, store
 
 
 def export_profile_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.functions.lists import total
 from meterlens.operators import profiles, readings, resampling
-from meterlens.operators.ordering import with_position
+from meterlens.scaling.ordering import with_position
 from meterlens.sources import profile_text, raw_files
-from meterlens.sources.storage import names_in, new_folder, output_path, store
 from meterlens.sources.tables import load_table
-from meterlens.sources.upsert import UpsertTable, combine_with
+from meterlens.sources.upsert import UpsertTable, merge_on
+from meterlens.storage import names_in, new_folder, output_path, store
 
 
 def coded_files_to_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,27 +63,30 @@ def load_profile_csv(spark: SparkSession, path: str, output: str | None = None)
 def apply_deliveries(lines: DataFrame, output: str) -> DataFrame:
     """Upsert, in ascending order, each delivery of coded lines that the table at `output` does not have yet.
 
-    The table keeps sums and counts, so it ends up the same as if everything had been loaded at once.
+    The table keeps the count behind each mean, so it ends up as if everything had been loaded at once.
     """
     spark = lines.sparkSession
-    first, last = F.min("first_delivery").alias("first_delivery"), F.max("last_delivery").alias("last_delivery")
-    accepted = readings.decode_coded_lines(lines)
-    totals = resampling.daily_totals(accepted, "delivery_no").withColumns(
-        {"first_delivery": F.col("delivery_no"), "last_delivery": F.col("delivery_no")}
-    )
-    table = UpsertTable(spark, output, totals.drop("delivery_no").schema, F.trunc("profile_day", "week"))
+    days = resampling.revisable_profiles(readings.decode_coded_lines(lines), "delivery_no")
+    days = days.withColumns({"first_delivery": F.col("delivery_no"), "last_delivery": F.col("delivery_no")})
+    table = UpsertTable(spark, output, days.drop("delivery_no").schema, F.trunc("profile_day", "week"))
     applied = [int(delivery) for delivery in table.applied_batches()]
 
     # One pass over the readings serves all pending deliveries.
     pending = new_folder(spark, "pending_deliveries")
-    totals.where(~F.col("delivery_no").isin(applied)).write.partitionBy("delivery_no").parquet(pending)
+    days.where(~F.col("delivery_no").isin(applied)).write.partitionBy("delivery_no").parquet(pending)
     for delivery in sorted(names_in(spark, pending, "delivery_no="), key=int):
         changes = spark.read.schema(table.schema).parquet(f"{pending}/delivery_no={delivery}")
-        table.upsert(changes, combine_with(lambda rows: resampling.add_daily_totals(rows, first, last)), delivery)
+        table.upsert(changes, merge_on(resampling.DAY_KEY, _with_late_delivery), delivery)
+
+    n_readings = total("counts").cast("bigint").alias("n_readings")
+    return table.read().select(*resampling.DAY_KEY, "power", n_readings, "first_delivery", "last_delivery")
+
 
-    n_readings = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    return resampling.with_daily_means(table.read()).select(
-        "meter_id", "profile_day", "power", n_readings.alias("n_readings"), "first_delivery", "last_delivery"
+def _with_late_delivery(stored: Column, late: Column) -> Column:
+    return (
+        resampling.revised_day(stored, late)
+        .withField("first_delivery", F.least(stored.first_delivery, late.first_delivery))
+        .withField("last_delivery", F.greatest(stored.last_delivery, late.last_delivery))
     )
 
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlens.models.experiments import valid_days_by_meter
 from meterlens.operators.profiles import valid_days, with_features
 from meterlens.operators.samples import labelled_samples
+from meterlens.scaling.groups import Groups
 from meterlens.sources.tables import load_table
 
 
@@ -15,9 +17,21 @@ def load_valid_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_days(load_profiles(spark, data_dir))
 
 
+def load_valid_days_by_meter(spark: SparkSession, data_dir: str) -> Groups:
+    return valid_days_by_meter(load_profiles(spark, data_dir))
+
+
 def load_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(load_valid_days(spark, data_dir))
 
 
+def load_day_features_by_meter(spark: SparkSession, data_dir: str) -> Groups:
+    return load_valid_days_by_meter(spark, data_dir).transform(with_features)
+
+
 def load_labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_samples(load_table(spark, data_dir, "labelled_days"))
+
+
+def load_labelled_samples_by_meter(spark: SparkSession, data_dir: str) -> Groups:
+    return Groups.of(load_table(spark, data_dir, "labelled_days"), ["meter_id"]).transform(labelled_samples)

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that the statements beside the job modules share."""
 
-from meterlens.sources.tables import TREE_METRICS
+from meterlens.schemas import TREE_METRICS
 
 IS_ACCEPTED_CODED_LINE = "coalesce(meter_id IS NOT NULL AND slot_code BETWEEN 100 AND 99999, false)"
 SLOT_TIME = "TIMESTAMP '2009-01-01' + to_days(slot_code // 100 - 1) + to_minutes(slot_code % 100 * 30)"

@@ -9,8 +9,9 @@ from meterlens.operators import profiles
 from meterlens.operators.profiles import PROFILE_COLUMNS
 from meterlens.operators.samples import FIRST_TEST_DAY
 from meterlens.plans.inputs import load_profiles, load_valid_days
-from meterlens.sources.storage import store
-from meterlens.sources.tables import FLATS, load_table
+from meterlens.schemas import FLATS
+from meterlens.sources.tables import load_table
+from meterlens.storage import store
 
 
 def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

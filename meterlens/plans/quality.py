@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.operators import quality
-from meterlens.operators.skew import Groups
-from meterlens.sources.tables import TREE_MODELS, load_table
+from meterlens.schemas import TREE_MODELS
+from meterlens.sources.tables import load_table
 
 FALSE_ALARM_BUDGETS = (0.001, 0.01, 0.05, 0.1)
 
@@ -18,12 +18,12 @@ def accuracy_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under the ROC curve for every meter and model."""
-    return quality.measure_groups(Groups.of(_scored(spark, data_dir), _METER_AND_MODEL)).drop("accuracy", "auprc")
+    return quality.measure_groups(_scored(spark, data_dir), _METER_AND_MODEL).drop("accuracy", "auprc")
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under the precision-recall curve for every meter and model."""
-    return quality.measure_groups(Groups.of(_scored(spark, data_dir), _METER_AND_MODEL)).drop("accuracy", "auroc")
+    return quality.measure_groups(_scored(spark, data_dir), _METER_AND_MODEL).drop("accuracy", "auroc")
 
 
 def fleet_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from meterlens.operators import results
 from meterlens.operators.results import WEIGHTED_METRICS
-from meterlens.sources.storage import materialize, new_folder, store
-from meterlens.sources.tables import CLUSTER_METRICS, TREE_METRICS, load_table
-from meterlens.sources.upsert import UpsertTable, by_meter_bucket, replace_by
+from meterlens.schemas import CLUSTER_METRICS, TREE_METRICS
+from meterlens.sources.tables import load_table
+from meterlens.sources.upsert import UpsertTable, by_meter_bucket, merge_on
+from meterlens.storage import materialize, new_folder, store
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def override_metrics(spark: SparkSession, data_dir: str, output: str | None = No
     """Merge hand-typed corrections into a stored copy of the unclustered results. Repeating it is harmless."""
     archived = results.with_fix_ids(_unclustered(spark, data_dir), TREE_METRICS)
     table = UpsertTable(spark, output or new_folder(spark, "corrected_results"), archived.schema, by_meter_bucket())
-    table.upsert(archived, replace_by("meter_id"), batch="archive")
+    table.upsert(archived, merge_on(["meter_id"]), batch="archive")
     table.upsert(_fixes(spark, data_dir), lambda stored, fixes: results.apply_fixes(stored, fixes, TREE_METRICS))
     n_overridden = F.size(F.array_compact(F.array(*(f"{metric}_fix_id" for metric in TREE_METRICS))))
     return table.read().select("meter_id", *TREE_METRICS, n_overridden.alias("n_overridden"))

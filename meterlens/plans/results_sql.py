@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of `results`."""
 
 from meterlens.plans.inputs_sql import CONSOLIDATED_VALUES, UNCLUSTERED_VALUES, WEIGHTED_VALUES
-from meterlens.sources.tables import CLUSTER_METRICS, TREE_METRICS
+from meterlens.schemas import CLUSTER_METRICS, TREE_METRICS
 
 _LATEST_FIXES = """
     SELECT meter_id, metric, arg_max(new_value, fix_id) AS new_value

@@ -3,10 +3,11 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlens.operators import pooled, readings
+from meterlens.models import pooled_classifiers
+from meterlens.operators import readings
 from meterlens.plans.inputs import load_labelled_samples
-from meterlens.sources.storage import new_folder, write_once
 from meterlens.sources.tables import load_table
+from meterlens.storage import new_folder, write_once
 from meterlens.streaming import jobs
 from meterlens.streaming.replay import replay_table
 
@@ -43,7 +44,7 @@ def stream_score_days(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or new_folder(spark, "streamed_scores")
 
     def train_and_save(path: str) -> None:
-        pooled.fit_classifier(load_labelled_samples(spark, data_dir), "rfc").write().overwrite().save(path)
+        pooled_classifiers.fit_classifier(load_labelled_samples(spark, data_dir), "rfc").write().overwrite().save(path)
 
     model = PipelineModel.load(write_once(spark, f"{output}/model", train_and_save))
     return jobs.append_scores(replay_table(spark, data_dir, "day_profiles", output), model, output)

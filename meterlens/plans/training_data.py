@@ -8,8 +8,8 @@ from meterlens.operators import samples, tampering
 from meterlens.operators.profiles import with_features, with_statistics
 from meterlens.operators.tampering import Attack
 from meterlens.plans.inputs import load_labelled_samples, load_valid_days
-from meterlens.sources.storage import store
 from meterlens.sources.tables import load_table
+from meterlens.storage import store
 
 _DAY = ("row_no", "meter_id", "profile_day")
 

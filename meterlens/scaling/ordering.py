@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.sources.storage import materialize
+from meterlens.scaling.joins import salted_join
+from meterlens.storage import materialize
 
 Order = Sequence[Column | str]
 
@@ -59,10 +60,12 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return counted.select(*rows.columns, F.col("_row_so_far").alias(name))
 
 
-def descending_ranks(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """One row per distinct value with its rank: 1 plus the number of rows with a higher value."""
+def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Rank all rows by a non-null value: 1 plus the number of rows with a higher one."""
+    rows = materialize(rows)
     counted = running_totals(rows.groupBy(value).count(), [], [F.desc(value)], ["count"])
-    return counted.select(value, (F.col("count_so_far") - F.col("count") + 1).alias(name))
+    ranks = counted.select(value, (F.col("count_so_far") - F.col("count") + 1).alias(name))
+    return salted_join(rows, ranks, [value]).select(*rows.columns, name)
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:

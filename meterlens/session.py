@@ -1,4 +1,4 @@
-"""Session settings."""
+"""The session that the command line uses."""
 
 from collections.abc import Mapping
 
@@ -8,27 +8,15 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A reading takes about two bytes in Parquet, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
 }
 
-_METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-_JIT_METHOD_LIMIT = 8000
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master, memory and `spark.checkpoint.dir` are the cluster's to set.
 
     The library gives the same results in any other session, whatever its time zone or ANSI mode.
     """
-    spark = SparkSession.builder.appName("meterlens").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    limit_generated_methods(spark)
-    return spark
-
-
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Have Spark split generated code that is too long for the JVM to compile, unless the user chose a limit.
-
-    Arithmetic over 24 hours easily exceeds that length, and then runs over ten times slower.
-    """
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(_METHOD_LIMIT_SETTING, _JIT_METHOD_LIMIT)
+    return SparkSession.builder.appName("meterlens").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.numbers import finite_or_null
 from meterlens.functions.text import format_power
-from meterlens.sources.tables import SCHEMAS
+from meterlens.schemas import SCHEMAS
 
 # The columns of a profile CSV: row number, day, meter and list of hourly values.
 CSV_HEADER = ("", "date", "variable", "power")

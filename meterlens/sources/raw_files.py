@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.text import CODED_FILE_GLOB, METER_FILE_GLOB, YEAR_FOLDERS, csv_field, percent_decode
-from meterlens.sources.storage import full_uri
+from meterlens.storage import full_uri
 
 _MISSING = "NA"
 

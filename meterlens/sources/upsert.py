@@ -1,19 +1,23 @@
 """Upserts into a plain, partitioned Parquet table."""
 
+import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlens.sources.storage import cached, exists, names_in, touch
+from meterlens.storage import exists, names_in, touch
 
+# Takes the stored rows and the changes, and returns the rows to store instead.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 METER_BUCKETS = 8
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -43,16 +47,20 @@ class UpsertTable:
         return exists(self.spark, f"{self.path}/applied/{batch}")
 
     def upsert(self, changes: DataFrame, merge: Merge, batch: int | str | None = None) -> None:
-        """Replace the touched partitions by `merge(their rows, changes)`. A named batch counts only once."""
+        """Replace the touched partitions by `merge(their rows, changes)`. A named batch counts only once.
+
+        The changes are read twice, so cache or store them if they are costly to compute.
+        """
         batch = uuid.uuid4().hex if batch is None else batch
         self._publish_staged()
         if self.has_applied(batch):
+            _log.info("%s already has batch %s", self.path, batch)
             return
-        with cached(changes):
-            touched = {part for (part,) in changes.select(self.partition.cast("string")).distinct().collect()}
-            present = sorted(touched.intersection(names_in(self.spark, f"{self.path}/rows", "part=")))
-            stored = self._read(*(f"{self.path}/rows/part={part}" for part in present))
-            merge(stored, changes).select(*self.schema.names).write.parquet(f"{self.path}/staged", "overwrite")
+        touched = {part for (part,) in changes.select(self.partition.cast("string")).distinct().collect()}
+        present = sorted(touched.intersection(names_in(self.spark, f"{self.path}/rows", "part=")))
+        _log.info("Merging batch %s into %d partitions of %s", batch, len(touched), self.path)
+        stored = self._read(*(f"{self.path}/rows/part={part}" for part in present))
+        merge(stored, changes).select(*self.schema.names).write.parquet(f"{self.path}/staged", "overwrite")
         touch(self.spark, f"{self.path}/staged/_BATCH-{batch}")
         self._publish_staged()
 
@@ -73,11 +81,16 @@ def by_meter_bucket() -> Column:
     return F.pmod(F.xxhash64("meter_id"), METER_BUCKETS)
 
 
-def replace_by(*keys: str) -> Merge:
-    """A merge in which a change takes the place of the stored row with the same key."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+def merge_on(keys: Sequence[str], when_matched: Callable[[Column, Column], Column] = lambda old, new: new) -> Merge:
+    """The merge of SQL's `MERGE INTO`, for sides with one row per key. By default a change replaces the stored row.
+
+    `when_matched` gets the other columns of the stored row and of the change as structs, and returns one like them.
+    """
 
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        values, old, new = F.struct(*changes.drop(*keys).columns), F.col("old"), F.col("new")
+        olds, news = stored.select(*keys, values.alias("old")), changes.select(*keys, values.alias("new"))
+        merged = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(when_matched(old, new))
+        return olds.join(news, list(keys), "full").withColumn("merged", merged).select(*keys, "merged.*")
 
-def combine_with(aggregate: Callable[[DataFrame], DataFrame]) -> Merge:
-    """A merge that aggregates stored rows and changes together."""
-    return lambda stored, changes: aggregate(stored.unionByName(changes))
+    return merge

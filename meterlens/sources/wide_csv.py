@@ -7,12 +7,12 @@ their ids, to sheets of a fixed width, and each sheet has one file per month.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.text import csv_field
-from meterlens.operators.ordering import with_position
-from meterlens.operators.skew import join_lookup
+from meterlens.scaling.joins import join_lookup
+from meterlens.scaling.ordering import with_position
 
 METERS_PER_SHEET = 128
 
@@ -37,7 +37,11 @@ def write_sheets(cells: DataFrame, columns: DataFrame, months: Sequence[date], p
     names = columns.withColumns({"label": F.lit("date"), "text": F.col("meter_id").cast("string")})
     headers = _lines(names).withColumn("month_start", F.explode(F.lit(list(months)).cast("array<date>")))
     lines = body.withColumn("is_header", F.lit(False)).unionByName(headers.withColumn("is_header", F.lit(True)))
-    ordered = lines.repartition(*_FILE_KEY).sortWithinPartitions(*_FILE_KEY, F.desc("is_header"), "label")
+    order = F.desc("is_header"), "label"
+    next_label = F.lead("label").over(Window.partitionBy(*_FILE_KEY).orderBy(*order))
+    # A sheet gets no file for a month in which none of its meters has a cell.
+    lines = lines.withColumn("next_label", next_label).where("NOT is_header OR next_label IS NOT NULL")
+    ordered = lines.sortWithinPartitions(*_FILE_KEY, *order)
     ordered.select(*_FILE_KEY, "line").write.mode(mode).partitionBy(*_FILE_KEY).text(path)
 
 

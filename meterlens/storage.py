@@ -1,5 +1,6 @@
 """Shared storage: where intermediate data goes, and how finished work is marked."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -59,6 +62,7 @@ def store(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = output_path(spark, output, name)
     rows.write.parquet(path, "overwrite")
+    _log.info("Stored %s", path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,9 +72,12 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None], ver
     The mark is set last, so a half-written folder is never taken for complete.
     """
     mark = f"{path}/_COMPLETE{version}"
-    if not exists(spark, mark):
+    if exists(spark, mark):
+        _log.info("Reusing %s", path)
+    else:
         write(path)
         touch(spark, mark)
+        _log.info("Stored %s", path)
     return path
 
 

@@ -1,7 +1,7 @@
 """Streaming jobs. Each takes a stream and an `output` folder, catches up, and returns the stored result.
 
 Readings can be weeks late and none may be dropped, so no watermark could ever release state. The
-running totals therefore live in the stored table instead of in Spark's state store, and each batch
+running means therefore live in the stored table instead of in Spark's state store, and each batch
 is upserted under its batch id. Calling a job again with the same `output` resumes it.
 """
 
@@ -12,43 +12,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterlens.functions.profile import is_valid
+from meterlens.functions.numbers import combined_mean
 from meterlens.functions.times import day_of
-from meterlens.operators import centres, pooled, profiles, resampling
-from meterlens.operators.detectors import is_suspect
-from meterlens.sources.upsert import UpsertTable, combine_with
-
-Transform = Callable[[DataFrame], DataFrame]
+from meterlens.models import centres, pooled_classifiers
+from meterlens.operators import profiles, resampling
+from meterlens.operators.quality import is_suspect
+from meterlens.operators.resampling import DAY_KEY, HOUR_KEY
+from meterlens.sources.upsert import Merge, UpsertTable, merge_on
+from meterlens.storage import cached
 
 
 def keep_hourly_means(readings: DataFrame, output: str) -> DataFrame:
     """Mean power per meter and hour. Hours that get late readings are revised."""
     week = F.trunc(day_of(F.col("hour_ts")), "week")
-    totals = _keep_totals(readings, output, resampling.hourly_totals, resampling.add_hourly_totals, week)
-    return resampling.with_hourly_mean(totals).drop("power_sum")
+    return _keep_current(readings, output, resampling.hourly_means, merge_on(HOUR_KEY, resampling.revised_hour), week)
 
 
 def keep_daily_profiles(readings: DataFrame, output: str) -> DataFrame:
     """One validated profile per meter and day. A late reading can change a day's verdict."""
+
+    def merge(stored: DataFrame, late: DataFrame) -> DataFrame:
+        return profiles.with_validity(merge_on(DAY_KEY, resampling.revised_day)(stored, late))
+
     week = F.trunc("profile_day", "week")
-    totals = _keep_totals(readings, output, resampling.daily_totals, resampling.add_daily_totals, week)
-    days = resampling.with_daily_means(totals).drop("sums", "counts")
-    return days.withColumn("is_valid", is_valid(F.col("power")))
+    return _keep_current(readings, output, resampling.revisable_profiles, merge, week).drop("counts")
 
 
 def keep_cluster_counts(days: DataFrame, models: DataFrame, output: str) -> DataFrame:
     """The number of valid days per meter, month and saved cluster, and their mean squared distance."""
     key = ("meter_id", "month_start", "cluster_no")
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.sum("n_days").alias("n_days"), F.sum("sq_distance").alias("sq_distance"))
-
     def count(batch: DataFrame) -> DataFrame:
         assigned = centres.assign(profiles.with_features(profiles.valid_days(batch)), models)
-        return add_up(assigned.withColumns({"month_start": F.trunc("profile_day", "month"), "n_days": F.lit(1)}))
+        months = assigned.withColumn("month_start", F.trunc("profile_day", "month")).groupBy(*key)
+        return months.agg(F.count("*").alias("n_days"), F.avg("sq_distance").alias("mean_sq_distance"))
+
+    def add(old: Column, new: Column) -> Column:
+        mean = combined_mean(old.mean_sq_distance, old.n_days, new.mean_sq_distance, new.n_days)
+        return old.withField("n_days", old.n_days + new.n_days).withField("mean_sq_distance", mean)
 
-    totals = _keep_totals(days, output, count, add_up, F.col("month_start"))
-    return totals.select(*key, "n_days", (F.col("sq_distance") / F.col("n_days")).alias("mean_sq_distance"))
+    return _keep_current(days, output, count, merge_on(key, add), F.col("month_start"))
 
 
 def keep_newest_profiles(lines: DataFrame, output: str) -> DataFrame:
@@ -56,12 +59,14 @@ def keep_newest_profiles(lines: DataFrame, output: str) -> DataFrame:
     parsed = profiles.parse_profile_lines(lines).withColumn("reason", profiles.rejection_reason())
     schema = profiles.newest_versions(parsed).schema
     table = UpsertTable(lines.sparkSession, output, schema, F.trunc("profile_day", "month"))
+    keep_newer = merge_on(DAY_KEY, lambda old, new: F.when(new.row_no > old.row_no, new).otherwise(old))
+    is_good = F.col("reason").isNull()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-        bad.write.parquet(f"{output}/quarantine/batch={batch_id}", "overwrite")
-        good = batch.where(F.col("reason").isNull()).select(*schema.names)
-        table.upsert(good, combine_with(profiles.newest_versions), batch_id)
+        with cached(batch):
+            bad = batch.where(~is_good).select(*lines.columns, "reason")
+            bad.write.parquet(f"{output}/quarantine/batch={batch_id}", "overwrite")
+            table.upsert(profiles.newest_versions(batch.where(is_good)), keep_newer, batch_id)
 
     _catch_up(parsed.writeStream.foreachBatch(apply_batch), output)
     return table.read()
@@ -69,20 +74,23 @@ def keep_newest_profiles(lines: DataFrame, output: str) -> DataFrame:
 
 def append_scores(days: DataFrame, model: PipelineModel, output: str) -> DataFrame:
     """Score every complete day with a fleet-wide model. The file sink's log admits each row exactly once."""
-    scored = pooled.score(model, profiles.with_features(profiles.complete_days(days)))
+    scored = pooled_classifiers.score(model, profiles.with_features(profiles.complete_days(days)))
     scores = scored.drop("features").withColumn("is_suspect", is_suspect())
     _catch_up(scores.writeStream.format("parquet").option("path", f"{output}/scores"), output)
     return days.sparkSession.read.schema(scores.schema).parquet(f"{output}/scores")
 
 
-def _keep_totals(stream: DataFrame, output: str, total: Transform, add_up: Transform, partition: Column) -> DataFrame:
-    """Reduce each batch by `total`, and let `add_up` combine the outcome with the stored totals."""
+def _keep_current(
+    stream: DataFrame, output: str, summarise: Callable[[DataFrame], DataFrame], merge: Merge, partition: Column
+) -> DataFrame:
+    """Reduce each batch by `summarise`, and `merge` the outcome into the stored table."""
     spark = stream.sparkSession
-    schema = total(spark.createDataFrame([], stream.schema)).schema
-    table = UpsertTable(spark, output, schema, partition)
+    nothing = summarise(spark.createDataFrame([], stream.schema))
+    table = UpsertTable(spark, output, merge(nothing, nothing).schema, partition)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(total(batch), combine_with(add_up), batch_id)
+        with cached(summarise(batch)) as changes:
+            table.upsert(changes, merge, batch_id)
 
     _catch_up(stream.writeStream.foreachBatch(apply_batch), output)
     return table.read()

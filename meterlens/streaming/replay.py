@@ -4,8 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlens.sources.storage import write_once
-from meterlens.sources.tables import SCHEMAS, load_table, read_table, table_path
+from meterlens.schemas import SCHEMAS
+from meterlens.sources.tables import load_table, read_table, table_path
+from meterlens.storage import write_once
 
 N_BATCHES = 3
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from meterlens.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from meterlens.scaling.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from meterlens.session import build_session
 from tests import odd_tables
 from tests.support import settings
@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
     )

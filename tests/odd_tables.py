@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from meterlens.sources.tables import SCHEMAS, TREE_METRICS, table_path
+from meterlens.schemas import SCHEMAS, TREE_METRICS
+from meterlens.sources.tables import table_path
 
 RAMP = [float(hour) for hour in range(1, 25)]
 ODD_IDS = ["Apt1", "Apt1 ", " Apt1", "apt1", "Apt1-1", "Apt101", 'Apt2, "rear"', "Apt3-Süd", "two\nlines", "a\\b", ""]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.plans.inputs_sql import DAY_FEATURES
 from meterlens.plans.training_data_sql import ASSEMBLE_FEATURES
-from meterlens.sources.tables import SCHEMAS, table_path
+from meterlens.schemas import SCHEMAS
+from meterlens.sources.tables import table_path
 
 
 @contextmanager

@@ -4,12 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from meterlens.operators import centres
-from meterlens.operators.clustering import label_days, sweep_fleet
+from meterlens.models import centres
+from meterlens.models.clustering import label_days, sweep_fleet
 from meterlens.plans import clustering
 from meterlens.plans.inputs import load_day_features
 from meterlens.plans.inputs_sql import SAVED_CENTRES
+from meterlens.scaling.groups import Groups
 from meterlens.sources.tables import load_table
+from meterlens.storage import materialize
 from tests import odd_tables
 from tests.support import (
     assert_same_rows,
@@ -93,8 +95,8 @@ def test_attached_clusters_reproduce_the_silhouette(spark, varied_dir):
 @pytest.mark.parametrize("on_components", [False, True])
 def test_labels_do_not_depend_on_row_order(spark, tiny_dir, on_components):
     days = load_day_features(spark, tiny_dir)
-    shuffled = label_days(days.repartition(7), on_components=on_components)
-    assert_same_rows(shuffled, label_days(days, on_components=on_components))
+    orders = (Groups.of(rows, ["meter_id"]) for rows in (days, materialize(days.repartition(7))))
+    assert_same_rows(*(label_days(meters, on_components=on_components).rows() for meters in orders))
 
 
 def test_mixed_days_are_counted_by_label(spark, varied_dir):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from meterlens.operators import forests, pooled, tampering
+from meterlens.models import forests, pooled_classifiers
+from meterlens.operators import tampering
 from meterlens.plans import detection, streams
 from meterlens.plans.inputs import load_labelled_samples, load_valid_days
 from meterlens.plans.inputs_sql import IS_COMPLETE
@@ -66,8 +67,9 @@ def test_later_days_do_not_influence_a_fleet_model(spark, tiny_dir, tmp_path):
 @pytest.mark.parametrize(("kept", "expected"), [("true_label = 0", 0.0), ("true_label = 1", 1.0), ("false", None)])
 def test_fleet_model_without_two_classes(spark, odd_dir, tmp_path, kept, expected):
     samples = load_labelled_samples(spark, odd_dir)
-    pooled.fit_classifier(samples.where(kept), "gbt").save(f"{tmp_path}/model")
-    assert {row.score for row in pooled.score(PipelineModel.load(f"{tmp_path}/model"), samples).collect()} == {expected}
+    pooled_classifiers.fit_classifier(samples.where(kept), "gbt").save(f"{tmp_path}/model")
+    scored = pooled_classifiers.score(PipelineModel.load(f"{tmp_path}/model"), samples)
+    assert {row.score for row in scored.collect()} == {expected}
 
 
 def test_trees_per_meter(spark, varied_dir):
@@ -104,8 +106,8 @@ def test_new_days_are_scored_by_stored_forests(spark, varied_dir, tmp_path):
 
 def test_a_converted_forest_predicts_as_the_original(spark, tiny_dir):
     samples = load_labelled_samples(spark, tiny_dir)
-    model = pooled.fit_classifier(samples, "rfc")
-    expected = frame(pooled.score(model, samples), "sample_id")
+    model = pooled_classifiers.fit_classifier(samples, "rfc")
+    expected = frame(pooled_classifiers.score(model, samples), "sample_id")
     converted = forests.as_trees(spark, model.stages[0])
     np.testing.assert_allclose(converted.probability(np.stack(expected.features)), expected.score, atol=1e-11)
 

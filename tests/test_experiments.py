@@ -5,15 +5,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meterlens.operators import experiments as steps
+from meterlens.models import experiments as steps
+from meterlens.models.detectors import MODELS, Detector, fit_and_measure
 from meterlens.operators import resampling
-from meterlens.operators.detectors import MODELS, Detector
 from meterlens.operators.samples import split_at_random
-from meterlens.operators.skew import MAX_GROUP_ROWS, Groups
 from meterlens.plans import experiments
 from meterlens.plans.inputs import load_labelled_samples, load_valid_days
 from meterlens.plans.readings_sql import VALID_DAY_YIELD
-from meterlens.sources.tables import TREE_METRICS
+from meterlens.scaling.groups import Groups
+from meterlens.scaling.limits import MAX_GROUP_ROWS
+from meterlens.schemas import TREE_METRICS
+from meterlens.storage import materialize
 from tests.support import assert_same_rows, day_features, frame, labelled_features, run_sql, settings
 
 METRICS = list(TREE_METRICS)
@@ -70,7 +72,8 @@ def test_oversized_clusters_are_evaluated_whole(spark, tiny_dir):
     detectors = [Detector("dtc", "pca"), Detector("rfc", "hours")]
     with settings(spark, {MAX_GROUP_ROWS: 130}):
         days = load_valid_days(spark, tiny_dir)
-        result = frame(steps.evaluate_clusters(days, detectors, on_components=True), "meter_id", "cluster_no")
+        measured = steps.evaluate_clusters(steps.valid_days_by_meter(days), detectors, on_components=True)
+        result = frame(measured, "meter_id", "cluster_no")
     assert result.groupby("model").n_days.sum().tolist() == [days.count()] * 2
     oversized = result[result.n_days > 130]
     assert len(oversized) and (oversized[MEASURES] > 0.8).all(axis=None)
@@ -92,15 +95,16 @@ def test_feature_sets_share_their_samples(spark, sample_dir, tmp_path):
 def test_nothing_is_learned_from_random_labels(spark, sample_dir):
     samples = split_at_random(load_labelled_samples(spark, sample_dir), "sample_id")
     noise = samples.withColumn("true_label", F.pmod(F.hash("sample_id"), 2))
-    result = frame(steps.evaluate(Groups.of(noise, ["meter_id"]), [Detector(model) for model in MODELS]), "meter_id")
+    result = frame(fit_and_measure(Groups.of(noise, ["meter_id"]), [Detector(model) for model in MODELS]), "meter_id")
     np.testing.assert_allclose(result[result.n_test >= 30].groupby("model")[MEASURES[:2]].mean(), 0.5, atol=0.06)
 
 
 def test_results_depend_neither_on_row_order_nor_on_other_meters(spark, tiny_dir):
     days, detectors = load_valid_days(spark, tiny_dir), [Detector(model) for model in MODELS]
     is_chosen = F.col("meter_id") == days.first().meter_id
-    alone = steps.evaluate_meters(days.where(is_chosen).repartition(5), detectors)
-    assert_same_rows(alone, steps.evaluate_meters(days, detectors).where(is_chosen))
+    alone, all_meters = map(steps.valid_days_by_meter, (materialize(days.where(is_chosen).repartition(5)), days))
+    expected = steps.evaluate_meters(all_meters, detectors).where(is_chosen)
+    assert_same_rows(steps.evaluate_meters(alone, detectors), expected)
 
 
 def test_unknown_choices_are_refused_before_any_work(spark):

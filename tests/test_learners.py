@@ -1,12 +1,13 @@
 """The in-task fits, against their definitions and against MLlib."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterlens.learners import components, kmeans, network, trees
-from meterlens.operators import pooled
+from meterlens.learners import components, curves, kmeans, network, trees
+from meterlens.models.pooled_classifiers import fit_classifier, score
 from meterlens.operators.samples import split_at_random
 from meterlens.plans.inputs import load_labelled_samples
 from tests.support import frame, pairwise_auroc, pairwise_silhouette
@@ -18,7 +19,7 @@ REPEATABLE = settings(database=None, derandomize=True, deadline=None)
 FITS = {
     "dtc": trees.fit_decision_tree,
     "rfc": lambda x, y: trees.fit_random_forest(x, y, seed=1),
-    "gbt": trees.fit_boosted_trees,
+    "gbt": lambda x, y: trees.fit_boosted_trees([x], [y])[0],
     "mlp": lambda x, y: network.fit_network(x, y, (60, 10), seed=1),
 }
 
@@ -68,10 +69,27 @@ def test_components_are_uncorrelated_and_ordered_by_variance():
 @pytest.mark.parametrize("model", FITS)
 def test_fits_do_as_well_as_mllib_on_unseen_rows(spark, sample_dir, model):
     samples = split_at_random(load_labelled_samples(spark, sample_dir), "sample_id")
-    rows = frame(pooled.score(pooled.fit_classifier(samples.where("is_train"), model, (60, 10)), samples), "sample_id")
+    rows = frame(score(fit_classifier(samples.where("is_train"), model, (60, 10)), samples), "sample_id")
     train, test = rows[rows.is_train], rows[~rows.is_train]
     fitted = FITS[model](np.stack(train.features), train.true_label.to_numpy(dtype=float))
     own = test.assign(score=fitted.probability(np.stack(test.features)))
     areas = [pairwise_auroc(each.true_label, each.score) for each in (own, test)]
     accuracies = [((each.score > 0.5) == each.true_label).mean() for each in (own, test)]
     assert areas[0] == pytest.approx(areas[1], abs=0.02) and accuracies[0] == pytest.approx(accuracies[1], abs=0.02)
+
+
+def test_boosting_several_sets_together_equals_boosting_each_alone():
+    rng = np.random.default_rng(0)
+    xs = [rng.normal(size=(n_rows, 5)).round(1) for n_rows in (2, 7, 40, 300)]
+    ys = [(x[:, 0] * x[:, 1] + rng.normal(size=len(x)) / 3 > 0).astype(float) for x in xs]
+    for x, y, together in zip(xs, ys, trees.fit_boosted_trees(xs, ys), strict=True):
+        (alone,) = trees.fit_boosted_trees([x], [y])
+        np.testing.assert_equal(tuple(together), tuple(alone))
+
+
+@REPEATABLE
+@given(LABELLED_POINTS)
+def test_roc_area_equals_its_pairwise_definition(rows):
+    scores, labels = np.array(rows, dtype=float)[:, 0], np.array(rows)[:, 2] % 2
+    expected = pairwise_auroc(pd.Series(labels), pd.Series(scores)) if 0 < labels.mean() < 1 else None
+    assert curves.areas(labels, scores)[0] == pytest.approx(expected)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 
+from meterlens.learners import curves
 from meterlens.operators import quality
-from meterlens.operators.skew import Groups
 from meterlens.plans import profiles, readings
 from meterlens.plans.inputs_sql import VALID_DAYS
 from meterlens.plans.quality import approx_fleet_curve_areas
@@ -30,18 +30,20 @@ def scored_rows(spark, scores, labels) -> DataFrame:
     ],
 )
 def test_known_cases(spark, scores, labels, expected):
-    row = quality.measure_groups(Groups.of(scored_rows(spark, scores, labels), ["model"])).first()
+    row = quality.measure_groups(scored_rows(spark, scores, labels), ["model"]).first()
     assert (row.accuracy, row.auroc, row.auprc) == pytest.approx(expected, abs=1e-6)
 
 
 def test_areas_equal_those_of_mllib(spark, as_if_large):
     rng = np.random.default_rng(0)
     labels = rng.integers(2, size=2000)
-    rows = scored_rows(spark, (rng.integers(200, size=2000) + 60 * labels) / 260, labels)
-    measured = quality.measure_groups(Groups.of(rows, ["model"])).first()
+    scores = (rng.integers(200, size=2000) + 60 * labels) / 260
+    rows = scored_rows(spark, scores, labels)
+    measured = quality.measure_groups(rows, ["model"]).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="true_label", numBins=0)
     assert measured.auroc == pytest.approx(evaluator.setMetricName("areaUnderROC").evaluate(rows))
     assert measured.auprc == pytest.approx(evaluator.setMetricName("areaUnderPR").evaluate(rows))
+    assert curves.areas(labels, scores) == pytest.approx((measured.auroc, measured.auprc))
 
 
 def test_estimated_areas(spark, data_dir):

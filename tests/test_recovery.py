@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from meterlens.operators import pooled
+from meterlens.models import pooled_classifiers
 from meterlens.operators.profiles import complete_days, with_features
 from meterlens.plans import ingest, results, streams, streams_sql
 from meterlens.plans.ingest_sql import MERGE_LATE_DELIVERIES, PREPARE_PROFILES
@@ -106,21 +106,21 @@ def test_each_bad_line_is_quarantined_once(spark, odd_dir, tmp_path):
 def test_scoring_resumes_with_the_same_model_and_takes_in_new_files(spark, odd_dir, tmp_path, monkeypatch):
     folder = odd_tables.write(tmp_path, {"labelled_days": run_sql("FROM labelled_days", odd_dir)})
     days, inbox = run_sql("FROM day_profiles", odd_dir), tmp_path / "day_profiles.parquet"
-    model = pooled.fit_classifier(load_labelled_samples(spark, odd_dir), "rfc")
-    expected = pooled.score(model, with_features(complete_days(load_profiles(spark, odd_dir)))).drop("features")
+    model = pooled_classifiers.fit_classifier(load_labelled_samples(spark, odd_dir), "rfc")
+    expected = pooled_classifiers.score(model, with_features(complete_days(load_profiles(spark, odd_dir))))
     inbox.mkdir()
     for number in range(3):
         pq.write_table(days.slice(number * 30, 30), inbox / f"{number}.parquet")
     streams.stream_score_days(spark, folder, f"{tmp_path}/out")
 
     pq.write_table(days.slice(90), inbox / "late.parquet")
-    monkeypatch.delattr(pooled, "fit_classifier")
+    monkeypatch.delattr(pooled_classifiers, "fit_classifier")
     scores = streams.stream_score_days(spark, folder, f"{tmp_path}/out")
-    assert_same_rows(scores, expected.withColumn("is_suspect", F.col("score") > 0.5))
+    assert_same_rows(scores, expected.drop("features").withColumn("is_suspect", F.col("score") > 0.5))
 
 
 def test_files_of_a_failed_task_attempt_are_not_read(spark, tmp_path):
-    @F.udf("string")
+    @F.udf(returnType="string", useArrow=False)
     def failing_once(meter_id: int) -> str:
         if meter_id == 49_999 and TaskContext.get().attemptNumber() == 0:
             raise OSError("lost by the test")

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.operators import ordering, skew
+from meterlens import storage
 from meterlens.plans.catalog import named_jobs
-from meterlens.sources import storage
+from meterlens.scaling import joins, limits, ordering
+from meterlens.scaling.groups import Groups
 from tests.support import assert_same_rows, frame, physical_plan, settings
 
 JOBS = named_jobs()
@@ -52,15 +53,15 @@ def test_only_measured_groups_reach_a_task(spark, skewed, as_if_large):
     def across_cluster(group):
         return group.agg(F.count("*").alias("n_rows"), F.lit("cluster").alias("place"))
 
-    counted = skew.Groups.of(skewed, ["key"]).apply(in_task, across_cluster, "n_rows bigint, place string").rows()
+    counted = Groups.of(skewed, ["key"]).apply(in_task, across_cluster, "n_rows bigint, place string").rows()
     expected = skewed.groupBy("key").agg(F.count("*").alias("n_rows"))
     assert_same_rows(counted, expected.selectExpr("*", "IF(n_rows = 1000, 'cluster', 'task') AS place"))
 
 
 def test_salt_cuts_hot_keys_into_pieces(spark, skewed, as_if_large):
-    rows, _ = skew.co_partition(skewed, spark.range(40).toDF("key"), ["key"])
+    rows, _ = joins.co_partition(skewed, spark.range(40).toDF("key"), ["key"])
     largest = rows.groupBy("key", "salt").count().agg(F.max("count")).first()[0]
-    assert largest <= int(spark.conf.get(skew.MAX_GROUP_ROWS))
+    assert largest <= int(spark.conf.get(limits.MAX_GROUP_ROWS))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -68,8 +69,8 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, how):
     lookup = spark.range(40).selectExpr("id AS key", "repeat('x', 100) AS text")
     expected = skewed.join(lookup, "key", how)
     for limit, is_broadcast in {10_000: True, 4000: False}.items():
-        with settings(spark, {skew.MAX_BROADCAST_BYTES: limit, skew.MAX_GROUP_ROWS: 100}):
-            joined = skew.join_lookup(skewed, lookup, ["key"], how)
+        with settings(spark, {limits.MAX_BROADCAST_BYTES: limit, limits.MAX_GROUP_ROWS: 100}):
+            joined = joins.join_lookup(skewed, lookup, ["key"], how)
         assert ("SortMergeJoin" not in physical_plan(joined)) == is_broadcast
         assert_same_rows(joined, expected)
 
