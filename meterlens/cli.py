@@ -1,13 +1,14 @@
-"""The command line: `python -m meterlens JOB DATA_DIR [options]`."""
+"""The command line: `python -m meterlens JOB INPUT [options]`."""
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import NoneType
 
-from meterlens.plans.catalog import named_jobs
+from meterlens.plans.catalog import PATH_JOBS, named_jobs
 from meterlens.session import build_session
 
 _PREVIEW_ROWS = 20
@@ -15,8 +16,10 @@ _PREVIEW_ROWS = 20
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, save_to = options.pop("job"), options.pop("save")
-    result = job(build_session(), **options)
+    job, save_to, settings = options.pop("job"), options.pop("save"), dict(options.pop("conf"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("meterlens").setLevel(logging.INFO)
+    result = job(build_session(settings), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -24,32 +27,54 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with one option for each of the job's keyword parameters."""
+    """One subcommand per job. A job's required parameters become arguments, and the others options."""
     parser = argparse.ArgumentParser(prog="meterlens", description="Smart-meter load profiling and theft detection.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in named_jobs().items():
+    for job in (*PATH_JOBS, *named_jobs().values()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_parameter(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table; else preview it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_converter(parameter.annotation),
-                default=parameter.default,
-                help=None if parameter.default is None else f"default: {parameter.default}",
-            )
+        command.add_argument(
+            "--conf", metavar="KEY=VALUE", type=_setting, action="append", default=[], help="a Spark setting"
+        )
     return parser
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None)
+    else:
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=_converter(parameter.annotation),
+            default=parameter.default,
+            help=None if parameter.default is None else f"default: {parameter.default}",
+        )
+
+
 def _converter(annotation: type) -> Callable[[str], object]:
     """Parse an option by its parameter's type. An empty value unsets an optional parameter."""
     kind, *others = typing.get_args(annotation) or [annotation]
-    parse = {date: date.fromisoformat, bool: lambda text: bool(("false", "true").index(text))}.get(kind, kind)
+    parse = {date: date.fromisoformat, bool: _boolean}.get(kind, kind)
 
     def convert(text: str) -> object:
         return None if not text and NoneType in others else parse(text)
 
     convert.__name__ = kind.__name__
     return convert
+
+
+def _boolean(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise argparse.ArgumentTypeError(f"expected true or false, not {text!r}")
+    return text == "true"
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value

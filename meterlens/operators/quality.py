@@ -51,6 +51,12 @@ def measure_pooled(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _measures(_sliced_points(_rankable(scored), keys), keys)
 
 
+def with_classes_swapped(scored: DataFrame) -> DataFrame:
+    """Make honest days the positive class, so that the least suspect rows rank first."""
+    is_honest = F.when(F.col("true_label").isin(0, 1), F.col("true_label") == 0)
+    return scored.withColumns({"true_label": is_honest.cast("int"), "score": -F.col("score")})
+
+
 def curve_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall point for every distinct score, flagging all rows that reach it."""
     return _sliced_points(_rankable(scored), keys).selectExpr(

@@ -15,6 +15,7 @@ from meterlens.scaling.ordering import exact_quantiles
 from meterlens.schemas import TREE_METRICS
 
 WEIGHTED_METRICS = tuple(f"{metric}_agg" for metric in TREE_METRICS)
+CLUSTERING_FIGURES = ("k", "silhouette")
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # Two results closer than this count as equal.
@@ -39,6 +40,12 @@ def plain_values(unclustered: DataFrame, keys: Sequence[str] = ("meter_id",)) ->
     return values.withColumn("value", finite_or_null(F.col("value")))
 
 
+def clustering_values(clustered: DataFrame) -> DataFrame:
+    """Each meter's number of clusters and silhouette in the same form."""
+    values = clustered.unpivot("meter_id", list(CLUSTERING_FIGURES), "metric", "value")
+    return values.withColumn("value", finite_or_null(F.col("value")))
+
+
 def consolidate(clustered: DataFrame, unclustered: DataFrame) -> DataFrame:
     """Weighted metrics, or all unclustered ones for a meter whose weighted tree accuracy is undefined."""
     failed = F.col("dtc_acc_agg").isNull()

@@ -1,7 +1,8 @@
 """The named jobs.
 
 Each takes a session and the folder of input tables, and returns a DataFrame. A job that stores
-something also takes `output`, which defaults to a new place in the session's shared folder.
+something also takes `output`, which defaults to a new place in the session's shared folder. One
+job's `output` can be the next one's folder of input tables.
 
 Beside most modules lies a `*_sql` module that states the same results in DuckDB's SQL. The tests
 compare the two.

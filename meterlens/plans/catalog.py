@@ -1,4 +1,4 @@
-"""Looking the named jobs up by name."""
+"""The list of jobs that the command line offers."""
 
 import inspect
 from collections.abc import Callable
@@ -35,6 +35,15 @@ _MODULES = (
     streams,
 )
 
+# Jobs that start from paths of their own instead of the folder of input tables.
+PATH_JOBS = (
+    ingest.load_coded_files,
+    ingest.load_meter_files,
+    ingest.load_profile_csv,
+    experiments.run_in_stages,
+    detection.score_with_saved_forests,
+)
+
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that starts from a session and a folder of input tables."""

@@ -25,11 +25,11 @@ def cluster_meters(
 ) -> DataFrame:
     """Find each meter's kinds of day and store its best model.
 
-    The table `cluster_models` has one row per meter, with the k of the highest silhouette, the
-    centres and the cluster sizes. It can stand in for `saved_models` in later jobs.
+    Stores `saved_models`: one row per meter, with the k of the highest silhouette, the centres and
+    the cluster sizes. The jobs on saved models can read it.
     """
     models = clustering.best_models(load_day_features_by_meter(spark, data_dir), seed, max_k)
-    return store(models.select(*_SUMMARY, "centres"), "cluster_models", output)
+    return store(models.select(*_SUMMARY, "centres"), "saved_models", output)
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:

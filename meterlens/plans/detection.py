@@ -18,6 +18,7 @@ from meterlens.operators.samples import FIRST_TEST_DAY, history_and_new_days, sp
 from meterlens.plans.inputs import load_labelled_samples, load_labelled_samples_by_meter, load_profiles
 from meterlens.scaling.groups import Groups
 from meterlens.scaling.ordering import with_descending_rank
+from meterlens.sources.tables import read_table
 from meterlens.storage import store
 
 
@@ -79,8 +80,14 @@ def score_new_days(
     """
     stored, is_new = load_profiles(spark, data_dir), F.col("profile_day") >= first_new_day
     saved = store(forests.fit_forests(valid_days_by_meter(stored.where(~is_new)), seed), "forests", output)
-    scored = forests.score_with_forests(with_features(complete_days(stored.where(is_new))), saved)
-    return store(scored.withColumn("is_suspect", is_suspect()), "scores", output)
+    return _store_scores(stored.where(is_new), saved, output)
+
+
+def score_with_saved_forests(
+    spark: SparkSession, profiles_path: str, forests_path: str, output: str | None = None
+) -> DataFrame:
+    """Score every complete day of a profile table with the `forests` that `score_new_days` stored earlier."""
+    return _store_scores(read_table(spark, profiles_path, "day_profiles"), spark.read.parquet(forests_path), output)
 
 
 def rank_suspect_meters(
@@ -109,6 +116,11 @@ def _fleet_predictions(spark: SparkSession, data_dir: str, detector: Detector, f
     return scored.select("sample_id", "meter_id", "true_label", "score", _prediction())
 
 
+def _store_scores(profiles: DataFrame, saved: DataFrame, output: str | None) -> DataFrame:
+    scored = forests.score_with_forests(with_features(complete_days(profiles)), saved)
+    return store(scored.withColumn("is_suspect", is_suspect()), "scores", output)
+
+
 def _split_meters(spark: SparkSession, data_dir: str, first_test_day: date) -> Groups:
     meters = load_labelled_samples_by_meter(spark, data_dir)
     return meters.transform(lambda samples: split_by_time(samples, first_test_day))

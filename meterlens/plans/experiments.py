@@ -26,7 +26,7 @@ from meterlens.plans.inputs import (
     load_valid_days_by_meter,
 )
 from meterlens.schemas import CLASSIFIERS, CLUSTERED, MEASURES, TREE_METRICS, TREE_MODELS, UNCLUSTERED
-from meterlens.sources.tables import read_table, table_path
+from meterlens.sources.tables import find_table, read_table
 from meterlens.sources.upsert import UpsertTable, by_meter_bucket, merge_on
 from meterlens.storage import fingerprint, materialize, new_folder, store, write_once
 
@@ -166,13 +166,15 @@ def readings_to_metrics(
 
     One row per meter and tree model. A meter without valid days is listed with null results.
     """
-    return run_in_stages(spark, table_path(data_dir, "coded_readings"), output or new_folder(spark, "stages"), seed)
+    readings_path = find_table(spark, data_dir, "coded_readings")
+    return run_in_stages(spark, readings_path, output or new_folder(spark, "stages"), seed)
 
 
 def run_in_stages(spark: SparkSession, readings_path: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Store `profiles`, `validated` and `results` under `output`, starting after the last complete one.
+    """Take a table of coded readings through the stored stages `profiles`, `validated` and `results`.
 
-    A stage counts as complete only for the input and the seed that it was built from.
+    A run starts after the last complete stage under `output`. A stage counts as complete only once it
+    has been written to its end, and only for the input and the seed that it was built from.
     """
     version = "-" + hashlib.sha256(f"{fingerprint(spark, readings_path)} {seed}".encode()).hexdigest()[:16]
 

@@ -11,11 +11,14 @@ from meterlens.scaling.concurrency import run_side_by_side
 from meterlens.scaling.ordering import running_totals_by_slice
 from meterlens.sources import profile_text, wide_csv
 from meterlens.sources.tables import load_table
-from meterlens.storage import materialize, output_path, store
+from meterlens.storage import output_path, store
 
 
 def export_profile_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export every profile as one JSON object with id, power and date."""
+    """Export every profile as one JSON object with id, power and date.
+
+    Writes `profiles_json`, one object per line. Missing hours are written as null.
+    """
     path = output_path(spark, output, "profiles_json")
     profile_text.write_profile_json(load_profiles(spark, data_dir), path, "overwrite")
     return profile_text.read_profile_json(spark, path)
@@ -24,7 +27,8 @@ def export_profile_json(spark: SparkSession, data_dir: str, output: str | None =
 def export_profile_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every profile as CSV in day and meter order. `line_no` is a record's place in the export."""
     path = output_path(spark, output, "profiles_csv")
-    profile_text.write_profile_csv(load_profiles(spark, data_dir), path, "overwrite")
+    ordered = load_profiles(spark, data_dir).orderBy(*profile_text.EXPORT_ORDER, "row_no")
+    profile_text.write_profile_csv(ordered, path, "overwrite")
     records = profile_text.read_profile_csv(spark, path).select(
         "*", "_metadata.file_name", F.monotonically_increasing_id().alias("place"), F.lit(1).alias("line")
     )
@@ -54,7 +58,7 @@ def export_wide_tables(
     column hold a meter. The result has one row per file that has lines.
     """
     long = store(readings.decode_meter_lines(load_table(spark, data_dir, "meter_file_rows")), "long_readings")
-    columns = wide_csv.assign_columns(materialize(readings.distinct_meters(long)), meters_per_sheet)
+    columns = wide_csv.assign_columns(readings.distinct_meters(long), meters_per_sheet)
     columns = store(columns, "columns", output)
     instants = resampling.mean_per_instant(long)
     days = resampling.fill_days(resampling.daily_profiles(long), common_calendar=True)

@@ -14,50 +14,75 @@ from meterlens.sources.upsert import UpsertTable, merge_on
 from meterlens.storage import names_in, new_folder, output_path, store
 
 
+def load_coded_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
+    """Load folders of coded half-hour files, `File*.txt`, into a table of daily profiles.
+
+    Stores `profiles`, with a row for every day from a meter's first reading to its last, and
+    `rejected`, with the lines that lack a meter or a time. A rerun replaces both.
+    """
+    lines = raw_files.read_coded_files(spark, folders)
+    days = _profile_or_reject(readings.check_coded_lines(lines), lines.columns, output)
+    return store(resampling.fill_days(days), "profiles", output)
+
+
+def load_meter_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
+    """Load per-meter CSV files, `<year>/Apt*.csv`, into daily profiles on one common calendar.
+
+    Stores `profiles`, with a row for every meter and every day of the fleet's span, their export
+    `profiles_csv`, and `rejected`, with the lines that lack a time. A rerun replaces all three.
+    """
+    lines = raw_files.read_meter_files(spark, folders)
+    days = _profile_or_reject(readings.check_meter_lines(lines), lines.columns, output)
+    stored = store(resampling.fill_days(days, common_calendar=True), "profiles", output)
+    numbered = with_position(stored, profile_text.EXPORT_ORDER, "row_no", first=0)
+    profile_text.write_profile_csv(numbered, output_path(spark, output, "profiles_csv"), "overwrite")
+    return stored
+
+
+def load_profile_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Load the valid days of a profile CSV into the table that models start from.
+
+    Stores `day_profiles`, with each day's statistics, label and display id. Lines without a
+    meter, a real date or a valid list are left out, and never stop the job.
+    """
+    return store(profiles.prepare(profile_text.read_profile_csv(spark, path)), "day_profiles", output)
+
+
 def coded_files_to_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Restore the archived coded half-hour files and load them into a table of daily profiles."""
+    """Restore the archived coded half-hour files and load them into a table of daily profiles.
+
+    This takes the archive through the same loader as a new delivery; see `load_coded_files`.
+    """
     folders = raw_files.write_coded_files(load_table(spark, data_dir, "coded_readings"), new_folder(spark, "files"))
     return load_coded_files(spark, folders, output)
 
 
 def meter_files_to_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Restore the archived per-meter CSV files and load them into daily profiles on one common calendar."""
+    """Restore the archived per-meter CSV files and load them into daily profiles on one common calendar.
+
+    This takes the archive through the same loader as a new delivery; see `load_meter_files`.
+    """
     folders = raw_files.write_meter_files(load_table(spark, data_dir, "meter_file_rows"), new_folder(spark, "files"))
     return load_meter_files(spark, folders, output)
 
 
 def prepare_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Restore the archived profile CSV and load its valid days into the table that models start from."""
+    """Restore the archived profile CSV and load its valid days into the table that models start from.
+
+    This takes the archive through the same loader as a new export; see `load_profile_csv`.
+    """
     path = new_folder(spark, "files")
     profile_text.write_profile_lines(load_table(spark, data_dir, "profile_csv_rows"), path)
     return load_profile_csv(spark, path, output)
 
 
 def merge_late_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a profile table current delivery by delivery, merging late readings into their own days."""
-    return apply_deliveries(load_table(spark, data_dir, "coded_readings"), output or new_folder(spark, "deliveries"))
-
-
-def load_coded_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
-    """Replace `output/profiles`, with every day of each meter's span, and `output/rejected`."""
-    lines = raw_files.read_coded_files(spark, folders)
-    days = _profile_or_reject(readings.check_coded_lines(lines), lines.columns, output)
-    return store(resampling.fill_days(days), "profiles", output)
+    """Keep a profile table current delivery by delivery, merging late readings into their own days.
 
-
-def load_meter_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
-    """Replace `output/profiles`, with every day of the fleet's span, its CSV export and `output/rejected`."""
-    lines = raw_files.read_meter_files(spark, folders)
-    days = _profile_or_reject(readings.check_meter_lines(lines), lines.columns, output)
-    stored = store(resampling.fill_days(days, common_calendar=True), "profiles", output)
-    numbered = with_position(stored, ["profile_day", "meter_id"], "place").withColumn("row_no", F.col("place") - 1)
-    profile_text.write_profile_csv(numbered, output_path(spark, output, "profiles_csv"), "overwrite")
-    return stored
-
-
-def load_profile_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Replace `output/prepared_profiles` by the valid days of a profile CSV."""
-    return store(profiles.prepare(profile_text.read_profile_csv(spark, path)), "prepared_profiles", output)
+    Re-sent readings count beside the earlier ones. A run with the same `output` goes on with the
+    first delivery that the table does not have yet.
+    """
+    return apply_deliveries(load_table(spark, data_dir, "coded_readings"), output or new_folder(spark, "deliveries"))
 
 
 def apply_deliveries(lines: DataFrame, output: str) -> DataFrame:

@@ -15,12 +15,18 @@ from meterlens.storage import store
 
 
 def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each profile as valid or not, with the counts that explain the verdict."""
+    """Flag each profile as valid or not, with the counts that explain the verdict.
+
+    A valid profile has exactly 24 finite values, none negative and at most two at zero.
+    """
     return profiles.with_fault_counts(load_profiles(spark, data_dir)).drop("power")
 
 
 def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every profile by mean, standard deviation, minimum and maximum, ignoring missing hours."""
+    """Describe every profile by mean, standard deviation, minimum and maximum, ignoring missing hours.
+
+    The standard deviation is the population form. All four are null for a profile without values.
+    """
     return profiles.with_statistics_of_present_hours(load_profiles(spark, data_dir)).drop("power")
 
 
@@ -32,7 +38,10 @@ def filter_profiles(
     meter_id: str | None = None,
     valid: bool | None = True,
 ) -> DataFrame:
-    """Select profiles by strict date bounds, meter and validity; by default the valid days of early 2016."""
+    """Select profiles by strict date bounds, meter and validity; by default the valid days of early 2016.
+
+    A condition that is None is left out. A meter is matched by its whole id.
+    """
     stored = load_profiles(spark, data_dir)
     return profiles.select_profiles(stored, after=after, before=before, meter_id=meter_id, valid=valid)
 
@@ -43,17 +52,26 @@ def expand_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each meter's profiles, to see which meters have enough valid days for a model."""
+    """Count each meter's profiles, to see which meters have enough valid days for a model.
+
+    `n_rows` and `n_valid` count repeated days each time, and `n_days` counts them once.
+    """
     return profiles.count_days(load_profiles(spark, data_dir))
 
 
 def latest_profiles(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Show the most recent profiles in the store."""
+    """Show the most recent profiles in the store.
+
+    Profiles of the same day are ranked by meter id as text, then by row number.
+    """
     return profiles.most_recent(load_profiles(spark, data_dir), count)
 
 
 def approx_hourly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the fleet's typical load curve for each month: the quartiles of power in each hour."""
+    """Estimate the fleet's typical load curve for each month: the quartiles of power in each hour.
+
+    Valid days of all meters are pooled. An estimate's rank is off by at most 0.1% of the month's days.
+    """
     return profiles.estimate_hourly_quartiles(load_valid_days(spark, data_dir))
 
 
@@ -63,7 +81,11 @@ def unpivot_wide_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack stored, exported and labelled profiles into one table by column name, keeping every row."""
+    """Stack stored, exported and labelled profiles into one table by column name, keeping every row.
+
+    Nothing is validated. Exported text that cannot be read becomes null, as does the label of an
+    unlabelled source.
+    """
     exported = profiles.parse_profile_lines(load_table(spark, data_dir, "profile_csv_rows")).select(*PROFILE_COLUMNS)
     return profiles.stack(
         {

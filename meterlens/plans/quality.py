@@ -17,22 +17,38 @@ def accuracy_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exact area under the ROC curve for every meter and model."""
+    """Compute the exact area under the ROC curve for every meter and model.
+
+    This is the chance that a tampered day scores higher than an honest one, with ties counting half. It
+    is null without both classes.
+    """
     return quality.measure_groups(_scored(spark, data_dir), _METER_AND_MODEL).drop("accuracy", "auprc")
 
 
 def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exact area under the precision-recall curve for every meter and model."""
+    """Compute the exact area under the precision-recall curve for every meter and model.
+
+    The curve has one point per distinct score, and starts at recall 0 with the first point's precision.
+    """
     return quality.measure_groups(_scored(spark, data_dir), _METER_AND_MODEL).drop("accuracy", "auroc")
 
 
+def area_under_pr_of_honest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the same area with honest days as the positive class: how safely a low score clears a day."""
+    measured = quality.measure_groups(quality.with_classes_swapped(_scored(spark, data_dir)), _METER_AND_MODEL)
+    return measured.select(*_METER_AND_MODEL, "auprc")
+
+
 def fleet_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's full ROC and precision-recall curve over all meters, for choosing an alarm threshold."""
     return quality.curve_points(_scored(spark, data_dir), ["model"])
 
 
 def alarm_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each model's most sensitive threshold for a few false-alarm budgets, and the thefts it would catch."""
+    """Find each model's most sensitive threshold for a few false-alarm budgets, and the thefts it would catch.
+
+    A budget is the highest acceptable share of honest days that raise an alarm.
+    """
     return quality.thresholds_within(fleet_curve_points(spark, data_dir), ["model"], FALSE_ALARM_BUDGETS)
 
 
@@ -47,7 +63,11 @@ def approx_fleet_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_by_attack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which kinds of tampering each model catches, next to its false-alarm rate (attack 0)."""
+    """Show which kinds of tampering each model catches, next to its false-alarm rate (attack 0).
+
+    `flagged_share` is over all rows. In `mean_meter_share`, a meter that was tested often weighs no
+    more than any other.
+    """
     return quality.detection_rates(_scored(spark, data_dir))
 
 

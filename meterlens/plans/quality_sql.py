@@ -31,6 +31,10 @@ AREA_UNDER_ROC = f"SELECT * EXCLUDE (auprc) FROM ({_AREAS_PER_METER})"
 
 AREA_UNDER_PR = f"SELECT * EXCLUDE (auroc) FROM ({_AREAS_PER_METER})"
 
+AREA_UNDER_PR_OF_HONEST_DAYS = f"""
+    WITH swapped AS (SELECT meter_id, model, 1::BIGINT - true_label AS true_label, -score AS score FROM scored_days)
+    SELECT meter_id, model, auprc FROM ({_AREAS_PER_METER.replace("scored_days", "swapped")})"""
+
 FLEET_CURVE_POINTS = _POINTS.format(keys="model")
 
 FLEET_CURVE_AREAS = _AREAS.format(keys="model")

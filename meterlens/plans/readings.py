@@ -23,12 +23,20 @@ def meter_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coded_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered coded file before loading: its faulty and repeated lines, and the time it covers."""
+    """Check each delivered coded file before loading: its faulty and repeated lines, and the time it covers.
+
+    One row per file, including stray files that a load would skip. A line repeats another if it has the
+    same meter and slot.
+    """
     return readings.audit_coded_files(load_table(spark, data_dir, "coded_readings"))
 
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring readings of mixed and irregular cadence to mean power per meter and hour."""
+    """Bring readings of mixed and irregular cadence to mean power per meter and hour.
+
+    An hour includes its start but not its end. Missing values are ignored; repeated, zero and negative
+    ones count.
+    """
     return resampling.hourly_means(decode_meter_readings(spark, data_dir))
 
 
@@ -38,20 +46,34 @@ def resample_hourly_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all meters on one time axis: how many report at each time, how many do not, and their joint load."""
+    """Put all meters on one time axis: how many report at each time, how many do not, and their joint load.
+
+    Several readings of one meter at the same second count as their mean. A meter is absent at every
+    time for which it has no value.
+    """
     return resampling.fleet_load(decode_meter_readings(spark, data_dir))
 
 
 def fill_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each meter an unbroken hourly series over its own span, so that outages show as empty hours."""
+    """Give each meter an unbroken hourly series over its own span, so that outages show as empty hours.
+
+    Nothing is imputed: an empty hour has `n_readings` 0 and null power.
+    """
     return resampling.fill_hours(resampling.hourly_means(decode_coded_readings(spark, data_dir)))
 
 
 def valid_day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of each meter's days survive validation, and why the others are lost."""
+    """Show how many of each meter's days survive validation, and why the others are lost.
+
+    Every calendar day of a meter's span counts once, under the first that fits: empty, incomplete,
+    negative, too many zeros, valid.
+    """
     return resampling.day_yield(resampling.daily_profiles(decode_coded_readings(spark, data_dir)))
 
 
 def approx_active_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many meters report on each day, and how many have been seen so far."""
+    """Estimate how many meters report on each day, and how many have been seen so far.
+
+    Both estimates come from one mergeable sketch per day, and have a standard error of 0.8%.
+    """
     return readings.estimate_active_meters(decode_coded_readings(spark, data_dir))

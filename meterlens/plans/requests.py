@@ -9,17 +9,28 @@ from meterlens.sources.tables import load_table
 
 
 def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the stored profile for every Show request, or say why there is none."""
+    """Fetch the stored profile for every Show request, or say why there is none.
+
+    The `status` is `found`, `not_found` or `bad_date`. Of several profiles for one day, the newest is
+    returned.
+    """
     found = requests.find_profiles(load_table(spark, data_dir, "form_requests"), load_profiles(spark, data_dir))
     return found.select("request_id", "profile_day", "status", "row_no", "power")
 
 
 def attack_series(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Give the chart data for every Show request: the day hour by hour, next to its requested tampered forms."""
+    """Give the chart data for every Show request: the day hour by hour, next to its requested tampered forms.
+
+    Attack 0 is the day as it is stored. A request for a day that is absent or incomplete gives no rows.
+    """
     return requests.requested_series(load_table(spark, data_dir, "form_requests"), load_profiles(spark, data_dir), seed)
 
 
 def lookup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every Run request from the stored results: accuracy and both curve areas."""
+    """Answer every Run request from the stored results: accuracy and both curve areas.
+
+    Requests with clustering get the values of `consolidate_results`. An unknown meter or classifier
+    gets nulls.
+    """
     tables = (load_table(spark, data_dir, name) for name in ("form_requests", "tree_results", "cluster_results"))
     return requests.find_metrics(*tables)

@@ -14,19 +14,29 @@ from meterlens.storage import materialize, new_folder, store
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each meter's per-cluster metrics to one value each, weighted by cluster size."""
+    """Reduce each meter's per-cluster metrics to one value each, weighted by cluster size.
+
+    One failed cluster makes the value null. An average that skipped it would look better than it is.
+    """
     values = results.weighted_values(_clustered(spark, data_dir), CLUSTER_METRICS)
     return values.withColumnRenamed("value", "weighted_value")
 
 
 def consolidate_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the final clustered results: weighted by cluster size, or unclustered where that fails."""
+    """Store the final clustered results: weighted by cluster size, or unclustered where that fails.
+
+    If a meter's weighted decision-tree accuracy is undefined, all nine metrics come from its
+    unclustered run, and `used_fallback` is set.
+    """
     consolidated = results.consolidate(_clustered(spark, data_dir), _unclustered(spark, data_dir))
     return store(consolidated, "consolidated_results", output)
 
 
 def best_of_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every meter and metric, take the better of the clustered and unclustered result and name it."""
+    """For every meter and metric, take the better of the clustered and unclustered result and name it.
+
+    The outcome is optimistic, because the test rows have a say in the choice.
+    """
     return _compared(spark, data_dir).drop("k")
 
 
@@ -36,7 +46,11 @@ def clustering_gain_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def override_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge hand-typed corrections into a stored copy of the unclustered results. Repeating it is harmless."""
+    """Merge hand-typed corrections into a stored copy of the unclustered results. Repeating it is harmless.
+
+    Of several corrections to one value, the highest `fix_id` wins. The copy is taken on the first run
+    with an `output`; later runs only merge corrections.
+    """
     archived = results.with_fix_ids(_unclustered(spark, data_dir), TREE_METRICS)
     table = UpsertTable(spark, output or new_folder(spark, "corrected_results"), archived.schema, by_meter_bucket())
     table.upsert(archived, merge_on(["meter_id"]), batch="archive")
@@ -55,6 +69,11 @@ def describe_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described(results.weighted_values(_clustered(spark, data_dir), CLUSTER_METRICS), CLUSTER_METRICS)
 
 
+def describe_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise across all meters how many kinds of day were found, and how clearly they separate."""
+    return _described(results.clustering_values(_clustered(spark, data_dir)), results.CLUSTERING_FIGURES)
+
+
 def missing_metric_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every missing result by meter and metric, with totals, so that failed runs can be repeated."""
     return results.missing_values(

@@ -53,6 +53,14 @@ DESCRIBE_WEIGHTED_METRICS = f"""
     WITH figures AS (SELECT metric, clustered_value AS figure FROM ({WEIGHTED_VALUES}))
     {_SUMMARY_OF_FIGURES.format(metrics=list(CLUSTER_METRICS))}"""
 
+DESCRIBE_CLUSTERINGS = f"""
+    WITH figures AS (
+        SELECT 'k' AS metric, k::DOUBLE AS figure FROM cluster_results
+        UNION ALL
+        SELECT 'silhouette', silhouette FROM cluster_results WHERE isfinite(silhouette)
+    )
+    {_SUMMARY_OF_FIGURES.format(metrics=["k", "silhouette"])}"""
+
 MISSING_METRIC_AUDIT = f"""
     SELECT *, count(*) OVER (PARTITION BY source_table, metric) AS n_missing
     FROM (

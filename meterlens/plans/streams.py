@@ -1,4 +1,7 @@
-"""The streaming jobs, fed with the stored input tables. Each returns the result after the last batch."""
+"""The streaming jobs, fed with the stored input tables. Each returns the result after the last batch.
+
+A job that is run again with the same `output` resumes where it stopped.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,11 @@ def stream_daily_profiles(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse streamed profile lines, quarantine the bad ones, and keep the newest version of each meter's day."""
+    """Parse streamed profile lines, quarantine the bad ones, and keep the newest version of each meter's day.
+
+    The version with the highest row number is the newest, whenever it arrives. A bad line never
+    replaces a good one.
+    """
     output = output or new_folder(spark, "newest_profiles")
     return jobs.keep_newest_profiles(replay_table(spark, data_dir, "profile_csv_rows", output), output)
 
@@ -40,7 +47,11 @@ def stream_cluster_counts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_score_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score streamed days with one saved fleet-wide forest, which also serves meters without a history."""
+    """Score streamed days with one saved fleet-wide forest, which also serves meters without a history.
+
+    The forest is trained on the labelled days before the first batch. A resumed run loads it instead of
+    training again.
+    """
     output = output or new_folder(spark, "streamed_scores")
 
     def train_and_save(path: str) -> None:

@@ -46,13 +46,21 @@ def attack_reverse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_theft(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Make one labelled copy of every valid day under a random attack, with the statistics of its new values."""
+    """Make one labelled copy of every valid day under a random attack, with the statistics of its new values.
+
+    `copy_no` is the negated row number, which keeps copies apart from their originals in a common
+    table.
+    """
     copies = tampering.tamper(load_valid_days(spark, data_dir), tampering.random_attack(seed), seed)
     return with_statistics(copies.selectExpr(*_DAY, "-row_no AS copy_no", "false AS is_normal", "attack", "power"))
 
 
 def hidden_energy_by_attack(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Estimate, for each meter and kind of tampering, how much energy would go unreported."""
+    """Estimate, for each meter and kind of tampering, how much energy would go unreported.
+
+    Each of the six attacks is applied to every valid day. The last two hide nothing, since they only
+    move energy between hours.
+    """
     return tampering.hidden_energy(load_valid_days(spark, data_dir), seed)
 
 
@@ -65,14 +73,21 @@ def build_training_set(
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn labelled days into model input: 28 features and a label that is 1 for tampered days."""
+    """Turn labelled days into model input: 28 features and a label that is 1 for tampered days.
+
+    Days without a label or with a missing hour are left out. Zeros and negatives stay, because
+    tampering causes them.
+    """
     return load_labelled_samples(spark, data_dir)
 
 
 def random_split(
     spark: SparkSession, data_dir: str, share: float = samples.TRAINING_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the labelled rows at random, and repeatably, into training and test rows."""
+    """Split the labelled rows at random, and repeatably, into training and test rows.
+
+    Each row is drawn on its own, so a day and its tampered copy can land on different sides.
+    """
     split = samples.split_at_random(load_table(spark, data_dir, "labelled_days"), "sample_id", share=share, seed=seed)
     return split.select("sample_id", "meter_id", "profile_day", "is_normal", samples.split_name())
 

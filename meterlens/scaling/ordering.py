@@ -54,10 +54,17 @@ def running_totals_by_slice(
     )
 
 
-def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 in an order without ties."""
-    counted = running_totals(rows.withColumn("_row", F.lit(1)), [], order, ["_row"])
-    return counted.select(*rows.columns, F.col("_row_so_far").alias(name))
+def with_position(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
+    """Sort all rows and number them from `first`, with a single shuffle. The result stays in that order."""
+    place = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*order).withColumns(place))
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_place").alias("lowest"))
+    offsets = running_totals_in_window(slices, [], ["_slice"], ["size"]).selectExpr(
+        "_slice", "size_so_far - size - lowest AS _offset"
+    )
+    # There is one offset per shuffle partition, however many rows there are.
+    position = F.col("_place") + F.col("_offset") + first
+    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, position.alias(name))
 
 
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -31,7 +31,8 @@ SCHEMAS = {
     ),
     "tree_results": f"meter_id string, {_columns(TREE_METRICS, 'double')}",
     "cluster_results": (
-        f"meter_id string, k int, silhouette double, n_per_k array<int>, {_columns(CLUSTER_METRICS, 'array<double>')}"
+        "meter_id string, k int, silhouette double, n_per_k array<bigint>, "
+        + _columns(CLUSTER_METRICS, "array<double>")
     ),
     "metric_fixes": "fix_id bigint, meter_id string, metric string, new_value double",
     "form_requests": (

@@ -10,6 +10,7 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A reading takes about two bytes in Parquet, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -9,7 +9,7 @@ from meterlens.schemas import SCHEMAS
 
 # The columns of a profile CSV: row number, day, meter and list of hourly values.
 CSV_HEADER = ("", "date", "variable", "power")
-EXPORT_ORDER = ("profile_day", "meter_id", "row_no")
+EXPORT_ORDER = ("profile_day", "meter_id")
 
 
 def write_profile_lines(lines: DataFrame, path: str, mode: str = "error") -> None:
@@ -26,8 +26,8 @@ def write_profile_lines(lines: DataFrame, path: str, mode: str = "error") -> Non
 
 
 def write_profile_csv(profiles: DataFrame, path: str, mode: str = "error") -> None:
-    """Export profiles by day, meter and row number. The order runs across the files in name order."""
-    lines = profiles.orderBy(*EXPORT_ORDER).withColumns(
+    """Export profiles with their lists as text. If they are sorted, the order runs across the files in name order."""
+    lines = profiles.withColumns(
         {"date_text": F.col("profile_day").cast("string"), "power_text": format_power(F.col("power"))}
     )
     write_profile_lines(lines, path, mode)

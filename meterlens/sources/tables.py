@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.schemas import SCHEMAS
+from meterlens.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder `<name>.parquet` in `data_dir`, or else the table `<name>` that a job stored there."""
+    delivered, stored = table_path(data_dir, name), f"{data_dir}/{name}"
+    return stored if not exists(spark, delivered) and exists(spark, stored) else delivered
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, which is a Parquet file or folder named `<name>.parquet` in `data_dir`."""
-    return read_table(spark, table_path(data_dir, name), name)
+    return read_table(spark, find_table(spark, data_dir, name), name)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -86,11 +86,12 @@ def merge_on(keys: Sequence[str], when_matched: Callable[[Column, Column], Colum
 
     `when_matched` gets the other columns of the stored row and of the change as structs, and returns one like them.
     """
+    old, new = F.col("old"), F.col("new")
+    merged = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(when_matched(old, new))
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        values, old, new = F.struct(*changes.drop(*keys).columns), F.col("old"), F.col("new")
+        values = F.struct(*(name for name in changes.columns if name not in keys))
         olds, news = stored.select(*keys, values.alias("old")), changes.select(*keys, values.alias("new"))
-        merged = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(when_matched(old, new))
         return olds.join(news, list(keys), "full").withColumn("merged", merged).select(*keys, "merged.*")
 
     return merge

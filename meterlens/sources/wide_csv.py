@@ -21,12 +21,12 @@ _FILE_KEY = ("sheet_no", "month_start")
 
 def assign_columns(meters: DataFrame, width: int = METERS_PER_SHEET) -> DataFrame:
     """Give each distinct meter a `sheet_no`, from 0, and a `column_no`, from 1, of that sheet's `n_columns`."""
-    n_meters = meters.count()
-    return with_position(meters, ["meter_id"], "place").selectExpr(
+    placed = with_position(meters, ["meter_id"], "place", first=0)
+    return placed.selectExpr(
         "meter_id",
-        f"int((place - 1) div {width}) AS sheet_no",
-        f"int((place - 1) % {width} + 1) AS column_no",
-        f"int(least({width}, {n_meters} - (place - 1) div {width} * {width})) AS n_columns",
+        f"int(place div {width}) AS sheet_no",
+        f"int(place % {width} + 1) AS column_no",
+        f"int(least({width}, {placed.count()} - place div {width} * {width})) AS n_columns",
     )
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.schemas import SCHEMAS
-from meterlens.sources.tables import load_table, read_table, table_path
+from meterlens.sources.tables import find_table, read_table
 from meterlens.storage import write_once
 
 N_BATCHES = 3
@@ -18,7 +18,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, n_b
 
     A table with too few files for that is first copied to `output/inbox` in smaller pieces.
     """
-    table, path = load_table(spark, data_dir, name), table_path(data_dir, name)
+    path = find_table(spark, data_dir, name)
+    table = read_table(spark, path, name)
 
     def write_pieces(inbox: str) -> None:
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(inbox, "overwrite")

@@ -31,6 +31,7 @@ SIZE_DEPENDENT = [
     "describe_metrics",
     "best_results_report",
     "lookup_profiles",
+    "lookup_metrics",
     "stream_cluster_counts",
 ]
 SESSION_DEPENDENT = [

@@ -1,10 +1,12 @@
-from datetime import date
+from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 
 from meterlens import cli
 from meterlens.plans import profiles
-from tests.support import assert_same_rows
+from tests.odd_tables import typical_day
+from tests.support import assert_same_rows, frame
 
 
 def test_options_follow_the_job_parameters(spark, odd_dir, tmp_path):
@@ -20,7 +22,38 @@ def test_a_result_is_previewed_unless_saved(spark, odd_dir, capsys):
     assert "regular" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [[], ["no_such_job", "data"], ["filter_profiles", "data", "--valid", "maybe"]])
+def test_jobs_chain_from_meter_files_to_reports(spark, tmp_path):
+    rng, work = np.random.default_rng(0), str(tmp_path / "work")
+    (tmp_path / "2016").mkdir()
+    for meter in ("Apt1", "Apt2"):
+        power = [value for day in range(80) for value in typical_day(rng, (7, 20)[day % 2])]
+        lines = (f"{datetime(2016, 5, 1) + timedelta(hours=hour)},{value}\n" for hour, value in enumerate(power))
+        (tmp_path / "2016" / f"{meter}_2016.csv").write_text("".join(lines))
+
+    cli.main(["load_meter_files", str(tmp_path), "--output", work])
+    cli.main(["load_profile_csv", f"{work}/profiles_csv", "--output", work])
+    for job in ("cluster_meters", "evaluate_trees", "evaluate_clustered_trees", "score_new_days"):
+        cli.main([job, work, "--output", work])
+    cli.main(["best_of_metrics", work, "--save", f"{work}/best"])
+    cli.main(["saved_cluster_sizes", work, "--save", f"{work}/sizes"])
+    cli.main(["score_with_saved_forests", f"{work}/day_profiles", f"{work}/forests", "--save", f"{work}/rescored"])
+
+    best = frame(spark.read.parquet(f"{work}/best"), "meter_id", "metric")
+    assert len(best) == 18 and (best[["unclustered_value", "clustered_value"]] > 0.75).all(axis=None)
+    assert frame(spark.read.parquet(f"{work}/sizes"), "meter_id").n_days.tolist() == [40] * 4
+    rescored = spark.read.parquet(f"{work}/rescored").where("profile_day >= DATE '2016-07-01'")
+    assert_same_rows(rescored, spark.read.parquet(f"{work}/scores"))
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        [],
+        ["no_such_job", "data"],
+        ["filter_profiles", "data", "--valid", "maybe"],
+        ["days_per_meter", "data", "--conf", "spark.master"],
+    ],
+)
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments)

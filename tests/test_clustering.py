@@ -185,3 +185,9 @@ def test_refit_equals_twenty_plain_iterations(spark, varied_dir, tmp_path):
 
     carried = spark.read.parquet(f"{tmp_path}/cluster_models").where("n_per_k IS NULL").drop("n_per_k")
     assert_same_rows(carried, load_table(spark, varied_dir, "saved_models").where(~centres.is_usable()))
+
+
+@pytest.mark.parametrize("max_k", [3, 9])
+def test_the_range_of_k_can_be_chosen(spark, odd_dir, max_k):
+    for job in (clustering.kmeans_sweep, clustering.cluster_fleet_days):
+        assert set(frame(job(spark, odd_dir, max_k=max_k), "k").k) == set(range(2, max_k + 1))

@@ -58,6 +58,13 @@ def test_only_measured_groups_reach_a_task(spark, skewed, as_if_large):
     assert_same_rows(counted, expected.selectExpr("*", "IF(n_rows = 1000, 'cluster', 'task') AS place"))
 
 
+def test_parts_of_an_oversized_group_are_measured_again(spark, skewed, as_if_large):
+    rows = skewed.selectExpr("*", "id < 600 AS is_early")
+    parts = Groups.of(rows, ["key"]).subdivided("is_early")
+    assert_same_rows(parts.oversized, rows.where("coalesce(key, 0) = 0 AND NOT is_early"))
+    assert_same_rows(parts.rows(), rows)
+
+
 def test_salt_cuts_hot_keys_into_pieces(spark, skewed, as_if_large):
     rows, _ = joins.co_partition(skewed, spark.range(40).toDF("key"), ["key"])
     largest = rows.groupBy("key", "salt").count().agg(F.max("count")).first()[0]
@@ -81,6 +88,14 @@ def test_sliced_running_totals_equal_a_single_window(skewed, as_if_large):
     assert_same_rows(ordering.running_totals(rows, ["key"], [F.desc("id")], ["n"]).select(*expected.columns), expected)
 
 
+def test_positions_and_ranks_equal_a_single_window(skewed, as_if_large):
+    rows = skewed.dropna()
+    expected = rows.selectExpr("*", "bigint(row_number() OVER (ORDER BY key, id)) AS place")
+    assert_same_rows(ordering.with_position(rows, ["key", "id"], "place"), expected)
+    expected = rows.selectExpr("*", "bigint(rank() OVER (ORDER BY key DESC)) AS place")
+    assert_same_rows(ordering.with_descending_rank(rows, "key", "place"), expected)
+
+
 def test_exact_quantiles_equal_numpy(skewed, as_if_large):
     rows = skewed.dropna().withColumn("value", (F.hash("id") % 300).cast("double"))
     shares = {"lowest": 0.0, "third": 1 / 3, "median": 0.5, "highest": 1.0}
