@@ -10,13 +10,15 @@ CODED_FILE_GLOB = "File*.txt"
 METER_FILE_GLOB = "Apt*.csv"
 YEAR_FOLDERS = ("2014", "2015", "2016")
 
+_DECIMAL = r"\A\s*+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+\s*+\z"
+
 
 def parse_power(text: Column) -> Column:
     """Read a list such as `[0.61, nan, 7.5e-05]`. Pieces that are not decimal numbers become null."""
     bare = F.replace(F.replace(text, F.lit("[")), F.lit("]"))
-    # A cast would also accept `inf`, `0x1p3` or `2f`. Each of those needs a character that no decimal has.
-    pieces = F.split(F.regexp_replace(bare, r"[^-+.,0-9eE\s]", "?"), ",")
-    return F.when(text.rlike(r"\A[\[\]\s]*\z"), F.array()).otherwise(pieces.try_cast("array<double>"))
+    # A cast alone would also accept `inf`, `0x1p3` or `2f`, and is very slow on the pieces that it rejects.
+    values = F.transform(F.split(bare, ","), lambda piece: F.when(piece.rlike(_DECIMAL), piece.cast("double")))
+    return F.when(text.rlike(r"\A[\[\]\s]*\z"), F.array()).otherwise(values)
 
 
 def format_power(power: Column) -> Column:
@@ -38,8 +40,9 @@ def is_coded_file(name: Column) -> Column:
 def meter_of_file(path: Column) -> Column:
     """`Apt12` for `2015/Apt12_2015.csv` or `2016/Apt12.csv`; null for a file that holds no readings."""
     prefix, ending = METER_FILE_GLOB.split("*.")
-    pattern = rf"\A(?:{'|'.join(YEAR_FOLDERS)})/({prefix}[^/]*?)(?:_\d{{4}})?\.{ending}\z"
-    return F.get(F.regexp_extract_all(path, F.lit(pattern), 1), 0)
+    # Taking the plain start of the name in one step halves the cost of the lazy match behind it.
+    pattern = rf"\A(?:{'|'.join(YEAR_FOLDERS)})/({prefix}[^/_.]*+[^/]*?)(?:_\d{{4}})?\.{ending}\z"
+    return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
 
 
 def percent_decode(text: Column) -> Column:

@@ -97,7 +97,7 @@ def refit(days: DataFrame, models: DataFrame, iterations: int = REFIT_ITERATIONS
         values = {"centres": [centres.tolist() for centres, _ in fits], "n_per_k": [sizes for _, sizes in fits]}
         return small_table(meter.sparkSession, values, _REFIT_COLUMNS)
 
-    refitted = Groups.of(rows, ["meter_id"]).apply(in_task, across_cluster, _REFIT_COLUMNS).rows()
+    refitted = Groups.of(rows, ["meter_id"]).apply(in_task, across_cluster, _REFIT_COLUMNS)
     return refitted.unionByName(models.where(~is_usable()).select("meter_id", "centres"), allowMissingColumns=True)
 
 

@@ -55,7 +55,7 @@ def label_days(
     on_components: bool = False,
     learn_from: str | None = None,
 ) -> Groups:
-    """Add each day's `cluster_no` under its meter's best model, and that model's `k` and `silhouette`.
+    """Group each meter's days by their `cluster_no` under its best model, and add that model's `k` and `silhouette`.
 
     With `on_components`, a meter's days are clustered on their own principal components. With
     `learn_from`, only the days marked in that column shape the model; a meter without any gets nulls.
@@ -89,7 +89,7 @@ def label_days(
         values = F.lit(len(best.centres)), F.lit(best.silhouette), F.arrow_udf(nearest, "bigint")(point)
         return meter.withColumns(dict(zip(labels.names, values)))
 
-    return meters.apply(in_task, across_cluster, StructType([*kept, *labels]))
+    return meters.subdivide(in_task, across_cluster, StructType([*kept, *labels]), labels.names)
 
 
 def label_mix(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
@@ -114,7 +114,7 @@ def label_mix(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> D
         (tampered,) = pooled_kmeans.assign(meter.where("true_label = 1"), [best.centres])
         return small_table(meter.sparkSession, as_row(best, tampered.clusters.sizes), _MIX_COLUMNS)
 
-    return meters.select("features", "true_label").apply(in_task, across_cluster, _MIX_COLUMNS).rows()
+    return meters.select("features", "true_label").apply(in_task, across_cluster, _MIX_COLUMNS)
 
 
 def _fit_meters(meters: Groups, choose: Choice, seed: int, max_k: int) -> DataFrame:
@@ -125,7 +125,7 @@ def _fit_meters(meters: Groups, choose: Choice, seed: int, max_k: int) -> DataFr
         chosen = choose(pooled_kmeans.sweep(meter, seed, max_k))
         return small_table(meter.sparkSession, _as_columns(chosen), _MODEL_COLUMNS)
 
-    return meters.select("features").apply(in_task, across_cluster, _MODEL_COLUMNS).rows()
+    return meters.select("features").apply(in_task, across_cluster, _MODEL_COLUMNS)
 
 
 def _as_columns(clusterings: list[Clustering]) -> dict[str, list]:

@@ -82,7 +82,7 @@ def fit_and_score(samples: Groups, detectors: Sequence[Detector], seed: int = DE
         n_train = group.where("is_train").count()
         return _score_across_cluster(group, detectors, seed).withColumn("n_train", F.lit(n_train))
 
-    return samples.select(*_SAMPLE_COLUMNS).apply_to_bundles(in_task, across_cluster, _SCORE_COLUMNS).rows()
+    return samples.select(*_SAMPLE_COLUMNS).apply_to_bundles(in_task, across_cluster, _SCORE_COLUMNS)
 
 
 def fit_and_measure(samples: Groups, detectors: Sequence[Detector], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -118,7 +118,7 @@ def fit_and_measure(samples: Groups, detectors: Sequence[Detector], seed: int =
         names = (F.struct(*(F.lit(getattr(each, name)).alias(name) for name in key)) for each in detectors)
         return counts.select("*", F.inline(F.array(*names))).join(measured, key, "left")
 
-    return samples.select(*_SAMPLE_COLUMNS).apply_to_bundles(in_task, across_cluster, _MEASURE_COLUMNS).rows()
+    return samples.select(*_SAMPLE_COLUMNS).apply_to_bundles(in_task, across_cluster, _MEASURE_COLUMNS)
 
 
 def in_sample_order(group: pa.Table) -> pa.Table:

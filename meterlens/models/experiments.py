@@ -49,9 +49,8 @@ def evaluate_clusters(
     A copy keeps its original's cluster. That flatters the result, because in service a tampered day
     would choose a cluster by its own values.
     """
-    labelled = label_days(meters.transform(with_features), seed, max_k, on_components=on_components)
-    clusters = labelled.transform(without_features).subdivided("k", "silhouette", "cluster_no")
-    return evaluate_meters(clusters, detectors, seed)
+    clusters = label_days(meters.transform(with_features), seed, max_k, on_components=on_components)
+    return evaluate_meters(clusters.transform(without_features), detectors, seed)
 
 
 def evaluate_clusterings(

@@ -40,7 +40,7 @@ def fit_forests(history: Groups, seed: int = DEFAULT_SEED) -> DataFrame:
         return small_table(spark, as_row(forest, meter.count()), _FOREST_COLUMNS)
 
     samples = history.transform(lambda days: balanced_samples(days, seed)).select("sample_id", "features", "true_label")
-    return samples.apply(in_task, across_cluster, _FOREST_COLUMNS).rows()
+    return samples.apply(in_task, across_cluster, _FOREST_COLUMNS)
 
 
 def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:

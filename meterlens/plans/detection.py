@@ -62,7 +62,7 @@ def routed_cluster_predictions(spark: SparkSession, data_dir: str, first_test_da
     meters = meters.transform(lambda samples: samples.withColumn("is_known_honest", is_known_honest))
     routed = clustering.label_days(meters, learn_from="is_known_honest")
     clusters = routed.transform(lambda rows: rows.where("cluster_no IS NOT NULL OR NOT is_train"))
-    scored = fit_and_score(clusters.subdivided("cluster_no"), [Detector("rfc")])
+    scored = fit_and_score(clusters, [Detector("rfc")])
     return scored.select("sample_id", "meter_id", "true_label", "cluster_no", "score", _prediction())
 
 

@@ -5,7 +5,6 @@ training with probability 0.7. Results are the test accuracy and the areas under
 precision-recall curves. They are null without training or test rows, the areas also with one test class.
 """
 
-import hashlib
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,7 +175,7 @@ def run_in_stages(spark: SparkSession, readings_path: str, output: str, seed: in
     A run starts after the last complete stage under `output`. A stage counts as complete only once it
     has been written to its end, and only for the input and the seed that it was built from.
     """
-    version = "-" + hashlib.sha256(f"{fingerprint(spark, readings_path)} {seed}".encode()).hexdigest()[:16]
+    version = f"-{fingerprint(spark, readings_path)}-{seed}"
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path = write_once(spark, f"{output}/{name}", lambda path: build().write.parquet(path, "overwrite"), version)

@@ -1,14 +1,13 @@
 """One computation per group, such as a model per meter, whatever the sizes of the groups."""
 
-import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,49 +18,40 @@ from meterlens.scaling.limits import split_by_size, task_count
 from meterlens.storage import names_in, new_folder
 
 Transform = Callable[[DataFrame], DataFrame]
-
-_ROWS_PER_BUNDLE = 3000
+PerGroup = Callable[[pa.Table], Columns]
+PerBundle = Callable[[list[pa.Table]], Iterable[Columns]]
 
 
 @dataclass(frozen=True)
 class Groups:
     """Rows divided by the size of their group.
 
-    `ordinary` holds the groups that fit a task. They are hashed into *bundles* of a few thousand rows,
-    by which the rows are partitioned and handed to Python. `oversized` holds the other groups, or is
-    None if there are none. `n_rows` is the number of rows when they were measured.
+    `ordinary` holds the groups that fit a task, each as consecutive rows of one partition. Every step
+    keeps them so, and a chain of steps therefore needs only the first shuffle. `oversized` holds the
+    other groups, or is None if there are none.
     """
 
     keys: tuple[str, ...]
     ordinary: DataFrame
     oversized: DataFrame | None
-    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Measure the groups. For a table as it is stored, that reads only the key columns."""
-        return cls(tuple(keys), *split_by_size(rows, keys))._partitioned()
-
-    def subdivided(self, *more_keys: str) -> "Groups":
-        """Split each group further. Parts of an oversized group that fit a task become ordinary."""
-        keys = (*self.keys, *more_keys)
-        if self.oversized is None:
-            return replace(self, keys=keys)._partitioned()
-        small_parts, large_parts, _ = split_by_size(self.oversized, keys)
-        return Groups(keys, self.ordinary.unionByName(small_parts), large_parts, self.n_rows)._partitioned()
+        ordinary, oversized, n_rows = split_by_size(rows, keys)
+        # Training costs far more per byte than adaptive execution assumes, so the task count is fixed.
+        partitioned = ordinary.repartition(task_count(rows.sparkSession, n_rows), *keys)
+        return cls(tuple(keys), partitioned.sortWithinPartitions(*keys), oversized)
 
-    def transform(self, ordinary: Transform, oversized: Transform | None = None) -> "Groups":
-        """Transform both parts, by default alike. What is added here does not pass through the shuffle."""
-        large = None if self.oversized is None else (oversized or ordinary)(self.oversized)
-        return replace(self, ordinary=ordinary(self.ordinary), oversized=large)
+    def transform(self, step: Transform) -> "Groups":
+        """Apply a step that filters, extends or multiplies rows where they are. It must not shuffle or sort."""
+        return Groups(self.keys, step(self.ordinary), None if self.oversized is None else step(self.oversized))
 
     def select(self, *columns: str) -> "Groups":
         """Keep the keys and these columns. Spark cannot tell which columns a Python function will use."""
         return self.transform(lambda rows: rows.select(*self.keys, *columns))
 
-    def apply(
-        self, in_task: Callable[[pa.Table], Columns], across_cluster: Transform, columns: StructType | str
-    ) -> "Groups":
+    def apply(self, in_task: PerGroup, across_cluster: Transform, columns: StructType | str) -> DataFrame:
         """Compute `columns` for each group, in one of two ways, and add the keys.
 
         `in_task` gets an ordinary group as an Arrow table. `across_cluster` gets an oversized group as
@@ -69,49 +59,57 @@ class Groups:
         """
         return self.apply_to_bundles(lambda groups: map(in_task, groups), across_cluster, columns)
 
-    def apply_to_bundles(
-        self,
-        in_task: Callable[[list[pa.Table]], Iterable[Columns]],
-        across_cluster: Transform,
-        columns: StructType | str,
-    ) -> "Groups":
-        """Like `apply`, but `in_task` gets all groups of a bundle and returns one result for each."""
-        columns = (StructType.fromDDL(columns) if isinstance(columns, str) else columns).toNullable()
-        keys, arrow_columns = list(self.keys), to_arrow_schema(columns)
-        schema = StructType([*self.ordinary.select(keys).schema.toNullable(), *columns])
-
-        def per_bundle(bundle: pa.Table) -> pa.Table:
-            groups = _split(bundle, keys)
-            results = [pa.table(result, arrow_columns) for result in in_task(groups)]
-            group_of_row = np.arange(len(groups)).repeat([len(result) for result in results])
-            key_values = pa.concat_tables(group.select(keys).slice(0, 1) for group in groups).take(group_of_row)
-            return pa.table([*key_values.columns, *pa.concat_tables(results).columns], schema.names).combine_chunks()
+    def apply_to_bundles(self, in_task: PerBundle, across_cluster: Transform, columns: StructType | str) -> DataFrame:
+        """Like `apply`, but `in_task` gets a bundle of groups at a time and returns one result for each."""
+        return self._apply(in_task, across_cluster, columns).rows()
 
-        return self.transform(
-            lambda rows: rows.groupBy(self._bundle().alias("_bundle")).applyInArrow(per_bundle, schema),
-            lambda rows: _for_each_group(rows, keys, across_cluster, schema),
-        )
+    def subdivide(
+        self, in_task: PerGroup, across_cluster: Transform, columns: StructType | str, more_keys: Sequence[str]
+    ) -> "Groups":
+        """`apply`, then group the result further by `more_keys`. Parts of an oversized group are measured anew."""
+        keys = (*self.keys, *more_keys)
+        labelled = self._apply(lambda groups: map(in_task, groups), across_cluster, columns, order=keys)
+        if labelled.oversized is None:
+            return Groups(keys, labelled.ordinary, None)
+        parts = Groups.of(labelled.oversized, keys)
+        return Groups(keys, labelled.ordinary.unionByName(parts.ordinary), parts.oversized)
 
     def rows(self) -> DataFrame:
         """Both parts as one table again."""
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
-    def _partitioned(self) -> "Groups":
-        # Training costs far more per byte than adaptive execution assumes, so the task count is fixed.
-        return replace(self, ordinary=self.ordinary.repartitionById(self._n_tasks(), self._bundle()))
-
-    def _n_tasks(self) -> int:
-        return task_count(self.ordinary.sparkSession, self.n_rows)
-
-    def _bundle(self) -> Column:
-        per_task = math.ceil(max(self.n_rows, 1) / self._n_tasks() / _ROWS_PER_BUNDLE)
-        return F.pmod(F.hash(*self.keys), per_task * self._n_tasks())
-
+    def _apply(
+        self, in_task: PerBundle, across_cluster: Transform, columns: StructType | str, order: Sequence[str] = ()
+    ) -> "Groups":
+        columns = (StructType.fromDDL(columns) if isinstance(columns, str) else columns).toNullable()
+        keys, arrow_columns = list(self.keys), to_arrow_schema(columns)
+        schema = StructType([*self.ordinary.select(keys).schema.toNullable(), *columns])
 
-def _split(bundle: pa.Table, keys: Sequence[str]) -> list[pa.Table]:
-    bundle = bundle.sort_by([(key, "ascending") for key in keys])
-    ends = np.unique(np.concatenate([pc.run_end_encode(bundle[key].combine_chunks()).run_ends for key in keys]))
-    return [bundle.slice(start, end - start) for start, end in pairwise([0, *ends])]
+        def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for groups in _bundles(batches, keys):
+                results = [pa.table(result, arrow_columns) for result in in_task(groups)]
+                group_of_row = np.arange(len(groups)).repeat([len(result) for result in results])
+                key_values = pa.concat_tables(group.select(keys).slice(0, 1) for group in groups).take(group_of_row)
+                rows = pa.table([*key_values.columns, *pa.concat_tables(results).columns], schema.names)
+                rows = rows.sort_by([(name, "ascending") for name in order]) if order else rows.combine_chunks()
+                yield from rows.to_batches()
+
+        large = None if self.oversized is None else _for_each_group(self.oversized, keys, across_cluster, schema)
+        return Groups(self.keys, self.ordinary.mapInArrow(per_partition, schema), large)
+
+
+def _bundles(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[pa.Table]]:
+    """Cut a partition into lists of whole groups. The last group of a batch waits, since it may go on in the next."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_tables([*unfinished, pa.table(batch)])
+        ends = np.unique(np.concatenate([pc.run_end_encode(rows[key].combine_chunks()).run_ends for key in keys]))
+        groups = [rows.slice(start, end - start) for start, end in pairwise([0, *ends])]
+        finished, unfinished = groups[:-1], groups[-1:]
+        if finished:
+            yield finished
+    if unfinished:
+        yield unfinished
 
 
 def _for_each_group(rows: DataFrame, keys: Sequence[str], job: Transform, schema: StructType) -> DataFrame:

@@ -16,7 +16,7 @@ MAX_GROUP_ROWS = "spark.meterlens.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.meterlens.maxBroadcastBytes"
 DEFAULTS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 2**20}
 
-_MAX_ROWS_PER_TASK = 2_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 _FIELD_BYTES = 8
 
 _log = logging.getLogger(__name__)
@@ -36,6 +36,8 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count each group's rows. Only partial counts are shuffled, and only two totals are collected."""
     spark = rows.sparkSession
     limit = _setting(spark, MAX_GROUP_ROWS)
+    if limit < 1:
+        raise ValueError(f"{MAX_GROUP_ROWS} must be at least 1, not {limit}.")
     sizes, too_large = rows.groupBy(F.xxhash64(*keys).alias("_group")).count(), F.col("count") > limit
     n_rows, n_oversized = sizes.agg(F.sum("count"), F.count_if(too_large)).first()
     if not n_oversized:
@@ -66,8 +68,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks to use every core and to keep each task's share of the rows bounded."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    """The session's shuffle partitions as far as the rows fill them, but enough to use all cores and bound a task."""
+    configured = min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // _MIN_ROWS_PER_TASK)
+    return max(configured, spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

@@ -1,11 +1,13 @@
 """Shared storage: where intermediate data goes, and how finished work is marked."""
 
+import hashlib
 import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -86,6 +88,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders."""
     file_system, location = _resolve(spark, path)
@@ -107,14 +114,15 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files are added to, removed from or replaced under a path."""
+    """A short hash that changes when files are added to, removed from or replaced under a path."""
     file_system, location = _resolve(spark, path)
     summary = file_system.getContentSummary(location)
     changed_at = file_system.getFileStatus(location).getModificationTime()
-    return f"{full_uri(spark, path)} {summary.getFileCount()} {summary.getLength()} {changed_at}"
+    state = f"{full_uri(spark, path)} {summary.getFileCount()} {summary.getLength()} {changed_at}"
+    return hashlib.sha256(state.encode()).hexdigest()[:16]
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, so that marks work wherever Spark itself can write."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,4 +1,4 @@
-"""Reading a stored input table as a stream, to backfill a streaming job."""
+"""Reading a stored input table as a stream."""
 
 import math
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.schemas import SCHEMAS
 from meterlens.sources.tables import find_table, read_table
-from meterlens.storage import write_once
+from meterlens.storage import fingerprint, is_file, names_in, write_once
 
 N_BATCHES = 3
 
@@ -16,16 +16,22 @@ _MAX_FILES_PER_BATCH = 10_000
 def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Stream a table's files in about `n_batches` batches, or more if it is very large.
 
-    A table with too few files for that is first copied to `output/inbox` in smaller pieces.
+    A folder is read in place, and a resumed stream takes in the files that were added to it. A table
+    that is a single file is first copied to `output/inbox` in pieces, since a batch holds whole files.
     """
     path = find_table(spark, data_dir, name)
-    table = read_table(spark, path, name)
-
-    def write_pieces(inbox: str) -> None:
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(inbox, "overwrite")
-
-    if len(table.inputFiles()) < n_batches:
-        path = write_once(spark, f"{output}/inbox", write_pieces)
+    version = fingerprint(spark, path) if is_file(spark, path) else None
+    if names_in(spark, f"{output}/inbox", "") not in ([], [version]):
+        raise ValueError(f"{path} was replaced after the stream at {output} began. Use a new output.")
+    if version:
+        path = _in_pieces(read_table(spark, path, name), f"{output}/inbox/{version}", n_batches)
     n_files = len(read_table(spark, path, name).inputFiles())
     files_per_batch = min(max(n_files // n_batches, 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _in_pieces(table: DataFrame, folder: str, n_pieces: int) -> str:
+    def write(path: str) -> None:
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_pieces)).parquet(path, "overwrite")
+
+    return write_once(table.sparkSession, folder, write)

@@ -17,6 +17,7 @@ from meterlens.plans.inputs import load_labelled_samples, load_profiles
 from meterlens.plans.results_sql import OVERRIDE_METRICS
 from meterlens.sources import raw_files, upsert
 from meterlens.sources.tables import load_table
+from meterlens.streaming.replay import replay_table
 from tests import odd_tables
 from tests.support import assert_same_rows, run_sql
 
@@ -93,6 +94,22 @@ def test_streams_resume(spark, odd_dir, tmp_path, name, mark):
         assert_same_rows(job(spark, odd_dir, str(tmp_path)), run_sql(getattr(streams_sql, name.upper()), odd_dir))
 
 
+def test_a_stream_follows_a_folder_that_grows_from_one_file(spark, odd_dir, tmp_path):
+    lines, table = run_sql("FROM coded_readings", odd_dir), tmp_path / "coded_readings.parquet"
+    table.mkdir()
+    for numbers in ([0], [1, 2]):
+        for number in numbers:
+            pq.write_table(lines[number::3], table / f"{number}.parquet")
+        means = streams.stream_hourly_means(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(means, run_sql(streams_sql.STREAM_HOURLY_MEANS, odd_dir))
+
+
+def test_a_stream_refuses_to_resume_on_another_file(spark, odd_dir, tiny_dir, tmp_path):
+    replay_table(spark, odd_dir, "coded_readings", str(tmp_path))
+    with pytest.raises(ValueError, match="new output"):
+        streams.stream_hourly_means(spark, tiny_dir, str(tmp_path))
+
+
 def test_each_bad_line_is_quarantined_once(spark, odd_dir, tmp_path):
     with stopping_before("applied/1"):
         streams.stream_profile_upsert(spark, odd_dir, str(tmp_path))

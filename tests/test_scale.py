@@ -46,23 +46,35 @@ def skewed(spark) -> DataFrame:
     return spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 + 1 END AS key")
 
 
-def test_only_measured_groups_reach_a_task(spark, skewed, as_if_large):
+def sizes_and_places(groups: Groups) -> DataFrame:
     def in_task(group):
         return {"n_rows": [len(group)], "place": ["task"]}
 
     def across_cluster(group):
         return group.agg(F.count("*").alias("n_rows"), F.lit("cluster").alias("place"))
 
-    counted = Groups.of(skewed, ["key"]).apply(in_task, across_cluster, "n_rows bigint, place string").rows()
+    return groups.apply(in_task, across_cluster, "n_rows bigint, place string")
+
+
+def test_only_measured_groups_reach_a_task(skewed, as_if_large):
+    counted = sizes_and_places(Groups.of(skewed, ["key"]))
     expected = skewed.groupBy("key").agg(F.count("*").alias("n_rows"))
     assert_same_rows(counted, expected.selectExpr("*", "IF(n_rows = 1000, 'cluster', 'task') AS place"))
 
 
-def test_parts_of_an_oversized_group_are_measured_again(spark, skewed, as_if_large):
-    rows = skewed.selectExpr("*", "id < 600 AS is_early")
-    parts = Groups.of(rows, ["key"]).subdivided("is_early")
-    assert_same_rows(parts.oversized, rows.where("coalesce(key, 0) = 0 AND NOT is_early"))
-    assert_same_rows(parts.rows(), rows)
+@pytest.mark.parametrize("rows_per_batch", [1, 7, 10_000])
+def test_subdivided_groups_stay_whole_and_are_measured_again(spark, skewed, as_if_large, rows_per_batch):
+    def in_task(group):
+        return {"id": group["id"], "is_rare": group["id"].to_numpy() % 7 == 0}
+
+    def across_cluster(rows):
+        return rows.withColumn("is_rare", F.col("id") % 7 == 0)
+
+    expected = across_cluster(skewed).groupBy("key", "is_rare").agg(F.count("*").alias("n_rows"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
+        parts = Groups.of(skewed, ["key"]).subdivide(in_task, across_cluster, "id bigint, is_rare boolean", ["is_rare"])
+        counted = sizes_and_places(parts).toArrow()
+    assert_same_rows(counted, expected.selectExpr("*", "IF(n_rows > 800, 'cluster', 'task') AS place"))
 
 
 def test_salt_cuts_hot_keys_into_pieces(spark, skewed, as_if_large):
@@ -119,14 +131,15 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     assert "power" not in split
 
 
-def test_training_shuffles_once_and_needs_no_more_jobs_for_more_meters(spark, tiny_dir, sample_dir):
+@pytest.mark.parametrize("name", ["meter_tree_predictions", "routed_cluster_predictions"])
+def test_training_shuffles_once_and_needs_no_more_jobs_for_more_meters(spark, tiny_dir, sample_dir, name):
     context, job_counts = spark.sparkContext, []
     for folder in (tiny_dir, sample_dir):
-        context.setJobGroup(folder, "training")
-        predictions = JOBS["meter_tree_predictions"](spark, folder)
+        context.setJobGroup(name + folder, "training")
+        predictions = JOBS[name](spark, folder)
         assert physical_plan(predictions).count(" Exchange ") == 1
         predictions.collect()
-        job_counts.append(len(context.statusTracker().getJobIdsForGroup(folder)))
+        job_counts.append(len(context.statusTracker().getJobIdsForGroup(name + folder)))
     assert job_counts[0] == job_counts[1]
 
 
