@@ -16,6 +16,8 @@ BOOSTING_STEP = 0.1
 N_LEAVES = 2**DEPTH
 N_SPLITS = N_LEAVES - 1
 _MIN_GAIN = 1e-12
+# A forest's trees grow together as far as their samples stay within this, which bounds a task's memory.
+_MAX_ROWS_AT_ONCE = 200_000
 
 
 class Trees(NamedTuple):
@@ -66,8 +68,12 @@ def fit_random_forest(x: np.ndarray, y: np.ndarray, seed: int) -> Trees:
     """Each tree sees a bootstrap sample, and each node the square root of the features."""
     rng = np.random.default_rng(seed)
     bins, edges = _bin(x)
-    drawn = rng.integers(len(x), size=ENSEMBLE_SIZE * len(x))
-    forest, _ = _grow(bins[drawn], y[drawn], np.arange(ENSEMBLE_SIZE).repeat(len(x)), rng)
+    parts, at_once = [], max(_MAX_ROWS_AT_ONCE // len(x), 1)
+    for start in range(0, ENSEMBLE_SIZE, at_once):
+        n_trees = min(at_once, ENSEMBLE_SIZE - start)
+        drawn = rng.integers(len(x), size=n_trees * len(x))
+        parts.append(_grow(bins[drawn], y[drawn], np.arange(n_trees).repeat(len(x)), rng)[0])
+    forest = Trees(*map(np.concatenate, zip(*parts)))
     return _with_thresholds(forest._replace(leaf=forest.leaf / ENSEMBLE_SIZE), edges)
 
 
