@@ -17,7 +17,7 @@ from meterlens.operators.samples import balanced_samples
 from meterlens.scaling.arrays import Columns, as_matrix, small_table
 from meterlens.scaling.groups import Groups
 from meterlens.scaling.joins import co_partition
-from meterlens.storage import new_folder
+from meterlens.storage import scratch_folder
 
 _FOREST_COLUMNS = "n_history bigint, feature array<int>, threshold array<double>, leaf array<double>"
 _SCORE_COLUMNS = "n_history bigint, score double"
@@ -65,9 +65,9 @@ def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
 
 def as_trees(spark: SparkSession, model: RandomForestClassificationModel) -> Trees:
     """An MLlib forest as arrays. Python can only reach its nodes through the table that it saves."""
-    path = new_folder(spark, "forest")
-    model.save(path)
-    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{path}/data").collect()}
+    with scratch_folder(spark, "forest") as path:
+        model.save(path)
+        nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{path}/data").collect()}
     forest = Trees.unsplit(trees.ENSEMBLE_SIZE)
     pending = [(tree, 0, 0) for tree in range(trees.ENSEMBLE_SIZE)]
     while pending:

@@ -1,5 +1,7 @@
 """Exports for other tools. Each job returns what it reads back from the files it wrote."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,9 @@ from meterlens.functions.times import day_of, format_time
 from meterlens.operators import profiles, readings, resampling
 from meterlens.plans.inputs import load_profiles
 from meterlens.scaling.concurrency import run_side_by_side
-from meterlens.scaling.ordering import running_totals_by_slice
 from meterlens.sources import profile_text, wide_csv
 from meterlens.sources.tables import load_table
-from meterlens.storage import output_path, store
+from meterlens.storage import output_path, scratch_folder, store
 
 
 def export_profile_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,15 +30,10 @@ def export_profile_csv(spark: SparkSession, data_dir: str, output: str | None =
     path = output_path(spark, output, "profiles_csv")
     ordered = load_profiles(spark, data_dir).orderBy(*profile_text.EXPORT_ORDER, "row_no")
     profile_text.write_profile_csv(ordered, path, "overwrite")
-    records = profile_text.read_profile_csv(spark, path).select(
-        "*", "_metadata.file_name", F.monotonically_increasing_id().alias("place"), F.lit(1).alias("line")
-    )
-    numbered = running_totals_by_slice(records, [], "file_name", ["place"], ["line"])
+    numbered = profile_text.read_numbered_profile_csv(spark, path)
     # Stored profiles always have a meter, so an empty field is an empty id.
     meter_id = F.coalesce("meter_id", F.lit("")).alias("meter_id")
-    return profiles.parse_profile_lines(numbered).select(
-        F.col("line_so_far").alias("line_no"), "row_no", meter_id, "profile_day", "power"
-    )
+    return profiles.parse_profile_lines(numbered).select("line_no", "row_no", meter_id, "profile_day", "power")
 
 
 def export_meter_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,27 +51,36 @@ def export_wide_tables(
     """Export all readings by time, and all daily profiles by day, with one column per meter.
 
     The tables `readings` and `profiles` are folders of CSV sheets, and `columns` tells which sheet and
-    column hold a meter. The result has one row per file that has lines.
+    column hold a meter. The result has one row per file.
     """
-    long = store(readings.decode_meter_lines(load_table(spark, data_dir, "meter_file_rows")), "long_readings")
-    columns = wide_csv.assign_columns(readings.distinct_meters(long), meters_per_sheet)
-    columns = store(columns, "columns", output)
-    instants = resampling.mean_per_instant(long)
-    days = resampling.fill_days(resampling.daily_profiles(long), common_calendar=True)
-    tables = {
-        "readings": instants.select("meter_id", format_time(F.col("ts")), F.col("power").cast("string")),
-        "profiles": days.select("meter_id", F.col("profile_day").cast("string"), format_power(F.col("power"))),
-    }
-    month = F.trunc(day_of(F.col("ts")), "month")
-    (months,) = long.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))).first()
+    decoded = readings.decode_meter_lines(load_table(spark, data_dir, "meter_file_rows"))
+    with scratch_folder(spark, "wide_export") as scratch:
+        decoded = store(decoded, "readings", scratch)
+        columns = store(wide_csv.assign_columns(readings.distinct_meters(decoded), meters_per_sheet), "columns", output)
+        tables, months = _cells_by_table(decoded), _months_spanned(decoded)
 
-    def export(name: str) -> tuple[str, DataFrame]:
-        path = output_path(spark, output, name)
-        wide_csv.write_sheets(tables[name].toDF("meter_id", "label", "text"), columns, months or [], path, "overwrite")
-        return name, wide_csv.list_sheets(spark, path)
+        def export(name: str) -> tuple[str, DataFrame]:
+            path = output_path(spark, output, name)
+            wide_csv.write_sheets(tables[name], columns, months, path, "overwrite")
+            return name, wide_csv.list_sheets(spark, path)
 
-    files = profiles.stack(dict(run_side_by_side(spark, export, list(tables))))
+        files = profiles.stack(dict(run_side_by_side(spark, export, list(tables))))
     sheets = columns.groupBy("sheet_no").agg(
         F.count("*").alias("n_meters"), F.min("meter_id").alias("first_meter"), F.max("meter_id").alias("last_meter")
     )
     return files.join(sheets, "sheet_no").select(*files.columns, "n_meters", "first_meter", "last_meter")
+
+
+def _cells_by_table(decoded: DataFrame) -> dict[str, DataFrame]:
+    instants = resampling.mean_per_instant(decoded)
+    days = resampling.fill_days(resampling.daily_profiles(decoded), common_calendar=True)
+    tables = {
+        "readings": instants.select("meter_id", format_time(F.col("ts")), F.col("power").cast("string")),
+        "profiles": days.select("meter_id", F.col("profile_day").cast("string"), format_power(F.col("power"))),
+    }
+    return {name: cells.toDF("meter_id", "label", "text") for name, cells in tables.items()}
+
+
+def _months_spanned(decoded: DataFrame) -> list[date]:
+    month = F.trunc(day_of(F.col("ts")), "month")
+    return decoded.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))).first()[0] or []

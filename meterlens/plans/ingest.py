@@ -1,6 +1,7 @@
 """Loading delivered files into stored profile tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from meterlens.scaling.ordering import with_position
 from meterlens.sources import profile_text, raw_files
 from meterlens.sources.tables import load_table
 from meterlens.sources.upsert import UpsertTable, merge_on
-from meterlens.storage import names_in, new_folder, output_path, store
+from meterlens.storage import names_in, new_folder, output_path, scratch_folder, store
 
 
 def load_coded_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
@@ -21,8 +22,8 @@ def load_coded_files(spark: SparkSession, folders: Sequence[str], output: str |
     `rejected`, with the lines that lack a meter or a time. A rerun replaces both.
     """
     lines = raw_files.read_coded_files(spark, folders)
-    days = _profile_or_reject(readings.check_coded_lines(lines), lines.columns, output)
-    return store(resampling.fill_days(days), "profiles", output)
+    with _accepted_days(readings.check_coded_lines(lines), lines.columns, output) as days:
+        return store(resampling.fill_days(days), "profiles", output)
 
 
 def load_meter_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
@@ -32,8 +33,8 @@ def load_meter_files(spark: SparkSession, folders: Sequence[str], output: str |
     `profiles_csv`, and `rejected`, with the lines that lack a time. A rerun replaces all three.
     """
     lines = raw_files.read_meter_files(spark, folders)
-    days = _profile_or_reject(readings.check_meter_lines(lines), lines.columns, output)
-    stored = store(resampling.fill_days(days, common_calendar=True), "profiles", output)
+    with _accepted_days(readings.check_meter_lines(lines), lines.columns, output) as days:
+        stored = store(resampling.fill_days(days, common_calendar=True), "profiles", output)
     numbered = with_position(stored, profile_text.EXPORT_ORDER, "row_no", first=0)
     profile_text.write_profile_csv(numbered, output_path(spark, output, "profiles_csv"), "overwrite")
     return stored
@@ -53,8 +54,9 @@ def coded_files_to_profiles(spark: SparkSession, data_dir: str, output: str | No
 
     This takes the archive through the same loader as a new delivery; see `load_coded_files`.
     """
-    folders = raw_files.write_coded_files(load_table(spark, data_dir, "coded_readings"), new_folder(spark, "files"))
-    return load_coded_files(spark, folders, output)
+    with scratch_folder(spark, "files") as root:
+        folders = raw_files.write_coded_files(load_table(spark, data_dir, "coded_readings"), root)
+        return load_coded_files(spark, folders, output)
 
 
 def meter_files_to_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,8 +64,9 @@ def meter_files_to_profiles(spark: SparkSession, data_dir: str, output: str | No
 
     This takes the archive through the same loader as a new delivery; see `load_meter_files`.
     """
-    folders = raw_files.write_meter_files(load_table(spark, data_dir, "meter_file_rows"), new_folder(spark, "files"))
-    return load_meter_files(spark, folders, output)
+    with scratch_folder(spark, "files") as root:
+        folders = raw_files.write_meter_files(load_table(spark, data_dir, "meter_file_rows"), root)
+        return load_meter_files(spark, folders, output)
 
 
 def prepare_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,9 +74,9 @@ def prepare_profiles(spark: SparkSession, data_dir: str, output: str | None = No
 
     This takes the archive through the same loader as a new export; see `load_profile_csv`.
     """
-    path = new_folder(spark, "files")
-    profile_text.write_profile_lines(load_table(spark, data_dir, "profile_csv_rows"), path)
-    return load_profile_csv(spark, path, output)
+    with scratch_folder(spark, "files") as path:
+        profile_text.write_profile_lines(load_table(spark, data_dir, "profile_csv_rows"), path)
+        return load_profile_csv(spark, path, output)
 
 
 def merge_late_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,13 +98,13 @@ def apply_deliveries(lines: DataFrame, output: str) -> DataFrame:
     days = days.withColumns({"first_delivery": F.col("delivery_no"), "last_delivery": F.col("delivery_no")})
     table = UpsertTable(spark, output, days.drop("delivery_no").schema, F.trunc("profile_day", "week"))
     applied = [int(delivery) for delivery in table.applied_batches()]
+    merge = merge_on(resampling.DAY_KEY, _with_late_delivery)
 
     # One pass over the readings serves all pending deliveries.
-    pending = new_folder(spark, "pending_deliveries")
-    days.where(~F.col("delivery_no").isin(applied)).write.partitionBy("delivery_no").parquet(pending)
-    for delivery in sorted(names_in(spark, pending, "delivery_no="), key=int):
-        changes = spark.read.schema(table.schema).parquet(f"{pending}/delivery_no={delivery}")
-        table.upsert(changes, merge_on(resampling.DAY_KEY, _with_late_delivery), delivery)
+    with scratch_folder(spark, "pending_deliveries") as pending:
+        days.where(~F.col("delivery_no").isin(applied)).write.partitionBy("delivery_no").parquet(pending)
+        for delivery in sorted(names_in(spark, pending, "delivery_no="), key=int):
+            table.upsert(spark.read.schema(table.schema).parquet(f"{pending}/delivery_no={delivery}"), merge, delivery)
 
     n_readings = total("counts").cast("bigint").alias("n_readings")
     return table.read().select(*resampling.DAY_KEY, "power", n_readings, "first_delivery", "last_delivery")
@@ -115,7 +118,8 @@ def _with_late_delivery(stored: Column, late: Column) -> Column:
     )
 
 
-def _profile_or_reject(checked: DataFrame, fields: Sequence[str], output: str | None) -> DataFrame:
+@contextmanager
+def _accepted_days(checked: DataFrame, fields: Sequence[str], output: str | None) -> Iterator[DataFrame]:
     """The accepted lines as daily profiles. The others go to `output/rejected`, with their number of copies.
 
     Parsing text is the costly part of a load. So that it happens only once, each rejected line passes
@@ -123,6 +127,7 @@ def _profile_or_reject(checked: DataFrame, fields: Sequence[str], output: str |
     """
     line = F.struct(*fields, "reason")
     marked = checked.withColumn("rejected", F.when(F.col("reason").isNotNull(), line))
-    groups = store(resampling.daily_profiles(marked, "rejected"), "days_and_rejects")
-    store(groups.where(F.col("rejected").isNotNull()).select("rejected.*", "n_lines"), "rejected", output)
-    return groups.where(F.col("rejected").isNull())
+    with scratch_folder(checked.sparkSession, "load") as scratch:
+        groups = store(resampling.daily_profiles(marked, "rejected"), "days_and_rejects", scratch)
+        store(groups.where(F.col("rejected").isNotNull()).select("rejected.*", "n_lines"), "rejected", output)
+        yield groups.where(F.col("rejected").isNull())

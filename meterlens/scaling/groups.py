@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from meterlens.scaling.arrays import Columns
 from meterlens.scaling.concurrency import run_side_by_side
 from meterlens.scaling.limits import split_by_size, task_count
-from meterlens.storage import names_in, new_folder
+from meterlens.storage import names_in, new_folder, scratch_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 PerGroup = Callable[[pa.Table], Columns]
@@ -115,17 +115,18 @@ def _bundles(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator
 def _for_each_group(rows: DataFrame, keys: Sequence[str], job: Transform, schema: StructType) -> DataFrame:
     """Run a job on each of a few large groups. They get a folder each, so that no job scans the others' rows."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "oversized")
+    results = new_folder(spark, "group_results")
     group_name = F.concat(F.lit("g"), F.sha2(F.to_json(F.struct(*keys)), 256))
-    rows.withColumn("group", group_name).write.partitionBy("group").parquet(f"{folder}/rows")
-
-    def run(name: str) -> str:
-        group = spark.read.schema(rows.schema).parquet(f"{folder}/rows/group={name}")
-        first = group.select(*keys).first()
-        result = job(group).withColumns({key: F.lit(first[key]) for key in keys})
-        path = f"{folder}/results/{name}"
-        result.select(*(F.col(field.name).cast(field.dataType) for field in schema)).write.parquet(path)
-        return path
-
-    paths = run_side_by_side(spark, run, names_in(spark, f"{folder}/rows", "group="))
-    return spark.read.schema(schema).parquet(*paths)
+
+    with scratch_folder(spark, "oversized_groups") as folder:
+
+        def run(name: str) -> str:
+            group = spark.read.schema(rows.schema).parquet(f"{folder}/group={name}")
+            first = group.select(*keys).first()
+            result = job(group).withColumns({key: F.lit(first[key]) for key in keys})
+            path = f"{results}/{name}"
+            result.select(*(F.col(field.name).cast(field.dataType) for field in schema)).write.parquet(path)
+            return path
+
+        rows.withColumn("group", group_name).write.partitionBy("group").parquet(folder)
+        return spark.read.schema(schema).parquet(*run_side_by_side(spark, run, names_in(spark, folder, "group=")))

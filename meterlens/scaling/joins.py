@@ -28,6 +28,8 @@ def co_partition(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tup
     The salt cuts each oversized group into pieces that fit a task. It is a hash of the whole row, so
     rows need an id. The group's lookup row is copied for each piece.
     """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"Keys are matched by their hash, so {list(keys)} need the same types on both sides.")
     n_rows, oversized = group_sizes(rows, keys)
     n_tasks = task_count(rows.sparkSession, n_rows)
     n_pieces = F.coalesce("_pieces", F.lit(1))

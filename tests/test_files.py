@@ -11,6 +11,7 @@ from meterlens.plans.ingest_sql import CODED_FILES_TO_PROFILES, METER_FILES_TO_P
 from meterlens.plans.inputs_sql import IS_ACCEPTED_CODED_LINE, IS_VALID, METER_READINGS
 from meterlens.sources import raw_files
 from meterlens.sources.tables import load_table
+from meterlens.storage import shared_folder
 from tests.support import assert_same_rows, run_sql
 
 
@@ -69,6 +70,14 @@ def test_restored_files_stay_inside_their_folders(spark, odd_dir, tmp_path):
     assert all(any(path.is_relative_to(folder) for folder in folders) for path in written)
 
 
+@pytest.mark.parametrize("job", [ingest.coded_files_to_profiles, ingest.prepare_profiles])
+def test_a_load_leaves_nothing_in_the_shared_folder(spark, odd_dir, tmp_path, job):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    assert job(spark, odd_dir, str(tmp_path)).count() > 0
+    assert set(shared.iterdir()) == before
+
+
 def test_a_second_coded_load_replaces_the_first(spark, odd_dir, tiny_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("not the job's")
     ingest.coded_files_to_profiles(spark, tiny_dir, str(tmp_path))

@@ -94,6 +94,11 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, how):
         assert_same_rows(joined, expected)
 
 
+def test_a_salted_join_refuses_keys_of_different_types(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        joins.salted_join(skewed, spark.range(40).selectExpr("int(id) AS key"), ["key"])
+
+
 def test_sliced_running_totals_equal_a_single_window(skewed, as_if_large):
     rows = skewed.dropna().withColumn("n", F.col("id") % 7)
     expected = ordering.running_totals_in_window(rows, ["key"], [F.desc("id")], ["n"])
