@@ -4,8 +4,6 @@ A meter's *best model* is the k from 2 to `max_k` with the highest silhouette, t
 If no silhouette is positive, it is a single cluster with silhouette 0.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,17 +27,27 @@ _MIX_COLUMNS = (
 )
 _LABEL_COLUMNS = "k int, silhouette double, cluster_no int"
 
-Choice = Callable[[list[Clustering]], list[Clustering]]
-
 
 def sweep_meters(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
     """One row per meter and k from 2 to `max_k`, as far as the meter has distinct days."""
-    return _fit_meters(meters, lambda clusterings: clusterings[1:], seed, max_k)
+
+    def in_task(meter: pa.Table) -> Columns:
+        return _as_columns(kmeans.sweep(as_matrix(meter["features"]), seed, max_k)[1:])
+
+    return meters.select("features").apply(in_task, lambda meter: sweep_fleet(meter, seed, max_k), _MODEL_COLUMNS)
 
 
 def best_models(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
     """One row per meter with its best model."""
-    return _fit_meters(meters, lambda clusterings: [kmeans.best_of(clusterings)], seed, max_k).drop("is_best")
+
+    def in_task(meter: pa.Table) -> Columns:
+        return _as_columns([kmeans.best_of(kmeans.sweep(as_matrix(meter["features"]), seed, max_k))])
+
+    def across_cluster(meter: DataFrame) -> DataFrame:
+        best = pooled_kmeans.best_model(meter, seed, max_k)
+        return small_table(meter.sparkSession, _as_columns([best]), _MODEL_COLUMNS)
+
+    return meters.select("features").apply(in_task, across_cluster, _MODEL_COLUMNS).drop("is_best")
 
 
 def sweep_fleet(days: DataFrame, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
@@ -78,10 +86,9 @@ def label_days(
     def across_cluster(meter: DataFrame) -> DataFrame:
         point = pooled_pca.projection(pooled_pca.fit(meter)) if on_components else F.col("features")
         known = meter.where(F.col(learn_from)) if learn_from else meter
-        clusterings = pooled_kmeans.sweep(known.withColumn("features", point), seed, max_k)
-        if not clusterings:
+        best = pooled_kmeans.best_model(known.withColumn("features", point), seed, max_k)
+        if best is None:
             return meter.withColumns(dict.fromkeys(labels.names, F.lit(None)))
-        best = kmeans.best_of(clusterings)
 
         def nearest(points: pa.Array) -> pa.Array:
             return pa.array(kmeans.nearest(as_matrix(points), best.centres))
@@ -110,24 +117,13 @@ def label_mix(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> D
         return as_row(best, np.bincount(kmeans.nearest(points, best.centres)[is_tampered], None, len(best.centres)))
 
     def across_cluster(meter: DataFrame) -> DataFrame:
-        best = kmeans.best_of(pooled_kmeans.sweep(meter, seed, max_k))
+        best = pooled_kmeans.best_model(meter, seed, max_k)
         (tampered,) = pooled_kmeans.assign(meter.where("true_label = 1"), [best.centres])
         return small_table(meter.sparkSession, as_row(best, tampered.clusters.sizes), _MIX_COLUMNS)
 
     return meters.select("features", "true_label").apply(in_task, across_cluster, _MIX_COLUMNS)
 
 
-def _fit_meters(meters: Groups, choose: Choice, seed: int, max_k: int) -> DataFrame:
-    def in_task(meter: pa.Table) -> Columns:
-        return _as_columns(choose(kmeans.sweep(as_matrix(meter["features"]), seed, max_k)))
-
-    def across_cluster(meter: DataFrame) -> DataFrame:
-        chosen = choose(pooled_kmeans.sweep(meter, seed, max_k))
-        return small_table(meter.sparkSession, _as_columns(chosen), _MODEL_COLUMNS)
-
-    return meters.select("features").apply(in_task, across_cluster, _MODEL_COLUMNS)
-
-
 def _as_columns(clusterings: list[Clustering]) -> dict[str, list]:
     best = max(clusterings, key=lambda each: each.silhouette, default=None)
     return {

@@ -13,6 +13,7 @@ from meterlens.models.detectors import Detector, fit_and_measure
 from meterlens.operators.profiles import valid_days, with_features, without_features
 from meterlens.operators.samples import balanced_samples, split_at_random
 from meterlens.scaling.groups import Groups
+from meterlens.scaling.joins import join_lookup
 from meterlens.schemas import CLUSTERED, MEASURES, UNCLUSTERED
 from meterlens.storage import materialize
 
@@ -80,7 +81,8 @@ def evaluate_clusterings(
     has_failed = F.col("weighted.accuracy").isNull()
     if UNCLUSTERED not in clusterings:
         weighted = materialize(weighted)
-        meters = valid_days_by_meter(profiles.join(weighted.where(has_failed), "meter_id", "semi"))
+        failed = weighted.where(has_failed).select("meter_id").distinct()
+        meters = valid_days_by_meter(join_lookup(profiles, failed, ["meter_id"]))
     both = weighted.join(packed(evaluate_meters(meters, detectors, seed), "plain"), ["meter_id", "model"], "left")
     clustered = F.when(has_failed, result("plain", CLUSTERED, True)).otherwise(result("weighted", CLUSTERED, False))
     return unpacked(both, plain, clustered).where(F.col("clustering").isin(*clusterings))

@@ -17,8 +17,10 @@ from meterlens.learners.kmeans import Clustering, Moments
 from meterlens.scaling.arrays import as_matrix, sum_over_rows
 from meterlens.storage import cached
 
-# A sweep ends when one more iteration would lower no model's cost by this share.
-COST_TOLERANCE = 5e-4
+# A fit ends when one more iteration would lower its cost by less than this share. The first is close enough
+# to compare values of k. The second is for a model that is kept, whose rows should no longer change cluster.
+SWEEP_TOLERANCE = 5e-4
+FINAL_TOLERANCE = 1e-6
 
 _SEEDING_ROWS = 1000
 
@@ -32,22 +34,16 @@ class Assignment(NamedTuple):
 
 
 def sweep(rows: DataFrame, seed: int = DEFAULT_SEED, max_k: int = kmeans.MAX_K) -> list[Clustering]:
-    """What `learners.kmeans.sweep` returns for the rows' `features`.
-
-    A small sample suggests where the centres start. Every iteration and the silhouettes use all rows.
-    """
+    """What `learners.kmeans.sweep` returns for the rows' `features`."""
     with cached(rows.select("features")) as points:
-        n_rows = points.count()
-        if not n_rows:
-            return []
-        starts = kmeans.sweep(as_matrix(_seeding_rows(points, n_rows, max_k, seed)), seed, max_k)
-        fits = _converge(points, [start.centres for start in starts])
+        return _sweep(points, seed, max_k)
 
-        def silhouette_sums(x: np.ndarray) -> np.ndarray:
-            return np.array([kmeans.silhouette_sum(x, kmeans.nearest(x, fit.centres), fit.clusters) for fit in fits])
 
-        silhouettes = (sum_over_rows(points, silhouette_sums) / n_rows).tolist()
-    return [Clustering(fit.centres, fit.clusters.sizes, fit.costs, score) for fit, score in zip(fits, silhouettes)]
+def best_model(rows: DataFrame, seed: int = DEFAULT_SEED, max_k: int = kmeans.MAX_K) -> Clustering | None:
+    """The clustering with the best silhouette, or None without rows."""
+    with cached(rows.select("features")) as points:
+        candidates = _sweep(points, seed, max_k)
+        return _fit(points, [kmeans.best_of(candidates).centres], FINAL_TOLERANCE)[0] if candidates else None
 
 
 def lloyd(rows: DataFrame, centres: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,14 +80,30 @@ def assign(rows: DataFrame, models: Sequence[np.ndarray]) -> list[Assignment]:
     return list(map(assignment, models, np.split(totals.reshape(shape) if totals.size else np.zeros(shape), ends)))
 
 
-def _converge(points: DataFrame, models: Sequence[np.ndarray]) -> list[Assignment]:
-    current = assign(points, models)
+def _sweep(points: DataFrame, seed: int, max_k: int) -> list[Clustering]:
+    """A small sample suggests where the centres start. Every iteration and the silhouettes use all rows."""
+    n_rows = points.count()
+    if not n_rows:
+        return []
+    starts = kmeans.sweep(as_matrix(_seeding_rows(points, n_rows, max_k, seed)), seed, max_k)
+    return _fit(points, [start.centres for start in starts], SWEEP_TOLERANCE)
+
+
+def _fit(points: DataFrame, starts: Sequence[np.ndarray], tolerance: float) -> list[Clustering]:
+    fits = assign(points, starts)
     for _ in range(kmeans.MAX_ITERATIONS):
-        moved = assign(points, [each.clusters.means for each in current])
-        if all(new.costs.sum() >= (1 - COST_TOLERANCE) * old.costs.sum() for old, new in zip(current, moved)):
+        moved = assign(points, [fit.clusters.means for fit in fits])
+        if all(new.costs.sum() >= (1 - tolerance) * old.costs.sum() for old, new in zip(fits, moved)):
             break
-        current = moved
-    return current
+        fits = moved
+
+    def silhouette_sums(x: np.ndarray) -> np.ndarray:
+        return np.array([kmeans.silhouette_sum(x, kmeans.nearest(x, fit.centres), fit.clusters) for fit in fits])
+
+    return [
+        Clustering(fit.centres, fit.clusters.sizes, fit.costs, float(total / fit.clusters.sizes.sum()))
+        for fit, total in zip(fits, sum_over_rows(points, silhouette_sums))
+    ]
 
 
 def _seeding_rows(points: DataFrame, n_rows: int, max_k: int, seed: int) -> pa.ChunkedArray:

@@ -127,11 +127,11 @@ def newest_versions(profiles: DataFrame) -> DataFrame:
     )
 
 
-def most_recent(profiles: DataFrame, count: int) -> DataFrame:
-    """The `count` latest profiles, ranked from 1. Each task passes on only its own best."""
-    age = -F.unix_date("profile_day")
-    top = profiles.orderBy(age, "meter_id", "row_no").limit(count)
-    ranked = top.agg(F.sort_array(F.collect_list(F.struct(age, "meter_id", "row_no", "profile_day", "power"))))
+def preview(profiles: DataFrame, count: int, *, latest: bool) -> DataFrame:
+    """The `count` latest or earliest profiles, ranked from 1. Each task passes on only its own best."""
+    day = -F.unix_date("profile_day") if latest else F.unix_date("profile_day")
+    top = profiles.orderBy(day, "meter_id", "row_no").limit(count)
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct(day, "meter_id", "row_no", "profile_day", "power"))))
     return ranked.select(F.posexplode(ranked[0])).select(
         (F.col("pos") + 1).alias("rank_no"), *(f"col.{name}" for name in PROFILE_COLUMNS)
     )

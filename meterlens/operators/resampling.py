@@ -61,20 +61,17 @@ def revised_day(stored: Column, late: Column) -> Column:
     return stored.withField("power", power).withField("counts", F.zip_with(stored.counts, late.counts, operator.add))
 
 
-def fill_hours(hourly: DataFrame) -> DataFrame:
-    """Add an empty row for every hour that is missing between a meter's first and last."""
+def fill_hours(hourly: DataFrame, *, common_calendar: bool = False) -> DataFrame:
+    """Add an empty row for every missing hour of a meter's own span, or of the whole fleet's."""
     numbered = hourly.withColumn("_step", period_no(F.col("hour_ts"), HOUR_SECONDS))
-    filled = _fill_gaps(numbered, {"n_readings": F.lit(0), "power": F.lit(None)})
+    filled = _fill_gaps(numbered, {"n_readings": F.lit(0), "power": F.lit(None)}, common_calendar)
     return filled.withColumn("hour_ts", F.timestamp_seconds(F.col("_step") * HOUR_SECONDS)).select(*hourly.columns)
 
 
 def fill_days(profiles: DataFrame, *, common_calendar: bool = False) -> DataFrame:
     """Add an empty profile for every missing day of a meter's own span, or of the whole fleet's."""
     numbered = profiles.withColumn("_step", F.unix_date("profile_day"))
-    span = F.struct(F.col("_step").alias("first"), F.col("_step").alias("last"))
-    if common_calendar:
-        span = numbered.agg(F.struct(F.min("_step").alias("first"), F.max("_step").alias("last"))).scalar()
-    filled = _fill_gaps(numbered, {"power": empty_day()}, span["first"], span["last"])
+    filled = _fill_gaps(numbered, {"power": empty_day()}, common_calendar)
     return filled.withColumn("profile_day", F.date_from_unix_date("_step")).select(*DAY_KEY, "power")
 
 
@@ -132,10 +129,15 @@ def _per_hour(function: str) -> Column:
     return list_of_aggregates(f"{function}(power) FILTER (WHERE hour = {{i}})", HOURS)
 
 
-def _fill_gaps(
-    rows: DataFrame, empty: Mapping[str, Column], first: Column | str = "_step", last: Column | str = "_step"
-) -> DataFrame:
-    """Let each row emit the missing steps up to its successor, which needs neither a grid nor a join."""
+def _fill_gaps(rows: DataFrame, empty: Mapping[str, Column], common_calendar: bool) -> DataFrame:
+    """Let each row emit the missing steps up to its successor, which needs neither a grid nor a join.
+
+    Finding the ends of a common calendar takes a second pass over the rows.
+    """
+    first = last = F.col("_step")
+    if common_calendar:
+        ends = rows.agg(F.array(F.min("_step"), F.max("_step"))).scalar()
+        first, last = ends[0], ends[1]
     series = Window.partitionBy("meter_id").orderBy("_step")
     start = F.when(F.lag("_step").over(series).isNotNull(), F.col("_step"))
     end = F.lead("_step").over(series) - 1

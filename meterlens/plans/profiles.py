@@ -64,7 +64,12 @@ def latest_profiles(spark: SparkSession, data_dir: str, count: int = 20) -> Data
 
     Profiles of the same day are ranked by meter id as text, then by row number.
     """
-    return profiles.most_recent(load_profiles(spark, data_dir), count)
+    return profiles.preview(load_profiles(spark, data_dir), count, latest=True)
+
+
+def earliest_profiles(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """Show the oldest profiles in the store, in the order of the export."""
+    return profiles.preview(load_profiles(spark, data_dir), count, latest=False)
 
 
 def approx_hourly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ LATEST_PROFILES = """
            row_no, meter_id, profile_day, power
     FROM day_profiles QUALIFY rank_no <= 20"""
 
+EARLIEST_PROFILES = """
+    SELECT (row_number() OVER (ORDER BY profile_day, meter_id, row_no))::INTEGER AS rank_no,
+           row_no, meter_id, profile_day, power
+    FROM day_profiles QUALIFY rank_no <= 20"""
+
 UNPIVOT_WIDE_PROFILES = """
     SELECT building_id, profile_day, flat, power
     FROM wide_profiles UNPIVOT INCLUDE NULLS (power FOR flat IN (apt1, apt2, apt3, apt4, apt5, apt6))"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.operators import readings, resampling
 from meterlens.sources.tables import load_table
+from meterlens.storage import materialize
 
 
 def decode_coded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,11 @@ def fill_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.fill_hours(resampling.hourly_means(decode_coded_readings(spark, data_dir)))
 
 
+def fill_common_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every meter an hourly series over the whole fleet's span, so that late starts and early ends show too."""
+    return resampling.fill_hours(materialize(resample_hourly(spark, data_dir)), common_calendar=True)
+
+
 def valid_day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each meter's days survive validation, and why the others are lost.
 

@@ -50,6 +50,13 @@ FILL_HOUR_GRID = f"""
     SELECT meter_id, hour_ts, count(power) AS n_readings, avg(power) AS power
     FROM grid LEFT JOIN readings USING (meter_id, hour_ts) GROUP BY 1, 2"""
 
+FILL_COMMON_HOUR_GRID = f"""
+    WITH hourly AS ({RESAMPLE_HOURLY}),
+    spans AS (SELECT DISTINCT meter_id, min(hour_ts) OVER () AS first_ts, max(hour_ts) OVER () AS last_ts FROM hourly),
+    grid AS (SELECT meter_id, unnest(generate_series(first_ts, last_ts, INTERVAL 1 HOUR)) AS hour_ts FROM spans)
+    SELECT meter_id, hour_ts, coalesce(n_readings, 0) AS n_readings, power
+    FROM grid LEFT JOIN hourly USING (meter_id, hour_ts)"""
+
 VALID_DAY_YIELD = f"""
     WITH days AS (
         SELECT meter_id, hour_ts::DATE,

@@ -49,7 +49,7 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, merge: Merge, batch: int | str | None = None) -> None:
         """Replace the touched partitions by `merge(their rows, changes)`. A named batch counts only once.
 
-        The changes are read twice, so cache or store them if they are costly to compute.
+        The changes are read twice, so materialize them if they are costly to compute.
         """
         batch = uuid.uuid4().hex if batch is None else batch
         self._publish_staged()

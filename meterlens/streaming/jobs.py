@@ -19,7 +19,7 @@ from meterlens.operators import profiles, resampling
 from meterlens.operators.quality import is_suspect
 from meterlens.operators.resampling import DAY_KEY, HOUR_KEY
 from meterlens.sources.upsert import Merge, UpsertTable, merge_on
-from meterlens.storage import cached
+from meterlens.storage import cached, materialize
 
 
 def keep_hourly_means(readings: DataFrame, output: str) -> DataFrame:
@@ -89,8 +89,8 @@ def _keep_current(
     table = UpsertTable(spark, output, merge(nothing, nothing).schema, partition)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(summarise(batch)) as changes:
-            table.upsert(changes, merge, batch_id)
+        # Caching would keep all shuffle partitions apart, and so spread a small batch over hundreds of files.
+        table.upsert(materialize(summarise(batch)), merge, batch_id)
 
     _catch_up(stream.writeStream.foreachBatch(apply_batch), output)
     return table.read()

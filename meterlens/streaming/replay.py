@@ -8,13 +8,12 @@ from meterlens.schemas import SCHEMAS
 from meterlens.sources.tables import find_table, read_table
 from meterlens.storage import fingerprint, is_file, names_in, write_once
 
+# Every batch rewrites the partitions that it touches, so a backlog is best taken in a few large ones.
 N_BATCHES = 3
 
-_MAX_FILES_PER_BATCH = 10_000
-
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, n_batches: int = N_BATCHES) -> DataFrame:
-    """Stream a table's files in about `n_batches` batches, or more if it is very large.
+    """Stream a table's files in about `n_batches` batches.
 
     A folder is read in place, and a resumed stream takes in the files that were added to it. A table
     that is a single file is first copied to `output/inbox` in pieces, since a batch holds whole files.
@@ -26,7 +25,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, n_b
     if version:
         path = _in_pieces(read_table(spark, path, name), f"{output}/inbox/{version}", n_batches)
     n_files = len(read_table(spark, path, name).inputFiles())
-    files_per_batch = min(max(n_files // n_batches, 1), _MAX_FILES_PER_BATCH)
+    files_per_batch = math.ceil(n_files / n_batches) if n_files >= 2 * n_batches else 1
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 

@@ -2,9 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 
-from meterlens.models import centres
+from meterlens.models import centres, pooled_kmeans, pooled_pca
 from meterlens.models.clustering import label_days, sweep_fleet
 from meterlens.plans import clustering
 from meterlens.plans.inputs import load_day_features
@@ -24,6 +29,10 @@ from tests.support import (
 )
 
 
+def as_days(spark, points: np.ndarray, **columns: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"features": points.tolist(), **columns}))
+
+
 def points_by_meter(days: pd.DataFrame) -> dict[str, np.ndarray]:
     return {meter: np.stack(rows.features) for meter, rows in days.groupby("meter_id")}
 
@@ -126,6 +135,29 @@ def test_fleet_clusters(spark, tiny_dir):
         assert cost(points, moved(points, rows.centre)) > 0.99 * rows.cost.sum()
 
 
+def test_fleet_clusters_are_as_good_as_those_of_mllib(spark, sample_dir):
+    points = np.stack(day_features(sample_dir).features)
+    for row in frame(sweep_fleet(load_day_features(spark, sample_dir).repartition(3), max_k=4), "k").itertuples():
+        labelled = as_days(spark, points, prediction=nearest(points, row.centres))
+        labelled = labelled.withColumn("features", array_to_vector("features"))
+        assert row.cost == pytest.approx(cost(points, row.centres))
+        assert cost(points, moved(points, row.centres)) > 0.999 * row.cost
+        assert row.silhouette == pytest.approx(ClusteringEvaluator().evaluate(labelled))
+        assert row.cost < 1.05 * KMeans(k=row.k, seed=1).fit(labelled.drop("prediction")).summary.trainingCost
+
+
+def test_the_best_pooled_model_has_settled_even_without_clear_clusters(spark):
+    points = np.random.default_rng(0).normal(size=(20_000, 4))
+    best = pooled_kmeans.best_model(as_days(spark, points), max_k=3)
+    assert (nearest(points, moved(points, best.centres)) == nearest(points, best.centres)).mean() > 0.995
+
+
+def test_components_keep_their_precision_far_from_the_origin(spark):
+    points = np.random.default_rng(0).normal(size=(500, 28)) * np.arange(1, 29) + 1e9
+    fitted = pooled_pca.fit(as_days(spark, points).repartition(3))
+    np.testing.assert_allclose(fitted.variances, leading_axes(points)[0], rtol=1e-9)
+
+
 def test_fleet_sweep_stops_at_the_number_of_distinct_days(spark):
     levels = [0.0] * 500 + [1e6, 1.0, 1e-3]
     days = spark.createDataFrame([(n, [level, 1.0]) for n, level in enumerate(levels)], ["row_no", "features"])
