@@ -13,6 +13,32 @@ from meterlens.session import build_session
 
 _PREVIEW_ROWS = 20
 
+# A parameter means the same in every job that has it.
+_PARAMETER_HELP = {
+    "data_dir": "the folder of input tables",
+    "folders": "the folders of delivered files",
+    "path": "the file or folder to read",
+    "readings_path": "a Parquet table of coded readings",
+    "profiles_path": "a Parquet table of daily profiles",
+    "forests_path": "a stored table of forests",
+    "output": "the folder for the job's tables; if left out, a new one in spark.checkpoint.dir",
+    "seed": "the seed of all random draws",
+    "meter_id": "only this meter",
+    "after": "only days after this one; empty for no bound",
+    "before": "only days before this one; empty for no bound",
+    "valid": "true for valid days, false for the others, empty for both",
+    "count": "the number of profiles",
+    "meters_per_sheet": "the number of meter columns in one file",
+    "share": "the share of rows that go to training",
+    "first_test_day": "earlier days are for training",
+    "first_new_day": "earlier days are the history",
+    "max_k": "the largest number of clusters to try",
+    "iterations": "the number of k-means iterations",
+    "large_above": "a cluster with more days than this is large",
+    "clustering": "only this clustering",
+    "classification": "only this classifier",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
@@ -44,14 +70,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None)
+    name, default, text = parameter.name, parameter.default, _PARAMETER_HELP[parameter.name]
+    if default is parameter.empty:
+        takes_several = typing.get_origin(parameter.annotation) is Sequence
+        command.add_argument(name, nargs="+" if takes_several else None, help=text)
     else:
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            f"--{name.replace('_', '-')}",
             type=_converter(parameter.annotation),
-            default=parameter.default,
-            help=None if parameter.default is None else f"default: {parameter.default}",
+            default=default,
+            help=text if default is None else f"{text} (default: {default})",
         )
 
 

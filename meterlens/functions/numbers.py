@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlens.functions.lists import products, total
+from meterlens.functions.lists import total
 
 
 def is_finite(value: Column) -> Column:
@@ -32,7 +32,8 @@ def weighted_mean(values: str, weights: str) -> Column:
     average that skipped a failed part would look better than it is.
     """
     # Each of these faults carries through the sums: a shorter list is padded with nulls.
-    return finite_or_null(F.try_divide(total(products(values, weights)), total(weights)))
+    terms = F.zip_with(values, weights, lambda value, weight: finite_or_null(value) * weight)
+    return F.try_divide(total(terms), total(weights))
 
 
 def combined_mean(mean: Column, count: Column, other_mean: Column, other_count: Column) -> Column:

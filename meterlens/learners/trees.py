@@ -1,6 +1,9 @@
 """A decision tree, a random forest and boosted trees, all grown by one split search.
 
 Labels are 0 (honest) or 1 (tampered). As in MLlib, a node chooses among quantile thresholds of each feature.
+
+One small tree is too little work for an array operation, so many grow at once: those of a forest, or
+one for each of several training sets. The sets do not influence each other.
 """
 
 from collections.abc import Sequence
@@ -58,10 +61,11 @@ class BoostedTrees(Trees):
         return 0.5 + 0.5 * np.tanh(self.output(x))
 
 
-def fit_decision_tree(x: np.ndarray, y: np.ndarray) -> Trees:
-    bins, edges = _bin(x)
-    tree, _ = _grow(bins, y, np.zeros(len(x), dtype=np.intp))
-    return _with_thresholds(tree, edges)
+def fit_decision_trees(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray]) -> list[Trees]:
+    """One tree per training set."""
+    bins, edges, set_of_row = _bin_sets(xs)
+    grown, _ = _grow(bins, np.concatenate(ys), set_of_row)
+    return _one_model_per_set(Trees, [grown], edges)
 
 
 def fit_random_forest(x: np.ndarray, y: np.ndarray, seed: int) -> Trees:
@@ -78,21 +82,28 @@ def fit_random_forest(x: np.ndarray, y: np.ndarray, seed: int) -> Trees:
 
 
 def fit_boosted_trees(xs: Sequence[np.ndarray], ys: Sequence[np.ndarray]) -> list[BoostedTrees]:
-    """One model per training set. The first tree fits the labels, each later one the gradient of the logistic loss.
-
-    The sets do not influence each other. They advance together because each step is too short to run well alone.
-    """
-    bins, edges = zip(*map(_bin, xs))
-    bins, sign = np.concatenate(bins), 2.0 * np.concatenate(ys) - 1.0
-    set_of_row = np.arange(len(xs)).repeat([len(x) for x in xs])
+    """One model per training set. The first tree fits the labels, each later one the gradient of the logistic loss."""
+    bins, edges, set_of_row = _bin_sets(xs)
+    sign = 2.0 * np.concatenate(ys) - 1.0
     first, margin = _grow(bins, sign, set_of_row)
     stages = [first]
     while len(stages) < ENSEMBLE_SIZE:
         stage, fitted = _grow(bins, 2.0 * (sign - np.tanh(margin)), set_of_row)
         stages.append(stage._replace(leaf=BOOSTING_STEP * stage.leaf))
         margin += BOOSTING_STEP * fitted
-    by_set = (np.stack(part, axis=1) for part in zip(*stages))
-    return list(map(_with_thresholds, map(BoostedTrees, *by_set), edges))
+    return _one_model_per_set(BoostedTrees, stages, edges)
+
+
+def _bin_sets(xs: Sequence[np.ndarray]) -> tuple[np.ndarray, Sequence[np.ndarray], np.ndarray]:
+    """The stacked bins of several training sets, each set's own edges, and the set of each row."""
+    bins, edges = zip(*map(_bin, xs))
+    return np.concatenate(bins), edges, np.arange(len(xs)).repeat([len(x) for x in xs])
+
+
+def _one_model_per_set[T: Trees](kind: type[T], stages: Sequence[Trees], edges: Sequence[np.ndarray]) -> list[T]:
+    """Regroup stages, each with one tree per set, into one model per set with a tree per stage."""
+    features, thresholds, leaves = (np.stack(part, axis=1) for part in zip(*stages))
+    return list(map(_with_thresholds, map(kind, features, thresholds, leaves), edges))
 
 
 def _bin(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

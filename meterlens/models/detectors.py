@@ -172,7 +172,7 @@ def _fit_in_task(groups: Sequence[_Group], detector: Detector, seed: int) -> Ite
     ys = [group.labels[group.is_train].astype(float) for group in groups]
     match detector.model:
         case "dtc":
-            return map(trees.fit_decision_tree, xs, ys)
+            return trees.fit_decision_trees(xs, ys)
         case "rfc":
             return (trees.fit_random_forest(x, y, seed) for x, y in zip(xs, ys))
         case "gbt":

@@ -59,8 +59,9 @@ def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
         scored = piece.select(kept.names).append_column("n_history", pa.repeat(n_history, len(piece)))
         return scored.append_column("score", pa.array(scores, pa.float64()))
 
-    pieces, copies = (side.groupBy("meter_id", "salt") for side in co_partition(days, forests, ["meter_id"]))
-    return pieces.cogroup(copies).applyInArrow(score, StructType([*kept, *StructType.fromDDL(_SCORE_COLUMNS)]))
+    days, forests, keys = co_partition(days, forests, ["meter_id"])
+    pairs = days.groupBy(keys).cogroup(forests.groupBy(keys))
+    return pairs.applyInArrow(score, StructType([*kept, *StructType.fromDDL(_SCORE_COLUMNS)]))
 
 
 def as_trees(spark: SparkSession, model: RandomForestClassificationModel) -> Trees:

@@ -40,6 +40,7 @@ PATH_JOBS = (
     ingest.load_coded_files,
     ingest.load_meter_files,
     ingest.load_profile_csv,
+    ingest.number_profiles,
     experiments.run_in_stages,
     detection.score_with_saved_forests,
 )

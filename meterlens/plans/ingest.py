@@ -49,6 +49,16 @@ def load_profile_csv(spark: SparkSession, path: str, output: str | None = None)
     return store(profiles.prepare(profile_text.read_profile_csv(spark, path)), "day_profiles", output)
 
 
+def number_profiles(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Turn the `profiles` of a file load into the table that models start from, without the detour through CSV.
+
+    Stores `day_profiles`, valid or not, with meter ids as text and row numbers in day and meter order.
+    """
+    loaded = spark.read.parquet(path).withColumn("meter_id", F.col("meter_id").cast("string"))
+    numbered = with_position(loaded, profile_text.EXPORT_ORDER, "row_no", first=0)
+    return store(numbered.select(*profiles.PROFILE_COLUMNS), "day_profiles", output)
+
+
 def coded_files_to_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived coded half-hour files and load them into a table of daily profiles.
 

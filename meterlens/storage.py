@@ -75,8 +75,10 @@ def store(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = output_path(spark, output, name)
     rows.write.parquet(path, "overwrite")
-    _log.info("Stored %s", path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("Stored %d rows in %s", stored.count(), path)
+    return stored
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None], version: str = "") -> str:

@@ -1,14 +1,23 @@
+import logging
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from meterlens import cli
 from meterlens.plans import profiles
+from meterlens.plans.catalog import PATH_JOBS, named_jobs
 from tests.odd_tables import typical_day
 from tests.support import assert_same_rows, frame
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level(caplog: pytest.LogCaptureFixture) -> None:
+    """The command line turns on progress messages. This has pytest turn them off again."""
+    caplog.set_level(logging.INFO, "meterlens")
+
+
 def test_options_follow_the_job_parameters(spark, odd_dir, tmp_path):
     options = ["--after", "", "--before", "2016-07-05", "--meter-id", "faults", "--valid", "false"]
     cli.main(["filter_profiles", odd_dir, *options, "--save", f"{tmp_path}/result"])
@@ -59,5 +68,8 @@ def test_bad_arguments_are_refused(arguments):
         cli.main(arguments)
 
 
-def test_help_lists_the_jobs():
-    assert "rank_suspect_meters" in cli.build_parser().format_help()
+def test_help_and_documentation_list_every_job():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    offered = cli.build_parser().format_help()
+    for job in (*PATH_JOBS, *named_jobs().values()):
+        assert job.__name__ in offered and f"`{job.__name__}`" in documented

@@ -103,6 +103,16 @@ def test_the_meter_load_exports_an_ordered_csv_that_can_be_prepared(spark, odd_d
     assert all(day.power == pytest.approx(expected[day.row_no]["power"]) for day in prepared)
 
 
+def test_a_coded_load_can_be_numbered_for_the_profile_jobs(spark, odd_dir, tmp_path):
+    ingest.coded_files_to_profiles(spark, odd_dir, str(tmp_path))
+    ingest.number_profiles(spark, f"{tmp_path}/profiles", str(tmp_path))
+    expected = f"""
+        SELECT row_number() OVER (ORDER BY profile_day, meter_id::VARCHAR) - 1 AS row_no,
+               * REPLACE (meter_id::VARCHAR AS meter_id)
+        FROM ({CODED_FILES_TO_PROFILES})"""
+    assert_same_rows(load_table(spark, str(tmp_path), "day_profiles"), run_sql(expected, odd_dir))
+
+
 def test_a_second_time_split_replaces_all_three_tables(spark, odd_dir, tmp_path):
     for _ in range(2):
         n_days = profiles.store_time_split(spark, odd_dir, str(tmp_path)).count()

@@ -17,7 +17,7 @@ LABELLED_POINTS = st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4), st.in
 REPEATABLE = settings(database=None, derandomize=True, deadline=None)
 
 FITS = {
-    "dtc": trees.fit_decision_tree,
+    "dtc": lambda x, y: trees.fit_decision_trees([x], [y])[0],
     "rfc": lambda x, y: trees.fit_random_forest(x, y, seed=1),
     "gbt": lambda x, y: trees.fit_boosted_trees([x], [y])[0],
     "mlp": lambda x, y: network.fit_network(x, y, (60, 10), seed=1),
@@ -48,7 +48,7 @@ def test_sweep_stops_at_the_number_of_distinct_rows(rows):
 @given(LABELLED_POINTS)
 def test_the_root_takes_the_split_with_the_lowest_gini_impurity(rows):
     x, y = np.array(rows, dtype=float)[:, :2], np.array(rows)[:, 2] % 2.0
-    tree = trees.fit_decision_tree(x, y)
+    (tree,) = trees.fit_decision_trees([x], [y])
     goes_right = x[:, tree.feature[0, 0]] > tree.threshold[0, 0]
     lowest = min(gini(y[column > cut]) + gini(y[column <= cut]) for column in x.T for cut in column)
     assert gini(y[goes_right]) + gini(y[~goes_right]) == pytest.approx(lowest)
@@ -78,12 +78,13 @@ def test_fits_do_as_well_as_mllib_on_unseen_rows(spark, sample_dir, model):
     assert areas[0] == pytest.approx(areas[1], abs=0.02) and accuracies[0] == pytest.approx(accuracies[1], abs=0.02)
 
 
-def test_boosting_several_sets_together_equals_boosting_each_alone():
+@pytest.mark.parametrize("fit", [trees.fit_decision_trees, trees.fit_boosted_trees])
+def test_fitting_several_sets_together_equals_fitting_each_alone(fit):
     rng = np.random.default_rng(0)
     xs = [rng.normal(size=(n_rows, 5)).round(1) for n_rows in (2, 7, 40, 300)]
     ys = [(x[:, 0] * x[:, 1] + rng.normal(size=len(x)) / 3 > 0).astype(float) for x in xs]
-    for x, y, together in zip(xs, ys, trees.fit_boosted_trees(xs, ys), strict=True):
-        (alone,) = trees.fit_boosted_trees([x], [y])
+    for x, y, together in zip(xs, ys, fit(xs, ys), strict=True):
+        (alone,) = fit([x], [y])
         np.testing.assert_equal(tuple(together), tuple(alone))
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens import storage
+from meterlens.models import forests
 from meterlens.plans.catalog import named_jobs
+from meterlens.plans.inputs import load_day_features, load_valid_days_by_meter
 from meterlens.scaling import joins, limits, ordering
 from meterlens.scaling.groups import Groups
 from tests.support import assert_same_rows, frame, physical_plan, settings
@@ -78,8 +80,8 @@ def test_subdivided_groups_stay_whole_and_are_measured_again(spark, skewed, as_i
 
 
 def test_salt_cuts_hot_keys_into_pieces(spark, skewed, as_if_large):
-    rows, _ = joins.co_partition(skewed, spark.range(40).toDF("key"), ["key"])
-    largest = rows.groupBy("key", "salt").count().agg(F.max("count")).first()[0]
+    rows, _, keys = joins.co_partition(skewed, spark.range(40).toDF("key"), ["key"])
+    largest = rows.groupBy(keys).count().agg(F.max("count")).first()[0]
     assert largest <= int(spark.conf.get(limits.MAX_GROUP_ROWS))
 
 
@@ -148,6 +150,11 @@ def test_training_shuffles_once_and_needs_no_more_jobs_for_more_meters(spark, ti
     assert job_counts[0] == job_counts[1]
 
 
+def test_scoring_with_stored_forests_shuffles_each_side_once(spark, tiny_dir):
+    saved = storage.store(forests.fit_forests(load_valid_days_by_meter(spark, tiny_dir)), "forests")
+    assert physical_plan(forests.score_with_forests(load_day_features(spark, tiny_dir), saved)).count(" Exchange ") == 2
+
+
 def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert storage.new_folder(spark, "anything").startswith(spark.conf.get(storage.SHARED_FOLDER_SETTING))
 
