@@ -1,8 +1,10 @@
 """Helpers for comparing results, and plain NumPy versions of the definitions."""
 
+import json
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -15,6 +17,8 @@ from meterlens.plans.training_data_sql import ASSEMBLE_FEATURES
 from meterlens.schemas import SCHEMAS
 from meterlens.sources.tables import table_path
 
+RESULT_COLUMNS = json.loads(Path(__file__).with_name("result_columns.json").read_text())
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -64,6 +68,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _is_close(got, wanted), f"{got} != {wanted}"
 
 
+def assert_usual_columns(job_name: str, result: DataFrame) -> None:
+    """Other tools read these results, so their columns must not change by accident."""
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[job_name]
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((points[:, None] - others[None]) ** 2).sum(axis=2)
 

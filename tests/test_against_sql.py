@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from meterlens.plans.catalog import named_jobs
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, assert_usual_columns, run_sql, settings
 
 
 def _statement(name: str, module: str) -> str | None:
@@ -51,8 +51,9 @@ SESSION_DEPENDENT = [
 
 
 def check(spark, name: str, data_dir: str) -> int:
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    result, expected = JOBS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+    assert_usual_columns(name, result)
+    assert_same_rows(result, expected)
     return expected.num_rows
 
 

@@ -15,6 +15,7 @@ from meterlens.plans.catalog import named_jobs
 from meterlens.plans.inputs import load_profiles
 from tests import odd_tables
 from tests.odd_tables import RAMP
+from tests.support import assert_usual_columns
 from tests.test_against_sql import STATEMENTS
 
 JOBS = named_jobs()
@@ -97,7 +98,9 @@ def test_an_hour_must_divide_evenly(spark):
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     summary_rows = {"compare_feature_sets": 27}
-    assert len(JOBS[name](spark, empty_dir).collect()) == summary_rows.get(name, 0)
+    result = JOBS[name](spark, empty_dir)
+    assert_usual_columns(name, result)
+    assert len(result.collect()) == summary_rows.get(name, 0)
 
 
 @pytest.fixture(scope="module")
