@@ -7,6 +7,7 @@ one for each of several training sets. The sets do not influence each other.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -128,55 +129,77 @@ def _grow(
     `node` numbers each row's node within its level, across all trees. `row` lists the rows whose node
     may still split, and `slot` numbers those nodes without gaps.
     """
-    n_features = bins.shape[1]
     trees = Trees.unsplit(tree_of_row[-1] + 1)
     node, row = tree_of_row.copy(), np.arange(len(bins))
     for level in range(DEPTH):
+        # A node whose targets are all equal has nothing to gain, and leaves the search with its rows.
         residual = target[row] - _means(node[row], target[row])[node[row]]
+        is_reached = np.bincount(node[row]) > 0
         is_open = np.bincount(node[row], residual * residual) > _MIN_GAIN
-        reached, stays = np.bincount(node[row]) > 0, is_open[node[row]]
-        row, residual = row[stays], residual[stays]
-        open_nodes, slot = is_open.nonzero()[0], (is_open.cumsum() - 1)[node[row]]
+        row, residual = row[is_open[node[row]]], residual[is_open[node[row]]]
+        slot = (is_open.cumsum() - 1)[node[row]]
+
+        # Every row moves to the left child, unless a split below sends it right.
         node *= 2
         if not len(row):
             continue
         if rng is None:
-            feature, cut, gains = _best_splits(bins.take(row, axis=0), residual, slot)
+            splits = _best_splits(bins.take(row, axis=0), residual, slot)
         else:
-            draws = rng.random((reached.sum(), n_features))[is_open[reached]]
-            offered = draws.argsort()[:, : int(np.ceil(n_features**0.5))]
-            choice, cut, gains = _best_splits(bins.take(offered[slot] + row[:, None] * n_features), residual, slot)
-            feature = offered[np.arange(len(open_nodes)), choice]
-        tree, place = np.divmod(open_nodes[gains], 2**level)
+            draws = rng.random((is_reached.sum(), bins.shape[1]))[is_open[is_reached]]
+            splits = _best_splits_among_drawn_features(bins, row, residual, slot, draws)
+
+        tree, place = np.divmod(is_open.nonzero()[0][splits.gains], 2**level)
         position = tree, place + 2**level - 1
-        trees.feature[position], trees.threshold[position] = feature[gains], cut[gains]
-        row, slot = row[gains[slot]], slot[gains[slot]]
-        node[row] += bins[row, feature[slot]] > cut[slot]
+        trees.feature[position] = splits.feature[splits.gains]
+        trees.threshold[position] = splits.last_left_bin[splits.gains]
+        row, slot = row[splits.gains[slot]], slot[splits.gains[slot]]
+        node[row] += bins[row, splits.feature[slot]] > splits.last_left_bin[slot]
     leaf = _means(node, target, trees.leaf.size)
     return trees._replace(leaf=leaf.reshape(trees.leaf.shape)), leaf[node]
 
 
-def _best_splits(bins: np.ndarray, residual: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node: the best column, the last bin that goes left, and whether the split gains.
+class _Splits(NamedTuple):
+    """The best split of each open node, and whether it gains anything."""
 
-    The gain is the drop in variance, which ranks splits of 0/1 targets as Gini impurity does.
-    """
-    size = np.bincount(slot).astype(np.float32)
-    shape = _, n_slots, n_columns = MAX_BINS, len(size), bins.shape[1]
-    cell = np.multiply(bins, n_slots * n_columns, dtype=np.intp)
-    cell += np.arange(n_slots * n_columns).reshape(n_slots, n_columns).take(slot, axis=0)
-    left = np.empty((MAX_BINS, 2, n_slots, n_columns), dtype=np.float32)
-    left[:, 0] = np.bincount(cell.ravel(), None, left.size // 2).reshape(shape)
-    left[:, 1] = np.bincount(cell.ravel(), residual.repeat(n_columns), left.size // 2).reshape(shape)
-    # This is several times faster than `cumsum` along the first axis.
-    for below, above in zip(left, left[1:]):
-        above += below
-    left_size, left_sum = left[:, 0], left[:, 1]
+    feature: np.ndarray
+    last_left_bin: np.ndarray
+    gains: np.ndarray
+
+
+def _best_splits(bins: np.ndarray, residual: np.ndarray, slot: np.ndarray) -> _Splits:
+    """By the drop in variance, which ranks splits of 0/1 targets as Gini impurity does."""
+    left_size, left_sum = _cumulative_histograms(bins, residual, slot)
     balance = left_size * (left_size[-1] - left_size)
     gain = left_sum * left_sum * (balance > 0) / np.maximum(balance, 1)
-    column = gain.max(axis=0).argmax(axis=1)
-    by_bin = gain[:, np.arange(n_slots), column]
-    return column, by_bin.argmax(axis=0), by_bin.max(axis=0) > _MIN_GAIN
+    feature = gain.max(axis=0).argmax(axis=1)
+    by_bin = gain[:, np.arange(len(feature)), feature]
+    return _Splits(feature, by_bin.argmax(axis=0), by_bin.max(axis=0) > _MIN_GAIN)
+
+
+def _best_splits_among_drawn_features(
+    bins: np.ndarray, row: np.ndarray, residual: np.ndarray, slot: np.ndarray, draws: np.ndarray
+) -> _Splits:
+    """Each node sees the square root of the features: those for which it drew the lowest numbers."""
+    n_features = bins.shape[1]
+    offered = draws.argsort()[:, : int(np.ceil(n_features**0.5))]
+    splits = _best_splits(bins.take(row[:, None] * n_features + offered[slot]), residual, slot)
+    return splits._replace(feature=offered[np.arange(len(offered)), splits.feature])
+
+
+def _cumulative_histograms(bins: np.ndarray, residual: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of rows and the sum of their residuals up to each bin, indexed by bin, node and feature."""
+    n_nodes, n_features = slot.max() + 1, bins.shape[1]
+    cell = np.multiply(bins, n_nodes * n_features, dtype=np.intp)
+    cell += np.arange(n_nodes * n_features).reshape(n_nodes, n_features).take(slot, axis=0)
+    totals = np.empty((MAX_BINS, 2, n_nodes, n_features), dtype=np.float32)
+    sizes, sums = totals[:, 0], totals[:, 1]
+    sizes[:] = np.bincount(cell.ravel(), None, sizes.size).reshape(sizes.shape)
+    sums[:] = np.bincount(cell.ravel(), residual.repeat(n_features), sums.size).reshape(sums.shape)
+    # This is several times faster than `cumsum` along the first axis.
+    for below, above in pairwise(totals):
+        above += below
+    return sizes, sums
 
 
 def _means(group: np.ndarray, values: np.ndarray, n_groups: int = 0) -> np.ndarray:

@@ -16,7 +16,7 @@ from meterlens.models.pooled_classifiers import fit_classifier
 from meterlens.operators.samples import balanced_samples
 from meterlens.scaling.arrays import Columns, as_matrix, small_table
 from meterlens.scaling.groups import Groups
-from meterlens.scaling.joins import co_partition
+from meterlens.scaling.joins import salt_hot_keys
 from meterlens.storage import scratch_folder
 
 _FOREST_COLUMNS = "n_history bigint, feature array<int>, threshold array<double>, leaf array<double>"
@@ -59,7 +59,7 @@ def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
         scored = piece.select(kept.names).append_column("n_history", pa.repeat(n_history, len(piece)))
         return scored.append_column("score", pa.array(scores, pa.float64()))
 
-    days, forests, keys = co_partition(days, forests, ["meter_id"])
+    days, forests, keys = salt_hot_keys(days, forests, ["meter_id"])
     pairs = days.groupBy(keys).cogroup(forests.groupBy(keys))
     return pairs.applyInArrow(score, StructType([*kept, *StructType.fromDDL(_SCORE_COLUMNS)]))
 

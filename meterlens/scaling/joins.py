@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.scaling.limits import fits_broadcast, group_sizes, is_listed, task_count
+from meterlens.scaling.limits import fits_broadcast, group_sizes, is_listed
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,27 +17,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An `inner` or `left` shuffle join in which the rows of a hot key are spread over several tasks."""
-    rows, lookup, keys = co_partition(rows, lookup, keys)
+    rows, lookup, keys = salt_hot_keys(rows, lookup, keys)
     # The hint keeps Spark from broadcasting on an estimate that does not count the salted copies.
     return rows.join(lookup.hint("merge"), keys, how).drop("_salt")
 
 
-def co_partition(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides partitioned alike, and the columns on which they now match.
+def salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, and the columns to match them on such that no match has more rows than fit a task.
 
-    If any group is oversized, those include a `_salt` that cuts it into pieces that fit a task. The salt
-    is a hash of the whole row, so rows need an id. The group's lookup row is copied for each piece.
+    If any group is oversized, those columns include a `_salt` that cuts it into pieces. The salt is a
+    hash of the whole row, so rows need an id. The group's lookup row is copied for each piece.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"Keys are matched by their hash, so {list(keys)} need the same types on both sides.")
-    n_rows, oversized = group_sizes(rows, keys)
-    n_tasks = task_count(rows.sparkSession, n_rows)
+    oversized = group_sizes(rows, keys).oversized
     if oversized is None:
-        return rows.repartition(n_tasks, *keys), lookup.repartition(n_tasks, *keys), list(keys)
+        return rows, lookup, list(keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.join(oversized, is_listed(keys), "left")
-        return sized.select(*side.columns, salt.alias("_salt")).repartition(n_tasks, *keys, "_salt")
+        return side.join(oversized, is_listed(keys), "left").select(*side.columns, salt.alias("_salt"))
 
     n_pieces = F.coalesce("_pieces", F.lit(1))
     own_piece, every_piece = F.pmod(F.xxhash64(*rows.columns), n_pieces), F.explode(F.sequence(F.lit(0), n_pieces - 1))

@@ -80,7 +80,7 @@ def test_subdivided_groups_stay_whole_and_are_measured_again(spark, skewed, as_i
 
 
 def test_salt_cuts_hot_keys_into_pieces(spark, skewed, as_if_large):
-    rows, _, keys = joins.co_partition(skewed, spark.range(40).toDF("key"), ["key"])
+    rows, _, keys = joins.salt_hot_keys(skewed, spark.range(40).toDF("key"), ["key"])
     largest = rows.groupBy(keys).count().agg(F.max("count")).first()[0]
     assert largest <= int(spark.conf.get(limits.MAX_GROUP_ROWS))
 
