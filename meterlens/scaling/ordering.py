@@ -34,36 +34,35 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, counts: S
     """Like `running_totals_in_window`, for groups of any size. Keys must not be null."""
     # Range boundaries come from a sample, so the slices are fixed before they are read twice.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    return running_totals_by_slice(sliced, keys, "_slice", order, counts).drop("_slice")
-
-
-def running_totals_by_slice(
-    rows: DataFrame, keys: Sequence[str], slice_column: str, order: Order, counts: Sequence[str]
-) -> DataFrame:
-    """`running_totals` for rows that are already cut into slices, ordered by `slice_column`."""
-    slice_keys = [*keys, slice_column]
-    slices = rows.groupBy(*slice_keys).agg(*(F.sum(name).alias(name) for name in counts))
-    starts = running_totals_in_window(slices, keys, [slice_column], counts).select(
+    slice_keys = [*keys, "_slice"]
+    slices = sliced.groupBy(*slice_keys).agg(*(F.sum(name).alias(name) for name in counts))
+    starts = running_totals_in_window(slices, keys, ["_slice"], counts).select(
         *slice_keys,
         *((F.col(f"{name}_so_far") - F.col(name)).alias(f"{name}_so_far") for name in counts),
         *(f"{name}_total" for name in counts),
     )
     within = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.join(starts, slice_keys).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in counts}
-    )
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in counts}
+    return sliced.join(starts, slice_keys).withColumns(so_far).drop("_slice")
 
 
 def with_position(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
     """Sort all rows and number them from `first`, with a single shuffle. The result stays in that order."""
-    place = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(rows.orderBy(*order).withColumns(place))
+    return number_across_slices(rows.orderBy(*order), F.spark_partition_id(), name, first)
+
+
+def number_across_slices(rows: DataFrame, slice_key: Column, name: str, first: int = 1) -> DataFrame:
+    """Number rows by `slice_key`, and within a slice as they come, without shuffling them.
+
+    A slice must be consecutive rows of one partition: the whole partition, or a file that is read in one piece.
+    """
+    sliced = materialize(rows.withColumns({"_slice": slice_key, "_place": F.monotonically_increasing_id()}))
     slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_place").alias("lowest"))
     offsets = running_totals_in_window(slices, [], ["_slice"], ["size"]).selectExpr(
         "_slice", "size_so_far - size - lowest AS _offset"
     )
-    # There is one offset per shuffle partition, however many rows there are.
     position = F.col("_place") + F.col("_offset") + first
+    # There is one offset per partition or file, which is less than Spark itself keeps about each.
     return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, position.alias(name))
 
 

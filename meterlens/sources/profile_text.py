@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.numbers import finite_or_null
 from meterlens.functions.text import format_power
-from meterlens.scaling.ordering import running_totals_by_slice
+from meterlens.scaling.ordering import number_across_slices
 from meterlens.schemas import SCHEMAS
 
 # The columns of a profile CSV: row number, day, meter and list of hourly values.
@@ -45,12 +45,7 @@ def read_profile_csv(spark: SparkSession, path: str, *, multi_line: bool = True)
 
 def read_numbered_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """`read_profile_csv` with `line_no`: a record's place, from 1, across the files in name order."""
-    records = read_profile_csv(spark, path)
-    located = records.select(
-        "*", "_metadata.file_name", F.monotonically_increasing_id().alias("place"), F.lit(1).alias("line")
-    )
-    numbered = running_totals_by_slice(located, [], "file_name", ["place"], ["line"])
-    return numbered.select(F.col("line_so_far").alias("line_no"), *records.columns)
+    return number_across_slices(read_profile_csv(spark, path, multi_line=True), F.col("_metadata.file_name"), "line_no")
 
 
 def write_profile_json(profiles: DataFrame, path: str, mode: str = "error") -> None:
