@@ -1,19 +1,13 @@
 """A feed-forward network with sigmoid hidden layers and a softmax output, trained by L-BFGS."""
 
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-6
+from meterlens.learners.descent import minimise
 
-_HISTORY = 10
-_STEP_LENGTHS = [0.5**halvings for halvings in range(25)]
-_SUFFICIENT_DECREASE = 1e-4
-_MIN_CURVATURE = 1e-12
 # Training runs in single precision, in which the square of anything larger would overflow.
 _LARGEST_INPUT = 1e15
 
@@ -59,7 +53,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: Sequence[int], seed: int)
                 error = error.dot(network.layers[index][0].T) * below * (1.0 - below)
         return float((np.logaddexp(0.0, odds) - y * odds).sum()) / len(x), gradient.copy()
 
-    return _view(_minimise(cross_entropy, parameters.copy()), shapes)
+    return _view(minimise(cross_entropy, parameters.copy()), shapes)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -70,33 +64,3 @@ def _view(parameters: np.ndarray, shapes: Sequence[tuple[int, int]]) -> Network:
     """A flat array seen as layers, without copying it. The last row of each shape holds the biases."""
     pieces = np.split(parameters, np.cumsum([rows * columns for rows, columns in shapes]))
     return Network([(layer[:-1], layer[-1]) for layer in map(np.reshape, pieces, shapes)])
-
-
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """L-BFGS with a backtracking line search (Nocedal and Wright, algorithms 7.4 and 3.1)."""
-    loss, gradient = objective(point)
-    history = deque(maxlen=_HISTORY)
-    scale = 1.0
-    for _ in range(MAX_ITERATIONS):
-        direction, shares = -gradient, []
-        for move, change, curvature in reversed(history):
-            shares.append(move.dot(direction) / curvature)
-            direction -= change * shares[-1]
-        direction *= scale
-        for move, change, curvature in history:
-            direction += move * (shares.pop() - change.dot(direction) / curvature)
-        for length in _STEP_LENGTHS:
-            move = direction * length
-            new_loss, new_gradient = objective(point + move)
-            if new_loss <= loss + _SUFFICIENT_DECREASE * gradient.dot(move):
-                break
-        else:
-            break
-        change = new_gradient - gradient
-        if (curvature := move.dot(change)) > _MIN_CURVATURE:
-            history.append((move, change, curvature))
-            scale = curvature / change.dot(change)
-        point, loss, gradient = point + move, new_loss, new_gradient
-        if gradient.dot(gradient) < TOLERANCE**2:
-            break
-    return point

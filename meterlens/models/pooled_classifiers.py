@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
-from meterlens.learners import LARGEST_INPUT, network, trees
+from meterlens.learners import LARGEST_INPUT, descent, trees
 from meterlens.scaling.concurrency import run_side_by_side
 from meterlens.scaling.limits import task_count
 from meterlens.storage import materialize
@@ -79,7 +79,7 @@ def _estimator(model: str, rows: DataFrame, hidden: Sequence[int], seed: int) ->
             return GBTClassifier(maxIter=trees.ENSEMBLE_SIZE, stepSize=trees.BOOSTING_STEP, **tree)
         case "mlp":
             layers = [len(rows.first().vector), *hidden, 2]
-            return MultilayerPerceptronClassifier(layers=layers, maxIter=network.MAX_ITERATIONS, **common)
+            return MultilayerPerceptronClassifier(layers=layers, maxIter=descent.MAX_ITERATIONS, **common)
     raise ValueError(f"Unknown model {model!r}.")
 
 

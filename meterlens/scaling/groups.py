@@ -86,7 +86,7 @@ class Groups:
         schema = StructType([*self.ordinary.select(keys).schema.toNullable(), *columns])
 
         def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for groups in _bundles(batches, keys):
+            for groups in whole_groups(batches, keys):
                 results = [pa.table(result, arrow_columns) for result in in_task(groups)]
                 group_of_row = np.arange(len(groups)).repeat([len(result) for result in results])
                 key_values = pa.concat_tables(group.select(keys).slice(0, 1) for group in groups).take(group_of_row)
@@ -98,7 +98,7 @@ class Groups:
         return Groups(self.keys, self.ordinary.mapInArrow(per_partition, schema), large)
 
 
-def _bundles(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[pa.Table]]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[list[pa.Table]]:
     """Cut a partition into lists of whole groups. The last group of a batch waits, since it may go on in the next."""
     unfinished = []
     for batch in batches:
