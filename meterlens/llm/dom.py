@@ -38,6 +38,7 @@ _FURNITURE_WORDS = frozenset(
 # Classes such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -76,6 +77,9 @@ class _Open:
 
 
 class _Reader(HTMLParser):
+    # As in browsers, `<![` opens a comment. The inherited method raises an error on unknown keywords.
+    parse_marked_section = HTMLParser.parse_bogus_comment
+
     def __init__(self) -> None:
         super().__init__()
         self.stack = [_Open("", _Element("body"))]
@@ -157,8 +161,10 @@ def read_page(html: str) -> tuple[Shape, list[tuple[int, str, int]]]:
     Parts that the markup declares as furniture stay in the shape, as empty `aside` nodes.
     """
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
+    # What the parser still holds back is text, unless the page was cut off inside a tag or comment.
+    if not reader.rawdata.startswith("<"):
+        reader.close()
     while len(reader.stack) > 1:
         reader.pop()
     reader.end_block()
