@@ -49,15 +49,16 @@ def likeness(left: Column, right: Column, threshold: float = 0.0) -> Column:
     Sets whose lengths alone rule the threshold out are not compared. A null fingerprint gives null.
     """
     sizes = signature_count(left), signature_count(right)
+    common = F.array_size(F.array_intersect(signatures(left), signatures(right)))
 
-    def jaccard(common: Column) -> Column:
-        share = common / (sizes[0] + sizes[1] - common)
+    def jaccard(counts: Column) -> Column:
+        share = counts.common / (counts.total - counts.common)
         return F.when(share < threshold, 0.0).otherwise(share)
 
     return (
         F.when(left == right, 1.0)
         .when(F.try_divide(F.least(*sizes), F.greatest(*sizes)) < threshold, 0.0)
-        .otherwise(let(F.array_size(F.array_intersect(signatures(left), signatures(right))), jaccard))
+        .otherwise(let(F.struct(common.alias("common"), sum(sizes).alias("total")), jaccard))
     )
 
 
