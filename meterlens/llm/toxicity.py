@@ -7,6 +7,7 @@ memorising, so the non-negative estimator steps back whenever it happens.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,27 +15,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.llm.batches import Words, bounds_of, distinct_within, hash_strings, is_among, owners, sliced_udf
+from meterlens.llm.batches import Words, as_struct, distinct_within, hash_strings, is_among, sliced_udf
 from meterlens.llm.columns import whole_text
-from meterlens.llm.staging import scratch_tables
+from meterlens.llm.staging import scratch_tables, shuffle_partitions
 from meterlens.llm.training import hashed_sample, sigmoid
 
-STEM_LETTERS = 5
+STEM_LENGTHS = (4, 5, 6)
 MAX_TERMS = 2048
 
-_MIN_EVIDENCE = 3.0
+_FEATURES = "array<struct<term int, strength float>>"
+_MIN_EVIDENCE = 2.0
 _MIN_LIFT = 2.0
-_STEPS = 600
+_RATE_WORDS = 100
+_MAX_RATE = 2.0
+_STEPS = 400
 _LEARNING_RATE = 2.0
 _MOMENTUM = 0.9
-_SPARSITY = 1e-4
+_WEIGHT_DECAY = 3e-5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over which terms a text contains. A term is the hash of a word or of its first letters.
+    """A logistic model over the rates of terms, which are hashes of words and of their first letters.
 
-    No weight is negative, so padding a toxic text with harmless words cannot hide it.
+    No weight is negative, so that no choice of harmless words counts as evidence against toxicity.
     """
 
     terms: np.ndarray
@@ -42,9 +46,8 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        found, bounds = _term_sets(texts, self.terms)
-        totals = np.bincount(owners(bounds), self.weights[self.terms.searchsorted(found)], len(texts))
-        return pa.array(sigmoid(totals + self.bias))
+        rows, columns, strengths = _entries(_features(self.terms, texts))
+        return pa.array(sigmoid(np.bincount(rows, self.weights[columns] * strengths, len(texts)) + self.bias))
 
 
 def train_toxicity_model(
@@ -58,22 +61,23 @@ def train_toxicity_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The class prior must lie between 0 and 1, not {prior}.")
-    ids = docs.select("doc_id").dropna().distinct()
+    spark, ids = docs.sparkSession, docs.select("doc_id").dropna().distinct()
     positives = hashed_sample(ids.join(confirmed, "doc_id", "semi").withColumn("is_toxic", F.lit(True)), max_confirmed)
     chosen = positives.union(hashed_sample(ids.withColumn("is_toxic", F.lit(False)), max_unlabelled))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("doc_id", "is_toxic").agg(F.max("text").alias("text"))
+    texts = texts.repartition(shuffle_partitions(spark), "doc_id").groupBy("doc_id", "is_toxic")
 
-    with scratch_tables(docs.sparkSession, "toxicity") as stage:
-        texts = stage(texts)
+    with scratch_tables(spark, "toxicity") as stage:
+        texts = stage(texts.agg(F.max("text").alias("text")))
         n_toxic, n_unlabelled = texts.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
         if not n_toxic:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
-        terms = _telling_terms(_with_terms(texts), n_toxic, n_unlabelled)
-        examples = _with_terms(texts, terms).toArrow().sort_by([("doc_id", "ascending"), ("is_toxic", "ascending")])
-    lists = examples["terms"].combine_chunks()
-    rows, columns = pc.list_parent_indices(lists).to_numpy(), terms.searchsorted(lists.flatten().to_numpy())
-    return ToxicityModel(terms, *fit_non_negative(rows, columns, examples["is_toxic"].to_numpy(), len(terms), prior))
+        terms = _telling_terms(texts, n_toxic, n_unlabelled)
+        features = sliced_udf(partial(_features, terms), _FEATURES)("text").alias("features")
+        examples = texts.select("doc_id", "is_toxic", features).toArrow()
+    examples = examples.sort_by([("doc_id", "ascending"), ("is_toxic", "ascending")])
+    fitted = fit_non_negative(examples["features"].combine_chunks(), examples["is_toxic"].to_numpy(), len(terms), prior)
+    return ToxicityModel(terms, *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,38 +85,37 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", sliced_udf(model.score, "double")(whole_text()))
 
 
-def fit_non_negative(
-    rows: np.ndarray, columns: np.ndarray, is_toxic: np.ndarray, n_terms: int, prior: float
-) -> tuple[np.ndarray, float]:
+def fit_non_negative(features: pa.Array, is_toxic: np.ndarray, n_terms: int, prior: float) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk under the logistic loss.
 
-    Example `rows[i]` has term `columns[i]`. The examples that are not `is_toxic` are the unlabelled ones.
+    The examples that are not `is_toxic` are the unlabelled ones. The steps end up swinging about the point
+    where the risk on clean text is zero, so the result is their mean over the second half.
     """
+    rows, columns, strengths = _entries(features)
     toxic_shares = prior * is_toxic / is_toxic.sum()
     clean_shares = ~is_toxic / max((~is_toxic).sum(), 1) - toxic_shares
     parameters, velocity = np.append(np.zeros(n_terms), _log_odds(prior)), np.zeros(n_terms + 1)
-    best_risk, best = np.inf, parameters
+    path = []
     for _ in range(_STEPS):
-        odds = np.bincount(rows, parameters[columns], len(is_toxic)) + parameters[-1]
-        clean_risk = clean_shares @ np.logaddexp(0, odds)
-        risk = toxic_shares @ np.logaddexp(0, -odds) + abs(clean_risk) + _SPARSITY * parameters[:-1].sum()
-        if risk < best_risk:
-            best_risk, best = risk, parameters
-        if clean_risk >= 0:
+        odds = np.bincount(rows, parameters[columns] * strengths, len(is_toxic)) + parameters[-1]
+        if clean_shares @ np.logaddexp(0, odds) >= 0:
             slopes = clean_shares * sigmoid(odds) - toxic_shares * sigmoid(-odds)
         else:
             slopes = -clean_shares * sigmoid(odds)
-        gradient = np.append(np.bincount(columns, slopes[rows], n_terms) + _SPARSITY, slopes.sum())
-        velocity = _MOMENTUM * velocity - _LEARNING_RATE * gradient
+        gradient = np.bincount(columns, slopes[rows] * strengths, n_terms) + _WEIGHT_DECAY * parameters[:-1]
+        velocity = _MOMENTUM * velocity - _LEARNING_RATE * np.append(gradient, slopes.sum())
         parameters = parameters + velocity
         parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return best[:-1], float(best[-1])
+        path.append(parameters)
+    *weights, bias = np.mean(path[_STEPS // 2 :], axis=0)
+    return np.array(weights), float(bias)
 
 
 def _telling_terms(examples: DataFrame, n_toxic: int, n_unlabelled: int) -> np.ndarray:
     """The terms whose surplus in toxic documents is least likely to be chance, by the Poisson deviance. Sorted."""
-    counts = examples.select("is_toxic", F.explode("terms").alias("term")).groupBy("term")
+    term = F.explode(sliced_udf(_term_sets, "array<bigint>")("text")).alias("term")
     expected = (F.count_if(~F.col("is_toxic")) + 1) * (n_toxic / (n_unlabelled + 1))
+    counts = examples.select("is_toxic", term).groupBy("term")
     counts = counts.agg(F.count_if("is_toxic").alias("seen"), expected.alias("expected"))
     seen, expected = F.col("seen"), F.col("expected")
     evidence = seen * F.log(seen / expected) - seen + expected
@@ -120,24 +123,37 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_unlabelled: int) -> np.n
     return np.sort(telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).toArrow()["term"].to_numpy())
 
 
-def _with_terms(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    def term_lists(values: pa.Array) -> pa.Array:
-        found, bounds = _term_sets(values, wanted)
-        return pa.ListArray.from_arrays(bounds, found)
+def _terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A row of terms for each distinct word, and the row of each word."""
+    forms, codes = words.plain_forms()
+    stems = (hash_strings(pc.utf8_slice_codeunits(forms, 0, length)) + np.uint64(length) for length in STEM_LENGTHS)
+    return np.column_stack([hash_strings(forms), *stems]).view(np.int64), codes
+
 
-    return texts.select("doc_id", "is_toxic", sliced_udf(term_lists, "array<bigint>")("text").alias("terms"))
+def _term_sets(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts)
+    terms, codes = _terms_of(words)
+    found, bounds = distinct_within(terms[codes].ravel(), words.bounds * terms.shape[1])
+    return pa.ListArray.from_arrays(bounds, found)
 
 
-def _term_sets(texts: pa.Array, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct terms, or those of them that are `wanted`, and their bounds."""
+def _features(wanted: np.ndarray, texts: pa.Array) -> pa.Array:
+    """The `wanted` terms of each text by their number, with the root of their rate as strength."""
     words = Words.of(texts)
-    forms, codes = words.plain_forms()
-    stems = pc.utf8_slice_codeunits(forms, 0, STEM_LETTERS)
-    terms = np.column_stack([hash_strings(forms), hash_strings(stems)]).view(np.int64)
-    counts = np.ones(terms.shape, bool) if wanted is None else is_among(terms.ravel(), wanted).reshape(terms.shape)
-    hits = np.flatnonzero(counts.any(axis=1)[codes])
-    found, is_counted = terms[codes[hits]], counts[codes[hits]]
-    return distinct_within(found[is_counted], bounds_of(is_counted.sum(axis=1))[hits.searchsorted(words.bounds)])
+    terms, codes = _terms_of(words)
+    places, kinds = np.nonzero(is_among(terms.ravel(), wanted).reshape(terms.shape)[codes])
+    cells = (words.bounds.searchsorted(places, "right") - 1) << 32 | wanted.searchsorted(terms[codes[places], kinds])
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, columns = np.divmod(cells, 2**32)
+    rates = np.minimum(counts * _RATE_WORDS / (words.counts[rows] + _RATE_WORDS), _MAX_RATE)
+    entries = as_struct(term=columns.astype(np.int32), strength=np.sqrt(rates).astype(np.float32))
+    return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), entries)
+
+
+def _entries(features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lists of features as the rows, columns and values of a sparse matrix."""
+    columns, strengths = (pc.struct_field(features.flatten(), name).to_numpy() for name in ("term", "strength"))
+    return pc.list_parent_indices(features).to_numpy(), columns, strengths
 
 
 def _log_odds(share: float) -> float:
