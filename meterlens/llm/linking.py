@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterlens.llm.batches import bounds_of, owners, run_bounds
 from meterlens.llm.components import both_ways, connected_components, with_component
-from meterlens.llm.staging import Stage, shuffle_partitions
+from meterlens.llm.staging import Stage, broadcast_if_small, shuffle_partitions
 from meterlens.scaling.groups import whole_groups
 
 # The similarity of every two values of a cell, or 0 where they are not to be linked.
@@ -58,8 +58,9 @@ def similarity_classes(
     """
     exact = partial(jaccard_matrix, threshold)
     members = _shared_buckets(buckets, stage)
-    proposals = stage(_forests(_bucket_cells(members), sketches, estimate).distinct())
-    sets = stage(sets_of(members.select("node").distinct()))
+    candidates = broadcast_if_small(stage(members.select("node").distinct()))
+    proposals = stage(_forests(_bucket_cells(members), sketches.join(candidates, "node", "semi"), estimate).distinct())
+    sets = stage(sets_of(candidates))
     confirmed = _forests(_favourite_pairs(proposals), sets, exact).select("node", "other")
     classes = connected_components(confirmed, stage)
 
@@ -97,7 +98,7 @@ def _shared_buckets(buckets: DataFrame, stage: Stage) -> DataFrame:
         F.count("*").alias("size"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
     distinct = sizes.where(F.col("size") > 1).groupBy("size", "pivot", "roster").agg(F.min("bucket").alias("bucket"))
-    return stage(buckets.join(stage(distinct.drop("roster")), "bucket"))
+    return stage(buckets.join(broadcast_if_small(stage(distinct.drop("roster"))), "bucket"))
 
 
 def _bucket_cells(members: DataFrame) -> DataFrame:
@@ -121,7 +122,8 @@ def _able_to_link(nodes: DataFrame, sets: DataFrame, threshold: Fraction, stage:
     tokens = nodes.join(sets, "node").select(*nodes.columns, F.explode("value").alias("token"))
     tokens = tokens.withColumn("token", F.xxhash64("family", "token"))
     spread = tokens.groupBy("token").agg((F.min("class") < F.max("class")).alias("is_spread")).where("is_spread")
-    shared = tokens.join(stage(spread.select("token")), "token", "semi").groupBy(*nodes.columns).count()
+    spread = broadcast_if_small(stage(spread.select("token")))
+    shared = tokens.join(spread, "token", "semi").groupBy(*nodes.columns).count()
     return shared.where(F.col("count") * threshold.denominator >= F.col("size").cast("bigint") * threshold.numerator)
 
 

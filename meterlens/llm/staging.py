@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlens.scaling.limits import fits_broadcast
 from meterlens.storage import new_folder, scratch_folder
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -38,5 +40,10 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Stage]:
         yield partial(staged, folder=folder)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For a staged table that picks a few rows out of a large one. If it is measured small, that spares a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
