@@ -20,6 +20,11 @@ def squared_length(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value)
 
 
+def length(vector: Column | str) -> Column:
+    """The Euclidean length, without forming squares that could overflow."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+
+
 def squared_distances(point: Column | str, centres: Column | str) -> Column:
     """The squared Euclidean distance from `point` to each list in `centres`."""
     return F.transform(centres, lambda centre: squared_length(F.zip_with(point, centre, operator.sub)))
@@ -32,9 +37,9 @@ def collect_in_order(position: str, value: Column | str, where: Column | None =
     return F.sort_array(F.collect_list(element if where is None else F.when(where, element)))["value"]
 
 
-def list_of_aggregates(aggregate: str, length: int) -> Column:
+def list_of_aggregates(aggregate: str, size: int) -> Column:
     """A list of the SQL `aggregate` with `{i}` set to 0, 1, ... in turn.
 
     Unlike a collected list, these have a state of fixed size, which Spark combines before the shuffle.
     """
-    return F.expr(f"array({', '.join(aggregate.format(i=i) for i in range(length))})")
+    return F.expr(f"array({', '.join(aggregate.format(i=i) for i in range(size))})")

@@ -1,9 +1,6 @@
-"""NumPy fits for small groups of days, called from inside Spark tasks.
+"""The NumPy routines that Spark tasks call to fit a meter's models.
 
-MLlib trains one model per call, and a fleet needs one per meter. These routines let a task fit
-many small models in a row, with MLlib's default settings. They only ever see groups whose size has
-been checked (see `meterlens.scaling.groups`); larger groups are trained across the cluster.
+MLlib trains one model per call, and a fleet needs one per meter. These routines let a task fit many
+small models in a row, with MLlib's default settings. Every meter gets the same routine, whatever its size:
+classifiers learn from a bounded number of rows, and the other fits are written as `passes` over all rows.
 """
-
-# Learners see no value beyond this. The square of one corrupt reading could otherwise overflow and stop a fit.
-LARGEST_INPUT = 1e100

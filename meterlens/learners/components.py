@@ -4,29 +4,52 @@ from typing import NamedTuple
 
 import numpy as np
 
+from meterlens.learners.passes import Fit, Pass, Points, fit_in_task, largest_value, safe_unit
+
 N_COMPONENTS = 10
 
 
 class Components(NamedTuple):
-    """The variance along every principal axis, largest first, and the leading axes as columns."""
+    """The variance along every principal axis, largest first, its share of the total, and the leading axes as columns."""
 
+    n_rows: int
     variances: np.ndarray
+    shares: np.ndarray
     axes: np.ndarray
 
-    @classmethod
-    def of_covariance(cls, covariance: np.ndarray) -> "Components":
-        variances, axes = np.linalg.eigh(covariance)
-        leading = axes[:, ::-1][:, :N_COMPONENTS]
-        # An axis has no natural sign. Making its largest loading positive keeps reruns alike.
-        signs = np.where(leading.max(axis=0) >= -leading.min(axis=0), 1.0, -1.0)
-        return cls(variances[::-1].clip(min=0), leading * signs)
-
     def project(self, x: np.ndarray) -> np.ndarray:
         """Not centred, as in MLlib. Unlike a matrix product, `einsum` gives equal rows exactly equal results."""
         return np.einsum("ij,jk->ik", x, self.axes)
 
 
+def fit() -> Fit[Components]:
+    """The components by the sample covariance of all rows."""
+    unit = safe_unit((yield from largest_value()))
+
+    def moments(origin: np.ndarray | float) -> Pass:
+        def cross_products(points: Points) -> np.ndarray:
+            shifted = np.column_stack([np.ones(len(points.x)), points.x / unit - origin])
+            return shifted.T @ shifted
+
+        return Pass(cross_products)
+
+    # Measuring from the smallest row keeps the sums small, so that subtracting the mean loses no precision.
+    (smallest,) = yield Pass(_smallest_row, keeps_least=True)
+    totals = yield moments(smallest[1:] / unit)
+    n_rows, sums, products = int(totals[0, 0]), totals[0, 1:], totals[1:, 1:]
+    variances, axes = np.linalg.eigh((products - np.outer(sums / n_rows, sums)) / max(n_rows - 1, 1))
+    variances, leading = variances[::-1].clip(min=0), axes[:, ::-1][:, :N_COMPONENTS]
+    # An axis has no natural sign. Making its largest loading positive keeps reruns alike.
+    signs = np.where(leading.max(axis=0) >= -leading.min(axis=0), 1.0, -1.0)
+    with np.errstate(over="ignore", invalid="ignore"):
+        return Components(n_rows, variances * unit * unit, variances / variances.sum(), leading * signs)
+
+
 def project(x: np.ndarray) -> np.ndarray:
     """Rows expressed in their own leading components."""
-    centred = x - x.mean(axis=0)
-    return Components.of_covariance(centred.T @ centred / max(len(x) - 1, 1)).project(x)
+    return fit_in_task(fit(), Points(x)).project(x)
+
+
+def _smallest_row(points: Points) -> np.ndarray:
+    sizes = np.abs(points.x).max(axis=1)
+    return np.append(sizes.min(), points.x[sizes.argmin()])[None]

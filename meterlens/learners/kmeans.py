@@ -1,17 +1,23 @@
-"""Euclidean k-means and its silhouette."""
+"""Euclidean k-means and its silhouette. Every row counts in every step, and row order counts in none."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
+from meterlens.learners.passes import Fit, Pass, Points, largest_value, safe_unit
+
 MAX_K = 7
 MAX_ITERATIONS = 100
-# A sweep counts as converged once fewer than this share of the rows change their cluster.
-SETTLED_SHARE = 0.001
+# A fit has converged when moving its centres to their rows' means would save less than this share of its cost.
+TOLERANCE = 1e-6
 
 _SEEDING_TRIALS = 4
 _ROWS_PER_CHUNK = 512
+# Sums differ in their last digits with the order of their terms, so costs this close count as tied.
+_TIE = 1e-9
 
 
 class Clustering(NamedTuple):
@@ -31,54 +37,77 @@ class Moments(NamedTuple):
     spreads: np.ndarray
 
 
-def sweep(x: np.ndarray, seed: int, max_k: int = MAX_K) -> list[Clustering]:
-    """One clustering for each k from 1 to `max_k`, or to the number of distinct rows if that is lower."""
-    x = x[np.lexsort(x.T)]
-    starts = _spread_out_rows(x, max_k, np.random.default_rng(seed))
-    clusterings = []
-    for k in range(1, len(starts) + 1):
-        centres, _ = lloyd(x, starts[:k], MAX_ITERATIONS, SETTLED_SHARE)
-        distances = squared_distances(x, centres)
-        labels = distances.argmin(axis=1)
-        sizes, costs = np.bincount(labels, None, k), np.bincount(labels, distances.min(axis=1), k)
-        clusterings.append(Clustering(centres, sizes, costs, silhouette(x, labels)))
-    return clusterings
+class _Assignment(NamedTuple):
+    """The outcome of giving every row to its nearest centre. `shifts` lead from the centres to their rows' means."""
 
+    centres: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray
+    shifts: np.ndarray
 
-def best_of(clusterings: Iterable[Clustering]) -> Clustering:
-    """The highest silhouette without an empty cluster. A single cluster scores 0; the first wins ties."""
-    return max((each for each in clusterings if each.sizes.all()), key=lambda each: each.silhouette)
+    def savings(self) -> np.ndarray:
+        return self.sizes * np.einsum("ij,ij->i", self.shifts, self.shifts)
 
+    def moments(self) -> Moments:
+        return Moments(self.sizes, self.centres + self.shifts, (self.costs - self.savings()).clip(min=0) / self.sizes)
 
-def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """From every row to every centre. Working in chunks keeps the differences in the processor's cache."""
-    chunks = (x[start : start + _ROWS_PER_CHUNK, None] - centres for start in range(0, len(x), _ROWS_PER_CHUNK))
-    return np.concatenate([np.einsum("ijk,ijk->ij", offsets, offsets) for offsets in chunks])
 
+def sweep(seed: int, max_k: int = MAX_K) -> Fit[list[Clustering]]:
+    """One clustering for each k from 1 to `max_k`, or to the number of distinct rows if that is lower.
 
-def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return squared_distances(x, centres).argmin(axis=1)
+    A pass advances all of them. None has an empty cluster: a fit stops before a step that would empty one.
+    """
+    unit = safe_unit((yield from largest_value()))
+    starts = yield from _spread_out_rows(max_k, seed, unit)
+    fits = yield from _assign([starts[:k] for k in range(1, len(starts) + 1)], unit)
+    moving = fits
+    for _ in range(MAX_ITERATIONS):
+        if not (moving := [fit for fit in moving if fit.savings().sum() > TOLERANCE * fit.costs.sum()]):
+            break
+        moved = yield from _assign([fit.centres + fit.shifts for fit in moving], unit)
+        moving = [fit for fit in moved if fit.sizes.all()]
+        for fit in moving:
+            fits[len(fit.centres) - 1] = fit
+
+    (totals,) = yield Pass(partial(_silhouette_sums, fits, unit))
+    with np.errstate(over="ignore"):
+        return [
+            Clustering(fit.centres * unit, fit.sizes, fit.costs * unit * unit, float(total / fit.sizes.sum()))
+            for fit, total in zip(fits, totals)
+        ]
+
+
+def best_of(clusterings: Iterable[Clustering]) -> Clustering | None:
+    """The highest silhouette. A single cluster scores 0, and the first wins ties."""
+    return max(clusterings, key=lambda each: each.silhouette, default=None)
 
 
-def lloyd(x: np.ndarray, centres: np.ndarray, iterations: int, settled: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """The moved centres and the last assignment. A centre without rows stays."""
-    labels = np.full(len(x), -1)
+def best_clustering(seed: int, max_k: int = MAX_K) -> Fit[Clustering]:
+    return best_of((yield from sweep(seed, max_k)))
+
+
+def lloyd(centres: np.ndarray, iterations: int) -> Fit[tuple[np.ndarray, np.ndarray]]:
+    """The centres after that many iterations, and the rows that each had in the last. One without rows stays."""
+    unit = safe_unit(max((yield from largest_value()), np.abs(centres).max()))
+    centres, sizes = centres / unit, np.zeros(len(centres), np.int64)
     for _ in range(iterations):
-        previous, labels = labels, nearest(x, centres)
-        if np.count_nonzero(previous != labels) <= settled * len(x):
+        (step,) = yield from _assign([centres], unit)
+        centres, sizes = centres + step.shifts, step.sizes
+        # Rounding keeps the centres from ever standing exactly still.
+        if (np.abs(step.shifts) <= 1e-13 * np.abs(centres)).all():
             break
-        members = labels == np.arange(len(centres))[:, None]
-        sizes = np.bincount(labels, None, len(centres))[:, None]
-        centres = np.where(sizes > 0, members @ x / np.maximum(sizes, 1), centres)
-    return centres, labels
+    return centres * unit, sizes
+
+
+def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From every row to every centre. Working in chunks keeps the differences in the processor's cache."""
+    chunks = (x[start : start + _ROWS_PER_CHUNK, None] - centres for start in range(0, len(x), _ROWS_PER_CHUNK))
+    return np.concatenate([np.einsum("ijk,ijk->ij", offsets, offsets) for offsets in chunks])
 
 
-def silhouette(x: np.ndarray, labels: np.ndarray) -> float:
-    """The mean silhouette by squared distance."""
-    sizes = np.bincount(labels)
-    means = (labels == np.arange(len(sizes))[:, None]) @ x / np.maximum(sizes, 1)[:, None]
-    spreads = np.bincount(labels, ((x - means[labels]) ** 2).sum(axis=1)) / np.maximum(sizes, 1)
-    return silhouette_sum(x, labels, Moments(sizes, means, spreads)) / len(x)
+def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    unit = safe_unit(np.abs(centres).max())
+    return squared_distances(x / unit, centres / unit).argmin(axis=1)
 
 
 def silhouette_sum(x: np.ndarray, labels: np.ndarray, clusters: Moments) -> float:
@@ -97,15 +126,61 @@ def silhouette_sum(x: np.ndarray, labels: np.ndarray, clusters: Moments) -> floa
     return float(((outside - inside)[counts] / np.maximum(inside, outside)[counts]).sum())
 
 
-def _spread_out_rows(x: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+def _silhouette_sums(fits: Sequence[_Assignment], unit: float, points: Points) -> np.ndarray:
+    x = points.x / unit
+    return np.array([[silhouette_sum(x, nearest(x, fit.centres), fit.moments()) for fit in fits]])
+
+
+def _assign(models: Sequence[np.ndarray], unit: float) -> Fit[list[_Assignment]]:
+    centres = np.concatenate(models)
+    parts = [slice(end - len(model), end) for model, end in zip(models, accumulate(map(len, models)))]
+
+    def cluster_totals(points: Points) -> np.ndarray:
+        x, totals = points.x / unit, np.empty((len(centres), centres.shape[1] + 2))
+        distances = squared_distances(x, centres).T
+        for part in parts:
+            labels = distances[part].argmin(axis=0)
+            members = labels == np.arange(part.stop - part.start)[:, None]
+            totals[part, 0], totals[part, 1] = members.sum(axis=1), members @ distances[part].min(axis=0)
+            totals[part, 2:] = members @ (x - centres[part][labels])
+        return totals
+
+    totals = yield Pass(cluster_totals)
+    sizes, costs = totals[:, 0].astype(np.int64), totals[:, 1]
+    shifts = totals[:, 2:] / np.maximum(sizes, 1)[:, None]
+    return [_Assignment(centres[part], sizes[part], costs[part], shifts[part]) for part in parts]
+
+
+def _spread_out_rows(count: int, seed: int, unit: float) -> Fit[np.ndarray]:
     """Up to `count` distinct rows by greedy k-means++; any leading part is a good start too."""
-    chosen = [rng.integers(len(x))]
-    gaps = squared_distances(x, x[chosen])[:, 0]
-    while len(chosen) < count and gaps.any():
-        reach = gaps.cumsum()
-        trials = np.minimum(reach.searchsorted(rng.random(_SEEDING_TRIALS) * reach[-1], side="right"), len(x) - 1)
-        trial_gaps = np.minimum(gaps[:, None], squared_distances(x, x[trials]))
-        best = trial_gaps.sum(axis=0).argmin()
-        chosen.append(trials[best])
-        gaps = trial_gaps[:, best]
-    return x[chosen]
+    chosen = []
+
+    def gaps(x: np.ndarray) -> np.ndarray:
+        return squared_distances(x, np.array(chosen)).min(axis=1) if chosen else np.ones(len(x))
+
+    def race(salts: np.ndarray, points: Points) -> np.ndarray:
+        """Each row waits an exponential time at the rate of its gap, so it is first in proportion to that gap."""
+        x = points.x / unit
+        with np.errstate(divide="ignore"):
+            log_times = np.log(-np.log(_uniform(points.draws, salts))) - np.log(gaps(x))
+        return np.column_stack([log_times.min(axis=1), x[log_times.argmin(axis=1)]])
+
+    def remaining_costs(trials: np.ndarray, points: Points) -> np.ndarray:
+        x = points.x / unit
+        return np.minimum(gaps(x)[:, None], squared_distances(x, trials)).sum(axis=0, keepdims=True)
+
+    for salts in np.random.default_rng(seed).integers(2**64, size=(count, _SEEDING_TRIALS, 1), dtype=np.uint64):
+        winners = yield Pass(partial(race, salts), keeps_least=True)
+        if winners[0, 0] == np.inf:
+            break
+        trials = winners[:, 1:]
+        costs = (yield Pass(partial(remaining_costs, trials))) if chosen else np.zeros(1)
+        chosen.append(trials[(costs <= costs.min() * (1 + _TIE)).argmax()])
+    return np.array(chosen)
+
+
+def _uniform(draws: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """A number strictly between 0 and 1 for each salt and draw. The odd factors are those of SplitMix64."""
+    bits = (draws.view(np.uint64) ^ salts) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    return ((bits >> np.uint64(12)) + 0.5) / 2**52

@@ -7,9 +7,10 @@ from typing import NamedTuple
 import numpy as np
 
 from meterlens.learners.descent import minimise
+from meterlens.learners.passes import safe_unit
 
-# Training runs in single precision, in which the square of anything larger would overflow.
-_LARGEST_INPUT = 1e15
+# Training runs in single precision, in which squares overflow soon after two to this power.
+_SAFE_EXPONENT = 50
 
 
 class Network(NamedTuple):
@@ -27,13 +28,21 @@ class Network(NamedTuple):
         return inputs, logits[:, 1] - logits[:, 0]
 
     def probability(self, x: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.forward(x)[1])
+        return _sigmoid(self.forward(_in_range(x))[1])
+
+    def numbers(self) -> np.ndarray:
+        """All parameters in one list, from which `from_numbers` rebuilds the network."""
+        return np.concatenate([np.vstack(layer).ravel() for layer in self.layers], dtype=float)
+
+    @classmethod
+    def from_numbers(cls, numbers: np.ndarray, n_inputs: int, hidden: Sequence[int]) -> "Network":
+        return _view(numbers, _shapes(n_inputs, hidden))
 
 
 def fit_network(x: np.ndarray, y: np.ndarray, hidden: Sequence[int], seed: int) -> Network:
     """Minimise the cross-entropy from random weights."""
-    x, y = x.clip(-_LARGEST_INPUT, _LARGEST_INPUT).astype(np.float32), y.astype(np.float32)
-    shapes = [(n_in + 1, n_out) for n_in, n_out in pairwise([x.shape[1], *hidden, 2])]
+    x, y = _in_range(x).astype(np.float32), y.astype(np.float32)
+    shapes = _shapes(x.shape[1], hidden)
     rng = np.random.default_rng(seed)
     start = [rng.uniform(-2.4, 2.4, rows * columns) / (rows - 1) ** 0.5 for rows, columns in shapes]
     parameters = np.concatenate(start, dtype=np.float32)
@@ -56,6 +65,15 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: Sequence[int], seed: int)
     return _view(minimise(cross_entropy, parameters.copy()), shapes)
 
 
+def _shapes(n_inputs: int, hidden: Sequence[int]) -> list[tuple[int, int]]:
+    return [(n_in + 1, n_out) for n_in, n_out in pairwise([n_inputs, *hidden, 2])]
+
+
+def _in_range(x: np.ndarray) -> np.ndarray:
+    """Scale down enormous rows. They keep their direction, and so saturate the first layer just as they did."""
+    return x / safe_unit(np.abs(x).max(axis=1, keepdims=True), _SAFE_EXPONENT)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 

@@ -43,6 +43,15 @@ class Trees(NamedTuple):
             np.zeros((n_trees, N_LEAVES)),
         )
 
+    def numbers(self) -> np.ndarray:
+        """All parameters in one list, from which `from_numbers` rebuilds the trees."""
+        return np.hstack(self).ravel()
+
+    @classmethod
+    def from_numbers(cls, numbers: np.ndarray) -> "Trees":
+        feature, threshold, leaf = np.hsplit(numbers.reshape(-1, 2 * N_SPLITS + N_LEAVES), [N_SPLITS, 2 * N_SPLITS])
+        return cls(feature.astype(np.int32), threshold, leaf)
+
     def output(self, x: np.ndarray) -> np.ndarray:
         tree, row = np.arange(len(self.leaf)), np.arange(len(x))[:, None]
         node = np.zeros((len(x), len(tree)), dtype=np.intp)

@@ -2,5 +2,5 @@
 
 `clustering`, `detectors`, `forests` and `experiments` fit one model per meter, or per cluster of a
 meter, for all meters in one plan. The `pooled_*` modules fit one model to all rows they are given,
-across the cluster. They serve both the whole fleet and any meter that is too large for a task.
+across the cluster.
 """

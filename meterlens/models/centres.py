@@ -10,9 +10,10 @@ from meterlens.functions.numbers import has_finite_values
 from meterlens.functions.profile import N_FEATURES
 from meterlens.functions.projection import computed_once
 from meterlens.learners import kmeans
-from meterlens.models import pooled_kmeans
-from meterlens.scaling.arrays import Columns, as_matrix, small_table
-from meterlens.scaling.groups import Groups
+from meterlens.learners.passes import Points, fit_in_task
+from meterlens.scaling.arrays import Columns, as_matrix
+from meterlens.scaling.fits import as_table, fit_groups
+from meterlens.scaling.groups import GROUP, Groups
 from meterlens.scaling.joins import join_lookup
 from meterlens.storage import materialize
 
@@ -83,19 +84,23 @@ def refit(days: DataFrame, models: DataFrame, iterations: int = REFIT_ITERATIONS
     # A model travels with its meter's days as one more row, instead of being joined to each of them.
     rows = days.select("meter_id", "features").unionByName(_usable(models), allowMissingColumns=True)
 
+    def as_row(centres: np.ndarray, sizes: np.ndarray | None = None) -> Columns:
+        return {"centres": [centres.tolist()], "n_per_k": [[0] * len(centres) if sizes is None else sizes.tolist()]}
+
     def in_task(meter: pa.Table) -> Columns:
-        saved, points = meter["centres"].drop_null().to_pylist(), meter["features"].drop_null()
-        if not saved or not len(points):
-            return {"centres": saved, "n_per_k": [[0] * len(centres) for centres in saved]}
-        centres, labels = kmeans.lloyd(as_matrix(points), np.array(saved[0]), iterations)
-        return {"centres": [centres.tolist()], "n_per_k": [np.bincount(labels, minlength=len(centres))]}
-
-    def across_cluster(meter: DataFrame) -> DataFrame:
-        saved = meter.dropna(subset=["centres"]).select("centres").take(1)
-        points = meter.dropna(subset=["features"])
-        fits = [pooled_kmeans.lloyd(points, np.array(centres), iterations) for (centres,) in saved]
-        values = {"centres": [centres.tolist() for centres, _ in fits], "n_per_k": [sizes for _, sizes in fits]}
-        return small_table(meter.sparkSession, values, _REFIT_COLUMNS)
+        saved, points = np.array(meter["centres"].drop_null().to_pylist()), meter["features"].drop_null()
+        if not len(saved):
+            return {"centres": [], "n_per_k": []}
+        if not len(points):
+            return as_row(saved[0])
+        return as_row(*fit_in_task(kmeans.lloyd(saved[0], iterations), Points(as_matrix(points))))
+
+    def across_cluster(meters: DataFrame) -> DataFrame:
+        saved = {meter: np.array(centres) for meter, centres in meters.select(GROUP, "centres").dropna().collect()}
+        points = meters.where(F.col(GROUP).isin(list(saved)) & F.col("features").isNotNull())
+        fits = fit_groups(points, lambda meter: kmeans.lloyd(saved[meter], iterations))
+        results = {meter: as_row(*fits.get(meter, [centres])) for meter, centres in saved.items()}
+        return as_table(meters.sparkSession, results, _REFIT_COLUMNS)
 
     refitted = Groups.of(rows, ["meter_id"]).apply(in_task, across_cluster, _REFIT_COLUMNS)
     return refitted.unionByName(models.where(~is_usable()).select("meter_id", "centres"), allowMissingColumns=True)

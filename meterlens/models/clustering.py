@@ -4,6 +4,8 @@ A meter's *best model* is the k from 2 to `max_k` with the highest silhouette, t
 If no silhouette is positive, it is a single cluster with silhouette 0.
 """
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,9 +15,11 @@ from pyspark.sql.types import StructType
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.learners import components, kmeans
 from meterlens.learners.kmeans import MAX_K, Clustering
-from meterlens.models import pooled_kmeans, pooled_pca
-from meterlens.scaling.arrays import Columns, as_matrix, small_table
-from meterlens.scaling.groups import Groups
+from meterlens.learners.passes import Points, fit_in_task
+from meterlens.models import pooled_pca
+from meterlens.scaling.arrays import Columns, small_table
+from meterlens.scaling.fits import applied, as_table, fit_groups, fit_pooled, points_of, with_draws
+from meterlens.scaling.groups import GROUP, Groups
 
 _MODEL_COLUMNS = (
     "k int, n_days bigint, centres array<array<double>>, n_per_k array<bigint>, cost_per_k array<double>, "
@@ -32,27 +36,33 @@ def sweep_meters(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -
     """One row per meter and k from 2 to `max_k`, as far as the meter has distinct days."""
 
     def in_task(meter: pa.Table) -> Columns:
-        return _as_columns(kmeans.sweep(as_matrix(meter["features"]), seed, max_k)[1:])
+        return _as_columns(fit_in_task(kmeans.sweep(seed, max_k), points_of(_in_order(meter)))[1:])
+
+    def across_cluster(rows: DataFrame) -> DataFrame:
+        swept = fit_groups(rows, lambda _: kmeans.sweep(seed, max_k))
+        return as_table(rows.sparkSession, {meter: _as_columns(swept[meter][1:]) for meter in swept}, _MODEL_COLUMNS)
 
-    return meters.select("features").apply(in_task, lambda meter: sweep_fleet(meter, seed, max_k), _MODEL_COLUMNS)
+    return meters.transform(with_draws).select("features", "draw").apply(in_task, across_cluster, _MODEL_COLUMNS)
 
 
 def best_models(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
     """One row per meter with its best model."""
 
     def in_task(meter: pa.Table) -> Columns:
-        return _as_columns([kmeans.best_of(kmeans.sweep(as_matrix(meter["features"]), seed, max_k))])
+        return _as_columns([fit_in_task(kmeans.best_clustering(seed, max_k), points_of(_in_order(meter)))])
 
-    def across_cluster(meter: DataFrame) -> DataFrame:
-        best = pooled_kmeans.best_model(meter, seed, max_k)
-        return small_table(meter.sparkSession, _as_columns([best]), _MODEL_COLUMNS)
+    def across_cluster(rows: DataFrame) -> DataFrame:
+        best = fit_groups(rows, lambda _: kmeans.best_clustering(seed, max_k))
+        return as_table(rows.sparkSession, {meter: _as_columns([best[meter]]) for meter in best}, _MODEL_COLUMNS)
 
-    return meters.select("features").apply(in_task, across_cluster, _MODEL_COLUMNS).drop("is_best")
+    points = meters.transform(with_draws).select("features", "draw")
+    return points.apply(in_task, across_cluster, _MODEL_COLUMNS).drop("is_best")
 
 
 def sweep_fleet(days: DataFrame, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
     """Like `sweep_meters`, with all meters' days clustered together."""
-    return small_table(days.sparkSession, _as_columns(pooled_kmeans.sweep(days, seed, max_k)[1:]), _MODEL_COLUMNS)
+    swept = fit_pooled(days, kmeans.sweep(seed, max_k)) or []
+    return small_table(days.sparkSession, _as_columns(swept[1:]), _MODEL_COLUMNS)
 
 
 def label_days(
@@ -72,31 +82,23 @@ def label_days(
     kept = meters.ordinary.drop(*meters.keys).schema
 
     def in_task(meter: pa.Table) -> Columns:
-        meter = meter.take(np.lexsort(as_matrix(meter["features"]).T))
-        points = as_matrix(meter["features"])
+        meter = _in_order(meter)
+        points, draws = points_of(meter)
         points = components.project(points) if on_components else points
-        known = points[meter[learn_from].to_numpy()] if learn_from else points
-        values = [pa.nulls(len(points))] * len(labels)
-        if len(known):
-            best = kmeans.best_of(kmeans.sweep(known, seed, max_k))
-            k, silhouette = np.full(len(points), len(best.centres)), np.full(len(points), best.silhouette)
-            values = k, silhouette, kmeans.nearest(points, best.centres)
-        return {name: meter[name] for name in kept.names} | dict(zip(labels.names, values))
-
-    def across_cluster(meter: DataFrame) -> DataFrame:
-        point = pooled_pca.projection(pooled_pca.fit(meter)) if on_components else F.col("features")
-        known = meter.where(F.col(learn_from)) if learn_from else meter
-        best = pooled_kmeans.best_model(known.withColumn("features", point), seed, max_k)
-        if best is None:
-            return meter.withColumns(dict.fromkeys(labels.names, F.lit(None)))
-
-        def nearest(points: pa.Array) -> pa.Array:
-            return pa.array(kmeans.nearest(as_matrix(points), best.centres))
+        is_known = meter[learn_from].to_numpy() if learn_from else np.ones(len(points), bool)
+        known = Points(points[is_known], draws[is_known])
+        best = fit_in_task(kmeans.best_clustering(seed, max_k), known) if is_known.any() else None
+        return {name: meter[name] for name in kept.names} | dict(zip(labels.names, _labels(best, points).flatten()))
 
-        values = F.lit(len(best.centres)), F.lit(best.silhouette), F.arrow_udf(nearest, "bigint")(point)
-        return meter.withColumns(dict(zip(labels.names, values)))
+    def across_cluster(rows: DataFrame) -> DataFrame:
+        points = rows.withColumn("original", F.col("features"))
+        if on_components:
+            points = points.withColumn("features", pooled_pca.own_projection(rows))
+        known = points.where(F.col(learn_from)) if learn_from else points
+        found = applied(fit_groups(known, lambda _: kmeans.best_clustering(seed, max_k)), _labels, _LABEL_COLUMNS)
+        return points.withColumns({"features": F.col("original")} | {name: found[name] for name in labels.names})
 
-    return meters.subdivide(in_task, across_cluster, StructType([*kept, *labels]), labels.names)
+    return meters.transform(with_draws).subdivide(in_task, across_cluster, StructType([*kept, *labels]), labels.names)
 
 
 def label_mix(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> DataFrame:
@@ -112,20 +114,39 @@ def label_mix(meters: Groups, seed: int = DEFAULT_SEED, max_k: int = MAX_K) -> D
         }
 
     def in_task(meter: pa.Table) -> Columns:
-        points, is_tampered = as_matrix(meter["features"]), meter["true_label"].to_numpy() == 1
-        best = kmeans.best_of(kmeans.sweep(points, seed, max_k))
-        return as_row(best, np.bincount(kmeans.nearest(points, best.centres)[is_tampered], None, len(best.centres)))
+        meter = _in_order(meter)
+        points, is_tampered = points_of(meter), meter["true_label"].to_numpy() == 1
+        best = fit_in_task(kmeans.best_clustering(seed, max_k), points)
+        return as_row(best, np.bincount(kmeans.nearest(points.x, best.centres)[is_tampered], None, len(best.centres)))
+
+    def across_cluster(rows: DataFrame) -> DataFrame:
+        models = fit_groups(rows, lambda _: kmeans.best_clustering(seed, max_k))
+        labelled = rows.where("true_label = 1").withColumn("label", applied(models, _labels, _LABEL_COLUMNS))
+        tampered = defaultdict(lambda: np.zeros(max_k, np.int64))
+        for meter, cluster_no, count in labelled.groupBy(GROUP, "label.cluster_no").count().collect():
+            tampered[meter][cluster_no] = count
+        results = {meter: as_row(best, tampered[meter][: len(best.centres)]) for meter, best in models.items()}
+        return as_table(rows.sparkSession, results, _MIX_COLUMNS)
+
+    points = meters.transform(with_draws).select("features", "draw", "true_label")
+    return points.apply(in_task, across_cluster, _MIX_COLUMNS)
+
+
+def _in_order(meter: pa.Table) -> pa.Table:
+    """A shuffle delivers rows in any order. Sorted, they give the same sums to the last digit."""
+    return meter.sort_by("draw")
 
-    def across_cluster(meter: DataFrame) -> DataFrame:
-        best = pooled_kmeans.best_model(meter, seed, max_k)
-        (tampered,) = pooled_kmeans.assign(meter.where("true_label = 1"), [best.centres])
-        return small_table(meter.sparkSession, as_row(best, tampered.clusters.sizes), _MIX_COLUMNS)
 
-    return meters.select("features", "true_label").apply(in_task, across_cluster, _MIX_COLUMNS)
+def _labels(best: Clustering | None, points: np.ndarray) -> pa.Array:
+    kind = pa.struct({"k": pa.int32(), "silhouette": pa.float64(), "cluster_no": pa.int32()})
+    if best is None:
+        return pa.nulls(len(points), kind)
+    choices = pa.array([(len(best.centres), best.silhouette, number) for number in range(len(best.centres))], kind)
+    return choices.take(kmeans.nearest(points, best.centres))
 
 
 def _as_columns(clusterings: list[Clustering]) -> dict[str, list]:
-    best = max(clusterings, key=lambda each: each.silhouette, default=None)
+    best = kmeans.best_of(clusterings)
     return {
         "k": [len(each.centres) for each in clusterings],
         "n_days": [int(each.sizes.sum()) for each in clusterings],

@@ -3,34 +3,37 @@
 A group's samples have `sample_id`, `features`, `true_label` and `is_train`. Detectors learn from its
 training rows and score its test rows. A score is the estimated probability of tampering. It is null
 for a group without training rows, and the class itself for a group that trained on only one.
+
+Every group gets the same learners. An ordinary group is scored where it is trained; the models of an
+oversized group are sent to the tasks that hold its test rows.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from meterlens.functions.draws import DEFAULT_SEED
-from meterlens.functions.profile import HOURS
-from meterlens.learners import components, curves, network, trees
-from meterlens.models import pooled_classifiers, pooled_pca
+from meterlens.learners import curves, network, trees
+from meterlens.models import pooled_pca
+from meterlens.models.training import Samples, sample_columns, train_oversized
 from meterlens.operators.quality import ALARM_THRESHOLD, measure_pooled
-from meterlens.scaling.arrays import Columns, as_matrix
-from meterlens.scaling.concurrency import run_side_by_side
-from meterlens.scaling.groups import Groups
+from meterlens.scaling.arrays import Columns
+from meterlens.scaling.groups import GROUP, Groups
+from meterlens.scaling.joins import salt_hot_keys
+from meterlens.scaling.limits import MAX_TRAINING_ROWS, setting
 from meterlens.schemas import TREE_MODELS
 from meterlens.storage import materialize
 
 MODELS = (*TREE_MODELS, "mlp")
 FEATURE_SETS = ("hours_stats", "hours", "pca")
 
-_SAMPLE_COLUMNS = ("sample_id", "features", "true_label", "is_train")
 _SCORE_COLUMNS = "feature_set string, model string, n_train bigint, sample_id bigint, true_label int, score double"
 _MEASURE_COLUMNS = (
     "n_days bigint, n_train bigint, n_test bigint, feature_set string, model string, "
@@ -64,41 +67,32 @@ CLUSTER_NETWORK = Detector("mlp", hidden=(50, 10))
 
 def fit_and_score(samples: Groups, detectors: Sequence[Detector], seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per test row and detector, with its `score` and the group's number of training rows."""
+    max_rows = setting(samples.ordinary.sparkSession, MAX_TRAINING_ROWS)
 
     def in_task(groups: list[pa.Table]) -> Iterator[Columns]:
-        for group, scores in _score_in_task(groups, detectors, seed):
-            is_test = ~group.is_train
-            detector_of_row = np.arange(len(detectors)).repeat(is_test.sum())
-            yield {
-                "feature_set": pa.array([each.feature_set for each in detectors]).take(detector_of_row),
-                "model": pa.array([each.model for each in detectors]).take(detector_of_row),
-                "n_train": np.full(len(detector_of_row), group.is_train.sum()),
-                "sample_id": np.tile(group.ids[is_test], len(detectors)),
-                "true_label": np.tile(group.labels[is_test], len(detectors)),
-                "score": pa.array(np.concatenate(scores), from_pandas=True),
-            }
+        for group, scores in _score_in_task(groups, detectors, seed, max_rows):
+            yield _score_rows(group, detectors, scores)
 
-    def across_cluster(group: DataFrame) -> DataFrame:
-        n_train = group.where("is_train").count()
-        return _score_across_cluster(group, detectors, seed).withColumn("n_train", F.lit(n_train))
-
-    return samples.select(*_SAMPLE_COLUMNS).apply_to_bundles(in_task, across_cluster, _SCORE_COLUMNS)
+    return sample_columns(samples, seed).apply_to_bundles(
+        in_task, lambda groups: _score_across_cluster(groups, detectors, seed, max_rows), _SCORE_COLUMNS
+    )
 
 
 def fit_and_measure(samples: Groups, detectors: Sequence[Detector], seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per group and detector with its test `accuracy`, `auroc` and `auprc`, null where undefined.
 
-    `n_days` counts the group's honest samples; `n_train` and `n_test` count all. A group is measured
-    where it is scored, so its scores are never shuffled.
+    `n_days` counts the group's honest samples; `n_train` and `n_test` count all. An ordinary group is
+    measured where it is scored, so its scores are never shuffled.
     """
+    max_rows = setting(samples.ordinary.sparkSession, MAX_TRAINING_ROWS)
 
     def in_task(groups: list[pa.Table]) -> Iterator[Columns]:
-        for group, scores in _score_in_task(groups, detectors, seed):
-            test_labels = group.labels[~group.is_train]
+        for group, scores in _score_in_task(groups, detectors, seed, max_rows):
+            test_labels = group.labels[group.is_test]
             accuracy, auroc, auprc = zip(*(_measures(test_labels, each) for each in scores))
             yield {
                 "n_days": [np.count_nonzero(group.labels == 0)] * len(detectors),
-                "n_train": [np.count_nonzero(group.is_train)] * len(detectors),
+                "n_train": [group.n_train] * len(detectors),
                 "n_test": [len(test_labels)] * len(detectors),
                 "feature_set": [each.feature_set for each in detectors],
                 "model": [each.model for each in detectors],
@@ -107,69 +101,106 @@ def fit_and_measure(samples: Groups, detectors: Sequence[Detector], seed: int =
                 "auprc": auprc,
             }
 
-    def across_cluster(group: DataFrame) -> DataFrame:
+    def across_cluster(groups: DataFrame) -> DataFrame:
         key = ["feature_set", "model"]
-        measured = measure_pooled(materialize(_score_across_cluster(group, detectors, seed)), key)
-        counts = group.agg(
+        measured = measure_pooled(materialize(_score_across_cluster(groups, detectors, seed, max_rows)), [GROUP, *key])
+        counts = groups.groupBy(GROUP).agg(
             F.count_if(F.col("true_label") == 0).alias("n_days"),
             F.count_if("is_train").alias("n_train"),
             F.count_if(~F.col("is_train")).alias("n_test"),
         )
         names = (F.struct(*(F.lit(getattr(each, name)).alias(name) for name in key)) for each in detectors)
-        return counts.select("*", F.inline(F.array(*names))).join(measured, key, "left")
-
-    return samples.select(*_SAMPLE_COLUMNS).apply_to_bundles(in_task, across_cluster, _MEASURE_COLUMNS)
-
+        return counts.select("*", F.inline(F.array(*names))).join(measured, [GROUP, *key], "left")
 
-def in_sample_order(group: pa.Table) -> pa.Table:
-    """A shuffle delivers rows in any order. Sorting them makes a fit repeatable."""
-    return group.sort_by([("sample_id", "ascending"), ("true_label", "ascending")])
+    return sample_columns(samples, seed).apply_to_bundles(in_task, across_cluster, _MEASURE_COLUMNS)
 
 
-class _Group(NamedTuple):
-    """The samples of one ordinary group."""
+class _Constant(NamedTuple):
+    """The model of a group with one training class, or with none, for which the score is NaN."""
 
-    ids: np.ndarray
-    features: np.ndarray
-    labels: np.ndarray
-    is_train: np.ndarray
+    score: float
 
-    @classmethod
-    def of(cls, samples: pa.Table) -> "_Group":
-        ids, features, labels, is_train = in_sample_order(samples.select(_SAMPLE_COLUMNS)).columns
-        return cls(ids.to_numpy(), as_matrix(features), labels.to_numpy(), is_train.to_numpy())
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        return np.full(len(x), self.score, dtype=float)
 
-    def needs_model(self) -> bool:
-        return not self.is_train.all() and len(np.unique(self.labels[self.is_train])) == 2
+    def numbers(self) -> np.ndarray:
+        return np.array(self, dtype=float)
 
-    def scores_without_model(self) -> np.ndarray:
-        only_class = self.labels[self.is_train][0] if self.is_train.any() else np.nan
-        return np.full(np.count_nonzero(~self.is_train), only_class, dtype=float)
 
-    def with_feature_set(self, name: str) -> "_Group":
-        if name == "pca":
-            return self._replace(features=components.project(self.features))
-        return self._replace(features=self.features[:, :HOURS]) if name == "hours" else self
+type _Model = _Constant | trees.Trees | network.Network
 
 
 def _score_in_task(
-    tables: Sequence[pa.Table], detectors: Sequence[Detector], seed: int
-) -> Iterator[tuple[_Group, Sequence[np.ndarray]]]:
+    tables: Sequence[pa.Table], detectors: Sequence[Detector], seed: int, max_rows: int
+) -> Iterator[tuple[Samples, Sequence[np.ndarray]]]:
     """Each group with the test scores of every detector. NaN stands for no score."""
-    groups = [_Group.of(table) for table in tables]
+    groups = [Samples.of(table, max_rows) for table in tables]
 
     def scores(detector: Detector) -> list[np.ndarray]:
-        learnable = [group.with_feature_set(detector.feature_set) for group in groups if group.needs_model()]
-        models = _fit_in_task(learnable, detector, seed) if learnable else []
-        learned = (model.probability(group.features[~group.is_train]) for group, model in zip(learnable, models))
-        return [next(learned) if group.needs_model() else group.scores_without_model() for group in groups]
+        tested = [group.with_feature_set(detector.feature_set) for group in groups if group.is_test.any()]
+        models = _fit(tested, detector, seed)
+        found = (model.probability(group.features[group.is_test]) for group, model in zip(tested, models))
+        return [next(found) if group.is_test.any() else np.empty(0) for group in groups]
 
     return zip(groups, zip(*map(scores, detectors)))
 
 
-def _fit_in_task(groups: Sequence[_Group], detector: Detector, seed: int) -> Iterable[trees.Trees | network.Network]:
-    xs = [group.features[group.is_train] for group in groups]
-    ys = [group.labels[group.is_train].astype(float) for group in groups]
+def _score_across_cluster(samples: DataFrame, detectors: Sequence[Detector], seed: int, max_rows: int) -> DataFrame:
+    schema = StructType.fromDDL(f"{GROUP} string, {_SCORE_COLUMNS}")
+    if any(detector.feature_set == "pca" for detector in detectors):
+        samples = samples.withColumn("projection", pooled_pca.own_projection(samples))
+
+    def fit(tables: list[pa.Table]) -> Iterator[Columns]:
+        for table in tables:
+            group = Samples.of(table, max_rows)
+            models = (_fit([group.with_feature_set(each.feature_set)], each, seed)[0] for each in detectors)
+            yield {"n_train": [group.n_train], "models": [[model.numbers() for model in models]]}
+
+    def score(piece: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not len(piece):
+            return to_arrow_schema(schema).empty_table()
+        (stored,) = fitted.to_pylist() or [{"n_train": 0, "models": [[np.nan]] * len(detectors)}]
+        group, scores = Samples.of(piece, max_rows)._replace(n_train=stored["n_train"]), []
+        for detector, numbers in zip(detectors, stored["models"]):
+            x = group.with_feature_set(detector.feature_set).features
+            scores.append(_from_numbers(np.array(numbers), detector, x.shape[1]).probability(x))
+        rows = _score_rows(group, detectors, scores)
+        return pa.table({GROUP: pa.repeat(piece[GROUP][0], len(rows["score"])), **rows}, to_arrow_schema(schema))
+
+    models = materialize(train_oversized(samples, fit, "n_train bigint, models array<array<double>>"))
+    tests, models, keys = salt_hot_keys(samples.where("NOT is_train"), models, [GROUP])
+    return tests.groupBy(keys).cogroup(models.groupBy(keys)).applyInArrow(score, schema)
+
+
+def _score_rows(group: Samples, detectors: Sequence[Detector], scores: Sequence[np.ndarray]) -> Columns:
+    detector_of_row = np.arange(len(detectors)).repeat(group.is_test.sum())
+    return {
+        "feature_set": pa.array([each.feature_set for each in detectors]).take(detector_of_row),
+        "model": pa.array([each.model for each in detectors]).take(detector_of_row),
+        "n_train": np.full(len(detector_of_row), group.n_train),
+        "sample_id": np.tile(group.rows["sample_id"].to_numpy()[group.is_test], len(detectors)),
+        "true_label": np.tile(group.labels[group.is_test], len(detectors)),
+        "score": pa.array(np.concatenate(scores), from_pandas=True),
+    }
+
+
+def _from_numbers(numbers: np.ndarray, detector: Detector, n_inputs: int) -> _Model:
+    if len(numbers) == 1:
+        return _Constant(*numbers)
+    if detector.model == "mlp":
+        return network.Network.from_numbers(numbers, n_inputs, detector.hidden)
+    return (trees.BoostedTrees if detector.model == "gbt" else trees.Trees).from_numbers(numbers)
+
+
+def _fit(groups: Sequence[Samples], detector: Detector, seed: int) -> list[_Model]:
+    classes = [set(group.labels[group.is_learned].tolist()) for group in groups]
+    learnable = [group for group, seen in zip(groups, classes) if len(seen) == 2]
+    learned = iter(_learn(learnable, detector, seed) if learnable else ())
+    return [next(learned) if len(seen) == 2 else _Constant(min(seen, default=np.nan)) for seen in classes]
+
+
+def _learn(groups: Sequence[Samples], detector: Detector, seed: int) -> Iterable[_Model]:
+    xs, ys = zip(*(group.training_set() for group in groups))
     match detector.model:
         case "dtc":
             return trees.fit_decision_trees(xs, ys)
@@ -185,28 +216,3 @@ def _measures(labels: np.ndarray, scores: np.ndarray) -> tuple[float | None, flo
     if np.isnan(scores).all():
         return None, None, None
     return np.mean((scores > ALARM_THRESHOLD) == labels), *curves.areas(labels, scores)
-
-
-def _score_across_cluster(group: DataFrame, detectors: Sequence[Detector], seed: int) -> DataFrame:
-    """Detectors that differ only in their model are trained from the same prepared rows."""
-    models_by_input = defaultdict(list)
-    for detector in detectors:
-        models_by_input[detector.feature_set, detector.hidden].append(detector.model)
-
-    def scores(shared: tuple[str, tuple[int, ...]]) -> list[DataFrame]:
-        (feature_set, hidden), names = shared, models_by_input[shared]
-        rows = _with_feature_set(group, feature_set).withColumn("feature_set", F.lit(feature_set))
-        models = pooled_classifiers.fit_classifiers(rows.where("is_train"), names, hidden, seed)
-        return [
-            pooled_classifiers.score(model, rows.where("NOT is_train")).withColumn("model", F.lit(name))
-            for name, model in zip(names, models)
-        ]
-
-    parts = (part for each in run_side_by_side(group.sparkSession, scores, list(models_by_input)) for part in each)
-    return reduce(lambda upper, lower: upper.unionByName(lower), parts).drop("features")
-
-
-def _with_feature_set(group: DataFrame, name: str) -> DataFrame:
-    if name == "pca":
-        return group.withColumn("features", pooled_pca.projection(pooled_pca.fit(group)))
-    return group.withColumn("features", F.slice("features", 1, HOURS)) if name == "hours" else group

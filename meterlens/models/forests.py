@@ -1,23 +1,24 @@
 """One random forest per meter as a table row, so that detectors can be stored and used later.
 
-A row holds the flattened arrays of `learners.trees.Trees`, whichever way the forest was trained.
+A row holds the flattened arrays of `learners.trees.Trees`.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.learners import trees
 from meterlens.learners.trees import Trees
-from meterlens.models.detectors import in_sample_order
-from meterlens.models.pooled_classifiers import fit_classifier
+from meterlens.models.training import Samples, sample_columns, train_oversized
 from meterlens.operators.samples import balanced_samples
-from meterlens.scaling.arrays import Columns, as_matrix, small_table
+from meterlens.scaling.arrays import Columns, as_matrix
 from meterlens.scaling.groups import Groups
 from meterlens.scaling.joins import salt_hot_keys
-from meterlens.storage import scratch_folder
+from meterlens.scaling.limits import MAX_TRAINING_ROWS, setting
 
 _FOREST_COLUMNS = "n_history bigint, feature array<int>, threshold array<double>, leaf array<double>"
 _SCORE_COLUMNS = "n_history bigint, score double"
@@ -25,22 +26,18 @@ _SCORE_COLUMNS = "n_history bigint, score double"
 
 def fit_forests(history: Groups, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train each meter's forest to tell its valid days, `n_history` of them, from tampered copies."""
+    max_rows = setting(history.ordinary.sparkSession, MAX_TRAINING_ROWS)
 
-    def as_row(forest: Trees, n_samples: int) -> Columns:
-        return {"n_history": [n_samples // 2], **{name: [part.ravel()] for name, part in forest._asdict().items()}}
-
-    def in_task(meter: pa.Table) -> Columns:
-        meter = in_sample_order(meter)
-        labels = meter["true_label"].to_numpy().astype(float)
-        return as_row(trees.fit_random_forest(as_matrix(meter["features"]), labels, seed), len(meter))
-
-    def across_cluster(meter: DataFrame) -> DataFrame:
-        spark = meter.sparkSession
-        forest = as_trees(spark, fit_classifier(meter, "rfc", seed=seed).stages[0])
-        return small_table(spark, as_row(forest, meter.count()), _FOREST_COLUMNS)
+    def fit(meters: list[pa.Table]) -> Iterator[Columns]:
+        for meter in meters:
+            samples = Samples.of(meter, max_rows)
+            forest = trees.fit_random_forest(*samples.training_set(), seed)
+            yield {"n_history": [samples.n_train // 2], **{name: [part.ravel()] for name, part in forest._asdict().items()}}
 
-    samples = history.transform(lambda days: balanced_samples(days, seed)).select("sample_id", "features", "true_label")
-    return samples.apply(in_task, across_cluster, _FOREST_COLUMNS)
+    samples = history.transform(lambda days: balanced_samples(days, seed).withColumn("is_train", F.lit(True)))
+    return sample_columns(samples, seed).apply_to_bundles(
+        fit, lambda rows: train_oversized(rows, fit, _FOREST_COLUMNS), _FOREST_COLUMNS
+    )
 
 
 def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
@@ -62,25 +59,3 @@ def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
     days, forests, keys = salt_hot_keys(days, forests, ["meter_id"])
     pairs = days.groupBy(keys).cogroup(forests.groupBy(keys))
     return pairs.applyInArrow(score, StructType([*kept, *StructType.fromDDL(_SCORE_COLUMNS)]))
-
-
-def as_trees(spark: SparkSession, model: RandomForestClassificationModel) -> Trees:
-    """An MLlib forest as arrays. Python can only reach its nodes through the table that it saves."""
-    with scratch_folder(spark, "forest") as path:
-        model.save(path)
-        nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{path}/data").collect()}
-    forest = Trees.unsplit(trees.ENSEMBLE_SIZE)
-    pending = [(tree, 0, 0) for tree in range(trees.ENSEMBLE_SIZE)]
-    while pending:
-        tree, node_id, position = pending.pop()
-        node = nodes[tree, node_id]
-        if position >= trees.N_SPLITS:
-            tampered_share = node.impurityStats[1] / (sum(node.impurityStats) or 1)
-            forest.leaf[tree, position - trees.N_SPLITS] = tampered_share / trees.ENSEMBLE_SIZE
-        elif node.leftChild < 0:
-            pending.append((tree, node_id, 2 * position + 1))
-        else:
-            forest.feature[tree, position] = node.split.featureIndex
-            forest.threshold[tree, position] = node.split.leftCategoriesOrThreshold[0]
-            pending += [(tree, node.leftChild, 2 * position + 1), (tree, node.rightChild, 2 * position + 2)]
-    return forest

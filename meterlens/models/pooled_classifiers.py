@@ -11,12 +11,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
-from meterlens.learners import LARGEST_INPUT, descent, trees
-from meterlens.scaling.concurrency import run_side_by_side
+from meterlens.learners import descent, trees
 from meterlens.scaling.limits import task_count
 from meterlens.storage import materialize
 
@@ -33,26 +32,17 @@ def fit_classifier(
 
     With only one class to learn from, every score is that class; with no rows, it is null.
     """
-    return fit_classifiers(training, [model], hidden, seed)[0]
-
-
-def fit_classifiers(
-    training: DataFrame, models: Sequence[str], hidden: Sequence[int] = (), seed: int = DEFAULT_SEED
-) -> list[PipelineModel]:
-    """`fit_classifier` for several models, which share one prepared copy of the samples."""
     n_rows, tampered_share = training.agg(F.count("*"), F.avg("true_label")).first()
     if tampered_share in (None, 0, 1):
         statement = f"SELECT *, double({'NULL' if tampered_share is None else tampered_share}) AS score FROM __THIS__"
-        return [PipelineModel([SQLTransformer(statement=statement)]) for _ in models]
+        return PipelineModel([SQLTransformer(statement=statement)])
     rows = _prepared(training, n_rows)
-    return run_side_by_side(
-        rows.sparkSession, lambda model: PipelineModel([_estimator(model, rows, hidden, seed).fit(rows)]), models
-    )
+    return PipelineModel([_estimator(model, rows, hidden, seed).fit(rows)])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `score`, the estimated probability of tampering. Works on streams too."""
-    scored = model.transform(rows.withColumn("vector", _vector()))
+    scored = model.transform(rows.withColumn("vector", array_to_vector("features")))
     if "probability" in scored.columns:
         scored = scored.withColumn("score", vector_to_array("probability")[1])
     return scored.select(*rows.columns, "score")
@@ -64,7 +54,7 @@ def _prepared(training: DataFrame, n_rows: int) -> DataFrame:
     place = F.xxhash64("sample_id", "true_label")
     ordered = training.repartition(n_tasks, place).sortWithinPartitions(place)
     label = F.col("true_label").alias("label", metadata=_BINARY_LABEL)
-    return materialize(ordered.select(_vector().alias("vector"), label))
+    return materialize(ordered.select(array_to_vector("features").alias("vector"), label))
 
 
 def _estimator(model: str, rows: DataFrame, hidden: Sequence[int], seed: int) -> Estimator:
@@ -81,10 +71,3 @@ def _estimator(model: str, rows: DataFrame, hidden: Sequence[int], seed: int) ->
             layers = [len(rows.first().vector), *hidden, 2]
             return MultilayerPerceptronClassifier(layers=layers, maxIter=descent.MAX_ITERATIONS, **common)
     raise ValueError(f"Unknown model {model!r}.")
-
-
-def _vector() -> Column:
-    features, largest = F.col("features"), F.lit(LARGEST_INPUT)
-    clipped = F.transform(features, lambda value: F.greatest(F.least(value, largest), -largest))
-    in_range = F.greatest(F.array_max(features), -F.array_min(features)) <= largest
-    return array_to_vector(F.when(in_range, features).otherwise(clipped))

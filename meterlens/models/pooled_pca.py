@@ -1,47 +1,31 @@
-"""Principal components of all rows given.
-
-One pass sums the features' products, where MLlib's `PCA` needs two and a third for the variances.
-Only the small covariance matrix is decomposed outside Spark.
-"""
+"""Principal components of all rows given, or of each oversized group. Spark sums the covariances over all rows."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.learners import components
 from meterlens.learners.components import Components
-from meterlens.scaling.arrays import as_lists, as_matrix, small_table, sum_over_rows
+from meterlens.scaling.arrays import as_lists, as_matrix, small_table
+from meterlens.scaling.fits import applied, fit_groups, fit_pooled
 
 _COMPONENT_COLUMNS = "component_no int, variance double, variance_share double, loadings array<double>"
-_ROWS_FOR_ORIGIN = 25
 
 
 def fit(rows: DataFrame) -> Components | None:
     """The components of `features` by their sample covariance; None for fewer than two rows."""
-    points = rows.select("features")
-    first = points.limit(_ROWS_FOR_ORIGIN).toArrow()["features"]
-    if len(first) < 2:
-        return None
-    # Measuring from a typical row keeps the sums small, so that subtracting the mean loses no precision.
-    origin = np.median(as_matrix(first), axis=0)
-
-    def cross_products(x: np.ndarray) -> np.ndarray:
-        shifted = np.column_stack([np.ones(len(x)), x - origin])
-        return shifted.T @ shifted
-
-    totals = sum_over_rows(points, cross_products).reshape(len(origin) + 1, -1)
-    n_rows, sums, products = totals[0, 0], totals[0, 1:], totals[1:, 1:]
-    return Components.of_covariance((products - np.outer(sums, sums) / n_rows) / (n_rows - 1))
+    fitted = fit_pooled(rows, components.fit())
+    return fitted if fitted and fitted.n_rows > 1 else None
 
 
 def describe(rows: DataFrame) -> DataFrame:
     """One row per leading component with its variance and loadings. Empty for fewer than two rows."""
-    variances, axes = fit(rows) or (np.empty(0), np.empty((0, 0)))
-    leading, total = variances[: len(axes.T)], variances.sum()
+    _, variances, shares, axes = fit(rows) or (0, np.empty(0), np.empty(0), np.empty((0, 0)))
     values = {
-        "component_no": range(1, len(leading) + 1),
-        "variance": leading,
-        "variance_share": leading / total if total else [None] * len(leading),
+        "component_no": range(1, len(axes.T) + 1),
+        "variance": variances[: len(axes.T)],
+        "variance_share": pa.array(shares[: len(axes.T)], from_pandas=True),
         "loadings": axes.T.tolist(),
     }
     return small_table(rows.sparkSession, values, _COMPONENT_COLUMNS)
@@ -56,3 +40,9 @@ def projection(fitted: Components | None) -> Column:
         return as_lists(fitted.project(as_matrix(features)))
 
     return F.arrow_udf(project, "array<double>")("features")
+
+
+def own_projection(groups: DataFrame) -> Column:
+    """`features` in the leading components of the row's own group."""
+    fitted = fit_groups(groups, lambda _: components.fit())
+    return applied(fitted, lambda model, x: as_lists(model.project(x)), "array<double>")

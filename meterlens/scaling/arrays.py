@@ -1,6 +1,6 @@
 """Moving between list columns and NumPy."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlens.learners import LARGEST_INPUT
-
 # Equally long columns by name.
 Columns = Mapping[str, Sequence]
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a learner's input, one row per list."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1).clip(-LARGEST_INPUT, LARGEST_INPUT)
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -29,19 +27,3 @@ def small_table(spark: SparkSession, values: Columns, columns: str) -> DataFrame
     """A few rows of model parameters as a DataFrame."""
     schema = StructType.fromDDL(columns)
     return spark.createDataFrame(pa.table(values, to_arrow_schema(schema)), schema)
-
-
-def sum_over_rows(points: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up `summarise(matrix)`, flattened, over all pieces of a table of one list column.
-
-    Each task passes on a single summary and Spark adds those up, so only one is ever collected.
-    A table without rows gives an empty array.
-    """
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = sum(summarise(as_matrix(batch[0])) for batch in batches)
-        if isinstance(summary, np.ndarray):
-            yield pa.record_batch({"position": np.arange(summary.size), "value": summary.ravel().astype(float)})
-
-    totals = points.mapInArrow(per_task, "position bigint, value double").groupBy("position").sum("value")
-    return np.array([value for _, value in sorted(totals.collect())])

@@ -1,7 +1,9 @@
 """One computation per group, such as a model per meter, whatever the sizes of the groups."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -13,9 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterlens.scaling.arrays import Columns
-from meterlens.scaling.concurrency import run_side_by_side
 from meterlens.scaling.limits import split_by_size, task_count
-from meterlens.storage import names_in, new_folder, scratch_folder
+from meterlens.storage import materialize
+
+# The keys of an oversized group as one string that is never null.
+GROUP = "group_key"
+# So many oversized groups advance together. It bounds the model parameters that are in flight to about 10 MB.
+GROUPS_AT_ONCE = 1000
 
 Transform = Callable[[DataFrame], DataFrame]
 PerGroup = Callable[[pa.Table], Columns]
@@ -43,6 +49,12 @@ class Groups:
         partitioned = ordinary.repartition(task_count(rows.sparkSession, n_rows), *keys)
         return cls(tuple(keys), partitioned.sortWithinPartitions(*keys), oversized)
 
+    @classmethod
+    def of_bounded(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+        """For groups that are known to fit a task."""
+        partitioned = rows.repartition(task_count(rows.sparkSession, 0), *keys)
+        return cls(tuple(keys), partitioned.sortWithinPartitions(*keys), None)
+
     def transform(self, step: Transform) -> "Groups":
         """Apply a step that filters, extends or multiplies rows where they are. It must not shuffle or sort."""
         return Groups(self.keys, step(self.ordinary), None if self.oversized is None else step(self.oversized))
@@ -52,14 +64,16 @@ class Groups:
         return self.transform(lambda rows: rows.select(*self.keys, *columns))
 
     def apply(self, in_task: PerGroup, across_cluster: Transform, columns: StructType | str) -> DataFrame:
-        """Compute `columns` for each group, in one of two ways, and add the keys.
+        """Compute `columns` for each group, and add the keys. Both ways must give the same result.
 
-        `in_task` gets an ordinary group as an Arrow table. `across_cluster` gets an oversized group as
-        a DataFrame, and may run Spark jobs on it, such as an MLlib fit.
+        `in_task` gets an ordinary group as an Arrow table. `across_cluster` gets the oversized groups as
+        one DataFrame, in which the column `GROUP` tells them apart, and must return that column too.
         """
         return self.apply_to_bundles(lambda groups: map(in_task, groups), across_cluster, columns)
 
-    def apply_to_bundles(self, in_task: PerBundle, across_cluster: Transform, columns: StructType | str) -> DataFrame:
+    def apply_to_bundles(
+        self, in_task: PerBundle, across_cluster: Transform | None, columns: StructType | str
+    ) -> DataFrame:
         """Like `apply`, but `in_task` gets a bundle of groups at a time and returns one result for each."""
         return self._apply(in_task, across_cluster, columns).rows()
 
@@ -71,7 +85,7 @@ class Groups:
         labelled = self._apply(lambda groups: map(in_task, groups), across_cluster, columns, order=keys)
         if labelled.oversized is None:
             return Groups(keys, labelled.ordinary, None)
-        parts = Groups.of(labelled.oversized, keys)
+        parts = Groups.of(materialize(labelled.oversized), keys)
         return Groups(keys, labelled.ordinary.unionByName(parts.ordinary), parts.oversized)
 
     def rows(self) -> DataFrame:
@@ -94,7 +108,7 @@ class Groups:
                 rows = rows.sort_by([(name, "ascending") for name in order]) if order else rows.combine_chunks()
                 yield from rows.to_batches()
 
-        large = None if self.oversized is None else _for_each_group(self.oversized, keys, across_cluster, schema)
+        large = None if self.oversized is None else _across_cluster(self.oversized, keys, across_cluster, schema)
         return Groups(self.keys, self.ordinary.mapInArrow(per_partition, schema), large)
 
 
@@ -112,21 +126,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield unfinished
 
 
-def _for_each_group(rows: DataFrame, keys: Sequence[str], job: Transform, schema: StructType) -> DataFrame:
-    """Run a job on each of a few large groups. They get a folder each, so that no job scans the others' rows."""
-    spark = rows.sparkSession
-    results = new_folder(spark, "group_results")
-    group_name = F.concat(F.lit("g"), F.sha2(F.to_json(F.struct(*keys)), 256))
-
-    with scratch_folder(spark, "oversized_groups") as folder:
-
-        def run(name: str) -> str:
-            group = spark.read.schema(rows.schema).parquet(f"{folder}/group={name}")
-            first = group.select(*keys).first()
-            result = job(group).withColumns({key: F.lit(first[key]) for key in keys})
-            path = f"{results}/{name}"
-            result.select(*(F.col(field.name).cast(field.dataType) for field in schema)).write.parquet(path)
-            return path
-
-        rows.withColumn("group", group_name).write.partitionBy("group").parquet(folder)
-        return spark.read.schema(schema).parquet(*run_side_by_side(spark, run, names_in(spark, folder, "group=")))
+def _across_cluster(rows: DataFrame, keys: Sequence[str], job: Transform, schema: StructType) -> DataFrame:
+    rows = materialize(rows.withColumn(GROUP, F.to_json(F.struct(*keys))))
+    n_parts = max(math.ceil(rows.select(GROUP).distinct().count() / GROUPS_AT_ONCE), 1)
+    parts = (job(rows.where(F.pmod(F.xxhash64(GROUP), n_parts) == part)) for part in range(n_parts))
+    key_values = F.from_json(GROUP, rows.select(*keys).schema)
+    results = reduce(lambda upper, lower: upper.unionByName(lower), parts)
+    results = results.withColumns({key: key_values[key] for key in keys})
+    return results.select(*(F.col(field.name).cast(field.dataType) for field in schema))

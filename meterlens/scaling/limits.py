@@ -1,4 +1,4 @@
-"""Size checks, and the two session settings that they compare against."""
+"""Size checks, and the session settings that they compare against."""
 
 import logging
 import math
@@ -14,7 +14,9 @@ from meterlens.storage import materialize
 
 MAX_GROUP_ROWS = "spark.meterlens.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.meterlens.maxBroadcastBytes"
-DEFAULTS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 2**20}
+MAX_TRAINING_ROWS = "spark.meterlens.maxTrainingRows"
+METER_BUCKETS = "spark.meterlens.meterBuckets"
+DEFAULTS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 2**20, MAX_TRAINING_ROWS: 100_000, METER_BUCKETS: 8}
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 2_000_000
 _FIELD_BYTES = 8
@@ -32,10 +34,14 @@ class GroupSizes(NamedTuple):
     oversized: DataFrame | None
 
 
+def setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(DEFAULTS[name])))
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Count each group's rows. Only partial counts are shuffled, and only two totals are collected."""
     spark = rows.sparkSession
-    limit = _setting(spark, MAX_GROUP_ROWS)
+    limit = setting(spark, MAX_GROUP_ROWS)
     if limit < 1:
         raise ValueError(f"{MAX_GROUP_ROWS} must be at least 1, not {limit}.")
     sizes, too_large = rows.groupBy(F.xxhash64(*keys).alias("_group")).count(), F.col("count") > limit
@@ -44,7 +50,7 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
         return GroupSizes(n_rows or 0, None)
     _log.info("%d groups by %s have over %d rows and are spread over the cluster", n_oversized, list(keys), limit)
     oversized = materialize(sizes.where(too_large).select("_group", F.ceil(F.col("count") / limit).alias("_pieces")))
-    is_small = n_oversized * 2 * _FIELD_BYTES < _setting(spark, MAX_BROADCAST_BYTES)
+    is_small = n_oversized * 2 * _FIELD_BYTES < setting(spark, MAX_BROADCAST_BYTES)
     return GroupSizes(n_rows, F.broadcast(oversized) if is_small else oversized)
 
 
@@ -64,7 +70,7 @@ def is_listed(keys: Sequence[str]) -> Column:
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table by its values. Spark's estimate from compressed files is far too low for lists."""
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) < _setting(table.sparkSession, MAX_BROADCAST_BYTES)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) < setting(table.sparkSession, MAX_BROADCAST_BYTES)
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -82,7 +88,3 @@ def _bytes(value: Column, data_type: DataType) -> Column:
         case _:
             content = F.octet_length(value.cast("string"))
     return _FIELD_BYTES + F.coalesce(content, F.lit(0))
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(DEFAULTS[name])))

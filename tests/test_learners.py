@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterlens.learners import components, curves, kmeans, network, trees
+from meterlens.learners.passes import Points, fit_in_task
 from meterlens.models.pooled_classifiers import fit_classifier, score
 from meterlens.operators.samples import split_at_random
 from meterlens.plans.inputs import load_labelled_samples
@@ -24,6 +25,10 @@ FITS = {
 }
 
 
+def swept_in_task(rows: list[tuple]) -> list[kmeans.Clustering]:
+    return fit_in_task(kmeans.sweep(seed=1), Points(np.array(rows, dtype=float), np.array([hash(row) for row in rows])))
+
+
 def gini(labels: np.ndarray) -> float:
     return len(labels) * labels.var() if len(labels) else 0.0
 
@@ -31,16 +36,17 @@ def gini(labels: np.ndarray) -> float:
 @REPEATABLE
 @given(LABELLED_POINTS)
 def test_silhouette_equals_its_pairwise_definition(rows):
-    points, labels = np.array(rows, dtype=float)[:, :2], np.array(rows)[:, 2]
-    assert kmeans.silhouette(points, labels) == pytest.approx(pairwise_silhouette(points, labels))
+    points = np.array(rows, dtype=float)
+    for each in swept_in_task(rows):
+        assert each.silhouette == pytest.approx(pairwise_silhouette(points, kmeans.nearest(points, each.centres)))
 
 
 @REPEATABLE
 @given(LABELLED_POINTS)
 def test_sweep_stops_at_the_number_of_distinct_rows(rows):
-    swept = kmeans.sweep(np.array(rows, dtype=float), seed=1)
+    swept = swept_in_task(rows)
     assert [len(each.centres) for each in swept] == list(range(1, min(7, len(set(rows))) + 1))
-    assert all(each.sizes.sum() == len(rows) for each in swept)
+    assert all(each.sizes.sum() == len(rows) and each.sizes.all() for each in swept)
     assert kmeans.best_of(swept).silhouette >= 0
 
 
@@ -56,8 +62,9 @@ def test_the_root_takes_the_split_with_the_lowest_gini_impurity(rows):
 
 
 def test_a_centre_without_rows_stays():
-    centres, labels = kmeans.lloyd(np.array([[0.0], [1.0], [4.0], [6.0]]), np.array([[0.0], [99.0], [1.0]]), 20)
-    assert centres.tolist() == [[0.5], [99.0], [5.0]] and labels.tolist() == [0, 0, 2, 2]
+    fit = kmeans.lloyd(np.array([[0.0], [99.0], [1.0]]), 20)
+    centres, sizes = fit_in_task(fit, Points(np.array([[0.0], [1.0], [4.0], [6.0]])))
+    assert centres.tolist() == [[0.5], [99.0], [5.0]] and sizes.tolist() == [2, 0, 2]
 
 
 def test_components_are_uncorrelated_and_ordered_by_variance():

@@ -1,39 +1,89 @@
-"""Odd meters must get the same results whether a task or the whole cluster handles them."""
+"""A meter must get the same results whether a task or the whole cluster handles it."""
 
 import pytest
 
+from meterlens.models.clustering import best_models
+from meterlens.models.detectors import Detector, fit_and_score
 from meterlens.plans.catalog import named_jobs
-from meterlens.scaling.limits import MAX_GROUP_ROWS
+from meterlens.scaling import groups
+from meterlens.scaling.limits import MAX_GROUP_ROWS, MAX_TRAINING_ROWS
 from tests import odd_tables
-from tests.support import assert_same_rows, run_sql, settings
-
-ODD_METERS = ("stuck", "two kinds", "one day", "only new", "dead", "all tampered", "unlabelled", "no days")
-
-# The two ways draw different random numbers, so these are the parts of each result that no draw decides.
-COMPARABLE = {
-    "cluster_meters": ["meter_id", "k", "silhouette", "sort_array(n_per_k) AS sizes", "sort_array(centres) AS centres"],
-    "attach_clusters": ["row_no", "power", "k", "silhouette"],
-    "cluster_mixed_days": ["meter_id", "n_normal", "n_tampered", "k", "sort_array(tampered_per_k) AS tampered"],
-    "refit_saved_models": ["*"],
-    "evaluate_mlp": ["*"],
-    "meter_tree_predictions": ["*"],
-    "routed_cluster_predictions": ["sample_id", "cluster_no IS NULL AS is_unrouted", "score", "prediction"],
-    "score_new_days": ["row_no", "n_history", "score IS NULL AS is_unscored"],
-}
-
-
-@pytest.fixture(scope="module")
-def odd_meters_dir(odd_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    names = ("day_profiles", "labelled_days", "saved_models")
-    tables = {name: run_sql(f"FROM {name} WHERE meter_id IN {ODD_METERS}", odd_dir) for name in names}
-    return odd_tables.write(tmp_path_factory.mktemp("odd_meters"), tables)
-
-
-@pytest.mark.parametrize("name", COMPARABLE)
-def test_same_results_when_a_task_may_hold_only_one_row(spark, odd_meters_dir, name):
-    job = named_jobs()[name]
-    in_tasks = job(spark, odd_meters_dir).selectExpr(*COMPARABLE[name]).toArrow()
-    with settings(spark, {MAX_GROUP_ROWS: 1}):
-        across_cluster = job(spark, odd_meters_dir).selectExpr(*COMPARABLE[name]).toArrow()
+from tests.support import assert_same_rows, frame, run_sql, settings
+
+JOBS = named_jobs()
+
+
+def results_at(spark, max_group_rows: int, name: str, data_dir: str, max_training_rows: int = 100_000):
+    with settings(spark, {MAX_GROUP_ROWS: max_group_rows, MAX_TRAINING_ROWS: max_training_rows}):
+        return JOBS[name](spark, data_dir).toArrow()
+
+
+def many_meters(spark, n_meters: int) -> groups.Groups:
+    """Meters that all have the same 60 labelled days."""
+    days = spark.range(60 * n_meters).selectExpr("id div 60 AS meter_id", "id % 60 AS sample_id", "id % 5 > 0 AS is_train")
+    samples = days.selectExpr("*", "int(sample_id > 29) AS true_label", "array(double(sample_id), 1D) AS features")
+    return groups.Groups.of(samples, ["meter_id"])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cluster_meters",
+        "attach_clusters",
+        "cluster_mixed_days",
+        "refit_saved_models",
+        "evaluate_mlp",
+        "meter_tree_predictions",
+        "routed_cluster_predictions",
+        "score_new_days",
+    ],
+)
+def test_odd_meters_when_a_task_may_hold_only_one_row(spark, odd_dir, name):
+    in_tasks = results_at(spark, 100_000, name, odd_dir)
     assert in_tasks.num_rows > 0
-    assert_same_rows(across_cluster, in_tasks)
+    assert_same_rows(results_at(spark, 1, name, odd_dir), in_tasks)
+
+
+@pytest.mark.parametrize(
+    "name", ["kmeans_sweep", "evaluate_trees", "evaluate_clustered_trees_pca", "rank_suspect_meters"]
+)
+def test_ordinary_meters_when_a_task_may_hold_fifty_rows(spark, tiny_dir, name):
+    assert_same_rows(results_at(spark, 50, name, tiny_dir), results_at(spark, 100_000, name, tiny_dir))
+
+
+@pytest.mark.parametrize("name", ["meter_tree_predictions", "score_new_days"])
+def test_the_training_bound_picks_the_same_rows_everywhere_and_every_row_is_scored(spark, tiny_dir, name):
+    unbounded, bounded = results_at(spark, 100_000, name, tiny_dir), results_at(spark, 100_000, name, tiny_dir, 20)
+    assert_same_rows(results_at(spark, 50, name, tiny_dir, 20), bounded)
+    assert bounded.num_rows == unbounded.num_rows and bounded["score"].sort() != unbounded["score"].sort()
+
+
+def test_invalid_rows_and_test_rows_change_no_model(spark, tiny_dir, tmp_path):
+    padded = """
+        FROM labelled_days
+        UNION ALL SELECT * REPLACE (-sample_id - 1 AS sample_id, NULL AS power) FROM labelled_days
+        UNION ALL SELECT * REPLACE (-sample_id - 1 AS sample_id, DATE '2016-08-01' AS profile_day) FROM labelled_days"""
+    folder = odd_tables.write(tmp_path, {"labelled_days": run_sql(padded, tiny_dir)})
+    with settings(spark, {MAX_GROUP_ROWS: 400}):
+        predictions = JOBS["meter_tree_predictions"](spark, folder).where("sample_id >= 0")
+        assert_same_rows(predictions, JOBS["meter_tree_predictions"](spark, tiny_dir))
+
+
+@pytest.mark.parametrize(
+    "fit", [lambda meters: best_models(meters, max_k=2), lambda meters: fit_and_score(meters, [Detector("dtc")])]
+)
+def test_twenty_large_meters_need_no_more_jobs_than_one(spark, request, fit):
+    context, job_counts = spark.sparkContext, []
+    for n_meters in (1, 20):
+        context.setJobGroup(f"{request.node.name} {n_meters}", "large meters")
+        with settings(spark, {MAX_GROUP_ROWS: 50}):
+            assert frame(fit(many_meters(spark, n_meters)), "meter_id").meter_id.nunique() == n_meters
+        job_counts.append(len(context.statusTracker().getJobIdsForGroup(f"{request.node.name} {n_meters}")))
+    assert job_counts[1] <= job_counts[0] + 2
+
+
+def test_very_many_large_meters_advance_in_parts(spark, monkeypatch):
+    expected = best_models(many_meters(spark, 5), max_k=2).toArrow()
+    monkeypatch.setattr(groups, "GROUPS_AT_ONCE", 3)
+    with settings(spark, {MAX_GROUP_ROWS: 50}):
+        assert_same_rows(best_models(many_meters(spark, 5), max_k=2), expected)
