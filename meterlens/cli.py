@@ -21,6 +21,9 @@ _PARAMETER_HELP = {
     "readings_path": "a Parquet table of coded readings",
     "profiles_path": "a Parquet table of daily profiles",
     "forests_path": "a stored table of forests",
+    "models_path": "a stored table of clustering models; if left out, saved_models among the input tables",
+    "years": "the year folders to read",
+    "hidden": "the number of units in each hidden layer",
     "output": "the folder for the job's tables; if left out, a new one in spark.checkpoint.dir",
     "seed": "the seed of all random draws",
     "meter_id": "only this meter",
@@ -71,12 +74,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default, text = parameter.name, parameter.default, _PARAMETER_HELP[parameter.name]
+    nargs = "+" if typing.get_origin(parameter.annotation) is Sequence else None
     if default is parameter.empty:
-        takes_several = typing.get_origin(parameter.annotation) is Sequence
-        command.add_argument(name, nargs="+" if takes_several else None, help=text)
+        command.add_argument(name, nargs=nargs, help=text)
     else:
         command.add_argument(
             f"--{name.replace('_', '-')}",
+            nargs=nargs,
             type=_converter(parameter.annotation),
             default=default,
             help=text if default is None else f"{text} (default: {default})",

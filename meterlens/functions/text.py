@@ -1,5 +1,7 @@
 """Lists written as text, CSV fields and the names of reading files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from meterlens.functions.numbers import finite_or_null
 # Which delivered files hold readings.
 CODED_FILE_GLOB = "File*.txt"
 METER_FILE_GLOB = "Apt*.csv"
-YEAR_FOLDERS = ("2014", "2015", "2016")
+YEARS = (2014, 2015, 2016)
 
 _DECIMAL = r"\A\s*+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+\s*+\z"
 
@@ -37,11 +39,11 @@ def is_coded_file(name: Column) -> Column:
     return name.like(CODED_FILE_GLOB.replace("*", "%"))
 
 
-def meter_of_file(path: Column) -> Column:
+def meter_of_file(path: Column, years: Sequence[int] = YEARS) -> Column:
     """`Apt12` for `2015/Apt12_2015.csv` or `2016/Apt12.csv`; null for a file that holds no readings."""
     prefix, ending = METER_FILE_GLOB.split("*.")
     # Taking the plain start of the name in one step halves the cost of the lazy match behind it.
-    pattern = rf"\A(?:{'|'.join(YEAR_FOLDERS)})/({prefix}[^/_.]*+[^/]*?)(?:_\d{{4}})?\.{ending}\z"
+    pattern = rf"\A(?:{'|'.join(map(str, years))})/({prefix}[^/_.]*+[^/]*?)(?:_\d{{4}})?\.{ending}\z"
     return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
 
 

@@ -3,12 +3,14 @@
 A reading's power is finite or null. A line without a meter or a time is rejected.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.numbers import finite_or_null
 from meterlens.functions.projection import computed_once
-from meterlens.functions.text import is_coded_file, meter_of_file
+from meterlens.functions.text import YEARS, is_coded_file, meter_of_file
 from meterlens.functions.times import SLOT_CODE_RANGE, day_of, parse_time, slot_time
 
 # 2^14 registers give a standard error of 0.8%.
@@ -28,9 +30,9 @@ def decode_coded_lines(lines: DataFrame) -> DataFrame:
     return check_coded_lines(lines.where(_has_meter_and_slot())).drop("slot_code", "reason")
 
 
-def check_meter_lines(lines: DataFrame) -> DataFrame:
+def check_meter_lines(lines: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Decode every line of meter files. `reason` says why it is rejected, and is null if it is accepted."""
-    parsed = computed_once(meter_id=meter_of_file(F.col("file_path")), ts=parse_time(F.col("time_text")))
+    parsed = computed_once(meter_id=meter_of_file(F.col("file_path"), years), ts=parse_time(F.col("time_text")))
     reason = F.when(F.col("meter_id").isNull(), "stray_file").when(F.col("ts").isNull(), "bad_time")
     return lines.select("*", parsed).withColumns({"power": finite_or_null(F.col("power")), "reason": reason})
 

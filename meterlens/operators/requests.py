@@ -15,13 +15,24 @@ from meterlens.schemas import CLASSIFIERS, MEASURES, TREE_METRICS, UNCLUSTERED
 
 # The charts that the form offers, and the attacks that each shows.
 PATTERNS = {"Normal Usage + All Attacks": ATTACKS} | {f"Normal Usage + Attack {number}": [number] for number in ATTACKS}
+# Up to this many requests become a filter that Parquet can check against its statistics.
+MAX_PUSHED_KEYS = 100
 
 
-def find_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add to each Show request its `profile_day`, a `status` and that day's newest `row_no` and `power`."""
+def show_requests(requests: DataFrame) -> DataFrame:
+    """The requests for a profile, with the `profile_day` that they ask for, or null if there is no such date."""
     day = day_from_parts(F.col("year_text"), F.col("month_text"), F.col("day_text"))
     asked = requests.where(F.col("button") == "Show")
-    asked = asked.select("request_id", "meter_id", day.alias("profile_day"), "pattern_name")
+    return asked.select("request_id", "meter_id", day.alias("profile_day"), "pattern_name")
+
+
+def find_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to each Show request its `profile_day`, a `status` and that day's newest `row_no` and `power`."""
+    asked = show_requests(requests)
+    keys = asked.select("meter_id", F.col("profile_day").cast("string")).dropna().take(MAX_PUSHED_KEYS + 1)
+    if len(keys) <= MAX_PUSHED_KEYS:
+        meters, days = ({key[name] for key in keys} for name in ("meter_id", "profile_day"))
+        profiles = profiles.where(F.col("meter_id").isin(meters) & F.col("profile_day").isin(days))
     day_hash = F.xxhash64("meter_id", "profile_day")
     wanted = asked.select(day_hash.alias("wanted")).distinct()
     if fits_broadcast(wanted):

@@ -14,11 +14,14 @@ from meterlens.functions.lists import list_of_aggregates
 from meterlens.functions.numbers import combined_mean
 from meterlens.functions.profile import HOURS, MAX_ZERO_HOURS, empty_day, is_complete, zero_hours
 from meterlens.functions.times import HOUR_SECONDS, day_of, hour_of_day, hour_start, period_no
+from meterlens.scaling.limits import task_count
 from meterlens.storage import materialize
 
 HOUR_KEY = ("meter_id", "hour_ts")
 DAY_KEY = ("meter_id", "profile_day")
 
+_GAP_BLOCK_STEPS = 2048
+
 
 def hourly_means(readings: DataFrame) -> DataFrame:
     """The number and mean of the values for each meter and hour with a reading."""
@@ -132,6 +135,7 @@ def _per_hour(function: str) -> Column:
 def _fill_gaps(rows: DataFrame, empty: Mapping[str, Column], common_calendar: bool) -> DataFrame:
     """Let each row emit the missing steps up to its successor, which needs neither a grid nor a join.
 
+    Spark sizes tasks by their input, so long gaps are cut into blocks and dealt out before they are filled.
     Finding the ends of a common calendar takes a second pass over the rows.
     """
     first = last = F.col("_step")
@@ -142,6 +146,14 @@ def _fill_gaps(rows: DataFrame, empty: Mapping[str, Column], common_calendar: bo
     start = F.when(F.lag("_step").over(series).isNotNull(), F.col("_step"))
     end = F.lead("_step").over(series) - 1
     spans = rows.withColumns({"_start": F.coalesce(start, first), "_end": F.coalesce(end, last)})
+    is_long = F.col("_end") - F.col("_start") >= _GAP_BLOCK_STEPS
+    blocks = (
+        spans.where(is_long)
+        .withColumn("_start", F.explode(F.sequence("_start", "_end", F.lit(_GAP_BLOCK_STEPS))))
+        .withColumn("_end", F.least("_end", F.col("_start") + _GAP_BLOCK_STEPS - 1))
+        .repartition(task_count(rows.sparkSession, 0), "meter_id", "_start")
+    )
+    spans = spans.where(~is_long).unionByName(blocks)
     is_own = F.col("_filled") == F.col("_step")
     return spans.withColumn("_filled", F.explode(F.sequence("_start", "_end"))).select(
         "meter_id",

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
-from meterlens.functions.lists import squared_length
+from meterlens.functions.lists import length
 from meterlens.learners.kmeans import MAX_K
 from meterlens.models import centres, clustering, pooled_pca
 from meterlens.operators.profiles import PROFILE_COLUMNS, without_features
-from meterlens.plans.inputs import load_day_features, load_day_features_by_meter, load_labelled_samples_by_meter
-from meterlens.sources.tables import load_table
-from meterlens.storage import store
+from meterlens.plans.inputs import (
+    load_day_features,
+    load_day_features_by_meter,
+    load_labelled_samples_by_meter,
+    load_models,
+)
+from meterlens.scaling.fits import with_draws
+from meterlens.storage import materialize, store
 
 LARGE_CLUSTER_DAYS = 200
 
@@ -55,7 +60,8 @@ def cluster_meters_pca(
     Stores `component_clusters`, whose silhouettes are measured on the reduced features.
     """
     projection = pooled_pca.projection(pooled_pca.fit(load_day_features(spark, data_dir)))
-    meters = load_day_features_by_meter(spark, data_dir).transform(lambda days: days.withColumn("features", projection))
+    meters = load_day_features_by_meter(spark, data_dir)
+    meters = meters.transform(lambda days: with_draws(days).withColumn("features", projection))
     return store(clustering.best_models(meters, seed, max_k).select(*_SUMMARY), "component_clusters", output)
 
 
@@ -98,45 +104,53 @@ def pca_features(spark: SparkSession, data_dir: str) -> DataFrame:
     days = load_day_features(spark, data_dir)
     fitted = pooled_pca.fit(days)
     projected = days.where(F.lit(fitted is not None)).withColumn("projection", pooled_pca.projection(fitted))
-    return projected.withColumn("projection_length", F.sqrt(squared_length("projection"))).drop("features")
+    return projected.withColumn("projection_length", length("projection")).drop("features")
 
 
-def assign_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_saved_clusters(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
     """Give every valid day the nearest centre of its meter's saved model, or null without a usable one.
 
     A model is usable if each of its centres has 28 finite values.
     """
-    return centres.assign(*_days_and_models(spark, data_dir), "left").drop("features")
+    return centres.assign(*_days_and_models(spark, data_dir, models_path), "left").drop("features")
 
 
-def saved_cluster_sizes(spark: SparkSession, data_dir: str, large_above: int = LARGE_CLUSTER_DAYS) -> DataFrame:
+def saved_cluster_sizes(
+    spark: SparkSession, data_dir: str, large_above: int = LARGE_CLUSTER_DAYS, models_path: str | None = None
+) -> DataFrame:
     """Count the days in each cluster of each saved model, with their cost, and flag the large clusters.
 
     A large cluster has enough days for a detector of its own. Empty clusters are listed too.
     """
-    sizes = centres.cluster_sizes(*_days_and_models(spark, data_dir))
+    sizes = centres.cluster_sizes(*_days_and_models(spark, data_dir, models_path))
     return sizes.withColumn("is_large", F.col("n_days") > large_above)
 
 
-def saved_model_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_silhouette(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
     """Measure how well each meter's saved model still separates its days, to see which models need refitting."""
-    return centres.silhouettes(*_days_and_models(spark, data_dir))
+    return centres.silhouettes(*_days_and_models(spark, data_dir, models_path))
 
 
 def refit_saved_models(
-    spark: SparkSession, data_dir: str, output: str | None = None, iterations: int = centres.REFIT_ITERATIONS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    iterations: int = centres.REFIT_ITERATIONS,
+    models_path: str | None = None,
 ) -> DataFrame:
     """Bring outdated models up to date by continuing k-means from their centres, and store them anew.
 
     Clusters keep their numbers. `cluster_models` also carries over the unusable models, while the
-    result has one row per refitted centre.
+    result has one row per refitted centre. The jobs on saved models take that table as their `models_path`.
     """
-    stored = store(centres.refit(*_days_and_models(spark, data_dir), iterations), "cluster_models", output)
+    models = centres.refit(*_days_and_models(spark, data_dir, models_path), iterations)
+    # The models may have come from the very table that is about to be replaced.
+    stored = store(materialize(models) if models_path else models, "cluster_models", output)
     refitted = stored.where(F.col("n_per_k").isNotNull())
     return refitted.select("*", F.posexplode("centres").alias("cluster_no", "centre")).selectExpr(
         "meter_id", "cluster_no", "centre", "n_per_k[cluster_no] AS n_days"
     )
 
 
-def _days_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_day_features(spark, data_dir), load_table(spark, data_dir, "saved_models")
+def _days_and_models(spark: SparkSession, data_dir: str, models_path: str | None) -> tuple[DataFrame, DataFrame]:
+    return load_day_features(spark, data_dir), load_models(spark, data_dir, models_path)

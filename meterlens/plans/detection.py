@@ -3,6 +3,7 @@
 A `score` is the estimated probability of tampering. A day is suspect when it exceeds 0.5.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.models import clustering, forests, pooled_classifiers
-from meterlens.models.detectors import TREES, Detector, fit_and_score
+from meterlens.models.detectors import METER_NETWORK, TREES, Detector, fit_and_score
 from meterlens.models.experiments import valid_days_by_meter
 from meterlens.operators.profiles import complete_days, with_features
 from meterlens.operators.quality import is_suspect
@@ -37,9 +38,14 @@ def fleet_boosted_trees(spark: SparkSession, data_dir: str, first_test_day: date
     return _fleet_predictions(spark, data_dir, Detector("gbt"), first_test_day)
 
 
-def fleet_mlp(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
+def fleet_mlp(
+    spark: SparkSession,
+    data_dir: str,
+    first_test_day: date = FIRST_TEST_DAY,
+    hidden: Sequence[int] = METER_NETWORK.hidden,
+) -> DataFrame:
     """Train one neural network on the labelled days of all meters and score their later days."""
-    return _fleet_predictions(spark, data_dir, Detector("mlp"), first_test_day)
+    return _fleet_predictions(spark, data_dir, Detector("mlp", hidden=tuple(hidden)), first_test_day)
 
 
 def meter_tree_predictions(spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:

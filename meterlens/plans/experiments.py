@@ -5,7 +5,7 @@ training with probability 0.7. Results are the test accuracy and the areas under
 precision-recall curves. They are null without training or test rows, the areas also with one test class.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ from meterlens.plans.inputs import (
 )
 from meterlens.schemas import CLASSIFIERS, CLUSTERED, MEASURES, TREE_METRICS, TREE_MODELS, UNCLUSTERED
 from meterlens.sources.tables import find_table, read_table
-from meterlens.sources.upsert import UpsertTable, by_meter_bucket, merge_on
-from meterlens.storage import fingerprint, materialize, new_folder, store, write_once
+from meterlens.sources.upsert import UpsertTable, merge_on
+from meterlens.storage import exists, fingerprint, materialize, new_folder, store, write_once
 
 _MEASURES = tuple(MEASURES.values())
 
@@ -53,25 +53,46 @@ def evaluate_trees_by_day(
     return store(per_meter, "tree_results_by_day", output)
 
 
-def evaluate_mlp(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def evaluate_mlp(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    hidden: Sequence[int] = METER_NETWORK.hidden,
+) -> DataFrame:
     """Measure a neural network per meter, trained on the meter's already labelled days.
 
-    The layers have 28, 60, 10 and 2 units. Stores `network_results`, one row per meter.
+    By default the layers have 28, 60, 10 and 2 units. Stores `network_results`, one row per meter.
     """
     meters = load_labelled_samples_by_meter(spark, data_dir)
     samples = meters.transform(lambda rows: split_at_random(rows, "sample_id", seed=seed))
-    measured = fit_and_measure(samples, [METER_NETWORK], seed)
+    measured = fit_and_measure(samples, [Detector("mlp", hidden=tuple(hidden))], seed)
     summary = measured.selectExpr("meter_id", "n_train + n_test AS n_rows", "n_train", "n_test", "accuracy")
     return store(summary, "network_results", output)
 
 
-def evaluate_fleet_mlp(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def describe_network_results(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Summarise the accuracy of the per-meter networks across all meters: count, mean, spread and exact quartiles.
+
+    Reads the `network_results` that `evaluate_mlp` stored in `data_dir`, and runs that job if there are none.
+    """
+    path = find_table(spark, data_dir, "network_results")
+    measured = spark.read.parquet(path) if exists(spark, path) else evaluate_mlp(spark, data_dir, output, seed)
+    summary = results.describe(measured.selectExpr("'mlp_acc' AS metric", "accuracy AS value"), {"metric": ["mlp_acc"]})
+    return summary.withColumnRenamed("n_rows", "n_meters")
+
+
+def evaluate_fleet_mlp(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, hidden: Sequence[int] = METER_NETWORK.hidden
+) -> DataFrame:
     """Measure per meter one network trained on all meters, over the split that `evaluate_mlp` uses.
 
     Next to that job, this shows which meters gain from a network of their own.
     """
     samples = split_at_random(load_labelled_samples(spark, data_dir), "sample_id", seed=seed)
-    model = pooled_classifiers.fit_classifier(samples.where("is_train"), "mlp", METER_NETWORK.hidden, seed)
+    model = pooled_classifiers.fit_classifier(samples.where("is_train"), "mlp", hidden, seed)
     scored = pooled_classifiers.score(model, samples.where("NOT is_train"))
     return measure_groups(scored.select("meter_id", "true_label", "score"), ["meter_id"])
 
@@ -88,14 +109,20 @@ def evaluate_clustered_trees(
 
 
 def evaluate_clustered_mlp(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED, max_k: int = MAX_K
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_k: int = MAX_K,
+    hidden: Sequence[int] = CLUSTER_NETWORK.hidden,
 ) -> DataFrame:
     """Cluster each meter's days, then measure a neural network within each cluster.
 
-    The layers have 28, 50, 10 and 2 units. Stores `cluster_network_results`: one row per meter, with
+    By default the layers have 28, 50, 10 and 2 units. Stores `cluster_network_results`: one row per meter, with
     each cluster's accuracy and their mean weighted by cluster size.
     """
-    measured = experiments.evaluate_clusters(load_valid_days_by_meter(spark, data_dir), [CLUSTER_NETWORK], seed, max_k)
+    meters, detectors = load_valid_days_by_meter(spark, data_dir), [Detector("mlp", hidden=tuple(hidden))]
+    measured = experiments.evaluate_clusters(meters, detectors, seed, max_k)
     nested = experiments.one_list_per_metric(measured, ["mlp"]).drop("mlp_auroc", "mlp_auprc")
     summary = nested.withColumn("mlp_acc_agg", weighted_mean("mlp_acc", "n_per_k"))
     return store(summary, "cluster_network_results", output)
@@ -153,7 +180,7 @@ def run_experiment(
     named = measured.replace(classifiers, subset=["model"]).withColumnRenamed("model", "classification")
     key = ("meter_id", "clustering", "classification")
     changes = materialize(named.select(*key, "n_days", *_MEASURES, "used_fallback"))
-    table = UpsertTable(spark, output or new_folder(spark, "experiments"), changes.schema, by_meter_bucket())
+    table = UpsertTable(spark, output or new_folder(spark, "experiments"), changes.schema)
     table.upsert(changes, merge_on(key))
     return table.read()
 
@@ -191,7 +218,7 @@ def run_in_stages(spark: SparkSession, readings_path: str, output: str, seed: in
     def measured() -> DataFrame:
         days = stage("validated", validated)
         row_no = draw_key(seed, "day", *resampling.DAY_KEY).alias("row_no")
-        meters = experiments.valid_days_by_meter(days.select(row_no, *resampling.DAY_KEY, "power"))
+        meters = experiments.valid_days_by_meter(days.where("is_valid").select(row_no, *resampling.DAY_KEY, "power"))
         expected = readings.distinct_meters(days).withColumn("model", F.explode(F.lit(list(TREE_MODELS))))
         found = expected.join(experiments.evaluate_meters(meters, TREES, seed), ["meter_id", "model"], "left")
         return found.select("meter_id", "model", "n_days", *_MEASURES).fillna(0, ["n_days"])

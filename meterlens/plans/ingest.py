@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.lists import total
+from meterlens.functions.text import YEARS
 from meterlens.operators import profiles, readings, resampling
 from meterlens.scaling.ordering import with_position
 from meterlens.sources import profile_text, raw_files
-from meterlens.sources.tables import load_table
+from meterlens.sources.tables import load_table, store_profiles
 from meterlens.sources.upsert import UpsertTable, merge_on
 from meterlens.storage import names_in, new_folder, output_path, scratch_folder, store
 
@@ -26,14 +27,17 @@ def load_coded_files(spark: SparkSession, folders: Sequence[str], output: str |
         return store(resampling.fill_days(days), "profiles", output)
 
 
-def load_meter_files(spark: SparkSession, folders: Sequence[str], output: str | None = None) -> DataFrame:
+def load_meter_files(
+    spark: SparkSession, folders: Sequence[str], output: str | None = None, years: Sequence[int] = YEARS
+) -> DataFrame:
     """Load per-meter CSV files, `<year>/Apt*.csv`, into daily profiles on one common calendar.
 
     Stores `profiles`, with a row for every meter and every day of the fleet's span, their export
     `profiles_csv`, and `rejected`, with the lines that lack a time. A rerun replaces all three.
+    Only the folders of `years` are read.
     """
-    lines = raw_files.read_meter_files(spark, folders)
-    with _accepted_days(readings.check_meter_lines(lines), lines.columns, output) as days:
+    lines = raw_files.read_meter_files(spark, folders, years)
+    with _accepted_days(readings.check_meter_lines(lines, years), lines.columns, output) as days:
         stored = store(resampling.fill_days(days, common_calendar=True), "profiles", output)
     numbered = with_position(stored, profile_text.EXPORT_ORDER, "row_no", first=0)
     profile_text.write_profile_csv(numbered, output_path(spark, output, "profiles_csv"), "overwrite")
@@ -46,7 +50,7 @@ def load_profile_csv(spark: SparkSession, path: str, output: str | None = None)
     Stores `day_profiles`, with each day's statistics, label and display id. Lines without a
     meter, a real date or a valid list are left out, and never stop the job.
     """
-    return store(profiles.prepare(profile_text.read_profile_csv(spark, path)), "day_profiles", output)
+    return store_profiles(profiles.prepare(profile_text.read_profile_csv(spark, path)), "day_profiles", output)
 
 
 def number_profiles(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
@@ -54,9 +58,9 @@ def number_profiles(spark: SparkSession, path: str, output: str | None = None) -
 
     Stores `day_profiles`, valid or not, with meter ids as text and row numbers in day and meter order.
     """
-    loaded = spark.read.parquet(path).withColumn("meter_id", F.col("meter_id").cast("string"))
+    loaded = spark.read.parquet(path).drop("row_no").withColumn("meter_id", F.col("meter_id").cast("string"))
     numbered = with_position(loaded, profile_text.EXPORT_ORDER, "row_no", first=0)
-    return store(numbered.select(*profiles.PROFILE_COLUMNS), "day_profiles", output)
+    return store_profiles(numbered.select(*profiles.PROFILE_COLUMNS), "day_profiles", output)
 
 
 def coded_files_to_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

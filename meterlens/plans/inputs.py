@@ -6,11 +6,15 @@ from meterlens.models.experiments import valid_days_by_meter
 from meterlens.operators.profiles import valid_days, with_features
 from meterlens.operators.samples import labelled_samples
 from meterlens.scaling.groups import Groups
-from meterlens.sources.tables import load_table
+from meterlens.sources.tables import MonthFilter, find_table, load_table, read_table
 
 
-def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "day_profiles")
+def load_profiles(spark: SparkSession, data_dir: str, months: MonthFilter | None = None) -> DataFrame:
+    return load_table(spark, data_dir, "day_profiles", months)
+
+
+def load_models(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    return read_table(spark, models_path or find_table(spark, data_dir, "saved_models"), "saved_models")
 
 
 def load_valid_days(spark: SparkSession, data_dir: str) -> DataFrame:

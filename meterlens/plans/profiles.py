@@ -10,8 +10,7 @@ from meterlens.operators.profiles import PROFILE_COLUMNS
 from meterlens.operators.samples import FIRST_TEST_DAY
 from meterlens.plans.inputs import load_profiles, load_valid_days
 from meterlens.schemas import FLATS
-from meterlens.sources.tables import load_table
-from meterlens.storage import store
+from meterlens.sources.tables import load_table, store_profiles
 
 
 def validate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,8 @@ def filter_profiles(
 
     A condition that is None is left out. A meter is matched by its whole id.
     """
-    stored = load_profiles(spark, data_dir)
+    first_month, last_day = (after or date.min).replace(day=1), before or date.max
+    stored = load_profiles(spark, data_dir, lambda month: (month >= str(first_month)) & (month < str(last_day)))
     return profiles.select_profiles(stored, after=after, before=before, meter_id=meter_id, valid=valid)
 
 
@@ -105,8 +105,8 @@ def store_time_split(
     spark: SparkSession, data_dir: str, output: str | None = None, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
     """Store the valid profiles as the tables `full`, `train` and `test`, and load the last two again."""
-    full = store(load_valid_days(spark, data_dir), "full", output)
+    full = store_profiles(load_valid_days(spark, data_dir), "full", output)
     is_train = F.col("profile_day") < first_test_day
-    train = store(full.where(is_train), "train", output).withColumn("split_name", F.lit("train"))
-    test = store(full.where(~is_train), "test", output).withColumn("split_name", F.lit("test"))
+    train = store_profiles(full.where(is_train), "train", output).withColumn("split_name", F.lit("train"))
+    test = store_profiles(full.where(~is_train), "test", output).withColumn("split_name", F.lit("test"))
     return train.unionByName(test)

@@ -1,6 +1,7 @@
 """Answers to everything that analysts entered in the lookup form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.operators import requests
@@ -14,7 +15,7 @@ def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     The `status` is `found`, `not_found` or `bad_date`. Of several profiles for one day, the newest is
     returned.
     """
-    found = requests.find_profiles(load_table(spark, data_dir, "form_requests"), load_profiles(spark, data_dir))
+    found = requests.find_profiles(*_requests_and_profiles(spark, data_dir))
     return found.select("request_id", "profile_day", "status", "row_no", "power")
 
 
@@ -23,7 +24,7 @@ def attack_series(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
     Attack 0 is the day as it is stored. A request for a day that is absent or incomplete gives no rows.
     """
-    return requests.requested_series(load_table(spark, data_dir, "form_requests"), load_profiles(spark, data_dir), seed)
+    return requests.requested_series(*_requests_and_profiles(spark, data_dir), seed)
 
 
 def lookup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,14 @@ def lookup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = (load_table(spark, data_dir, name) for name in ("form_requests", "tree_results", "cluster_results"))
     return requests.find_metrics(*tables)
+
+
+def _requests_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    entered = load_table(spark, data_dir, "form_requests")
+
+    def is_asked_for(month: Column) -> Column:
+        """Years have four digits, which bounds the list of months."""
+        months = requests.show_requests(entered).select(F.trunc("profile_day", "month").cast("string")).dropna()
+        return month.isin([first_day for (first_day,) in months.distinct().collect()])
+
+    return entered, load_profiles(spark, data_dir, is_asked_for)

@@ -9,7 +9,7 @@ from meterlens.operators import results
 from meterlens.operators.results import WEIGHTED_METRICS
 from meterlens.schemas import CLUSTER_METRICS, TREE_METRICS
 from meterlens.sources.tables import load_table
-from meterlens.sources.upsert import UpsertTable, by_meter_bucket, merge_on
+from meterlens.sources.upsert import UpsertTable, merge_on
 from meterlens.storage import materialize, new_folder, store
 
 
@@ -52,7 +52,7 @@ def override_metrics(spark: SparkSession, data_dir: str, output: str | None = No
     with an `output`; later runs only merge corrections.
     """
     archived = results.with_fix_ids(_unclustered(spark, data_dir), TREE_METRICS)
-    table = UpsertTable(spark, output or new_folder(spark, "corrected_results"), archived.schema, by_meter_bucket())
+    table = UpsertTable(spark, output or new_folder(spark, "corrected_results"), archived.schema)
     table.upsert(archived, merge_on(["meter_id"]), batch="archive")
     table.upsert(_fixes(spark, data_dir), lambda stored, fixes: results.apply_fixes(stored, fixes, TREE_METRICS))
     n_overridden = F.size(F.array_compact(F.array(*(f"{metric}_fix_id" for metric in TREE_METRICS))))

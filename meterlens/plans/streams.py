@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.models import pooled_classifiers
 from meterlens.operators import readings
-from meterlens.plans.inputs import load_labelled_samples
-from meterlens.sources.tables import load_table
+from meterlens.plans.inputs import load_labelled_samples, load_models
 from meterlens.storage import new_folder, write_once
 from meterlens.streaming import jobs
 from meterlens.streaming.replay import replay_table
@@ -39,11 +38,13 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str, output: str | None
     return jobs.keep_newest_profiles(replay_table(spark, data_dir, "profile_csv_rows", output), output)
 
 
-def stream_cluster_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_cluster_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, models_path: str | None = None
+) -> DataFrame:
     """Assign streamed days to their meter's saved clusters, to track how the mix and the fit drift by month."""
     output = output or new_folder(spark, "cluster_counts")
     days = replay_table(spark, data_dir, "day_profiles", output)
-    return jobs.keep_cluster_counts(days, load_table(spark, data_dir, "saved_models"), output)
+    return jobs.keep_cluster_counts(days, load_models(spark, data_dir, models_path), output)
 
 
 def stream_score_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

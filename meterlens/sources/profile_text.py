@@ -34,12 +34,15 @@ def write_profile_csv(profiles: DataFrame, path: str, mode: str = "error") -> No
     write_profile_lines(lines, path, mode)
 
 
-def read_profile_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+def read_profile_csv(spark: SparkSession, path: str, *, multi_line: bool | None = None) -> DataFrame:
     """The records of a profile CSV as text, with columns named by position.
 
-    Line breaks within quotes force each file to be read by one task. For a few very large files
-    that have none, turn `multi_line` off.
+    Files are split across tasks, unless there are line breaks within quotes: those force each file to be
+    read by one task. If `multi_line` does not say whether there are any, a quick pass over the lines does.
     """
+    if multi_line is None:
+        n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multi_line = spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
     return spark.read.csv(path, schema=SCHEMAS["profile_csv_rows"], header=True, escape='"', multiLine=multi_line)
 
 

@@ -19,7 +19,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.functions.text import CODED_FILE_GLOB, METER_FILE_GLOB, YEAR_FOLDERS, csv_field, percent_decode
+from meterlens.functions.text import CODED_FILE_GLOB, METER_FILE_GLOB, YEARS, csv_field, percent_decode
 from meterlens.storage import full_uri
 
 _MISSING = "NA"
@@ -38,10 +38,10 @@ def read_coded_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return lines.withColumn("file_name", _end_of_path(1))
 
 
-def read_meter_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def read_meter_files(spark: SparkSession, folders: Sequence[str], years: Sequence[int] = YEARS) -> DataFrame:
     """The lines of all meter files in the year folders below `folders`, each with its `file_path`."""
     lines = spark.read.csv(
-        [f"{folder}/{{{','.join(YEAR_FOLDERS)}}}" for folder in folders],
+        [f"{folder}/{{{','.join(map(str, years))}}}" for folder in folders],
         schema="time_text string, power double",
         pathGlobFilter=METER_FILE_GLOB,
     )
@@ -58,7 +58,7 @@ def write_meter_files(rows: DataFrame, root: str) -> list[str]:
     """Turn archived lines back into meter files. Returns the folders that hold their year folders."""
     line = F.concat_ws(",", csv_field(F.col("time_text")), F.coalesce(F.col("power").cast("string"), F.lit("")))
     one_line = F.replace(F.replace(line, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
-    return write_lines(rows, "file_path", one_line, root, YEAR_FOLDERS)
+    return write_lines(rows, "file_path", one_line, root, list(map(str, YEARS)))
 
 
 def write_lines(rows: DataFrame, name: str, line: Column, root: str, subfolders: Sequence[str] = ()) -> list[str]:

@@ -1,9 +1,18 @@
-"""Reading the input tables."""
+"""Reading the input tables, and storing profiles so that they can be read in part."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.schemas import SCHEMAS
-from meterlens.storage import exists
+from meterlens.storage import exists, output_path
+
+# The partition column of stored profiles: the first day of a profile's month.
+MONTH = "month"
+
+# Says for the first day of a month whether any of that month is needed.
+MonthFilter = Callable[[Column], Column]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,10 +25,27 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
     return stored if not exists(spark, delivered) and exists(spark, stored) else delivered
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, find_table(spark, data_dir, name), name)
+def load_table(spark: SparkSession, data_dir: str, name: str, months: MonthFilter | None = None) -> DataFrame:
+    return read_table(spark, find_table(spark, data_dir, name), name, months)
+
+
+def read_table(spark: SparkSession, path: str, name: str, months: MonthFilter | None = None) -> DataFrame:
+    """Parquet at any path, with the schema of the input table `name`.
+
+    If it was stored by month, the folders of months that are not needed are skipped.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return (rows.where(months(F.col(MONTH))) if months and MONTH in rows.columns else rows).drop(MONTH)
+
 
+def store_profiles(profiles: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """Like `storage.store`, with a folder per month and files that are sorted by meter and day.
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Parquet at any path, with the schema of the input table `name`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    Parquet's statistics then let a search for a few meters skip most pages of a month.
+    """
+    spark = profiles.sparkSession
+    path = output_path(spark, output, name)
+    dated = profiles.withColumn(MONTH, F.trunc("profile_day", "month"))
+    ordered = dated.sortWithinPartitions(MONTH, "meter_id", "profile_day")
+    ordered.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy=MONTH)
+    return spark.read.schema(profiles.schema).parquet(path).drop(MONTH)

@@ -1,84 +1,80 @@
-"""Upserts into a plain, partitioned Parquet table."""
+"""Upserts into a partitioned Parquet table."""
 
+import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlens.storage import exists, names_in, touch
+from meterlens.scaling.limits import METER_BUCKETS, setting
+from meterlens.storage import names_in, read_note, write_note
 
 # Takes the stored rows and the changes, and returns the rows to store instead.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-METER_BUCKETS = 8
-
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table at `<path>/rows` in which a batch of changes rewrites only the partitions it touches.
-
-    Replacing partitions is not atomic, so the merged rows are first written to `<path>/staged` and
-    then copied into place. A copy that was cut short is repeated before the next batch, and batches
-    that are in place are marked in `<path>/applied`. There must be one writer at a time.
+    """A table in which a batch of changes writes only the partitions that it touches, and those once.
 
-    `partition` maps a row's key to a date or a small number.
+    A partition holds one bucket of meters for one `period`. The number of buckets is the session's
+    `spark.meterlens.meterBuckets` when the table is created. Each partition has two folders below
+    `<path>/rows`, and a batch writes to the one that is not in use. It takes effect with a single mark in
+    `<path>/applied`, which names the current folders. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition: Column
+    period: Column | None = None
 
     def read(self) -> DataFrame:
-        if not exists(self.spark, f"{self.path}/rows"):
-            return self._read()
-        return self._read(f"{self.path}/rows").drop("part")
+        return self._read(self._layout()["sides"])
 
     def applied_batches(self) -> list[str]:
-        return names_in(self.spark, f"{self.path}/applied", "")
-
-    def has_applied(self, batch: int | str) -> bool:
-        return exists(self.spark, f"{self.path}/applied/{batch}")
+        return [mark.partition("-")[2] for mark in self._marks()]
 
     def upsert(self, changes: DataFrame, merge: Merge, batch: int | str | None = None) -> None:
         """Replace the touched partitions by `merge(their rows, changes)`. A named batch counts only once.
 
         The changes are read twice, so materialize them if they are costly to compute.
         """
-        batch = uuid.uuid4().hex if batch is None else batch
-        self._publish_staged()
-        if self.has_applied(batch):
+        batch, applied = uuid.uuid4().hex if batch is None else str(batch), self.applied_batches()
+        if batch in applied:
             _log.info("%s already has batch %s", self.path, batch)
             return
-        touched = {part for (part,) in changes.select(self.partition.cast("string")).distinct().collect()}
-        present = sorted(touched.intersection(names_in(self.spark, f"{self.path}/rows", "part=")))
+        layout = self._layout()
+        bucket = F.pmod(F.xxhash64("meter_id"), layout["n_buckets"])
+        part = F.concat_ws("_", F.lit("all") if self.period is None else self.period, bucket)
+        touched = sorted(name for (name,) in changes.select(part).distinct().collect())
         _log.info("Merging batch %s into %d partitions of %s", batch, len(touched), self.path)
-        stored = self._read(*(f"{self.path}/rows/part={part}" for part in present))
-        merge(stored, changes).select(*self.schema.names).write.parquet(f"{self.path}/staged", "overwrite")
-        touch(self.spark, f"{self.path}/staged/_BATCH-{batch}")
-        self._publish_staged()
-
-    def _publish_staged(self) -> None:
-        for batch in names_in(self.spark, f"{self.path}/staged", "_BATCH-"):
-            if not self.has_applied(batch):
-                staged = self._read(f"{self.path}/staged").withColumn("part", self.partition)
-                writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                writer.partitionBy("part").parquet(f"{self.path}/rows")
-                touch(self.spark, f"{self.path}/applied/{batch}")
-
-    def _read(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-
-def by_meter_bucket() -> Column:
-    """A partitioning for tables without a date."""
-    return F.pmod(F.xxhash64("meter_id"), METER_BUCKETS)
+        sides = {name: layout["sides"][name] for name in touched if name in layout["sides"]}
+        side = part.isin([name for name in sides if sides[name] == 0]).cast("int")
+        merged = merge(self._read(sides), changes).select(*self.schema.names, side.alias("side"), part.alias("part"))
+        n_tasks = max(min(len(touched), self.spark.sparkContext.defaultParallelism), 1)
+        writer = merged.repartition(n_tasks, "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("side", "part").parquet(f"{self.path}/rows")
+        created = set(touched).intersection(names_in(self.spark, f"{self.path}/rows/side=0", "part="))
+        layout["sides"] |= dict.fromkeys(created, 0) | {name: 1 - sides[name] for name in sides}
+        write_note(self.spark, f"{self.path}/applied/batch{len(applied):09}-{batch}", json.dumps(layout))
+
+    def _marks(self) -> list[str]:
+        return names_in(self.spark, f"{self.path}/applied", "batch")
+
+    def _layout(self) -> dict:
+        if marks := self._marks():
+            return json.loads(read_note(self.spark, f"{self.path}/applied/batch{marks[-1]}"))
+        return {"n_buckets": setting(self.spark, METER_BUCKETS), "sides": {}}
+
+    def _read(self, sides: Mapping[str, int]) -> DataFrame:
+        folders = (f"{self.path}/rows/side={side}/part={name}" for name, side in sides.items())
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 def merge_on(keys: Sequence[str], when_matched: Callable[[Column, Column], Column] = lambda old, new: new) -> Merge:

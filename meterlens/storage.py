@@ -1,7 +1,9 @@
 """Shared storage: where intermediate data goes, and how finished work is marked."""
 
+import atexit
 import hashlib
 import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,6 +11,7 @@ from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +21,7 @@ _log = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    A cluster has to name it. Only a local session falls back to a temporary folder.
+    A cluster has to name it. Only a local session falls back to a temporary folder, which is removed at exit.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -26,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="meterlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -112,6 +116,28 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not create {path}.")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows `prefix` in the names of a folder's entries. Empty if there is no such folder."""
     file_system, location = _resolve(spark, folder)
@@ -127,11 +153,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short hash that changes when files are added to, removed from or replaced under a path."""
-    file_system, location = _resolve(spark, path)
-    summary = file_system.getContentSummary(location)
-    changed_at = file_system.getFileStatus(location).getModificationTime()
-    state = f"{full_uri(spark, path)} {summary.getFileCount()} {summary.getLength()} {changed_at}"
+    """A short hash of the name, size and time of every file under a path."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    state = str(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[:])
     return hashlib.sha256(state.encode()).hexdigest()[:16]
 
 

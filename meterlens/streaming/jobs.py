@@ -81,12 +81,12 @@ def append_scores(days: DataFrame, model: PipelineModel, output: str) -> DataFra
 
 
 def _keep_current(
-    stream: DataFrame, output: str, summarise: Callable[[DataFrame], DataFrame], merge: Merge, partition: Column
+    stream: DataFrame, output: str, summarise: Callable[[DataFrame], DataFrame], merge: Merge, period: Column
 ) -> DataFrame:
     """Reduce each batch by `summarise`, and `merge` the outcome into the stored table."""
     spark = stream.sparkSession
     nothing = summarise(spark.createDataFrame([], stream.schema))
-    table = UpsertTable(spark, output, merge(nothing, nothing).schema, partition)
+    table = UpsertTable(spark, output, merge(nothing, nothing).schema, period)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Caching would keep all shuffle partitions apart, and so spread a small batch over hundreds of files.

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.schemas import SCHEMAS
-from meterlens.sources.tables import find_table, read_table
+from meterlens.sources.tables import MONTH, find_table, read_table
 from meterlens.storage import fingerprint, is_file, names_in, write_once
 
 # Every batch rewrites the partitions that it touches, so a backlog is best taken in a few large ones.
@@ -26,7 +26,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, n_b
         path = _in_pieces(read_table(spark, path, name), f"{output}/inbox/{version}", n_batches)
     n_files = len(read_table(spark, path, name).inputFiles())
     files_per_batch = math.ceil(n_files / n_batches) if n_files >= 2 * n_batches else 1
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).drop(MONTH)
 
 
 def _in_pieces(table: DataFrame, folder: str, n_pieces: int) -> str:

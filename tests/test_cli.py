@@ -31,6 +31,14 @@ def test_a_result_is_previewed_unless_saved(spark, odd_dir, capsys):
     assert "regular" in capsys.readouterr().out
 
 
+def test_year_folders_can_be_chosen(spark, tmp_path):
+    for year in (2016, 2023, 2024):
+        (tmp_path / str(year)).mkdir()
+        (tmp_path / str(year) / f"Apt{year}.csv").write_text("2024-01-01 00:00:00,1.0\n")
+    cli.main(["load_meter_files", str(tmp_path), "--years", "2023", "2024", "--save", f"{tmp_path}/result"])
+    assert frame(spark.read.parquet(f"{tmp_path}/result"), "meter_id").meter_id.tolist() == ["Apt2023", "Apt2024"]
+
+
 def test_jobs_chain_from_meter_files_to_reports(spark, tmp_path):
     rng, work = np.random.default_rng(0), str(tmp_path / "work")
     (tmp_path / "2016").mkdir()

@@ -9,11 +9,13 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from meterlens.models import centres, pooled_kmeans, pooled_pca
-from meterlens.models.clustering import label_days, sweep_fleet
+from meterlens.learners import kmeans
+from meterlens.models import centres, pooled_pca
+from meterlens.models.clustering import best_models, label_days, sweep_fleet
 from meterlens.plans import clustering
 from meterlens.plans.inputs import load_day_features
 from meterlens.plans.inputs_sql import SAVED_CENTRES
+from meterlens.scaling.fits import fit_pooled
 from meterlens.scaling.groups import Groups
 from meterlens.sources.tables import load_table
 from meterlens.storage import materialize
@@ -148,10 +150,26 @@ def test_fleet_clusters_are_as_good_as_those_of_mllib(spark, sample_dir):
 
 def test_the_best_pooled_model_has_settled_even_without_clear_clusters(spark):
     points = np.random.default_rng(0).normal(size=(20_000, 4))
-    best = pooled_kmeans.best_model(as_days(spark, points), max_k=3)
+    best = fit_pooled(as_days(spark, points), kmeans.best_clustering(seed=42, max_k=3))
     assert (nearest(points, moved(points, best.centres)) == nearest(points, best.centres)).mean() > 0.995
 
 
+def test_a_few_far_off_days_among_very_many_get_their_own_cluster(spark):
+    level = "IF(id % 10000 = 0, 100, id % 3)"
+    days = spark.range(150_000).selectExpr("'large' AS meter_id", f"array({level} + hash(id) / 2e10, 1D) AS features")
+    best = best_models(Groups.of(days, ["meter_id"]), max_k=4).first()
+    assert 15 in best.n_per_k and best.silhouette > 0.99
+    assert all(15 in row.n_per_k for row in sweep_fleet(days, max_k=4).collect())
+
+
+def test_enormous_values_keep_their_size(spark):
+    points = np.vstack([np.random.default_rng(0).random((50, 28)), np.full(28, 1e200)])
+    days = as_days(spark, points, meter_id=["only"] * len(points))
+    projected = days.select(pooled_pca.projection(pooled_pca.fit(days))).collect()[-1][0]
+    assert projected[0] == pytest.approx(28**0.5 * 1e200)
+    assert np.max(best_models(Groups.of(days, ["meter_id"])).first().centres) == 1e200
+
+
 def test_components_keep_their_precision_far_from_the_origin(spark):
     points = np.random.default_rng(0).normal(size=(500, 28)) * np.arange(1, 29) + 1e9
     fitted = pooled_pca.fit(as_days(spark, points).repartition(3))
@@ -219,6 +237,15 @@ def test_refit_equals_twenty_plain_iterations(spark, varied_dir, tmp_path):
     assert_same_rows(carried, load_table(spark, varied_dir, "saved_models").where(~centres.is_usable()))
 
 
+def test_refitted_models_feed_the_next_job(spark, tiny_dir, tmp_path):
+    path = f"{tmp_path}/cluster_models"
+    clustering.refit_saved_models(spark, tiny_dir, str(tmp_path))
+    refitted = clustering.refit_saved_models(spark, tiny_dir, str(tmp_path), models_path=path).where("n_days > 0")
+    assigned = clustering.assign_saved_clusters(spark, tiny_dir, path).dropna(subset="cluster_no")
+    sizes = assigned.groupBy("meter_id", "cluster_no").count().withColumnRenamed("count", "n_days")
+    assert_same_rows(sizes, refitted.drop("centre"))
+
+
 @pytest.mark.parametrize("max_k", [3, 9])
 def test_the_range_of_k_can_be_chosen(spark, odd_dir, max_k):
     for job in (clustering.kmeans_sweep, clustering.cluster_fleet_days):

@@ -2,10 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meterlens.learners import curves
 from meterlens.models import experiments as steps
+from meterlens.models import pooled_classifiers
 from meterlens.models.detectors import MODELS, Detector, fit_and_measure
 from meterlens.operators import resampling
 from meterlens.operators.samples import split_at_random
@@ -16,7 +19,8 @@ from meterlens.scaling.groups import Groups
 from meterlens.scaling.limits import MAX_GROUP_ROWS
 from meterlens.schemas import TREE_METRICS
 from meterlens.storage import materialize
-from tests.support import assert_same_rows, day_features, frame, labelled_features, run_sql, settings
+from tests import odd_tables
+from tests.support import assert_same_rows, day_features, frame, labelled_features, pairwise_auroc, run_sql, settings
 
 METRICS = list(TREE_METRICS)
 MEASURES = ["accuracy", "auroc", "auprc"]
@@ -44,6 +48,41 @@ def test_network_per_meter(spark, varied_dir):
     assert result.accuracy[result.n_rows >= 120].mean() > 0.8
 
 
+@pytest.mark.parametrize(("job", "n_sides"), [(experiments.evaluate_trees_by_day, 1), (experiments.evaluate_trees, 2)])
+def test_only_the_split_by_day_keeps_each_day_on_one_side(spark, tiny_dir, monkeypatch, job, n_sides):
+    seen = []
+
+    def record_and_measure(samples, *arguments):
+        seen.append(frame(samples.rows(), "meter_id"))
+        return fit_and_measure(samples, *arguments)
+
+    monkeypatch.setattr(steps, "fit_and_measure", record_and_measure)
+    result, (samples,) = frame(job(spark, tiny_dir), "meter_id"), seen
+    assert samples.groupby(["meter_id", "profile_day"]).is_train.nunique().max() == n_sides
+    assert result.n_train.tolist() == samples.groupby("meter_id").is_train.sum().tolist()
+    assert (result[result.n_days >= 60][METRICS].mean() > 0.78).all()
+
+
+def test_the_fleet_network_is_measured_on_each_meters_test_rows(spark, tiny_dir):
+    samples = split_at_random(load_labelled_samples(spark, tiny_dir), "sample_id")
+    model = pooled_classifiers.fit_classifier(samples.where("is_train"), "mlp", [12])
+    scored = frame(pooled_classifiers.score(model, samples.where("NOT is_train")), "sample_id")
+    result = frame(experiments.evaluate_fleet_mlp(spark, tiny_dir, hidden=[12]), "meter_id")
+    for row, (meter, own) in zip(result.itertuples(), scored.groupby("meter_id"), strict=True):
+        assert (row.meter_id, row.n_tampered, row.n_normal) == (meter, own.true_label.sum(), (1 - own.true_label).sum())
+        assert row.accuracy == pytest.approx(((own.score > 0.5) == own.true_label).mean())
+        if row.n_tampered and row.n_normal:
+            assert row.auroc == pytest.approx(pairwise_auroc(own.true_label, own.score))
+            assert row.auprc == pytest.approx(curves.areas(own.true_label.to_numpy(), own.score.to_numpy())[1])
+
+
+def test_stored_network_results_are_summarised(spark, sample_dir, tmp_path):
+    stored = frame(experiments.evaluate_mlp(spark, sample_dir, str(tmp_path), hidden=[1]), "meter_id")
+    summary = frame(experiments.describe_network_results(spark, str(tmp_path)), "metric")
+    np.testing.assert_allclose(summary.loc[0, "n_values":].astype(float), stored.accuracy.describe())
+    assert experiments.describe_network_results(spark, sample_dir).first().mean_value > summary.mean_value[0]
+
+
 def test_trees_per_cluster(spark, data_dir):
     result = frame(experiments.evaluate_clustered_trees(spark, data_dir), "meter_id")
     assert_counts_valid_days(result, data_dir)
@@ -148,6 +187,17 @@ def test_readings_to_metrics(spark, data_dir):
     assert (result[result.n_days >= 40].groupby("model")[MEASURES].mean() > 0.8).all(axis=None)
 
 
+def test_stages_are_rebuilt_when_a_file_is_overwritten_by_one_of_equal_size(spark, tmp_path):
+    part = tmp_path / "coded_readings" / "part.parquet"
+    part.parent.mkdir()
+    sizes = set()
+    for meter in (1, 2):
+        pq.write_table(odd_tables.as_table("coded_readings", [(meter, 25001, 1.0, "File1.txt", 1)]), part)
+        sizes.add(part.stat().st_size)
+        assert experiments.readings_to_metrics(spark, str(tmp_path), f"{tmp_path}/out").first().meter_id == meter
+    assert len(sizes) == 1
+
+
 def test_stages_resume_after_a_stop(spark, tiny_dir, odd_dir, tmp_path, monkeypatch):
     def stop(*args):
         raise InterruptedError

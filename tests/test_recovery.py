@@ -1,5 +1,6 @@
 """Jobs that are stopped part-way, or run twice, must neither lose nor double rows."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,55 +16,62 @@ from meterlens.plans import ingest, results, streams, streams_sql
 from meterlens.plans.ingest_sql import MERGE_LATE_DELIVERIES, PREPARE_PROFILES
 from meterlens.plans.inputs import load_labelled_samples, load_profiles
 from meterlens.plans.results_sql import OVERRIDE_METRICS
+from meterlens.scaling.limits import METER_BUCKETS
 from meterlens.sources import raw_files, upsert
 from meterlens.sources.tables import load_table
 from meterlens.streaming.replay import replay_table
 from tests import odd_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings
 
 
 @contextmanager
-def stopping_before(mark: str) -> Iterator[None]:
-    """Expect the enclosed job to die just before it sets the given mark."""
-    touch = upsert.touch
+def stopping_before(batch: int) -> Iterator[None]:
+    """Expect the enclosed job to die when it has written the given batch, but not yet marked it."""
+    write_note = upsert.write_note
 
-    def touch_or_stop(spark, path: str) -> None:
-        if path.endswith(mark):
+    def mark_or_stop(spark, path: str, text: str) -> None:
+        if path.endswith(f"-{batch}"):
             raise InterruptedError("stopped by the test")
-        touch(spark, path)
+        write_note(spark, path, text)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(upsert, "touch", touch_or_stop)
+        patch.setattr(upsert, "write_note", mark_or_stop)
         with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
             yield
 
 
-@pytest.mark.parametrize("mark", ["staged/_BATCH-10", "applied/10"])
-def test_deliveries_resume(spark, odd_dir, tmp_path, mark):
-    with stopping_before(mark):
+@pytest.mark.parametrize("batch", [1, 10])
+def test_deliveries_resume(spark, odd_dir, tmp_path, batch):
+    with stopping_before(batch):
         ingest.merge_late_deliveries(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         stored = ingest.merge_late_deliveries(spark, odd_dir, str(tmp_path))
         assert_same_rows(stored, run_sql(MERGE_LATE_DELIVERIES, odd_dir))
 
 
-def test_a_partition_lost_while_being_replaced_is_restored(spark, odd_dir, tmp_path):
-    with stopping_before("applied/10"):
+def test_a_half_written_batch_is_invisible_and_is_written_again(spark, odd_dir, tmp_path):
+    earlier = load_table(spark, odd_dir, "coded_readings").where("delivery_no < 10")
+    before, files = ingest.apply_deliveries(earlier, str(tmp_path)).toArrow(), set(tmp_path.rglob("*.parquet"))
+    with stopping_before(10):
         ingest.merge_late_deliveries(spark, odd_dir, str(tmp_path))
-    week = tmp_path / "rows" / "part=2009-09-07"
-    assert week.exists()
-    spark.range(0).write.parquet(str(week), "overwrite")
+    for path in set(tmp_path.rglob("*.parquet")) - files:
+        path.write_text("cut short on purpose by the test")
+    assert_same_rows(ingest.apply_deliveries(earlier, str(tmp_path)), before)
     stored = ingest.merge_late_deliveries(spark, odd_dir, str(tmp_path))
     assert_same_rows(stored, run_sql(MERGE_LATE_DELIVERIES, odd_dir))
 
 
-def test_a_delivery_leaves_other_weeks_alone(spark, odd_dir, tmp_path):
-    lines = load_table(spark, odd_dir, "coded_readings")
-    ingest.apply_deliveries(lines.where("delivery_no < 10"), str(tmp_path))
-    before = set(tmp_path.glob("rows/*/part-*"))
-    ingest.apply_deliveries(lines, str(tmp_path))
-    assert {path.parent.name for path in before if not path.exists()} == {"part=2009-09-07"}
-    assert any(path.exists() for path in before)
+def test_one_late_reading_rewrites_one_bucket_of_one_week_once(spark, tmp_path):
+    lines = spark.range(64 * 14).selectExpr(
+        "id % 64 AS meter_id", "int(25001 + id div 64 * 100) AS slot_code", "1D AS power", "1 AS delivery_no"
+    )
+    with settings(spark, {METER_BUCKETS: 4}):
+        ingest.apply_deliveries(lines, str(tmp_path))
+    files = set(tmp_path.rglob("*.parquet"))
+    stored = ingest.apply_deliveries(lines.limit(1).withColumn("delivery_no", F.lit(2)), str(tmp_path))
+    (written,) = set(tmp_path.rglob("*.parquet")) - files
+    assert len(files) == 2 * 4 and pq.read_metadata(written).num_rows < 64 * 7 / 2
+    assert dict(stored.groupBy("n_readings").count().collect()) == {1: 64 * 14 - 1, 2: 1}
 
 
 def test_fixes_can_be_merged_again_and_out_of_order(spark, odd_dir, tmp_path):
@@ -78,17 +86,17 @@ def test_fixes_can_be_merged_again_and_out_of_order(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "mark"),
+    ("name", "batch"),
     [
-        ("stream_hourly_means", "applied/1"),
-        ("stream_daily_profiles", "staged/_BATCH-1"),
-        ("stream_profile_upsert", "applied/1"),
-        ("stream_cluster_counts", "applied/2"),
+        ("stream_hourly_means", 1),
+        ("stream_daily_profiles", 0),
+        ("stream_profile_upsert", 1),
+        ("stream_cluster_counts", 2),
     ],
 )
-def test_streams_resume(spark, odd_dir, tmp_path, name, mark):
+def test_streams_resume(spark, odd_dir, tmp_path, name, batch):
     job = getattr(streams, name)
-    with stopping_before(mark):
+    with stopping_before(batch):
         job(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         assert_same_rows(job(spark, odd_dir, str(tmp_path)), run_sql(getattr(streams_sql, name.upper()), odd_dir))
@@ -111,7 +119,7 @@ def test_a_stream_refuses_to_resume_on_another_file(spark, odd_dir, tiny_dir, tm
 
 
 def test_each_bad_line_is_quarantined_once(spark, odd_dir, tmp_path):
-    with stopping_before("applied/1"):
+    with stopping_before(1):
         streams.stream_profile_upsert(spark, odd_dir, str(tmp_path))
     streams.stream_profile_upsert(spark, odd_dir, str(tmp_path))
     reasons = [row.reason for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()]
@@ -136,6 +144,26 @@ def test_scoring_resumes_with_the_same_model_and_takes_in_new_files(spark, odd_d
     assert_same_rows(scores, expected.drop("features").withColumn("is_suspect", F.col("score") > 0.5))
 
 
+def test_scoring_that_stops_inside_a_batch_neither_loses_nor_doubles_days(spark, odd_dir, tmp_path, monkeypatch):
+    folder = odd_tables.write(tmp_path, {"labelled_days": run_sql("FROM labelled_days", odd_dir)})
+    load_profiles(spark, odd_dir).repartition(9).write.parquet(f"{folder}/day_profiles")
+    expected, score = streams.stream_score_days(spark, folder).toArrow(), pooled_classifiers.score
+    doomed = expected["row_no"][len(expected) // 2].as_py()
+
+    @F.udf(returnType="boolean", useArrow=False)
+    def survives(row_no: int) -> bool:
+        if row_no == doomed:
+            # The wait lets the batch's other tasks finish their files.
+            time.sleep(1)
+            raise InterruptedError("stopped by the test")
+        return True
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(pooled_classifiers, "score", lambda model, rows: score(model, rows).where(survives("row_no")))
+        streams.stream_score_days(spark, folder, f"{tmp_path}/out")
+    assert_same_rows(streams.stream_score_days(spark, folder, f"{tmp_path}/out"), expected)
+
+
 def test_files_of_a_failed_task_attempt_are_not_read(spark, tmp_path):
     @F.udf(returnType="string", useArrow=False)
     def failing_once(meter_id: int) -> str:

@@ -1,5 +1,6 @@
 """What keeps the jobs working on large and skewed data: size checks, slices and the shape of their plans."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import numpy as np
@@ -9,11 +10,17 @@ from pyspark.sql import functions as F
 
 from meterlens import storage
 from meterlens.models import forests
+from meterlens.operators import resampling
+from meterlens.plans import ingest
 from meterlens.plans.catalog import named_jobs
 from meterlens.plans.inputs import load_day_features, load_valid_days_by_meter
+from meterlens.plans.streams_sql import STREAM_CLUSTER_COUNTS
 from meterlens.scaling import joins, limits, ordering
-from meterlens.scaling.groups import Groups
-from tests.support import assert_same_rows, frame, physical_plan, settings
+from meterlens.scaling.groups import GROUP, Groups
+from meterlens.schemas import SCHEMAS
+from meterlens.sources import profile_text
+from meterlens.sources.tables import load_table, table_path
+from tests.support import assert_same_rows, frame, physical_plan, run_sql, settings
 
 JOBS = named_jobs()
 
@@ -53,7 +60,7 @@ def sizes_and_places(groups: Groups) -> DataFrame:
         return {"n_rows": [len(group)], "place": ["task"]}
 
     def across_cluster(group):
-        return group.agg(F.count("*").alias("n_rows"), F.lit("cluster").alias("place"))
+        return group.groupBy(GROUP).agg(F.count("*").alias("n_rows"), F.lit("cluster").alias("place"))
 
     return groups.apply(in_task, across_cluster, "n_rows bigint, place string")
 
@@ -138,6 +145,48 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     assert "power" not in split
 
 
+def test_stored_profiles_are_read_only_where_needed(spark, tiny_dir, tmp_path):
+    work = str(tmp_path)
+    stored = ingest.number_profiles(spark, table_path(tiny_dir, "day_profiles"), work)
+    streamed = JOBS["stream_cluster_counts"](spark, work, models_path=table_path(tiny_dir, "saved_models"))
+    assert_same_rows(streamed, run_sql(STREAM_CLUSTER_COUNTS, tiny_dir))
+    in_may = stored.where("profile_day BETWEEN '2016-05-03' AND '2016-05-31'").toArrow()
+    wanted = in_may.to_pylist()[0]
+    request = (1, "Show", wanted["meter_id"], *str(wanted["profile_day"]).split("-"), None, None, None)
+    spark.createDataFrame([request], SCHEMAS["form_requests"]).write.parquet(f"{work}/form_requests")
+    # The other months are corrupted on purpose, so that opening any of their files fails the test.
+    others = [path for path in tmp_path.glob("day_profiles/*/*.parquet") if path.parent.name != "month=2016-05-01"]
+    assert len(others) >= 11
+    for path in others:
+        path.write_text("unreadable")
+
+    assert_same_rows(JOBS["filter_profiles"](spark, work, date(2016, 5, 2), date(2016, 6, 1), valid=None), in_may)
+    found = JOBS["lookup_profiles"](spark, work)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        assert f"EqualTo(meter_id,{wanted['meter_id']})" in physical_plan(found)
+    assert [row.status for row in found.collect()] == ["found"]
+
+
+@pytest.mark.parametrize(("meter_id", "is_split"), [('say "a, b"', True), ("two\nlines", False)])
+def test_one_large_profile_csv_is_split_unless_quotes_span_lines(spark, tiny_dir, tmp_path, meter_id, is_split):
+    lines = load_table(spark, tiny_dir, "profile_csv_rows").withColumn("meter_id", F.lit(meter_id))
+    profile_text.write_profile_lines(lines.coalesce(1), f"{tmp_path}/csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        records = profile_text.read_profile_csv(spark, f"{tmp_path}/csv")
+        assert (records.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_same_rows(records.select("row_no", "meter_id"), lines.select("row_no", "meter_id"))
+
+
+def test_a_gap_of_decades_is_filled_by_several_tasks(spark):
+    hourly = spark.range(2).selectExpr(
+        "'only' AS meter_id", "timestamp_seconds(id * 400000 * 3600) AS hour_ts", "1L AS n_readings", "2D AS power"
+    )
+    filled = frame(resampling.fill_hours(hourly).withColumn("task", F.spark_partition_id()), "hour_ts")
+    assert len(filled) == filled.hour_ts.nunique() == 400_001
+    assert filled.index[filled.n_readings == 1].tolist() == [0, 400_000]
+    assert filled.task.value_counts().max() < len(filled) / 2
+
+
 @pytest.mark.parametrize("name", ["meter_tree_predictions", "routed_cluster_predictions"])
 def test_training_shuffles_once_and_needs_no_more_jobs_for_more_meters(spark, tiny_dir, sample_dir, name):
     context, job_counts = spark.sparkContext, []
