@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType
 
@@ -43,8 +43,8 @@ _PARAMETER_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(argv))
     job, save_to, settings = options.pop("job"), options.pop("save"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterlens").setLevel(logging.INFO)
@@ -56,15 +56,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job. A job's required parameters become arguments, and the others options."""
     parser = argparse.ArgumentParser(prog="meterlens", description="Smart-meter load profiling and theft detection.")
+    return with_jobs(parser, [*PATH_JOBS, *named_jobs().values()], _PARAMETER_HELP)
+
+
+def with_jobs(
+    parser: argparse.ArgumentParser, jobs: Sequence[Callable], parameter_help: Mapping[str, str]
+) -> argparse.ArgumentParser:
+    """One subcommand per job. A job's required parameters become arguments, and the others options."""
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*PATH_JOBS, *named_jobs().values()):
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_parameter(command, parameter)
+            _add_parameter(command, parameter, parameter_help[parameter.name])
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table; else preview it")
         command.add_argument(
             "--conf", metavar="KEY=VALUE", type=_setting, action="append", default=[], help="a Spark setting"
@@ -72,8 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    name, default, text = parameter.name, parameter.default, _PARAMETER_HELP[parameter.name]
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter, text: str) -> None:
+    name, default = parameter.name, parameter.default
     nargs = "+" if typing.get_origin(parameter.annotation) is Sequence else None
     if default is parameter.empty:
         command.add_argument(name, nargs=nargs, help=text)
