@@ -10,7 +10,7 @@ N_COMPONENTS = 10
 
 
 class Components(NamedTuple):
-    """The variance along every principal axis, largest first, its share of the total, and the leading axes as columns."""
+    """The variance along every principal axis, largest first, its share, and the leading axes as columns."""
 
     n_rows: int
     variances: np.ndarray

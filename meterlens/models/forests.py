@@ -32,7 +32,8 @@ def fit_forests(history: Groups, seed: int = DEFAULT_SEED) -> DataFrame:
         for meter in meters:
             samples = Samples.of(meter, max_rows)
             forest = trees.fit_random_forest(*samples.training_set(), seed)
-            yield {"n_history": [samples.n_train // 2], **{name: [part.ravel()] for name, part in forest._asdict().items()}}
+            parts = {name: [part.ravel()] for name, part in forest._asdict().items()}
+            yield {"n_history": [samples.n_train // 2], **parts}
 
     samples = history.transform(lambda days: balanced_samples(days, seed).withColumn("is_train", F.lit(True)))
     return sample_columns(samples, seed).apply_to_bundles(

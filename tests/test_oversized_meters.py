@@ -20,8 +20,9 @@ def results_at(spark, max_group_rows: int, name: str, data_dir: str, max_trainin
 
 def many_meters(spark, n_meters: int) -> groups.Groups:
     """Meters that all have the same 60 labelled days."""
-    days = spark.range(60 * n_meters).selectExpr("id div 60 AS meter_id", "id % 60 AS sample_id", "id % 5 > 0 AS is_train")
-    samples = days.selectExpr("*", "int(sample_id > 29) AS true_label", "array(double(sample_id), 1D) AS features")
+    days = spark.range(60 * n_meters).selectExpr("id div 60 AS meter_id", "id % 60 AS sample_id")
+    days = days.selectExpr("*", "sample_id % 5 > 0 AS is_train", "int(sample_id > 29) AS true_label")
+    samples = days.selectExpr("*", "array(double(sample_id), 1D) AS features")
     return groups.Groups.of(samples, ["meter_id"])
 
 
