@@ -15,7 +15,8 @@ MAX_DEPTH = 64
 # HTML elements that start a new block of text, and those that have no end tag.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li main nav ol p pre section summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # For a start tag, the open elements that it ends.
@@ -24,7 +25,7 @@ _IMPLIED_ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
 # Elements, ARIA roles and words in classes or ids by which a page itself says that a part is not its article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object script select style svg "
+    "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
 _FURNITURE_ROLES = frozenset(
@@ -36,7 +37,7 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe".split()
 )
 # Classes such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -67,12 +68,12 @@ class _Element:
 
 @dataclass(slots=True)
 class _Open:
-    """An open tag: the block element that its text goes to, and what it inherits."""
+    """An open tag: the block element that its text goes to, and the tag that makes it `furniture`, if any."""
 
     tag: str
     element: _Element
     block_tag: str = ""
-    is_furniture: bool = False
+    furniture: str = ""
     is_link: bool = False
 
 
@@ -97,13 +98,17 @@ class _Reader(HTMLParser):
             return
         outer, attributes = self.stack[-1], {name: value or "" for name, value in attrs}
         inner = _Open(tag, outer.element, outer.block_tag, is_link=outer.is_link or "href" in attributes)
-        inner.is_furniture = tag != "main" and (outer.is_furniture or self.declares_furniture(tag, attributes))
+        # Some sites wrap the whole page in a form.
+        inherited = "" if (tag, outer.furniture) == ("article", "form") else outer.furniture
+        if tag != "main":
+            is_open_to_change = inherited in ("", "form")
+            inner.furniture = tag if is_open_to_change and self.declares_furniture(tag, attributes) else inherited
         if tag in _BLOCKS:
             inner.block_tag = tag
-            if outer.element.depth < MAX_DEPTH and not (outer.is_furniture and inner.is_furniture):
+            if outer.element.depth < MAX_DEPTH and not (outer.furniture and inner.furniture):
                 kind = "-".join(_NAME_PART.findall(attributes.get("class", attributes.get("id", "")).split(" ")[0]))
                 inner.element = _Element(tag, kind, outer.element, outer.element.depth + 1)
-                if inner.is_furniture:
+                if inner.furniture:
                     inner.element.tag = "aside"
         self.stack.append(inner)
         self.n_open[tag] += 1
@@ -118,14 +123,14 @@ class _Reader(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1].is_furniture:
+        if not self.stack[-1].furniture:
             self.parts.append(data)
             self.link_chars += len(data) * self.stack[-1].is_link
 
     def declares_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        """An article's own header holds its title, and so does not count."""
+        """An article's own header holds its title, while an article within it is a comment or teaser."""
         is_in_article = self.n_open["article"] > 0
-        if tag in _FURNITURE_TAGS and not (tag == "header" and is_in_article):
+        if tag in _FURNITURE_TAGS or tag == ("article" if is_in_article else "header"):
             return True
         if not attributes:
             return False
@@ -175,15 +180,18 @@ def read_page(html: str) -> tuple[Shape, list[tuple[int, str, int]]]:
 def slot_names(shape: Shape, reference: Shape | None, path: str = "/") -> Iterator[str]:
     """A path for each node, parents first, that is the same for the nodes of all pages that align.
 
-    A node without a partner in the reference tree is an optional part, and goes by its class.
+    Siblings of one class are repeats of one part, and share its slot. Any other node without a partner in the
+    reference tree is an optional part, and goes by its class.
     """
     yield path
     partners = dict(match_trees(shape, reference)[1]) if reference else {}
+    partners = {own: other for own, other in partners.items() if shape[2][own][1] == reference[2][other][1]}
+    repeated = {(tag, kind): place for place, (tag, kind, _) in enumerate(reference[2] if reference else ()) if kind}
     for position, child in enumerate(shape[2]):
-        partner = partners.get(position)
-        other = None if partner is None else reference[2][partner]
-        name = partner if other and other[1] == child[1] else child[1]
-        yield from slot_names(child, other, f"{path}{child[0]}:{name}/")
+        tag, kind, _ = child
+        partner = repeated.get((tag, kind), partners.get(position))
+        other, name = (None, kind) if partner is None else (reference[2][partner], partner)
+        yield from slot_names(child, other, f"{path}{tag}:{name}/")
 
 
 def match_trees(left: Shape, right: Shape) -> tuple[int, tuple[tuple[int, int], ...]]:

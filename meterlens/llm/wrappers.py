@@ -130,9 +130,10 @@ def _wrappers(layouts: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def _region(path: Column) -> Column:
-    """The path of the article around a slot: an `article` or `main` element, or else the nearest container."""
+    """The path of the article around a slot: an `article`, a `main`, a table cell, or the nearest container."""
     marked = [F.nullif(F.regexp_extract(path, f"^.*?/{tag}:[^/]*/", 0), F.lit("")) for tag in ("article", "main")]
-    return F.coalesce(*marked, F.regexp_replace(path, "(/(ul|ol|li|dl|blockquote|section):[^/]*)*/[^/]*/$", "/"))
+    container = F.regexp_replace(path, "(/(ul|ol|li|dl|blockquote|section):[^/]*)*/(?!td:)[^/]*/$", "/")
+    return F.coalesce(*marked, container)
 
 
 def _parse(pages: pa.Array) -> pa.Array:

@@ -27,8 +27,9 @@ def test_a_template_is_learnt_without_any_help_from_the_markup(spark):
         links = "".join(f"<li><a href=/>{word}</a>" for word in words(prose(5, seed)))
         body = "".join(f"<p>{text}" for text in paragraphs(seed))
         return (
-            f"{banner}<div class=a><h1>The Daily Thing</h1></div><div class=b><h2>Title {seed}</h2><ul>{links}</ul>{body}"
-            f"<p>Thanks for reading</p><div class=c>Buy product {seed % 2}</div></div><div class=d><p>Visitor {seed}</div>"
+            f"{banner}<div class=a><h1>The Daily Thing</h1></div><div class=b><h2>Title {seed}</h2><ul>{links}</ul>"
+            f"{body}<p>Thanks for reading</p><div class=c>Buy product {seed % 2}</div></div>"
+            f"<div class=d><p>Visitor {seed}</div>"
         )
 
     got = extracted(spark, [(f"https://Example.org:80/{seed}", page(seed)) for seed in range(24)])
@@ -53,11 +54,15 @@ def test_single_and_odd_pages(spark):
     furnished = (
         "<title>T</title><script>s='</p>'</script><header><h1>Site</h1></header><div id=cookie-bar>We use cookies</div>"
         "<main class=has-sidebar><article><header><h1>A &amp; B</h1></header><p>one<b>two</b><br>three&nbsp;&#x20AC;"
-        f"<div class='ad'>Buy</div><form>Search</form><p>last</article><section class=comments><article>{long_text[:900]}"
-        "</article></section></main><aside>More</aside><footer>Imprint</footer>"
+        "<div class='ad'>Buy</div><form>Search</form><p>last<article>A reply</article></article>"
+        f"<section class=comments><article>{long_text[:900]}</article></section>"
+        "</main><aside>More</aside><footer>Imprint</footer>"
     )
     cases = {
         furnished: "A & B onetwo three € last",
+        "<form><div class=page-with-sidebar><article>wrapped</article></div></form>": "wrapped",
+        "<div class=x><h2>first</h2><p>long part</div><div class=x><p>second</div>": "first long part second",
+        "<table><tr><td class=a>aside<td class=b>the whole<br>story</table>": "the whole story",
         None: "",
         "": "",
         "<nav>only a menu</nav>": "",
