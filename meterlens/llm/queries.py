@@ -102,6 +102,20 @@ def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_classes(_texts(spark, data_dir))
 
 
+JOBS = (
+    page_texts,
+    rule_verdicts,
+    quality_scores,
+    toxicity_scores,
+    near_duplicates,
+    repeated_passages,
+    similar_fingerprints,
+    source_mix,
+    piece_round_trips,
+    document_token_counts,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

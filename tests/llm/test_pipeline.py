@@ -1,4 +1,5 @@
-import inspect
+import runpy
+import sys
 from collections import Counter
 
 import pytest
@@ -10,12 +11,6 @@ from meterlens.llm.inputs import SCHEMAS, tokenizer_file
 from meterlens.llm.staging import staged
 from tests.llm.support import ODD_TEXTS, assert_extras_survive, edited, prose, table, with_clashing_columns
 
-JOBS = [
-    job
-    for name, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__ and not name.startswith("_")
-]
-
 
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
@@ -25,11 +20,19 @@ def empty_corpus(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path, monkeypatch, caplog):
+    caplog.set_level("INFO", "meterlens")
+    options = ["--cache", f"{tmp_path}/cache", "--save", f"{tmp_path}/counts"]
+    monkeypatch.setattr(sys, "argv", ["", "document_token_counts", tiny_dir, *options])
+    runpy.run_module("meterlens.llm", run_name="__main__")
+    assert 0 < spark.read.parquet(f"{tmp_path}/cache").count() < spark.read.parquet(f"{tmp_path}/counts").count()
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     passage, original = prose(60, -1001), prose(300, -1002)
     texts = {n: prose(40, n) for n in range(300)}
