@@ -74,7 +74,8 @@ class LineModel:
         evidence = context @ self.weights.ravel() + self.bias
         forward, backward = evidence.copy(), evidence.copy()
         longest_first = np.argsort(-np.diff(bounds))
-        firsts, lasts, lengths = bounds[:-1][longest_first], bounds[1:][longest_first] - 1, np.diff(bounds)[longest_first]
+        firsts, lasts = bounds[:-1][longest_first], bounds[1:][longest_first] - 1
+        lengths = lasts - firsts + 1
         steps = np.arange(1, lengths.max(initial=0))
         for step, n_chains in zip(steps, np.searchsorted(-lengths, -steps)):
             at = firsts[:n_chains] + step
@@ -88,14 +89,15 @@ class LineModel:
         before, after = forward[inner], backward[inner + 1]
         pairs = np.stack([np.zeros(len(inner)), after, before, before + after], axis=1) + self.transitions.ravel()
         expected = np.exp(pairs - np.logaddexp.reduce(pairs, axis=1, keepdims=True)).sum(axis=0)
-        log_partition = np.logaddexp(bad_bad, before + good_bad).sum() + np.logaddexp(0, forward[lasts[lengths > 0]]).sum()
+        at_ends = forward[lasts[lengths > 0]]
+        log_partition = np.logaddexp(bad_bad, before + good_bad).sum() + np.logaddexp(0, at_ends).sum()
         return sigmoid(forward + backward - evidence), expected, log_partition
 
     def score(self, texts: pa.Array) -> pa.Array:
         lines = Lines.of(texts)
         good = self.marginals(with_neighbours(lines.features, lines.bounds), lines.bounds)[0]
         text = owners(lines.bounds)
-        good_chars, chars = (np.bincount(text, weights, len(texts)) for weights in (good * lines.lengths, lines.lengths))
+        good_chars, chars = (np.bincount(text, share * lines.lengths, len(texts)) for share in (good, 1))
         return as_struct(
             score=np.minimum(good_chars / np.maximum(chars, 1), 1.0),
             line_scores=pa.ListArray.from_arrays(lines.bounds, good),

@@ -72,9 +72,8 @@ def plan_mix(
     Null is a source like any other. A null or negative size or weight counts as 0, and nothing is taken of
     it. Repeated rows are separate documents. The same rows and `seed` give the same mix in any partitioning.
     """
-    rows = docs.select(
-        carried(docs), "source", group_key("source").alias("key"), F.greatest(size, F.lit(0)).cast("bigint").alias("size")
-    )
+    size = F.greatest(size, F.lit(0)).cast("bigint")
+    rows = docs.select(carried(docs), "source", group_key("source").alias("key"), size.alias("size"))
     rows = staged(rows.withColumns({"draw": F.xxhash64(F.lit(seed), "row"), "row_id": F.monotonically_increasing_id()}))
     sources = staged(_source_targets(rows, weight, max_repeats, block_words))
     schedule = _blocks(rows, sources, block_words).join(_ranked_slots(sources), ["key", "block"])

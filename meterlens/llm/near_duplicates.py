@@ -71,7 +71,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: f
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the smallest id of each class, with all columns. Of rows equal in id and text, one stays."""
+    """Keep the document with the smallest id of each class, with all columns. Of repeated rows, one stays."""
     dropped = near_duplicate_classes(docs, shingle_words, threshold).where(~F.col("kept")).select("doc_id")
     rows = docs.select(carried(docs), "doc_id", F.xxhash64("text").alias("version"))
     return restored(rows.join(dropped, "doc_id", "anti").dropDuplicates(["doc_id", "version"]))

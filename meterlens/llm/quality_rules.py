@@ -108,15 +108,18 @@ def measure(docs: DataFrame, strata: Sequence[str]) -> DataFrame:
             n_stutters=F.size(F.filter("words", lambda word, i: word == F.get("words", i + 1))),
         ),
     ).select("row", "doc_id", "stratum", "content", *(F.col(name).cast("bigint") for name in COUNTS))
+    is_short = F.col("n_words") < MIN_WORDS
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     levels = [
         1 + sum((F.col(part) <= cutoff * F.col(whole)).cast("int") for cutoff in cutoffs)
         for part, whole, cutoffs in RULES.values()
     ]
-    return counted.withColumns({"base_failed": (F.col("n_words") < MIN_WORDS) | is_repetitive, "levels": F.array(levels)})
+    return counted.withColumns({"base_failed": is_short | is_repetitive, "levels": F.array(levels)})
 
 
-def certify_settings(measured: DataFrame, labels: DataFrame, max_false_rejection: float, confidence: float) -> DataFrame:
+def certify_settings(
+    measured: DataFrame, labels: DataFrame, max_false_rejection: float, confidence: float
+) -> DataFrame:
     """The most useful `setting` that passes its test, for each `stratum` with enough labels and for the corpus.
 
     Also gives its `cutoffs` and the evidence: `n_good`, `n_good_rejected` and `n_bad_rejected`. Labels

@@ -40,7 +40,8 @@ def test_classes_equal_brute_force_in_crowded_buckets(spark, monkeypatch):
     texts = [edited(original, 1 + seed % 6, seed) for seed in range(150)] + [passage] * 100 + ODD_TEXTS * 2
     texts += [f"{passage} {prose(5 + seed % 30, seed)}" for seed in range(100)]
     texts += [" ".join(words(long_text)[start : start + 200]) for start in range(0, 400, 12)]
-    texts += [" ".join(counting), " ".join(counting[:19]), long_text, edited(long_text, 50, 0).upper(), "ONE", "é", "É"]
+    texts += [" ".join(counting), " ".join(counting[:19])]
+    texts += [long_text, edited(long_text, 50, 0).upper(), "ONE", "é", "É"]
     random.Random(0).shuffle(texts)
     docs = [*enumerate(texts), (None, original), (3, texts[3]), (900, "shared id"), (900, "other"), (901, "other")]
 
@@ -53,14 +54,16 @@ def test_classes_equal_brute_force_in_crowded_buckets(spark, monkeypatch):
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(200, 1)
-    docs = [(5, text), (5, text), (7, edited(text, 2, 0)), (8, edited(text, 30, 0)), (9, None), (10, None), (None, text)]
+    docs = [(5, text), (5, text), (7, edited(text, 2, 0)), (8, edited(text, 30, 0))]
+    docs += [(9, None), (10, None), (None, text)]
     rows = drop_near_duplicates(with_clashing_columns(table(spark, docs))).collect()
     assert sorted((row.doc_id for row in rows), key=str) == [10, 5, 8, 9, None]
     assert_extras_survive(rows)
 
 
 def test_the_job_agrees_with_sql(spark, sample_dir):
-    assert_same_rows(queries.near_duplicates(spark, sample_dir), run_corpus_sql(queries_sql.NEAR_DUPLICATES, sample_dir))
+    expected = run_corpus_sql(queries_sql.NEAR_DUPLICATES, sample_dir)
+    assert_same_rows(queries.near_duplicates(spark, sample_dir), expected)
 
 
 @pytest.mark.parametrize("max_task_edges", [0, 10_000])

@@ -17,7 +17,8 @@ def plain_signatures(text: str | None) -> set[tuple]:
 @pytest.mark.parametrize("threshold", [0.0, 0.5])
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, threshold):
     text = prose(300, 0)
-    pairs = [(text, edited(text, n_edits, 0)) for n_edits in (0, 5, 40, 200)] + [(text, text[:200]), (text, text.upper())]
+    pairs = [(text, edited(text, n_edits, 0)) for n_edits in (0, 5, 40, 200)]
+    pairs += [(text, text[:200]), (text, text.upper())]
     pairs += [(left, right) for left in ODD_TEXTS for right in ODD_TEXTS] + [(prose(50_000, 1), prose(40_000, 1))]
     measured = likeness(fingerprint(F.col("a")), fingerprint(F.col("b")), threshold)
     sets = [(plain_signatures(left), plain_signatures(right)) for left, right in pairs]
