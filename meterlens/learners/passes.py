@@ -4,7 +4,7 @@ A fit is a generator. It yields a `Pass`, is sent the summary of all rows, and f
 """
 
 from collections.abc import Callable, Generator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
@@ -30,10 +30,12 @@ class Pass(NamedTuple):
     keeps_least: bool = False
 
 
-type Fit[T] = Generator[Pass, np.ndarray, T]
+# Unlike a `type` statement, a plain alias can travel with the task code.
+T = TypeVar("T")
+Fit = Generator[Pass, np.ndarray, T]
 
 
-def fit_in_task[T](fit: Fit[T], points: Points) -> T:
+def fit_in_task(fit: Fit[T], points: Points) -> T:
     summary = None
     try:
         while True:

@@ -127,7 +127,7 @@ class _Constant(NamedTuple):
         return np.array(self, dtype=float)
 
 
-type _Model = _Constant | trees.Trees | network.Network
+_Model = _Constant | trees.Trees | network.Network
 
 
 def _score_in_task(

@@ -1,14 +1,20 @@
 """What keeps the jobs working on large and skewed data: size checks, slices and the shape of their plans."""
 
+import inspect
+import pkgutil
+import subprocess
+import sys
 from datetime import date
+from importlib import import_module
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens import storage
+from meterlens import learners, models, scaling, storage
 from meterlens.models import forests
 from meterlens.operators import resampling
 from meterlens.plans import ingest
@@ -204,6 +210,17 @@ def test_scoring_with_stored_forests_shuffles_each_side_once(spark, tiny_dir):
     assert physical_plan(forests.score_with_forests(load_day_features(spark, tiny_dir), saved)).count(" Exchange ") == 2
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    modules = [
+        import_module(module.name)
+        for package in (learners, models, scaling)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    code = [function for module in modules for _, function in inspect.getmembers(module, inspect.isfunction)]
+    load = "import pickle, sys; sys.modules['meterlens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(code), check=True)
+
+
 def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert storage.new_folder(spark, "anything").startswith(spark.conf.get(storage.SHARED_FOLDER_SETTING))
 
