@@ -177,20 +177,20 @@ def read_page(html: str) -> tuple[Shape, list[tuple[int, str, int]]]:
     return reader.stack[0].element.shape(), blocks
 
 
-def slot_names(shape: Shape, reference: Shape | None, path: str = "/") -> Iterator[str]:
+def slot_names(shape: Shape, typical: Shape | None, path: str = "/") -> Iterator[str]:
     """A path for each node, parents first, that is the same for the nodes of all pages that align.
 
     Siblings of one class are repeats of one part, and share its slot. Any other node without a partner in the
-    reference tree is an optional part, and goes by its class.
+    typical tree is an optional part, and goes by its class.
     """
     yield path
-    partners = dict(match_trees(shape, reference)[1]) if reference else {}
-    partners = {own: other for own, other in partners.items() if shape[2][own][1] == reference[2][other][1]}
-    repeated = {(tag, kind): place for place, (tag, kind, _) in enumerate(reference[2] if reference else ()) if kind}
+    partners = dict(match_trees(shape, typical)[1]) if typical else {}
+    partners = {own: other for own, other in partners.items() if shape[2][own][1] == typical[2][other][1]}
+    repeated = {(tag, kind): place for place, (tag, kind, _) in enumerate(typical[2] if typical else ()) if kind}
     for position, child in enumerate(shape[2]):
         tag, kind, _ = child
         partner = repeated.get((tag, kind), partners.get(position))
-        other, name = (None, kind) if partner is None else (reference[2][partner], partner)
+        other, name = (None, kind) if partner is None else (typical[2][partner], partner)
         yield from slot_names(child, other, f"{path}{tag}:{name}/")
 
 

@@ -72,9 +72,9 @@ def _aligned_layouts(parsed: DataFrame, stage: Stage) -> DataFrame:
     counts = parsed.groupBy("host", "layout").agg(F.count_distinct("content").alias("n_pages"))
     layouts = stage(counts.join(parsed.select("layout", "shape").distinct(), "layout"))
     hosts = layouts.groupBy("host").agg(
-        F.max(F.struct("n_pages", "shape"))["shape"].alias("reference"), F.sum("n_pages").alias("host_pages")
+        F.max(F.struct("n_pages", "shape"))["shape"].alias("typical"), F.sum("n_pages").alias("host_pages")
     )
-    slots = F.arrow_udf(_align, "array<string>")("shape", "reference")
+    slots = F.arrow_udf(_align, "array<string>")("shape", "typical")
     return join_lookup(layouts, stage(hosts), ["host"]).select("host", "layout", "host_pages", slots.alias("slots"))
 
 
@@ -142,6 +142,6 @@ def _parse(pages: pa.Array) -> pa.Array:
     return pa.array(parsed, pa.struct({"shape": pa.string(), "blocks": pa.list_(block)}))
 
 
-def _align(shapes: pa.Array, references: pa.Array) -> pa.Array:
-    pairs = zip(shapes.to_pylist(), references.to_pylist())
+def _align(shapes: pa.Array, typical: pa.Array) -> pa.Array:
+    pairs = zip(shapes.to_pylist(), typical.to_pylist())
     return pa.array([list(slot_names(*map(json.loads, pair))) for pair in pairs], pa.list_(pa.string()))

@@ -82,10 +82,10 @@ def test_other_columns_survive(spark):
 
 
 def test_matching_keeps_the_order_and_skips_optional_nodes():
-    reference = read_page("<div class=a><h1></h1></div><div class=b><p></p></div><ul></ul>")[0]
+    typical = read_page("<div class=a><h1></h1></div><div class=b><p></p></div><ul></ul>")[0]
     other = read_page("<ul></ul><div class=b><h2></h2><p></p><p></p></div>")[0]
-    assert match_trees(other, reference) == (6, ((1, 1),))
-    assert list(slot_names(other, reference)) == ["/", "/ul:/", "/div:1/", "/div:1/h2:/", "/div:1/p:0/"]
+    assert match_trees(other, typical) == (6, ((1, 1),))
+    assert list(slot_names(other, typical)) == ["/", "/ul:/", "/div:1/", "/div:1/h2:/", "/div:1/p:0/"]
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir"])
