@@ -74,7 +74,8 @@ def plan_mix(
     """
     size = F.greatest(size, F.lit(0)).cast("bigint")
     rows = docs.select(carried(docs), "source", group_key("source").alias("key"), size.alias("size"))
-    rows = staged(rows.withColumns({"draw": F.xxhash64(F.lit(seed), "row"), "row_id": F.monotonically_increasing_id()}))
+    draw = F.xxhash64(F.lit(seed), *(F.col("row")[name] for name, kind in docs.dtypes if "map<" not in kind))
+    rows = staged(rows.withColumns({"draw": draw, "row_id": F.monotonically_increasing_id()}))
     sources = staged(_source_targets(rows, weight, max_repeats, block_words))
     schedule = _blocks(rows, sources, block_words).join(_ranked_slots(sources), ["key", "block"])
     return Mix(rows, sources, schedule.select("slot", "offset", "row_id", "epoch", "first_word", "n_words"))

@@ -44,7 +44,8 @@ def table(spark: SparkSession, rows: Sequence[tuple], columns: str = "doc_id big
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
-    return rows.select("*", *(F.lit("extra").alias(name) for name in (*CLASHING, *more)))
+    unhashable = F.create_map(F.lit("k"), F.lit(1)).alias("tags")
+    return rows.select("*", *(F.lit("extra").alias(name) for name in (*CLASHING, *more)), unhashable)
 
 
 def assert_extras_survive(rows: Sequence) -> None:
