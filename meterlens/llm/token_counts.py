@@ -93,7 +93,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFram
     """
     spark, partition = docs.sparkSession, f"{cache}/tokenizer={counter.version}"
     digest = F.unhex(F.sha2(counter.normalised(whole_text()), 256)).alias("digest")
-    rows = staged(docs.select(carried(docs, "text"), digest, F.octet_length(whole_text()).cast("bigint").alias("n_bytes")))
+    n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
+    rows = staged(docs.select(carried(docs, "text"), digest, n_bytes))
 
     with scratch_tables(spark, "token_counts") as stage:
         needed = rows.select("digest").distinct()
