@@ -4,8 +4,9 @@
    plausible pairs.
 2. Confirm. Each node's best proposal and one other are checked on the full sets. That already joins nearly
    every class, at a cost that is linear even if a third of all nodes are alike.
-3. Settle. Classes that a proposal or a bucket of several cells still ties together form a family. Nodes that
-   share too little with other classes drop out, and the rest are compared exactly, tile by tile.
+3. Settle. Classes that a proposal or a bucket of several cells still ties together form a family, whose nodes
+   are compared exactly, tile by tile. From a large family, the nodes that share too little with its other
+   classes drop out first.
 
 No link between two nodes that share a bucket is lost, unless the estimate rules it out.
 """
@@ -71,7 +72,10 @@ def similarity_classes(
     families = families.union(families.select("family", "family").distinct())
     nodes = sets.groupBy("node").agg(F.min(F.size("value")).alias("size"))
     open_nodes = stage(with_component(nodes, classes, "node", "class").join(families, "class"))
-    tiles = _tiles(stage(_able_to_link(open_nodes, sets, threshold, stage)), stage)
+    large = open_nodes.groupBy("family").count().where(F.col("count") > TILE_NODES)
+    large = broadcast_if_small(stage(large.select("family")))
+    thinned = _able_to_link(stage(open_nodes.join(large, "family", "semi")), sets, threshold, stage)
+    tiles = _tiles(stage(open_nodes.join(large, "family", "anti").unionByName(thinned)), stage)
     settled = _forests(tiles, sets, exact).select("node", "other")
     return connected_components(classes.union(settled).union(copies), stage)
 
@@ -122,9 +126,9 @@ def _able_to_link(nodes: DataFrame, sets: DataFrame, threshold: Fraction, stage:
     tokens = nodes.join(sets, "node").select(*nodes.columns, F.explode("value").alias("token"))
     tokens = tokens.withColumn("token", F.xxhash64("family", "token"))
     spread = tokens.groupBy("token").agg((F.min("class") < F.max("class")).alias("is_spread")).where("is_spread")
-    spread = broadcast_if_small(stage(spread.select("token")))
-    shared = tokens.join(spread, "token", "semi").groupBy(*nodes.columns).count()
-    return shared.where(F.col("count") * threshold.denominator >= F.col("size").cast("bigint") * threshold.numerator)
+    shared = tokens.join(stage(spread.select("token")), "token", "semi").groupBy(*nodes.columns).count()
+    is_enough = F.col("count") * threshold.denominator >= F.col("size").cast("bigint") * threshold.numerator
+    return shared.where(is_enough).drop("count")
 
 
 def _tiles(nodes: DataFrame, stage: Stage) -> DataFrame:

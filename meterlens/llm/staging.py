@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlens.scaling.limits import fits_broadcast
 from meterlens.storage import new_folder, scratch_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# Spark's hash table for a broadcast takes about 100 bytes a row, however narrow the rows are.
+MAX_BROADCAST_ROWS = 100_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,8 +43,8 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Stage]:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """For a staged table that picks a few rows out of a large one. If it is measured small, that spares a shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """For a staged table of fixed-width keys that picks rows out of a large one. Few keys spare that a shuffle."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
