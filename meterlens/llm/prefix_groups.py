@@ -14,9 +14,9 @@ from meterlens.llm.staging import Stage, shuffle_partitions
 
 MAX_GROUPS = 2**20
 
-_PROBES_PER_GROUP = 1024
+_PROBED_WORDS_PER_GROUP = 2**16
 _MIN_PROBES = 8
-_PREFIXES_PER_GROUP = 4
+_PREFIXES_PER_GROUP = 8
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class PrefixGroups:
     """A suffix belongs to the group of its shortest prefix that is not `crowded`, but at most `depth` words long.
 
     Suffixes that agree in their first `depth` words thus share a group. `crowded` holds sorted prefix hashes,
-    at most `4 * MAX_GROUPS` of each length.
+    at most `8 * MAX_GROUPS` of each length.
     """
 
     crowded: np.ndarray
@@ -44,12 +44,12 @@ class PrefixGroups:
 
 
 def plan_groups(texts: DataFrame, depth: int, group_size: int, stage: Stage) -> PrefixGroups:
-    """Lengthen each prefix until it covers at most a quarter of a group of about `group_size` suffixes.
+    """Lengthen each prefix until it covers at most an eighth of a group of about `group_size` suffixes.
 
     Prefixes are sized from evenly spaced suffixes of all of `texts.text`, as for any range partitioning.
     That balances the load and has no effect on results.
     """
-    stride = group_size // _PROBES_PER_GROUP | 1
+    stride = depth * group_size // _PROBED_WORDS_PER_GROUP | 1
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

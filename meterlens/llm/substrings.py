@@ -41,6 +41,7 @@ _FINDINGS = "block bigint, places binary, directory binary"
 _SPANS = "key bigint, spans array<array<int>>"
 _LEAVES = f"group int, label binary, doc_id bigint, {_SPANS}"
 _SPAN_LISTS = pa.list_(pa.list_(pa.int32()))
+_SPAN_TYPES = {"key": pa.int64(), "spans": _SPAN_LISTS}
 _ROWS_PER_BATCH = 4096
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
@@ -64,11 +65,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, group_size: int = 2**21
     )
     with scratch_tables(docs.sparkSession, "suffix_tree") as stage:
         groups = plan_groups(texts, min_words, group_size, stage)
-        suffixes = texts.select("key", "text").mapInArrow(partial(_hashed_suffixes, groups, 2 * group_size), _SUFFIXES)
-        findings = suffixes.groupBy("group").applyInArrow(_deep_nodes, _FINDINGS)
+        # Sorted, the texts fall into the same blocks when a task has to run again.
+        blocks = texts.select("key", "text").sortWithinPartitions("key")
+        suffixes = blocks.mapInArrow(partial(_hashed_suffixes, groups, 2 * group_size), _SUFFIXES)
+        findings = suffixes.repartitionById(groups.n_groups, "group").groupBy("group").applyInArrow(_deep_nodes, _FINDINGS)
         extents = findings.groupBy("block").applyInArrow(lambda block: _leaf_extents(block, min_words), _SPANS)
         leaves = texts.join(stage(extents.distinct()), "key").mapInArrow(partial(_labelled_leaves, groups), _LEAVES)
-        subtrees = leaves.repartition("group").sortWithinPartitions("group", "label")
+        subtrees = leaves.repartitionById(groups.n_groups, "group").sortWithinPartitions("label")
         lost = subtrees.mapInArrow(partial(_walk_subtrees, min_words), _SPANS)
         lost = staged(lost.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans")))
 
@@ -169,7 +172,7 @@ def _labelled_leaves(groups: PrefixGroups, batches: Iterator[pa.RecordBatch]) ->
                 for key, spans in places.items()
             ]
             rows += [(key % groups.n_groups, None, None, key, _merged(spans)) for key, spans in lost.items()]
-            yield _batch(rows, group=pa.int32(), label=pa.binary(), doc_id=pa.int64(), key=pa.int64(), spans=_SPAN_LISTS)
+            yield _batch(rows, group=pa.int32(), label=pa.binary(), doc_id=pa.int64(), **_SPAN_TYPES)
 
 
 @dataclass
@@ -194,7 +197,7 @@ class _Node:
 
 def _walk_subtrees(min_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batched(_lost_spans(_rows(batches), min_depth), _ROWS_PER_BATCH):
-        yield _batch(rows, key=pa.int64(), spans=_SPAN_LISTS)
+        yield _batch(rows, **_SPAN_TYPES)
 
 
 def _lost_spans(leaves: Iterable[tuple], min_depth: int) -> Iterator[Place]:
