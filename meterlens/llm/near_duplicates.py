@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """Keep the document with the smallest id of each class, with all columns. Of repeated rows, one stays."""
     dropped = near_duplicate_classes(docs, shingle_words, threshold).where(~F.col("kept")).select("doc_id")
     rows = docs.select(carried(docs), "doc_id", F.xxhash64("text").alias("version"))
-    return restored(rows.join(dropped, "doc_id", "anti").dropDuplicates(["doc_id", "version"]))
+    return restored(rows.join(broadcast_if_small(dropped), "doc_id", "anti").dropDuplicates(["doc_id", "version"]))
 
 
 def _shingle_sets(length: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

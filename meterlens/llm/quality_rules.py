@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.projection import computed_once
 from meterlens.llm.columns import WORD, carried, group_key, let, restored, whole_text, words
-from meterlens.llm.staging import scratch_tables, staged
+from meterlens.llm.staging import broadcast_if_small, scratch_tables, staged
 from meterlens.scaling.joins import join_lookup
 
 MIN_WORDS = 10
@@ -78,7 +78,7 @@ def drop_rejected(docs: DataFrame, labels: DataFrame, strata: Sequence[str] = ("
     """The rows that `judge_documents` keeps, with all their columns."""
     key = F.xxhash64("doc_id", whole_text(), group_key(*strata)).alias("row_key")
     verdicts = judge_documents(docs.select("doc_id", "text", *strata, key), labels, strata, **risk)
-    rejected = verdicts.where(~F.col("kept")).select("row_key")
+    rejected = broadcast_if_small(verdicts.where(~F.col("kept")).select("row_key"))
     return restored(docs.select(carried(docs), key).join(rejected, "row_key", "anti"))
 
 

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.functions.projection import computed_once
 from meterlens.llm.batches import Words, as_blobs, chain, from_blobs, owners, run_bounds, slices, window_hashes
 from meterlens.llm.columns import carried, restored, whole_text
 from meterlens.llm.prefix_groups import PrefixGroups, plan_groups
@@ -60,25 +61,30 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, group_size: int = 2**21
     with a null id neither loses words nor takes any from others. Null and short texts come back unchanged.
     """
     key = F.xxhash64("doc_id", whole_text()).alias("key")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        key, F.col("doc_id").cast("bigint"), whole_text().alias("text")
-    )
+    texts = docs.where(F.col("doc_id").isNotNull()).select(key, whole_text().alias("text"))
     with scratch_tables(docs.sparkSession, "suffix_tree") as stage:
         groups = plan_groups(texts, min_words, group_size, stage)
         # Sorted, the texts fall into the same blocks when a task has to run again.
-        blocks = texts.select("key", "text").sortWithinPartitions("key")
+        blocks = texts.sortWithinPartitions("key")
         suffixes = blocks.mapInArrow(partial(_hashed_suffixes, groups, 2 * group_size), _SUFFIXES)
         findings = suffixes.repartitionById(groups.n_groups, "group").groupBy("group").applyInArrow(_deep_nodes, _FINDINGS)
         extents = findings.groupBy("block").applyInArrow(lambda block: _leaf_extents(block, min_words), _SPANS)
-        leaves = texts.join(stage(extents.distinct()), "key").mapInArrow(partial(_labelled_leaves, groups), _LEAVES)
-        subtrees = leaves.repartitionById(groups.n_groups, "group").sortWithinPartitions("label")
-        lost = subtrees.mapInArrow(partial(_walk_subtrees, min_words), _SPANS)
-        lost = staged(lost.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans")))
-
-    rows = docs.select(carried(docs), key).join(lost, "key", "left")
+        extents = staged(extents.distinct())
+
+    def with_spans(spans: DataFrame, how: str) -> DataFrame:
+        """Both joins take whole rows, and so share one shuffle. Spark's size estimate for lists allows no broadcast."""
+        joined = docs.select(carried(docs), key).join(spans.hint("merge"), "key", how)
+        return joined.select("key", "spans", computed_once(row=F.col("row")))
+
+    doc_id, text = F.col("row.doc_id").cast("bigint").alias("doc_id"), F.col("row.text").alias("text")
+    leaves = with_spans(extents, "inner").select("key", doc_id, text, "spans")
+    leaves = leaves.mapInArrow(partial(_labelled_leaves, groups), _LEAVES)
+    subtrees = leaves.repartitionById(groups.n_groups, "group").sortWithinPartitions("label")
+    lost = subtrees.mapInArrow(partial(_walk_subtrees, min_words), _SPANS)
+    rows = with_spans(lost.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans")), "left")
     cut_out = F.arrow_udf(_cut_out, "text string, n_removed bigint, spans array<array<int>>")
-    cut = cut_out(F.when(F.col("spans").isNotNull(), F.col("row.text")), "spans")
-    return restored(rows, text=F.coalesce(cut.text, "row.text"), n_removed=cut.n_removed, removed_spans=cut.spans)
+    rows = rows.select("row", F.inline(F.array(cut_out(F.when(F.col("spans").isNotNull(), text), "spans"))))
+    return restored(rows, "n_removed", text=F.coalesce("text", "row.text"), removed_spans=F.col("spans"))
 
 
 def _hashed_suffixes(
@@ -158,8 +164,7 @@ def _labelled_leaves(groups: PrefixGroups, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         for part in slices(batch["text"], 2**19):
             earliest, lost = {}, defaultdict(list)
-            texts = batch[part].sort_by("doc_id").select(["key", "doc_id", "text", "spans"])
-            for key, doc_id, text, spans in _rows([texts]):
+            for key, doc_id, text, spans in _rows([batch[part].sort_by("doc_id")]):
                 words = text.encode().split()
                 for start, end in spans:
                     first_id, places = earliest.setdefault(b" ".join(words[start:end]) + b" ", (doc_id, {}))

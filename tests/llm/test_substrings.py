@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def kept_by_brute_force(docs: list[tuple], length: int) -> list[tuple]:
@@ -79,6 +79,8 @@ def test_frequent_prefixes_are_lengthened_until_groups_are_even(spark):
     assert np.bincount(routes).max() < 2 * 2000 and not is_crowded.any()
 
 
-def test_the_job_agrees_with_sql(spark, sample_dir):
+def test_the_job_agrees_with_sql_and_shuffles_the_texts_once(spark, sample_dir):
     expected = run_corpus_sql(queries_sql.REPEATED_PASSAGES, sample_dir)
-    assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
+    result = queries.repeated_passages(spark, sample_dir)
+    assert_same_rows(result, expected)
+    assert "ReusedExchange" in physical_plan(result)
