@@ -24,9 +24,12 @@ _PARAMETER_HELP = {
     "models_path": "a stored table of clustering models; if left out, saved_models among the input tables",
     "years": "the year folders to read",
     "hidden": "the number of units in each hidden layer",
+    "layers": "the networks to compare, each as the sizes of all its layers, such as 28-60-10-2",
     "output": "the folder for the job's tables; if left out, a new one in spark.checkpoint.dir",
     "seed": "the seed of all random draws",
     "meter_id": "only this meter",
+    "day": "the day to show",
+    "attacks": "the attacks to show; 0 is the unchanged day",
     "after": "only days after this one; empty for no bound",
     "before": "only days before this one; empty for no bound",
     "valid": "true for valid days, false for the others, empty for both",
@@ -82,7 +85,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     name, default = parameter.name, parameter.default
     nargs = "+" if typing.get_origin(parameter.annotation) is Sequence else None
     if default is parameter.empty:
-        command.add_argument(name, nargs=nargs, help=text)
+        command.add_argument(name, nargs=nargs, type=_converter(parameter.annotation), help=text)
     else:
         command.add_argument(
             f"--{name.replace('_', '-')}",

@@ -10,6 +10,9 @@ MAX_ZERO_HOURS = 2
 STATISTICS = ("mean_power", "std_power", "min_power", "max_power")
 N_FEATURES = HOURS + len(STATISTICS)
 
+# A step is about a microwatt.
+_STEPS_PER_KW = 2.0**30
+
 
 def is_complete(power: Column) -> Column:
     """Whether every hour has a value. This is all that a day needs in order to be scored."""
@@ -25,5 +28,15 @@ def zero_hours(power: Column) -> Column:
     return F.size(power) - F.size(F.array_remove(power, 0.0))
 
 
+def without_noise(power: Column) -> Column:
+    """Round away the last digits of means, which depend on the order of summation and could tip a tree's split."""
+
+    def rounded(value: Column) -> Column:
+        has_finer_digits = F.abs(value) < 2**52 / _STEPS_PER_KW
+        return F.when(has_finer_digits, F.rint(value * _STEPS_PER_KW) / _STEPS_PER_KW).otherwise(value)
+
+    return F.transform(power, rounded)
+
+
 def empty_day() -> Column:
     return F.array_repeat(F.lit(None).cast("double"), HOURS)

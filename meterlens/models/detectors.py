@@ -65,16 +65,20 @@ METER_NETWORK = Detector("mlp")
 CLUSTER_NETWORK = Detector("mlp", hidden=(50, 10))
 
 
-def fit_and_score(samples: Groups, detectors: Sequence[Detector], seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per test row and detector, with its `score` and the group's number of training rows."""
+def fit_and_score(
+    samples: Groups, detectors: Sequence[Detector], seed: int = DEFAULT_SEED, carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per test row and detector: its `score`, its `carried` columns and the group's number of training rows."""
     max_rows = setting(samples.ordinary.sparkSession, MAX_TRAINING_ROWS)
 
     def in_task(groups: list[pa.Table]) -> Iterator[Columns]:
         for group, scores in _score_in_task(groups, detectors, seed, max_rows):
-            yield _score_rows(group, detectors, scores)
+            yield _score_rows(group, detectors, scores, carried)
 
-    return sample_columns(samples, seed).apply_to_bundles(
-        in_task, lambda groups: _score_across_cluster(groups, detectors, seed, max_rows), _SCORE_COLUMNS
+    return sample_columns(samples, seed, *carried).apply_to_bundles(
+        in_task,
+        lambda groups: _score_across_cluster(groups, detectors, seed, max_rows, carried),
+        _score_schema(samples.ordinary, carried),
     )
 
 
@@ -145,8 +149,11 @@ def _score_in_task(
     return zip(groups, zip(*map(scores, detectors)))
 
 
-def _score_across_cluster(samples: DataFrame, detectors: Sequence[Detector], seed: int, max_rows: int) -> DataFrame:
-    schema = StructType.fromDDL(f"{GROUP} string, {_SCORE_COLUMNS}")
+def _score_across_cluster(
+    samples: DataFrame, detectors: Sequence[Detector], seed: int, max_rows: int, carried: Sequence[str] = ()
+) -> DataFrame:
+    carried = (GROUP, *carried)
+    schema = _score_schema(samples, carried)
     if any(detector.feature_set == "pca" for detector in detectors):
         samples = samples.withColumn("projection", pooled_pca.own_projection(samples))
 
@@ -164,23 +171,28 @@ def _score_across_cluster(samples: DataFrame, detectors: Sequence[Detector], see
         for detector, numbers in zip(detectors, stored["models"]):
             x = group.with_feature_set(detector.feature_set).features
             scores.append(_from_numbers(np.array(numbers), detector, x.shape[1]).probability(x))
-        rows = _score_rows(group, detectors, scores)
-        return pa.table({GROUP: pa.repeat(piece[GROUP][0], len(rows["score"])), **rows}, to_arrow_schema(schema))
+        return pa.table(_score_rows(group, detectors, scores, carried), to_arrow_schema(schema))
 
     models = materialize(train_oversized(samples, fit, "n_train bigint, models array<array<double>>"))
     tests, models, keys = salt_hot_keys(samples.where("NOT is_train"), models, [GROUP])
     return tests.groupBy(keys).cogroup(models.groupBy(keys)).applyInArrow(score, schema)
 
 
-def _score_rows(group: Samples, detectors: Sequence[Detector], scores: Sequence[np.ndarray]) -> Columns:
+def _score_schema(samples: DataFrame, carried: Sequence[str]) -> StructType:
+    return StructType([*StructType.fromDDL(_SCORE_COLUMNS), *(samples.schema[name] for name in carried)]).toNullable()
+
+
+def _score_rows(
+    group: Samples, detectors: Sequence[Detector], scores: Sequence[np.ndarray], carried: Sequence[str]
+) -> Columns:
     detector_of_row = np.arange(len(detectors)).repeat(group.is_test.sum())
+    sample_of_row = np.tile(np.flatnonzero(group.is_test), len(detectors))
     return {
         "feature_set": pa.array([each.feature_set for each in detectors]).take(detector_of_row),
         "model": pa.array([each.model for each in detectors]).take(detector_of_row),
         "n_train": np.full(len(detector_of_row), group.n_train),
-        "sample_id": np.tile(group.rows["sample_id"].to_numpy()[group.is_test], len(detectors)),
-        "true_label": np.tile(group.labels[group.is_test], len(detectors)),
         "score": pa.array(np.concatenate(scores), from_pandas=True),
+        **{name: group.rows[name].take(sample_of_row) for name in ("sample_id", "true_label", *carried)},
     }
 
 

@@ -21,7 +21,7 @@ from meterlens.scaling.joins import salt_hot_keys
 from meterlens.scaling.limits import MAX_TRAINING_ROWS, setting
 
 _FOREST_COLUMNS = "n_history bigint, feature array<int>, threshold array<double>, leaf array<double>"
-_SCORE_COLUMNS = "n_history bigint, score double"
+SCORE_COLUMNS = "n_history bigint, score double"
 
 
 def fit_forests(history: Groups, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -59,4 +59,4 @@ def score_with_forests(days: DataFrame, forests: DataFrame) -> DataFrame:
 
     days, forests, keys = salt_hot_keys(days, forests, ["meter_id"])
     pairs = days.groupBy(keys).cogroup(forests.groupBy(keys))
-    return pairs.applyInArrow(score, StructType([*kept, *StructType.fromDDL(_SCORE_COLUMNS)]))
+    return pairs.applyInArrow(score, StructType([*kept, *StructType.fromDDL(SCORE_COLUMNS)]))

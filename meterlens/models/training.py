@@ -54,11 +54,11 @@ class Samples(NamedTuple):
         return self._replace(features=components.project(self.features))
 
 
-def sample_columns(samples: Groups, seed: int) -> Groups:
-    """What `Samples` needs."""
+def sample_columns(samples: Groups, seed: int, *carried: str) -> Groups:
+    """What `Samples` needs, and the `carried` columns."""
     lot = uniform(draw_key(seed, "training", "sample_id", "true_label", "features"))
     drawn = samples.transform(lambda rows: rows.withColumn("lot", lot))
-    return drawn.select("sample_id", "features", "true_label", "is_train", "lot")
+    return drawn.select("sample_id", "features", "true_label", "is_train", "lot", *carried)
 
 
 def train_oversized(samples: DataFrame, fit: PerBundle, columns: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Answering the requests that analysts enter in the lookup form, all at once."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.functions.numbers import finite_or_null
 from meterlens.functions.times import day_from_parts
-from meterlens.operators.profiles import complete_days, newest_versions
+from meterlens.operators.profiles import complete_days, newest_versions, select_profiles
 from meterlens.operators.results import WEIGHTED_METRICS, consolidate
 from meterlens.operators.tampering import ATTACKS, Attack, tamper
 from meterlens.scaling.joins import salted_join
@@ -18,6 +21,8 @@ PATTERNS = {"Normal Usage + All Attacks": ATTACKS} | {f"Normal Usage + Attack {n
 # Up to this many requests become a filter that Parquet can check against its statistics.
 MAX_PUSHED_KEYS = 100
 
+_SERIES_KEY = ("row_no", "meter_id", "profile_day", "attack")
+
 
 def show_requests(requests: DataFrame) -> DataFrame:
     """The requests for a profile, with the `profile_day` that they ask for, or null if there is no such date."""
@@ -47,14 +52,31 @@ def find_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def requested_series(requests: DataFrame, profiles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each requested complete day hour by hour: as it is (attack 0), and under the attacks asked for."""
-    named = F.create_map(*(F.lit(part) for pattern in PATTERNS.items() for part in pattern))
-    attacks = F.array_prepend(F.coalesce(F.try_element_at(named, F.col("pattern_name")), F.array()), Attack.NONE.value)
     found = find_profiles(requests, profiles).withColumn("normal_power", F.col("power"))
-    tampered = tamper(complete_days(found), F.explode(attacks), seed, "request_id")
+    tampered = tamper(complete_days(found), F.explode(_requested_attacks()), seed, "request_id")
     hours = tampered.select("*", F.posexplode(F.arrays_zip("normal_power", "power")).alias("hour_no", "hour"))
     return hours.select("request_id", "attack", "hour_no", "hour.*")
 
 
+def shared_series(requests: DataFrame, profiles: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per requested complete day and attack, with the `n_requests` that ask for it.
+
+    Requests are counted first, so a series is drawn once however popular it is. It equals that of `day_series`.
+    """
+    asked = complete_days(find_profiles(requests, profiles)).withColumn("attack", F.explode(_requested_attacks()))
+    counted = asked.groupBy(*_SERIES_KEY).agg(F.count("*").alias("n_requests"), F.first("power").alias("power"))
+    return tamper(counted, F.col("attack"), seed).select(*counted.columns)
+
+
+def day_series(
+    profiles: DataFrame, meter_id: str, day: date, attacks: Collection[int], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The newest profile of one meter and day under each of `attacks`. No rows if it is absent or incomplete."""
+    chosen = F.lit(sorted({Attack(number).value for number in attacks})).cast("array<int>")
+    newest = newest_versions(select_profiles(profiles, meter_id=meter_id).where(F.col("profile_day") == day))
+    return tamper(complete_days(newest), F.explode(chosen), seed).select(*_SERIES_KEY, "power")
+
+
 def find_metrics(requests: DataFrame, unclustered: DataFrame, clustered: DataFrame) -> DataFrame:
     """The stored accuracy and curve areas for each Run request; null for an unknown meter or classifier."""
     consolidated = consolidate(clustered, unclustered).select("meter_id", F.lit(True), *WEIGHTED_METRICS)
@@ -69,3 +91,9 @@ def find_metrics(requests: DataFrame, unclustered: DataFrame, clustered: DataFra
     return salted_join(asked, answers, ["meter_id", "is_clustered"], "left").select(
         "request_id", "meter_id", *(chosen(suffix).alias(measure) for suffix, measure in MEASURES.items())
     )
+
+
+def _requested_attacks() -> Column:
+    """The unchanged day, and the attacks that the request's pattern names."""
+    named = F.create_map(*(F.lit(part) for pattern in PATTERNS.items() for part in pattern))
+    return F.array_prepend(F.coalesce(F.try_element_at(named, F.col("pattern_name")), F.array()), Attack.NONE.value)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlens.functions.draws import DEFAULT_SEED, draw_key, uniform
 from meterlens.functions.profile import is_complete, is_valid
 from meterlens.operators.profiles import complete_days, with_features
-from meterlens.operators.tampering import with_tampered_copies
+from meterlens.operators.tampering import CASES, Attack, random_attack, tamper, with_tampered_copies
 
 TRAINING_SHARE = 0.7
 FIRST_TEST_DAY = date(2016, 7, 1)
@@ -27,9 +27,18 @@ def balanced_samples(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def history_and_new_days(profiles: DataFrame, first_new_day: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """Balanced training samples from the valid earlier days, and the complete new days as they were reported."""
-    is_train, power = F.col("is_train"), F.col("power")
-    days = split_by_time(profiles, first_new_day).where(F.when(is_train, is_valid(power)).otherwise(is_complete(power)))
-    return balanced_samples(days, seed).where(is_train | (F.col("true_label") == 0))
+    samples = balanced_samples(_usable_days(profiles, first_new_day), seed)
+    return samples.where(F.col("is_train") | (F.col("true_label") == 0))
+
+
+def history_and_rehearsed_days(profiles: DataFrame, first_new_day: date, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like `history_and_new_days`, with each new day also under every `attack`."""
+    for_training = F.array(F.lit(Attack.NONE.value), random_attack(seed))
+    attacks = F.when(F.col("is_train"), for_training).otherwise(F.lit(list(CASES)))
+    days = _usable_days(profiles, first_new_day)
+    label = (F.col("attack") != Attack.NONE.value).cast("int").alias("true_label")
+    cases = tamper(days, F.explode(attacks), seed).select(*days.columns, label, "attack")
+    return with_features(cases).withColumnRenamed("row_no", "sample_id")
 
 
 def split_at_random(
@@ -45,3 +54,9 @@ def split_by_time(samples: DataFrame, first_test_day: date = FIRST_TEST_DAY) ->
 
 def split_name() -> Column:
     return F.when(F.col("is_train"), "train").otherwise("test").alias("split_name")
+
+
+def _usable_days(profiles: DataFrame, first_new_day: date) -> DataFrame:
+    power = F.col("power")
+    is_usable = F.when(F.col("is_train"), is_valid(power)).otherwise(is_complete(power))
+    return split_by_time(profiles, first_new_day).where(is_usable)

@@ -35,6 +35,8 @@ class Attack(IntEnum):
 
 
 ATTACKS = [attack.value for attack in Attack if attack != Attack.NONE]
+# The unchanged day and every attack.
+CASES = tuple(attack.value for attack in Attack)
 
 
 def tamper(days: DataFrame, attack: Column, seed: int = DEFAULT_SEED, row_key: str = "row_no") -> DataFrame:

@@ -42,7 +42,9 @@ PATH_JOBS = (
     ingest.load_profile_csv,
     ingest.number_profiles,
     experiments.run_in_stages,
+    experiments.summarise_stored_networks,
     detection.score_with_saved_forests,
+    requests.chart_day,
 )
 
 

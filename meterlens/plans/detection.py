@@ -6,7 +6,7 @@ A `score` is the estimated probability of tampering. A day is suspect when it ex
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
@@ -15,7 +15,8 @@ from meterlens.models.detectors import METER_NETWORK, TREES, Detector, fit_and_s
 from meterlens.models.experiments import valid_days_by_meter
 from meterlens.operators.profiles import complete_days, with_features
 from meterlens.operators.quality import is_suspect
-from meterlens.operators.samples import FIRST_TEST_DAY, history_and_new_days, split_by_time
+from meterlens.operators.samples import FIRST_TEST_DAY, history_and_new_days, history_and_rehearsed_days, split_by_time
+from meterlens.operators.tampering import Attack
 from meterlens.plans.inputs import load_labelled_samples, load_labelled_samples_by_meter, load_profiles
 from meterlens.scaling.groups import Groups
 from meterlens.scaling.ordering import with_descending_rank
@@ -115,6 +116,34 @@ def rank_suspect_meters(
     return with_descending_rank(flags, "flagged_share", "rank_no")
 
 
+def backtest_theft_detection(
+    spark: SparkSession, data_dir: str, first_new_day: date = FIRST_TEST_DAY, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rehearse each kind of theft on every meter's new days: how often and how soon its forest would raise an alarm.
+
+    One row per attack, 0 for none, and meter that has both a history and new days. `rank_no` is the place that the
+    meter would take on the inspection list if it alone tampered, while all others reported as they did.
+    """
+    meters = Groups.of(load_profiles(spark, data_dir), ["meter_id"])
+    # The seven cases of a day are made after the shuffle, and scored where the forest is trained.
+    samples = meters.transform(lambda profiles: history_and_rehearsed_days(profiles, first_new_day, seed))
+    share, is_unchanged = F.col("flagged_share"), F.col("attack") == Attack.NONE.value
+    flags = (
+        fit_and_score(samples, [Detector("rfc")], seed, carried=("attack", "profile_day"))
+        .where(F.col("n_train") > 0)
+        .groupBy("meter_id", "attack", F.expr("n_train div 2 AS n_history"))
+        .agg(
+            F.count("*").alias("n_new"),
+            F.count_if(is_suspect()).alias("n_flagged"),
+            (F.count_if(is_suspect()) / F.count("*")).alias("flagged_share"),
+            F.min(F.when(is_suspect(), F.col("profile_day"))).alias("first_alarm_day"),
+        )
+    )
+    ranked = with_descending_rank(flags, "flagged_share", "rank_no", among=is_unchanged)
+    is_behind_itself = F.max(F.when(is_unchanged, share)).over(Window.partitionBy("meter_id")) > share
+    return ranked.withColumn("rank_no", F.col("rank_no") - is_behind_itself.cast("int"))
+
+
 def _fleet_predictions(spark: SparkSession, data_dir: str, detector: Detector, first_test_day: date) -> DataFrame:
     samples = split_by_time(load_labelled_samples(spark, data_dir), first_test_day)
     model = pooled_classifiers.fit_classifier(samples.where("is_train"), detector.model, detector.hidden)

@@ -5,6 +5,7 @@ training with probability 0.7. Results are the test accuracy and the areas under
 precision-recall curves. They are null without training or test rows, the areas also with one test class.
 """
 
+import re
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED, draw_key
 from meterlens.functions.numbers import weighted_mean
+from meterlens.functions.profile import N_FEATURES
 from meterlens.learners.kmeans import MAX_K
 from meterlens.models import experiments, pooled_classifiers
 from meterlens.models.detectors import CLUSTER_NETWORK, FEATURE_SETS, METER_NETWORK, TREES, Detector, fit_and_measure
@@ -24,12 +26,14 @@ from meterlens.plans.inputs import (
     load_profiles,
     load_valid_days_by_meter,
 )
+from meterlens.scaling.groups import Groups
 from meterlens.schemas import CLASSIFIERS, CLUSTERED, MEASURES, TREE_METRICS, TREE_MODELS, UNCLUSTERED
 from meterlens.sources.tables import find_table, read_table
 from meterlens.sources.upsert import UpsertTable, merge_on
-from meterlens.storage import exists, fingerprint, materialize, new_folder, store, write_once
+from meterlens.storage import exists, fingerprint, materialize, names_in, new_folder, output_path, store, write_once
 
 _MEASURES = tuple(MEASURES.values())
+_STORED_NETWORKS = "meter_id string, n_rows bigint, n_train bigint, n_test bigint, accuracy double, layers string"
 
 
 def evaluate_trees(
@@ -64,11 +68,8 @@ def evaluate_mlp(
 
     By default the layers have 28, 60, 10 and 2 units. Stores `network_results`, one row per meter.
     """
-    meters = load_labelled_samples_by_meter(spark, data_dir)
-    samples = meters.transform(lambda rows: split_at_random(rows, "sample_id", seed=seed))
-    measured = fit_and_measure(samples, [Detector("mlp", hidden=tuple(hidden))], seed)
-    summary = measured.selectExpr("meter_id", "n_train + n_test AS n_rows", "n_train", "n_test", "accuracy")
-    return store(summary, "network_results", output)
+    measured = _measure_networks(load_labelled_samples_by_meter(spark, data_dir), hidden, seed)
+    return store(measured, "network_results", output)
 
 
 def describe_network_results(
@@ -84,6 +85,40 @@ def describe_network_results(
     return summary.withColumnRenamed("n_rows", "n_meters")
 
 
+def network_results_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    layers: Sequence[str] = ("28-50-10-2", "28-60-10-2"),
+) -> DataFrame:
+    """Compare per-meter networks of several shapes over one split, by the distribution of their test accuracy.
+
+    A shape is 28 inputs, any hidden sizes and 2 outputs. Its per-meter results replace the partition for that shape
+    in `network_results_by_layers`; those of other shapes stay. One row per shape, computed from what was stored.
+    """
+    shapes = {shape: _hidden_sizes(shape) for shape in layers}
+    if not shapes:
+        raise ValueError("Name the layers of at least one network.")
+    meters = load_labelled_samples_by_meter(spark, data_dir)
+    path = output_path(spark, output, "network_results_by_layers")
+    for shape, hidden in shapes.items():
+        store(_measure_networks(meters, hidden, seed), f"layers={shape}", path)
+    return summarise_stored_networks(spark, path, list(shapes))
+
+
+def summarise_stored_networks(spark: SparkSession, path: str, layers: Sequence[str] = ()) -> DataFrame:
+    """Summarise the table that `network_results_report` stored without training again, by default for all shapes."""
+    shapes = list(dict.fromkeys(layers)) or names_in(spark, path, "layers=")
+    if not shapes:
+        raise ValueError(f"{path} holds no network results by layers.")
+    stored = spark.read.schema(_STORED_NETWORKS).parquet(path).where(F.col("layers").isin(shapes))
+    summary = results.describe(stored.selectExpr("layers", "accuracy AS value"), {"layers": shapes})
+    sizes = stored.groupBy("layers").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_test").alias("n_test"))
+    report = sizes.join(summary.withColumnRenamed("n_rows", "n_meters"), "layers", "right")
+    return report.fillna(0, ["n_rows", "n_test"])
+
+
 def evaluate_fleet_mlp(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, hidden: Sequence[int] = METER_NETWORK.hidden
 ) -> DataFrame:
@@ -226,6 +261,18 @@ def run_in_stages(spark: SparkSession, readings_path: str, output: str, seed: in
     return stage("results", measured)
 
 
+def _measure_networks(meters: Groups, hidden: Sequence[int], seed: int) -> DataFrame:
+    samples = meters.transform(lambda rows: split_at_random(rows, "sample_id", seed=seed))
+    measured = fit_and_measure(samples, [Detector("mlp", hidden=tuple(hidden))], seed)
+    return measured.selectExpr("meter_id", "n_train + n_test AS n_rows", "n_train", "n_test", "accuracy")
+
+
+def _hidden_sizes(shape: str) -> list[int]:
+    if not re.fullmatch(rf"{N_FEATURES}(-[1-9][0-9]*)*-2", shape):
+        raise ValueError(f"Layers are written like {N_FEATURES}-60-10-2, from inputs to outputs, not {shape!r}.")
+    return [int(size) for size in shape.split("-")[1:-1]]
+
+
 def _chosen(choice: str | None, known: Collection[str]) -> list[str]:
     if choice is not None and choice not in known:
         raise ValueError(f"Unknown choice {choice!r}. Use one of: {', '.join(known)}.")

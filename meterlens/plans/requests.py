@@ -1,12 +1,16 @@
 """Answers to everything that analysts entered in the lookup form."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.operators import requests
+from meterlens.operators.tampering import CASES
 from meterlens.plans.inputs import load_profiles
-from meterlens.sources.tables import load_table
+from meterlens.sources.tables import load_table, read_table
 
 
 def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +31,30 @@ def attack_series(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return requests.requested_series(*_requests_and_profiles(spark, data_dir), seed)
 
 
+def attack_chart_data(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give every requested day the data of one chart: the day beside the tampered forms that anyone asked for.
+
+    One row per day and attack, with the number of requests for it. Absent and incomplete days give no rows.
+    """
+    return requests.shared_series(*_requests_and_profiles(spark, data_dir), seed)
+
+
+def chart_day(
+    spark: SparkSession,
+    profiles_path: str,
+    meter_id: str,
+    day: date,
+    attacks: Sequence[int] = CASES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Give one meter's day under any choice of attacks, where 0 is the unchanged day.
+
+    A series does not depend on which others are chosen.
+    """
+    stored = read_table(spark, profiles_path, "day_profiles", lambda month: month == day.replace(day=1))
+    return requests.day_series(stored, meter_id, day, attacks, seed)
+
+
 def lookup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every Run request from the stored results: accuracy and both curve areas.
 

@@ -3,16 +3,26 @@
 A job that is run again with the same `output` resumes where it stopped.
 """
 
+from datetime import date
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlens.models import pooled_classifiers
-from meterlens.operators import readings
+from meterlens.functions.draws import DEFAULT_SEED, draw_key
+from meterlens.functions.profile import without_noise
+from meterlens.functions.times import day_of
+from meterlens.models import forests, pooled_classifiers
+from meterlens.operators import profiles, readings, resampling
 from meterlens.plans.inputs import load_labelled_samples, load_models
-from meterlens.storage import new_folder, write_once
+from meterlens.scaling.groups import Groups
+from meterlens.sources.tables import load_table
+from meterlens.storage import completed_versions, new_folder, write_once
 from meterlens.streaming import jobs
 from meterlens.streaming.replay import replay_table
 
+FIRST_WATCHED_DAY = date(2009, 10, 30)
+
 
 def stream_hourly_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep mean power per meter and hour current while coded readings stream in, some of them weeks late."""
@@ -60,3 +70,37 @@ def stream_score_days(spark: SparkSession, data_dir: str, output: str | None = N
 
     model = PipelineModel.load(write_once(spark, f"{output}/model", train_and_save))
     return jobs.append_scores(replay_table(spark, data_dir, "day_profiles", output), model, output)
+
+
+def stream_readings_to_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_new_day: date = FIRST_WATCHED_DAY,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Assemble days while coded readings stream in, judge each by its meter's saved forest, and revise the verdicts.
+
+    The `forests` are trained on all valid earlier days before the first batch, and a resumed run keeps them.
+    One row per complete new day. A meter without a history gets null scores.
+    """
+    output = output or new_folder(spark, "alarms")
+    folder, version = f"{output}/forests", f"-{first_new_day}-{seed}"
+    if completed_versions(spark, folder) not in ([], [version]):
+        raise ValueError(f"The stream at {output} began with another first day or seed. Use a new output.")
+    is_new = day_of(F.col("ts")) >= first_new_day
+
+    def train_and_save(path: str) -> None:
+        history = readings.decode_coded_lines(load_table(spark, data_dir, "coded_readings")).where(~is_new)
+        forests.fit_forests(_valid_days_by_meter(history, seed), seed).write.parquet(path, "overwrite")
+
+    detectors = spark.read.parquet(write_once(spark, folder, train_and_save, version))
+    lines = replay_table(spark, data_dir, "coded_readings", output)
+    return jobs.keep_verdicts(readings.decode_coded_lines(lines).where(is_new), detectors, output)
+
+
+def _valid_days_by_meter(coded_readings: DataFrame, seed: int) -> Groups:
+    """Slot codes span about a thousand days, so every meter's fit a task."""
+    days = profiles.valid_days(resampling.daily_profiles(coded_readings))
+    row_no, power = draw_key(seed, "day", *resampling.DAY_KEY), without_noise(F.col("power"))
+    return Groups.of_bounded(days.select(row_no.alias("row_no"), "meter_id", power.alias("power")), ["meter_id"])

@@ -4,6 +4,7 @@ from meterlens.plans.inputs_sql import (
     ASSIGNED_DAYS,
     CODED_READINGS,
     HOURLY_LIST,
+    IS_COMPLETE,
     IS_VALID,
     METER_READINGS,
     PARSED_LINES,
@@ -26,3 +27,11 @@ STREAM_CLUSTER_COUNTS = f"""
     SELECT meter_id, date_trunc('month', profile_day)::DATE AS month_start, cluster_no,
            count(*) AS n_days, avg(sq_distance) AS mean_sq_distance
     FROM ({ASSIGNED_DAYS}) GROUP BY 1, 2, 3"""
+
+# The result of `stream_readings_to_alarms` without the verdicts.
+WATCHED_DAYS = f"""
+    WITH days AS (
+        SELECT meter_id, ts::DATE AS profile_day, {HOURLY_LIST} AS power FROM ({CODED_READINGS}) GROUP BY 1, 2
+    )
+    SELECT *, count(*) FILTER (profile_day < DATE '2009-10-30' AND {IS_VALID}) OVER (PARTITION BY meter_id) AS n_history
+    FROM days WHERE {IS_COMPLETE} QUALIFY profile_day >= DATE '2009-10-30'"""

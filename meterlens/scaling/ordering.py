@@ -66,10 +66,11 @@ def number_across_slices(rows: DataFrame, slice_key: Column, name: str, first: i
     return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, position.alias(name))
 
 
-def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Rank all rows by a non-null value: 1 plus the number of rows with a higher one."""
+def with_descending_rank(rows: DataFrame, value: str, name: str, among: Column | None = None) -> DataFrame:
+    """Rank all rows by a non-null value: 1 plus the number of rows with a higher one, or of those that meet `among`."""
     rows = materialize(rows)
-    counted = running_totals(rows.groupBy(value).count(), [], [F.desc(value)], ["count"])
+    rivals = F.count("*") if among is None else F.count_if(among)
+    counted = running_totals(rows.groupBy(value).agg(rivals.alias("count")), [], [F.desc(value)], ["count"])
     ranks = counted.select(value, (F.col("count_so_far") - F.col("count") + 1).alias(name))
     return salted_join(rows, ranks, [value]).select(*rows.columns, name)
 

@@ -100,6 +100,11 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None], ver
     return path
 
 
+def completed_versions(spark: SparkSession, path: str) -> list[str]:
+    """The versions for which `write_once` has finished at a path."""
+    return names_in(spark, path, "_COMPLETE")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)

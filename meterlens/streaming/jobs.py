@@ -11,10 +11,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from meterlens.functions.numbers import combined_mean
+from meterlens.functions.profile import is_complete, without_noise
 from meterlens.functions.times import day_of
-from meterlens.models import centres, pooled_classifiers
+from meterlens.models import centres, forests, pooled_classifiers
 from meterlens.operators import profiles, resampling
 from meterlens.operators.quality import is_suspect
 from meterlens.operators.resampling import DAY_KEY, HOUR_KEY
@@ -80,13 +82,48 @@ def append_scores(days: DataFrame, model: PipelineModel, output: str) -> DataFra
     return days.sparkSession.read.schema(scores.schema).parquet(f"{output}/scores")
 
 
+def keep_verdicts(readings: DataFrame, detectors: DataFrame, output: str) -> DataFrame:
+    """One verdict per meter and complete day, by the meter's forest among `detectors`.
+
+    A day waits in the stored table until a batch completes it, and is scored in that batch and in every later one
+    that changes it. Its means and its score are one row, so no stop can leave a verdict out of date.
+    """
+    key = list(DAY_KEY)
+
+    def merge(stored: DataFrame, late: DataFrame) -> DataFrame:
+        changed = materialize(merge_on(key, resampling.revised_day)(stored.join(late, key, "semi"), late))
+        waiting = changed.where(~is_complete(F.col("power")))
+        others = stored.join(late, key, "anti").unionByName(waiting, allowMissingColumns=True)
+        return others.unionByName(_with_scores(profiles.complete_days(changed), detectors))
+
+    schema = StructType([*resampling.revisable_profiles(readings).schema, *StructType.fromDDL(forests.SCORE_COLUMNS)])
+    days = _keep_current(readings, output, resampling.revisable_profiles, merge, F.trunc("profile_day", "week"), schema)
+    return profiles.complete_days(days).drop("counts").withColumn("is_suspect", is_suspect())
+
+
+def _with_scores(days: DataFrame, detectors: DataFrame) -> DataFrame:
+    rounded = days.withColumns({"means": F.col("power"), "power": without_noise(F.col("power"))})
+    needed = detectors.join(days.select("meter_id").distinct(), "meter_id", "semi")
+    return forests.score_with_forests(profiles.with_features(rounded), needed).withColumnRenamed("means", "power")
+
+
 def _keep_current(
-    stream: DataFrame, output: str, summarise: Callable[[DataFrame], DataFrame], merge: Merge, period: Column
+    stream: DataFrame,
+    output: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Merge,
+    period: Column,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Reduce each batch by `summarise`, and `merge` the outcome into the stored table."""
+    """Reduce each batch by `summarise`, and `merge` the outcome into the stored table.
+
+    The table has the columns that `merge` returns. Naming its `schema` saves a trial merge of no rows.
+    """
     spark = stream.sparkSession
-    nothing = summarise(spark.createDataFrame([], stream.schema))
-    table = UpsertTable(spark, output, merge(nothing, nothing).schema, period)
+    if schema is None:
+        nothing = summarise(spark.createDataFrame([], stream.schema))
+        schema = merge(nothing, nothing).schema
+    table = UpsertTable(spark, output, schema, period)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Caching would keep all shuffle partitions apart, and so spread a small batch over hundreds of files.

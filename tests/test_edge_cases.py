@@ -98,7 +98,7 @@ def test_an_hour_must_divide_evenly(spark):
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    summary_rows = {"compare_feature_sets": 27, "describe_network_results": 1}
+    summary_rows = {"compare_feature_sets": 27, "describe_network_results": 1, "network_results_report": 2}
     result = JOBS[name](spark, empty_dir)
     assert_usual_columns(name, result)
     assert len(result.collect()) == summary_rows.get(name, 0)
