@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, group_size: int = 2**21
         # Sorted, the texts fall into the same blocks when a task has to run again.
         blocks = texts.sortWithinPartitions("key")
         suffixes = blocks.mapInArrow(partial(_hashed_suffixes, groups, 2 * group_size), _SUFFIXES)
-        findings = suffixes.repartitionById(groups.n_groups, "group").groupBy("group").applyInArrow(_deep_nodes, _FINDINGS)
+        by_group = suffixes.repartitionById(groups.n_groups, "group").groupBy("group")
+        findings = by_group.applyInArrow(_deep_nodes, _FINDINGS)
         extents = findings.groupBy("block").applyInArrow(lambda block: _leaf_extents(block, min_words), _SPANS)
         extents = staged(extents.distinct())
 
