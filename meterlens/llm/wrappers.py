@@ -17,7 +17,7 @@ from meterlens.llm.dom import read_page, slot_names
 from meterlens.llm.staging import Stage, scratch_tables, staged
 from meterlens.scaling.joins import join_lookup
 
-# A slot that shows each of its texts this often on average rotates through stock phrases or adverts.
+# A slot rotates through stock phrases or adverts if most of its texts recur, and this often on average.
 MIN_ROTATION = 10
 MAX_LINK_SHARE = 0.5
 
@@ -34,8 +34,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, constant_share: floa
     changing adverts, so parts that the markup itself declares as furniture never count.
 
     Returns every row. Null, empty or text-free html gives an empty text. Copies of a page count once, and a
-    host whose pages mostly repeat one article has no constant texts. Pages without a `url`, or alone on
-    their host, are judged by their own slots.
+    host whose pages mostly repeat one article has no constant texts. The title within an `article` element
+    always stays. Pages without a `url`, or alone on their host, are judged by their own slots.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     parsed = pages.select(
@@ -90,13 +90,15 @@ def _judge_slots(outlines: DataFrame, layouts: DataFrame, min_pages: int, consta
     )
     is_constant = F.col("n_pages") >= F.greatest(F.lit(min_pages), constant_share * F.col("host_pages"))
     all_chars = F.col("chars") * F.col("n_pages")
+    repeats = F.sum("n_pages") >= MIN_ROTATION * F.count("*")
+    is_mostly_constant = 2 * F.sum(F.when(is_constant, all_chars).otherwise(0)) > F.sum(all_chars)
     return values.groupBy("slot").agg(
         # Most pages hold each of these, so there are hardly more of them than one page has blocks.
         F.collect_list(F.when(is_constant, F.col("value"))).alias("constants"),
         F.sum(F.when(~is_constant, F.col("chars") - F.col("link_chars") / F.col("n_pages"))).alias("varying"),
-        (F.sum("n_pages") >= MIN_ROTATION * F.count("*")).alias("rotates"),
+        (repeats & (2 * F.count_if(F.col("n_pages") > 1) > F.count("*"))).alias("rotates"),
         (F.sum("link_chars") > MAX_LINK_SHARE * F.sum(all_chars)).alias("is_menu"),
-        (2 * F.sum(F.when(is_constant, all_chars).otherwise(0)) > F.sum(all_chars)).alias("is_mostly_constant"),
+        (repeats | is_mostly_constant).alias("is_copied"),
     )
 
 
@@ -104,13 +106,13 @@ def _wrappers(layouts: DataFrame, slots: DataFrame) -> DataFrame:
     """For each layout, `rules` that say for each node whether it is content, and which texts in it are not."""
     nodes = layouts.select("host", "layout", F.posexplode("slots").alias("node", "path"))
     nodes = nodes.withColumn("slot", F.xxhash64("host", "path")).join(slots, "slot", "left")
-    nodes = nodes.fillna({"varying": 0.0, "rotates": False, "is_menu": False, "is_mostly_constant": False})
+    nodes = nodes.fillna({"varying": 0.0, "rotates": False, "is_menu": False, "is_copied": False})
     rank = F.struct(
         F.col("path").contains("/article:").alias("is_marked"),
         "varying",
         F.array_size("constants").alias("n_constants"),
         "path",
-        (F.col("is_mostly_constant") | F.col("rotates")).alias("is_copied"),
+        "is_copied",
     )
     grouped = nodes.groupBy("layout").agg(
         F.max(rank).alias("main"),
@@ -121,8 +123,9 @@ def _wrappers(layouts: DataFrame, slots: DataFrame) -> DataFrame:
     def rule(region: Column, node: Column) -> Column:
         is_title = node.path.rlike("/h1:[^/]*/$")
         is_inside = node.path.startswith(region) | (is_title & ~main.is_marked)
-        is_template = (node.rotates & ~main.is_copied) | (node.is_menu & ~is_title)
-        constants = F.when(main.is_copied, none).otherwise(F.coalesce(node.constants, none))
+        may_repeat = main.is_copied | (is_title & main.is_marked)
+        is_template = (node.rotates & ~may_repeat) | (node.is_menu & ~is_title)
+        constants = F.when(may_repeat, none).otherwise(F.coalesce(node.constants, none))
         return F.struct((is_inside & ~is_template).alias("is_content"), constants.alias("constants"))
 
     rules = let(_region(main.path), lambda region: F.transform("nodes", lambda node: rule(region, node)))

@@ -49,6 +49,20 @@ def test_copies_of_an_article_are_not_taken_for_template(spark):
     assert extracted(spark, pages) == [f"Same {a} {b}" for a, b in versions]
 
 
+def test_a_large_group_of_near_copies_costs_no_page_its_title(spark):
+    copied = [("Copied title", edited(paragraphs(0)[0], 2, seed)) for seed in range(150)]
+    articles = [*copied, *((f"Title {seed}", paragraphs(seed)[0]) for seed in range(1, 6))]
+    pages = [("http://a.example/", f"<article><h1>{title}</h1><p>{body}</article>") for title, body in articles]
+    assert extracted(spark, pages) == [f"{title} {body}" for title, body in articles]
+
+
+def test_one_stock_phrase_does_not_make_the_other_texts_of_its_slot_template(spark):
+    captions = ["No caption"] * 150 + [f"Caption {number}" for number in range(5)]
+    pages = (f"<div><p>{paragraphs(seed)[0]}<h3>{caption}</h3></div>" for seed, caption in enumerate(captions))
+    got = extracted(spark, [("http://a.example/", page) for page in pages])
+    assert [text.endswith(caption) for text, caption in zip(got, captions)] == [False] * 150 + [True] * 5
+
+
 def test_single_and_odd_pages(spark):
     long_text = " ".join(words(prose(50_000, 0)))
     furnished = (
