@@ -18,6 +18,8 @@ PROFILE_COLUMNS = ("row_no", "meter_id", "profile_day", "power")
 
 # Quantile estimates are off by at most 1/1000 of a group in rank.
 _QUANTILE_ACCURACY = 1000
+# A year then has 96 keys. Above 128 in a task, Spark would sort the rows before it sketches them.
+_HOURS_PER_KEY = 3
 
 
 def valid_days(profiles: DataFrame) -> DataFrame:
@@ -165,11 +167,16 @@ def stack(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def estimate_hourly_quartiles(days: DataFrame) -> DataFrame:
-    """The quartiles of each hour in each month over complete days. Only sketches are shuffled."""
-    sketch = f"percentile_approx(power[{{i}}], array(0.25, 0.5, 0.75), {_QUANTILE_ACCURACY})"
-    months = days.groupBy(F.trunc("profile_day", "month").alias("month_start")).agg(
-        F.count("*").alias("n_days"), list_of_aggregates(sketch, HOURS).alias("hours")
+    """The quartiles of each hour in each month over complete days.
+
+    Only sketches are shuffled, and those of a month are merged under several keys of a few hours each.
+    """
+    sketch = f"percentile_approx(power[first_hour + {{i}}], array(0.25, 0.5, 0.75), {_QUANTILE_ACCURACY})"
+    first_hour = F.explode(F.lit(list(range(0, HOURS, _HOURS_PER_KEY))))
+    parts = days.withColumn("month_start", F.trunc("profile_day", "month")).withColumn("first_hour", first_hour)
+    sketched = parts.groupBy("month_start", "first_hour").agg(
+        F.count("*").alias("n_days"), list_of_aggregates(sketch, _HOURS_PER_KEY).alias("hours")
     )
-    return months.select("month_start", F.posexplode("hours").alias("hour_no", "q"), "n_days").selectExpr(
-        "month_start", "hour_no", "n_days", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75"
+    return sketched.select("*", F.posexplode("hours").alias("place", "q")).selectExpr(
+        "month_start", "first_hour + place AS hour_no", "n_days", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75"
     )
