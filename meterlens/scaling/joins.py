@@ -1,5 +1,6 @@
 """Joins of many rows to a *lookup*, a table with one row per key, that hold up when a key is hot."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,5 +39,14 @@ def salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tu
         return side.join(oversized, is_listed(keys), "left").select(*side.columns, salt.alias("_salt"))
 
     n_pieces = F.coalesce("_pieces", F.lit(1))
-    own_piece, every_piece = F.pmod(F.xxhash64(*rows.columns), n_pieces), F.explode(F.sequence(F.lit(0), n_pieces - 1))
+    own_piece, every_piece = F.pmod(_row_hash(rows), n_pieces), F.explode(F.sequence(F.lit(0), n_pieces - 1))
     return salted(rows, own_piece), salted(lookup, every_piece), [*keys, "_salt"]
+
+
+def is_hashable(type_name: str) -> bool:
+    """Spark refuses to hash maps and variants, also within other types."""
+    return not re.search(r"(^|[<:])(map<|variant($|[,>]))", type_name)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*(name if is_hashable(kind) else F.to_json(name) for name, kind in rows.dtypes))

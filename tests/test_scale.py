@@ -109,6 +109,13 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, how):
         assert_same_rows(joined, expected)
 
 
+@pytest.mark.parametrize("extra", ["map(id, 1)", "struct(id, array(map('k', 1)))", "parse_json(string(id))"])
+def test_salt_spreads_rows_that_differ_only_in_an_unhashable_column(spark, skewed, as_if_large, extra):
+    rows = skewed.selectExpr("key", f"{extra} AS extra")
+    rows, _, keys = joins.salt_hot_keys(rows, spark.range(40).toDF("key"), ["key"])
+    assert rows.groupBy(keys).count().agg(F.max("count")).first()[0] <= int(spark.conf.get(limits.MAX_GROUP_ROWS))
+
+
 def test_a_salted_join_refuses_keys_of_different_types(spark, skewed):
     with pytest.raises(TypeError, match="same types"):
         joins.salted_join(skewed, spark.range(40).selectExpr("int(id) AS key"), ["key"])
