@@ -2,7 +2,9 @@
 
 import json
 import math
+import threading
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -35,6 +37,34 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Act as if the executors died once in each Spark job, at a moment when only some tasks of a stage are done.
+
+    The remaining tasks then read shuffle output that was computed a second time.
+    """
+    tracker, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
+    is_over, struck = threading.Event(), set()
+
+    def strike() -> None:
+        while not is_over.wait(0.002):
+            jobs = frozenset(tracker.getActiveJobsIds())
+            for stage in filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds())):
+                if jobs not in struck and 0 < stage.numCompletedTasks < stage.numTasks:
+                    outputs.removeOutputsOnExecutor("driver")
+                    struck.add(jobs)
+
+    several_waves = {"spark.sql.shuffle.partitions": 9, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, several_waves), ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            is_over.set()
+    striking.result()
+    assert struck, "No stage ran long enough to lose anything."
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
