@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterlens.llm.batches import bounds_of, owners, run_bounds
 from meterlens.llm.components import both_ways, connected_components, with_component
-from meterlens.llm.staging import Stage, broadcast_if_small, shuffle_partitions
+from meterlens.llm.staging import Stage, broadcast_if_small, join_counted, shuffle_partitions
 from meterlens.scaling.groups import whole_groups
 
 # The similarity of every two values of a cell, or 0 where they are not to be linked.
@@ -102,7 +102,7 @@ def _shared_buckets(buckets: DataFrame, stage: Stage) -> DataFrame:
         F.count("*").alias("size"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
     distinct = sizes.where(F.col("size") > 1).groupBy("size", "pivot", "roster").agg(F.min("bucket").alias("bucket"))
-    return stage(buckets.join(broadcast_if_small(stage(distinct.drop("roster"))), "bucket"))
+    return stage(join_counted(buckets, stage(distinct.drop("roster")), "bucket", "size"))
 
 
 def _bucket_cells(members: DataFrame) -> DataFrame:

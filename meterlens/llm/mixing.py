@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlens.llm.columns import carried, group_key, restored
 from meterlens.llm.staging import staged
-from meterlens.scaling.joins import join_lookup
+from meterlens.scaling.joins import is_hashable, join_lookup
 from meterlens.scaling.ordering import running_totals
 
 _GOLDEN_SHARE = (math.sqrt(5) - 1) / 2
@@ -74,7 +74,7 @@ def plan_mix(
     """
     size = F.greatest(size, F.lit(0)).cast("bigint")
     rows = docs.select(carried(docs), "source", group_key("source").alias("key"), size.alias("size"))
-    draw = F.xxhash64(F.lit(seed), *(F.col("row")[name] for name, kind in docs.dtypes if "map<" not in kind))
+    draw = F.xxhash64(F.lit(seed), *(F.col("row")[name] for name, kind in docs.dtypes if is_hashable(kind)))
     rows = staged(rows.withColumns({"draw": draw, "row_id": F.monotonically_increasing_id()}))
     sources = staged(_source_targets(rows, weight, max_repeats, block_words))
     schedule = _blocks(rows, sources, block_words).join(_ranked_slots(sources), ["key", "block"])

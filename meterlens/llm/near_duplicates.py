@@ -22,7 +22,7 @@ from meterlens.llm.batches import (
 from meterlens.llm.columns import carried, restored, whole_text
 from meterlens.llm.components import with_component
 from meterlens.llm.linking import exact_ratio, similarity_classes
-from meterlens.llm.staging import broadcast_if_small, scratch_tables, staged
+from meterlens.llm.staging import broadcast_if_small, join_counted, scratch_tables, staged
 from meterlens.scaling.arrays import as_lists
 
 _SKETCH = "n_shingles bigint, digest binary, sketch binary, bands array<bigint>"
@@ -53,7 +53,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: f
         # Equal sets go on as one, however many copies there are.
         firsts = F.min("node").alias("node"), F.first("sketch").alias("value"), F.first("bands").alias("bands")
         distinct = stage(usable.groupBy("digest", "n_shingles").agg(*firsts, F.count("*").alias("n_copies")))
-        originals = broadcast_if_small(distinct.where("n_copies > 1").select("digest", F.col("node").alias("original")))
+        originals = distinct.where("n_copies > 1").select("digest", "n_copies", F.col("node").alias("original"))
+        copies = join_counted(usable.select("node", "digest"), originals, "digest", "n_copies")
         # A very small set falls below the threshold with a single shingle more.
         may_link = F.col("n_shingles") * ratio.denominator >= (F.col("n_shingles") + 1) * ratio.numerator
         components = similarity_classes(
@@ -62,7 +63,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: f
             estimate=partial(hyperminhash.plausible_pairs, threshold),
             sets_of=sets_of,
             threshold=ratio,
-            copies=usable.join(originals, "digest").select("node", "original"),
+            copies=copies.select("node", "original"),
             stage=stage,
         )
         classes = staged(with_component(sketched.select("node", "n_shingles"), components, "node", "component_id"))

@@ -20,7 +20,7 @@ from meterlens.llm.batches import Words, as_blobs, bounds_of, chain, distinct_wi
 from meterlens.llm.columns import let, whole_text
 from meterlens.llm.components import with_component
 from meterlens.llm.linking import exact_ratio, jaccard_matrix, similarity_classes
-from meterlens.llm.staging import scratch_tables, staged
+from meterlens.llm.staging import join_counted, scratch_tables, staged
 
 # Articles, forms of "to be", and the commonest conjunctions and prepositions of English, German, French and Spanish.
 ANCHORS = (
@@ -91,11 +91,14 @@ def fingerprint_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         prints = stage(prints.withColumns({"size": signature_count(F.col("print")), "digest": F.unhex(F.md5("print"))}))
         usable = prints.where("node IS NOT NULL AND size > 0")
         tokens = F.transform(signatures(F.first("print")), lambda signature: F.xxhash64(signature))
-        distinct = stage(usable.groupBy("digest", "size").agg(F.min("node").alias("node"), tokens.alias("value")))
+        firsts = F.min("node").alias("node"), tokens.alias("value")
+        distinct = stage(usable.groupBy("digest", "size").agg(*firsts, F.count("*").alias("n_copies")))
+        originals = distinct.where("n_copies > 1").select("digest", "n_copies", F.col("node").alias("original"))
+        copies = join_counted(usable.select("node", "digest"), originals, "digest", "n_copies")
         sets = distinct.select("node", "value")
 
         postings = distinct.select("node", "size", F.hash("digest").alias("version"), F.explode("value").alias("token"))
-        shared = postings.join(stage(postings.groupBy("token").count().where("count > 1")), "token")
+        shared = join_counted(postings, stage(postings.groupBy("token").count().where("count > 1")), "token", "count")
         commonest_first = Window.partitionBy("node", "version").orderBy(F.desc("count"), "token")
         # Signatures of one document only are the rarest of all, so counting from the other end allows for them.
         is_rare = F.col("rank") * ratio.denominator >= F.col("size") * ratio.numerator
@@ -108,7 +111,7 @@ def fingerprint_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             estimate=partial(jaccard_matrix, ratio),
             sets_of=lambda nodes: sets.join(nodes, "node", "semi"),
             threshold=ratio,
-            copies=usable.join(distinct.selectExpr("digest", "node AS original"), "digest").select("node", "original"),
+            copies=copies.select("node", "original"),
             stage=stage,
         )
         classes = staged(with_component(prints.select("node", "size"), components, "node", "class_id"))

@@ -8,13 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.scaling.joins import salted_join
+from meterlens.scaling.limits import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, setting
 from meterlens.storage import new_folder, scratch_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
-# Spark's hash table for a broadcast takes about 100 bytes a row, however narrow the rows are.
 MAX_BROADCAST_ROWS = 100_000
 
+# Spark's hash table for a broadcast takes about this much for a row, however narrow the rows are.
+_BROADCAST_ROW_BYTES = 100
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,8 +47,24 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Stage]:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """For a staged table of fixed-width keys that picks rows out of a large one. Few keys spare that a shuffle."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= _max_broadcast_rows(table.sparkSession) else table
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str, how: str = "inner") -> DataFrame:
+    """Join a staged table with one fixed-width row per key, whose column `count` says how many `rows` have that key.
+
+    A small table is broadcast. Otherwise, keys with more rows than fit a task are salted.
+    """
+    spark = rows.sparkSession
+    n_keys, n_hot = table.agg(F.count("*"), F.count_if(F.col(count) > setting(spark, MAX_GROUP_ROWS))).first()
+    if n_keys <= _max_broadcast_rows(spark):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, [key], how) if n_hot else rows.join(table, key, how)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _max_broadcast_rows(spark: SparkSession) -> int:
+    return min(MAX_BROADCAST_ROWS, setting(spark, MAX_BROADCAST_BYTES) // _BROADCAST_ROW_BYTES)
