@@ -1,5 +1,7 @@
 """The corpus operators as jobs over a folder of tables, with the parameters used in production."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,8 +93,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(
     spark: SparkSession, data_dir: str, cache: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
-    """Each document's tokens, and whether they exceed a context. Without a `cache` folder, a new one is started."""
-    counter = load_token_counter(tokenizer or tokenizer_file(WORD_TOKENIZER), drops_white_space=True)
+    """Each document's tokens, and whether they exceed a context. Without a `cache` folder, a new one is started.
+
+    `tokenizer` is the path of a `.json` or `.model` file.
+    """
+    path = tokenizer or tokenizer_file(WORD_TOKENIZER)
+    counter = load_token_counter(path, drops_white_space=os.path.basename(path) == WORD_TOKENIZER)
     counts = count_tokens(_texts(spark, data_dir), counter, cache or new_folder(spark, "token_cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 

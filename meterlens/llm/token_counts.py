@@ -2,19 +2,21 @@
 
 import hashlib
 import os
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.llm.batches import Words, bounds_of, sliced_udf
 from meterlens.llm.columns import carried, restored, single_spaced, whole_text
-from meterlens.llm.staging import scratch_tables, staged
+from meterlens.llm.staging import join_counted, scratch_tables, staged
 from meterlens.scaling.limits import fits_broadcast
 from meterlens.storage import exists
 
@@ -23,8 +25,43 @@ _REMEMBERED_WORDS = 2**19
 _PROBE = " It's  1,50\té\n\ńa\x0b-\x0cnaïve\r\n's "
 
 
+class TokenCounter(ABC):
+    """What the cache needs of a tokenizer. It travels with each task."""
+
+    @property
+    @abstractmethod
+    def version(self) -> str:
+        """A digest of everything besides the text that a count depends on."""
+
+    def normalised(self, text: Column) -> Column:
+        """A form of the text that has the same count, and that more texts have in common."""
+        return text
+
+    @abstractmethod
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of tokens of each whole text."""
+
+
+@dataclass
+class PieceCounter(TokenCounter):
+    """A SentencePiece model of any kind, without begin and end ids."""
+
+    definition: bytes
+
+    @property
+    def version(self) -> str:
+        return hashlib.sha256(f"{sentencepiece.__version__}\n".encode() + self.definition).hexdigest()
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        return pa.array([len(self._processor.encode(text.as_py())) for text in texts], pa.int64())
+
+    @cached_property
+    def _processor(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.definition)
+
+
 @dataclass
-class TokenCounter:
+class JsonCounter(TokenCounter):
     """A tokenizer of the `tokenizers` library, without added special tokens, truncation or padding."""
 
     definition: str
@@ -33,12 +70,10 @@ class TokenCounter:
 
     @property
     def version(self) -> str:
-        """A digest of everything besides the text that a count depends on."""
         parts = tokenizers.__version__, str(self.drops_white_space), self.definition
         return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
     def normalised(self, text: Column) -> Column:
-        """A form of the text that has the same count, and that more texts have in common."""
         return single_spaced(text) if self.drops_white_space else text
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -69,18 +104,22 @@ class TokenCounter:
 
 
 def load_token_counter(path: str, drops_white_space: bool = False) -> TokenCounter:
-    """Read a tokenizer's JSON file.
+    """Read a SentencePiece `.model` file, or a JSON file of the `tokenizers` library.
 
-    Set `drops_white_space` if the tokenizer splits at white space and has no tokens for it. Texts that differ
+    Set `drops_white_space` if the latter splits at white space and has no tokens for it. Texts that differ
     only in their spacing then share a cache entry, and each task encodes a word only once. A tokenizer that
     plainly behaves otherwise raises a ValueError.
     """
+    if path.endswith(".model"):
+        if drops_white_space:
+            raise ValueError(f"White space is part of the pieces of {path}.")
+        return PieceCounter(Path(path).read_bytes())
     definition = Path(path).read_text(encoding="utf-8")
     if drops_white_space:
         probe = pa.array([_PROBE])
-        if TokenCounter(definition, True).count(probe) != TokenCounter(definition, False).count(probe):
+        if JsonCounter(definition, True).count(probe) != JsonCounter(definition, False).count(probe):
             raise ValueError(f"White space changes the number of tokens that {path} gives.")
-    return TokenCounter(definition, drops_white_space)
+    return JsonCounter(definition, drops_white_space)
 
 
 def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFrame:
@@ -97,8 +136,7 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFram
     rows = staged(docs.select(carried(docs, "text"), digest, n_bytes))
 
     with scratch_tables(spark, "token_counts") as stage:
-        needed = rows.select("digest").distinct()
-        misses = stage(needed.join(_cached(spark, partition), "digest", "anti"))
+        misses = stage(rows.select("digest").distinct().join(_cached(spark, partition), "digest", "anti"))
         if not misses.isEmpty():
             # If the misses are few, the texts of all hits stay out of the shuffle.
             misses = F.broadcast(misses) if fits_broadcast(misses) else misses
@@ -106,9 +144,9 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFram
             n_tokens = sliced_udf(counter.count, "bigint")("text").alias("n_tokens")
             counted = stage(texts.join(misses, "digest", "semi").select("digest", n_tokens))
             counted.hint("rebalance").write.parquet(partition, "append")
-    entries = _cached(spark, partition).join(needed, "digest", "semi")
-    counts = staged(entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
-    return restored(rows.join(counts, "digest", "left"), "n_bytes", "n_tokens")
+    entries = _cached(spark, partition).join(rows.groupBy("digest").count(), "digest")
+    counts = staged(entries.groupBy("digest", "count").agg(F.min("n_tokens").alias("n_tokens")))
+    return restored(join_counted(rows, counts, "digest", "count", "left"), "n_bytes", "n_tokens")
 
 
 def _cached(spark: SparkSession, partition: str) -> DataFrame:

@@ -86,6 +86,13 @@ def test_counts_equal_those_of_the_library(spark, tmp_path, name, by_word):
     assert_extras_survive(rows)
 
 
+def test_the_count_job_takes_a_sentencepiece_model(spark, tmp_path, library):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(50_000, 0), "x  y", "x y", "\tx\ny "]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents")
+    counts = queries.document_token_counts(spark, str(tmp_path), tokenizer=tokenizer_file(queries.PIECE_MODEL))
+    assert [row.n_tokens for row in sorted(counts.collect())] == [len(library.encode(text or "")) for text in texts]
+
+
 def test_only_distinct_misses_are_encoded_and_hits_come_from_the_cache(spark, tmp_path):
     def counts(texts: list[str], cache: str, name: str = queries.WORD_TOKENIZER) -> list[int]:
         counter = load_token_counter(tokenizer_file(name), name == queries.WORD_TOKENIZER)
@@ -99,6 +106,7 @@ def test_only_distinct_misses_are_encoded_and_hits_come_from_the_cache(spark, tm
     assert counts(["a b"], f"{tmp_path}/marked", "byte_bpe_50k.json") == [2]
 
 
-def test_a_tokenizer_with_tokens_for_white_space_cannot_count_by_word():
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", queries.PIECE_MODEL])
+def test_a_tokenizer_with_tokens_for_white_space_cannot_count_by_word(name):
     with pytest.raises(ValueError, match="White space"):
-        load_token_counter(tokenizer_file("byte_bpe_50k.json"), drops_white_space=True)
+        load_token_counter(tokenizer_file(name), drops_white_space=True)
