@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlens.scaling.limits import METER_BUCKETS, setting
+from meterlens.scaling.limits import METER_BUCKETS, setting, task_count
+from meterlens.scaling.tasks import wide_shuffles
 from meterlens.storage import names_in, read_note, write_note
 
 # Takes the stored rows and the changes, and returns the rows to store instead.
@@ -27,6 +28,8 @@ class UpsertTable:
     `spark.meterlens.meterBuckets` when the table is created. Each partition has two folders below
     `<path>/rows`, and a batch writes to the one that is not in use. It takes effect with a single mark in
     `<path>/applied`, which names the current folders. There must be one writer at a time.
+
+    A small partition is one file. A large one is merged and written by as many tasks as its size calls for.
     """
 
     spark: SparkSession
@@ -52,14 +55,16 @@ class UpsertTable:
         layout = self._layout()
         bucket = F.pmod(F.xxhash64("meter_id"), layout["n_buckets"])
         part = F.concat_ws("_", F.lit("all") if self.period is None else self.period, bucket)
-        touched = sorted(name for (name,) in changes.select(part).distinct().collect())
+        touched = dict(changes.groupBy(part).count().collect())
         _log.info("Merging batch %s into %d partitions of %s", batch, len(touched), self.path)
         sides = {name: layout["sides"][name] for name in touched if name in layout["sides"]}
         side = part.isin([name for name in sides if sides[name] == 0]).cast("int")
-        merged = merge(self._read(sides), changes).select(*self.schema.names, side.alias("side"), part.alias("part"))
-        n_tasks = max(min(len(touched), self.spark.sparkContext.defaultParallelism), 1)
-        writer = merged.repartition(n_tasks, "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("side", "part").parquet(f"{self.path}/rows")
+        stored = self._read(sides)
+        n_rows = sum(touched.values()) + (stored.count() if sides else 0)
+        with wide_shuffles(self.spark, task_count(self.spark, n_rows)):
+            merged = merge(stored, changes).select(*self.schema.names, side.alias("side"), part.alias("part"))
+            writer = merged.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("side", "part").parquet(f"{self.path}/rows", "overwrite")
         created = set(touched).intersection(names_in(self.spark, f"{self.path}/rows/side=0", "part="))
         layout["sides"] |= dict.fromkeys(created, 0) | {name: 1 - sides[name] for name in sides}
         write_note(self.spark, f"{self.path}/applied/batch{len(applied):09}-{batch}", json.dumps(layout))

@@ -20,6 +20,7 @@ from meterlens.models import centres, forests, pooled_classifiers
 from meterlens.operators import profiles, resampling
 from meterlens.operators.quality import is_suspect
 from meterlens.operators.resampling import DAY_KEY, HOUR_KEY
+from meterlens.scaling.tasks import small_splits, wide_shuffles
 from meterlens.sources.upsert import Merge, UpsertTable, merge_on
 from meterlens.storage import cached, materialize
 
@@ -70,7 +71,7 @@ def keep_newest_profiles(lines: DataFrame, output: str) -> DataFrame:
             bad.write.parquet(f"{output}/quarantine/batch={batch_id}", "overwrite")
             table.upsert(profiles.newest_versions(batch.where(is_good)), keep_newer, batch_id)
 
-    _catch_up(parsed.writeStream.foreachBatch(apply_batch), output)
+    _apply_batches(parsed, apply_batch, output)
     return table.read()
 
 
@@ -129,9 +130,20 @@ def _keep_current(
         # Caching would keep all shuffle partitions apart, and so spread a small batch over hundreds of files.
         table.upsert(materialize(summarise(batch)), merge, batch_id)
 
-    _catch_up(stream.writeStream.foreachBatch(apply_batch), output)
+    _apply_batches(stream, apply_batch, output)
     return table.read()
 
 
+def _apply_batches(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output: str) -> None:
+    """A batch grows with the backlog, so a larger one gets more tasks rather than larger ones."""
+
+    def apply_in_small_tasks(batch: DataFrame, batch_id: int) -> None:
+        with wide_shuffles(batch.sparkSession, batch.rdd.getNumPartitions()):
+            apply_batch(batch, batch_id)
+
+    with small_splits(stream.sparkSession):
+        _catch_up(stream.writeStream.foreachBatch(apply_in_small_tasks), output)
+
+
 def _catch_up(writer: DataStreamWriter, output: str) -> None:
     writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlens.scaling.tasks import SPLIT_BYTES
 from meterlens.schemas import SCHEMAS
 from meterlens.sources.tables import MONTH, find_table, read_table
 from meterlens.storage import fingerprint, is_file, names_in, write_once
@@ -32,6 +33,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output: str, n_b
 
 def _in_pieces(table: DataFrame, folder: str, n_pieces: int) -> str:
     def write(path: str) -> None:
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_pieces)).parquet(path, "overwrite")
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_pieces))
+        writer.option("parquet.block.size", SPLIT_BYTES).parquet(path, "overwrite")
 
     return write_once(table.sparkSession, folder, write)
