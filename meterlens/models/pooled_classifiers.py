@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.draws import DEFAULT_SEED
 from meterlens.learners import descent, trees
+from meterlens.models.pooled_network import fit_pooled_network
 from meterlens.scaling.limits import task_count
 from meterlens.storage import materialize
 
@@ -23,6 +24,8 @@ from meterlens.storage import materialize
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # A fit makes many short passes, in which smaller tasks would spend most of their time starting.
 _MIN_ROWS_PER_TASK = 8000
+# With fewer rows, starting Python tasks in every pass of a network costs more than their faster arithmetic saves.
+_MIN_ROWS_FOR_NUMPY = 100_000
 
 
 def fit_classifier(
@@ -36,7 +39,10 @@ def fit_classifier(
     if tampered_share in (None, 0, 1):
         statement = f"SELECT *, double({'NULL' if tampered_share is None else tampered_share}) AS score FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
-    rows = _prepared(training, n_rows)
+    ordered = _ordered(training, n_rows)
+    if model == "mlp" and n_rows >= _MIN_ROWS_FOR_NUMPY:
+        return PipelineModel([fit_pooled_network(ordered, n_rows, hidden, seed)])
+    rows = _as_vectors(ordered)
     return PipelineModel([_estimator(model, rows, hidden, seed).fit(rows)])
 
 
@@ -48,11 +54,14 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, "score")
 
 
-def _prepared(training: DataFrame, n_rows: int) -> DataFrame:
+def _ordered(training: DataFrame, n_rows: int) -> DataFrame:
     """MLlib draws by position, so a repeatable fit needs a layout that follows from the rows alone."""
     n_tasks = min(task_count(training.sparkSession, n_rows), 1 + n_rows // _MIN_ROWS_PER_TASK)
     place = F.xxhash64("sample_id", "true_label")
-    ordered = training.repartition(n_tasks, place).sortWithinPartitions(place)
+    return training.repartition(n_tasks, place).sortWithinPartitions(place)
+
+
+def _as_vectors(ordered: DataFrame) -> DataFrame:
     label = F.col("true_label").alias("label", metadata=_BINARY_LABEL)
     return materialize(ordered.select(array_to_vector("features").alias("vector"), label))
 

@@ -79,6 +79,12 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(configured, spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
+def full_waves(spark: SparkSession, n_rows: int) -> int:
+    """The fewest tasks that bound a task and give every core equally many."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores * max(math.ceil(n_rows / n_cores / _MAX_ROWS_PER_TASK), 1)
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     match data_type:
         case NumericType():
