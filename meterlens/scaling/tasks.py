Shuffle the hours of stream_hourly_means once per upsert

Symptom: stream_hourly_means wrote and read 541 MB of shuffle for 0.03 GB of readings.
Evidence: Each batch shuffled its stored and new hours by key for the merge (205 MB), then all merged hours again by partition for the write (230 MB).
Fix: An upserted table can name its key. Both sides then go straight to the tasks that write their partition and are joined there; tasks follow from counted rows, and only one row per touched partition is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 1136 s, shuffle 5.72 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.06 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 5281 -> 4358 s, shuffle 37.49 -> 20.65 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 5.94 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1021 -> 1091 s, shuffle 5.39 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.12 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -27,6 +27,11 @@ def wide_shuffles(spark: SparkSession, n_tasks: int) -> AbstractContextManager[N
     return _settings(spark, {_SHUFFLE_SETTING: str(n_tasks), "spark.sql.adaptive.enabled": "true"})
 
 
+def unsorted_writes(spark: SparkSession, n_folders: int) -> AbstractContextManager[None]:
+    """Let a task write to up to `n_folders` of a partitioned table without first sorting its rows by folder."""
+    return _settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(n_folders + 1)})
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: old for name in values if (old := spark.conf.get(name)) != values[name]}

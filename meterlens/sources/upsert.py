@@ -2,7 +2,9 @@
 
 import json
 import logging
+import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlens.scaling.limits import METER_BUCKETS, setting, task_count
-from meterlens.scaling.tasks import wide_shuffles
+from meterlens.scaling.placement import MAX_GROUPS_PER_TASK, TASK, deal_out, plan_tasks
+from meterlens.scaling.tasks import unsorted_writes, wide_shuffles
 from meterlens.storage import names_in, read_note, write_note
 
 # Takes the stored rows and the changes, and returns the rows to store instead.
@@ -30,12 +33,16 @@ class UpsertTable:
     `<path>/applied`, which names the current folders. There must be one writer at a time.
 
     A small partition is one file. A large one is merged and written by as many tasks as its size calls for.
+
+    A table that is merged by `merge_on` can name that `key`, if a row's meter and period follow from it. Rows are
+    then merged by the task that writes them, and so are shuffled once instead of twice.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     period: Column | None = None
+    key: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         return self._read(self._layout()["sides"])
@@ -54,17 +61,26 @@ class UpsertTable:
             return
         layout = self._layout()
         bucket = F.pmod(F.xxhash64("meter_id"), layout["n_buckets"])
-        part = F.concat_ws("_", F.lit("all") if self.period is None else self.period, bucket)
-        touched = dict(changes.groupBy(part).count().collect())
+        period = F.lit("all") if self.period is None else self.period
+        part, part_id = F.concat_ws("_", period, bucket), F.xxhash64(period, bucket)
+        counts = changes.groupBy(part, part_id).count().collect()
+        touched = [name for name, _, _ in counts]
         _log.info("Merging batch %s into %d partitions of %s", batch, len(touched), self.path)
         sides = {name: layout["sides"][name] for name in touched if name in layout["sides"]}
         side = part.isin([name for name in sides if sides[name] == 0]).cast("int")
-        stored = self._read(sides)
-        n_rows = sum(touched.values()) + (stored.count() if sides else 0)
-        with wide_shuffles(self.spark, task_count(self.spark, n_rows)):
-            merged = merge(stored, changes).select(*self.schema.names, side.alias("side"), part.alias("part"))
-            writer = merged.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("side", "part").parquet(f"{self.path}/rows", "overwrite")
+        stored, columns = self._read(sides), [*self.schema.names, side.alias("side"), part.alias("part")]
+        sizes = Counter({group: n_rows for _, group, n_rows in counts})
+        if self.key:
+            sizes.update(dict(stored.groupBy(part_id).count().collect()) if sides else {})
+            # A task that both merges and writes gets half the usual rows, which leaves room for its open files.
+            plan = plan_tasks(sizes, math.ceil(sizes.total() / task_count(self.spark, sizes.total()) / 2))
+            stored, changes = (deal_out(rows, part_id, self.key, plan) for rows in (stored, changes))
+            with unsorted_writes(self.spark, MAX_GROUPS_PER_TASK):
+                self._write(merge(stored, changes).select(*columns))
+        else:
+            n_rows = sizes.total() + (stored.count() if sides else 0)
+            with wide_shuffles(self.spark, task_count(self.spark, n_rows)):
+                self._write(merge(stored, changes).select(*columns).hint("rebalance", "part"))
         created = set(touched).intersection(names_in(self.spark, f"{self.path}/rows/side=0", "part="))
         layout["sides"] |= dict.fromkeys(created, 0) | {name: 1 - sides[name] for name in sides}
         write_note(self.spark, f"{self.path}/applied/batch{len(applied):09}-{batch}", json.dumps(layout))
@@ -81,6 +97,10 @@ class UpsertTable:
         folders = (f"{self.path}/rows/side={side}/part={name}" for name, side in sides.items())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("side", "part").parquet(f"{self.path}/rows", "overwrite")
+
 
 def merge_on(keys: Sequence[str], when_matched: Callable[[Column, Column], Column] = lambda old, new: new) -> Merge:
     """The merge of SQL's `MERGE INTO`, for sides with one row per key. By default a change replaces the stored row.
@@ -91,8 +111,9 @@ def merge_on(keys: Sequence[str], when_matched: Callable[[Column, Column], Colum
     merged = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(when_matched(old, new))
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in changes.columns if name not in keys))
-        olds, news = stored.select(*keys, values.alias("old")), changes.select(*keys, values.alias("new"))
-        return olds.join(news, list(keys), "full").withColumn("merged", merged).select(*keys, "merged.*")
+        on = [*keys, TASK] if TASK in changes.columns else list(keys)
+        values = F.struct(*(name for name in changes.columns if name not in on))
+        olds, news = stored.select(*on, values.alias("old")), changes.select(*on, values.alias("new"))
+        return olds.join(news, on, "full").withColumn("merged", merged).select(*keys, "merged.*")
 
     return merge

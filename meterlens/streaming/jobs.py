@@ -5,7 +5,7 @@ running means therefore live in the stored table instead of in Spark's state sto
 is upserted under its batch id. Calling a job again with the same `output` resumes it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,8 @@ from meterlens.storage import cached, materialize
 def keep_hourly_means(readings: DataFrame, output: str) -> DataFrame:
     """Mean power per meter and hour. Hours that get late readings are revised."""
     week = F.trunc(day_of(F.col("hour_ts")), "week")
-    return _keep_current(readings, output, resampling.hourly_means, merge_on(HOUR_KEY, resampling.revised_hour), week)
+    merge = merge_on(HOUR_KEY, resampling.revised_hour)
+    return _keep_current(readings, output, resampling.hourly_means, merge, week, key=HOUR_KEY)
 
 
 def keep_daily_profiles(readings: DataFrame, output: str) -> DataFrame:
@@ -115,16 +116,18 @@ def _keep_current(
     merge: Merge,
     period: Column,
     schema: StructType | None = None,
+    key: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce each batch by `summarise`, and `merge` the outcome into the stored table.
 
-    The table has the columns that `merge` returns. Naming its `schema` saves a trial merge of no rows.
+    The table has the columns that `merge` returns. Naming its `schema` saves a trial merge of no rows,
+    and naming its `key` saves a shuffle; see `UpsertTable`.
     """
     spark = stream.sparkSession
     if schema is None:
         nothing = summarise(spark.createDataFrame([], stream.schema))
         schema = merge(nothing, nothing).schema
-    table = UpsertTable(spark, output, schema, period)
+    table = UpsertTable(spark, output, schema, period, key)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Caching would keep all shuffle partitions apart, and so spread a small batch over hundreds of files.

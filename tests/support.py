@@ -12,7 +12,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterlens.plans.inputs_sql import DAY_FEATURES
 from meterlens.plans.training_data_sql import ASSEMBLE_FEATURES
@@ -88,6 +89,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_written_to(folder: Path) -> Iterator[list[str]]:
+    """Gather the physical plan of each table that the block writes to a folder as Parquet."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str, *args, **options) -> None:
+        if path == str(folder):
+            plans.append(physical_plan(writer._df))
+        parquet(writer, path, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield plans
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ in their last digits."""
     actual, expected = _plain_table(actual), _plain_table(expected)
