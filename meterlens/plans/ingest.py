Shuffle the days of merge_late_deliveries once per delivery

Symptom: merge_late_deliveries wrote and read 382 MB of shuffle for 0.03 GB of readings.
Evidence: Reducing readings to days took only 58 MB. The 13 upserts shuffled the touched weeks by key for the merge (162 MB), then again by partition for the write (162 MB).
Fix: The profile table names its key, so days are merged by the task that writes them. Small batches keep their usual number of tasks instead of twice as many. Each delivery is still applied and marked on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 669 s, shuffle 3.80 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2232 -> 2006 s, shuffle 22.75 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 7.51 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 774 -> 533 s, shuffle 5.52 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.56 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -110,7 +110,8 @@ def apply_deliveries(lines: DataFrame, output: str) -> DataFrame:
     spark = lines.sparkSession
     days = resampling.revisable_profiles(readings.decode_coded_lines(lines), "delivery_no")
     days = days.withColumns({"first_delivery": F.col("delivery_no"), "last_delivery": F.col("delivery_no")})
-    table = UpsertTable(spark, output, days.drop("delivery_no").schema, F.trunc("profile_day", "week"))
+    week = F.trunc("profile_day", "week")
+    table = UpsertTable(spark, output, days.drop("delivery_no").schema, week, resampling.DAY_KEY)
     applied = [int(delivery) for delivery in table.applied_batches()]
     merge = merge_on(resampling.DAY_KEY, _with_late_delivery)
 

@@ -4,18 +4,26 @@ import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.scaling.limits import task_count
+
 TASK = "_task"
 MAX_GROUPS_PER_TASK = 8
 
-# Cutting up a group of fewer rows would only make small files.
+# Cutting up fewer rows would only make small tasks and files.
 _MIN_ROWS_TO_SPLIT = 50_000
 
 _PLAN_SCHEMA = pa.schema({"_group": pa.int64(), "_first": pa.int32(), "_pieces": pa.int32()})
 
 
+def task_size(spark: SparkSession, n_rows: int) -> int:
+    """The rows of a task that both joins and writes: half the usual share, to leave room for its open files."""
+    usual = math.ceil(n_rows / task_count(spark, n_rows))
+    return min(usual, max(usual // 2, _MIN_ROWS_TO_SPLIT))
+
+
 def plan_tasks(sizes: Mapping[int, int], rows_per_task: int) -> dict[int, range]:
     """The tasks of each group, given its number of rows. A large group gets several, and small groups share one."""
     plan, tasks, room = {}, range(0), 0

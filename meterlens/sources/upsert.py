@@ -2,7 +2,6 @@
 
 import json
 import logging
-import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlens.scaling.limits import METER_BUCKETS, setting, task_count
-from meterlens.scaling.placement import MAX_GROUPS_PER_TASK, TASK, deal_out, plan_tasks
+from meterlens.scaling.placement import MAX_GROUPS_PER_TASK, TASK, deal_out, plan_tasks, task_size
 from meterlens.scaling.tasks import unsorted_writes, wide_shuffles
 from meterlens.storage import names_in, read_note, write_note
 
@@ -72,8 +71,7 @@ class UpsertTable:
         sizes = Counter({group: n_rows for _, group, n_rows in counts})
         if self.key:
             sizes.update(dict(stored.groupBy(part_id).count().collect()) if sides else {})
-            # A task that both merges and writes gets half the usual rows, which leaves room for its open files.
-            plan = plan_tasks(sizes, math.ceil(sizes.total() / task_count(self.spark, sizes.total()) / 2))
+            plan = plan_tasks(sizes, task_size(self.spark, sizes.total()))
             stored, changes = (deal_out(rows, part_id, self.key, plan) for rows in (stored, changes))
             with unsorted_writes(self.spark, MAX_GROUPS_PER_TASK):
                 self._write(merge(stored, changes).select(*columns))

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meterlens.plans import streams
+from meterlens.plans import ingest, streams
 from meterlens.scaling import limits, placement
 from meterlens.sources.upsert import UpsertTable, merge_on
 from tests.support import assert_same_rows, plans_written_to
 
 
-@pytest.mark.parametrize("job", [streams.stream_hourly_means])
+@pytest.mark.parametrize("job", [streams.stream_hourly_means, ingest.merge_late_deliveries])
 def test_stored_rows_and_changes_are_shuffled_once_per_batch(spark, odd_dir, tmp_path, as_if_large, job):
     with plans_written_to(tmp_path / "rows") as plans:
         job(spark, odd_dir, str(tmp_path))
@@ -63,3 +63,8 @@ def test_no_task_is_planned_too_many_rows_or_groups():
     assert n_rows.total() == pytest.approx(sum(sizes.values()), abs=0.1)
     assert max(n_rows.values()) <= 1_000_000
     assert max(n_groups.values()) == placement.MAX_GROUPS_PER_TASK
+
+
+def test_a_small_batch_gets_a_task_per_core_and_a_large_one_bounded_tasks(spark):
+    assert placement.task_size(spark, 1000 * spark.sparkContext.defaultParallelism) == 1000
+    assert placement.task_size(spark, 10**9) == placement.task_size(spark, 10**12) == 1_000_000
