@@ -12,6 +12,7 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 FIRST_CODED_DAY = datetime(2009, 1, 1, tzinfo=UTC)
 SLOT_CODE_RANGE = (100, 99_999)
 SLOT_SECONDS = 1800
+N_CODED_DAYS = SLOT_CODE_RANGE[1] // 100 + SLOT_CODE_RANGE[1] % 100 * SLOT_SECONDS // DAY_SECONDS
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 

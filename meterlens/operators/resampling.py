@@ -4,6 +4,7 @@ Every operator here starts with an aggregation that Spark runs partly before the
 left of even the busiest meter is bounded by the calendar.
 """
 
+import math
 import operator
 from collections.abc import Mapping
 
@@ -71,10 +72,13 @@ def fill_hours(hourly: DataFrame, *, common_calendar: bool = False) -> DataFrame
     return filled.withColumn("hour_ts", F.timestamp_seconds(F.col("_step") * HOUR_SECONDS)).select(*hourly.columns)
 
 
-def fill_days(profiles: DataFrame, *, common_calendar: bool = False) -> DataFrame:
-    """Add an empty profile for every missing day of a meter's own span, or of the whole fleet's."""
+def fill_days(profiles: DataFrame, *, common_calendar: bool = False, max_span: float = math.inf) -> DataFrame:
+    """Add an empty profile for every missing day of a meter's own span, or of the whole fleet's.
+
+    If the source can name only `max_span` days, saying so may save the search for long gaps. It changes no row.
+    """
     numbered = profiles.withColumn("_step", F.unix_date("profile_day"))
-    filled = _fill_gaps(numbered, {"power": empty_day()}, common_calendar)
+    filled = _fill_gaps(numbered, {"power": empty_day()}, common_calendar, max_span)
     return filled.withColumn("profile_day", F.date_from_unix_date("_step")).select(*DAY_KEY, "power")
 
 
@@ -132,10 +136,13 @@ def _per_hour(function: str) -> Column:
     return list_of_aggregates(f"{function}(power) FILTER (WHERE hour = {{i}})", HOURS)
 
 
-def _fill_gaps(rows: DataFrame, empty: Mapping[str, Column], common_calendar: bool) -> DataFrame:
+def _fill_gaps(
+    rows: DataFrame, empty: Mapping[str, Column], common_calendar: bool, max_span: float = math.inf
+) -> DataFrame:
     """Let each row emit the missing steps up to its successor, which needs neither a grid nor a join.
 
     Spark sizes tasks by their input, so long gaps are cut into blocks and dealt out before they are filled.
+    That sorts the rows a second time, and is needless if `max_span` steps fit one block.
     Finding the ends of a common calendar takes a second pass over the rows.
     """
     first = last = F.col("_step")
@@ -146,14 +153,15 @@ def _fill_gaps(rows: DataFrame, empty: Mapping[str, Column], common_calendar: bo
     start = F.when(F.lag("_step").over(series).isNotNull(), F.col("_step"))
     end = F.lead("_step").over(series) - 1
     spans = rows.withColumns({"_start": F.coalesce(start, first), "_end": F.coalesce(end, last)})
-    is_long = F.col("_end") - F.col("_start") >= _GAP_BLOCK_STEPS
-    blocks = (
-        spans.where(is_long)
-        .withColumn("_start", F.explode(F.sequence("_start", "_end", F.lit(_GAP_BLOCK_STEPS))))
-        .withColumn("_end", F.least("_end", F.col("_start") + _GAP_BLOCK_STEPS - 1))
-        .repartition(task_count(rows.sparkSession, 0), "meter_id", "_start")
-    )
-    spans = spans.where(~is_long).unionByName(blocks)
+    if max_span > _GAP_BLOCK_STEPS:
+        is_long = F.col("_end") - F.col("_start") >= _GAP_BLOCK_STEPS
+        blocks = (
+            spans.where(is_long)
+            .withColumn("_start", F.explode(F.sequence("_start", "_end", F.lit(_GAP_BLOCK_STEPS))))
+            .withColumn("_end", F.least("_end", F.col("_start") + _GAP_BLOCK_STEPS - 1))
+            .repartition(task_count(rows.sparkSession, 0), "meter_id", "_start")
+        )
+        spans = spans.where(~is_long).unionByName(blocks)
     is_own = F.col("_filled") == F.col("_step")
     return spans.withColumn("_filled", F.explode(F.sequence("_start", "_end"))).select(
         "meter_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.lists import total
 from meterlens.functions.text import YEARS
+from meterlens.functions.times import N_CODED_DAYS
 from meterlens.operators import profiles, readings, resampling
 from meterlens.scaling.ordering import with_position
 from meterlens.sources import profile_text, raw_files
@@ -24,7 +25,7 @@ def load_coded_files(spark: SparkSession, folders: Sequence[str], output: str |
     """
     lines = raw_files.read_coded_files(spark, folders)
     with _accepted_days(readings.check_coded_lines(lines), lines.columns, output) as days:
-        return store(resampling.fill_days(days), "profiles", output)
+        return store(resampling.fill_days(days, max_span=N_CODED_DAYS), "profiles", output)
 
 
 def load_meter_files(

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from meterlens.plans.inputs_sql import IS_ACCEPTED_CODED_LINE, IS_VALID, METER_R
 from meterlens.sources import raw_files
 from meterlens.sources.tables import load_table
 from meterlens.storage import shared_folder
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plans_written_to, run_sql
 
 
 def csv_files(folder: Path) -> list[list[list[str]]]:
@@ -42,6 +43,20 @@ def test_a_folder_of_coded_files(spark, tmp_path):
     ]
 
 
+def test_a_coded_load_fills_even_the_longest_gap_in_one_pass(spark, tmp_path):
+    # The repeated and incomplete lines are made up for the test.
+    (tmp_path / "File1.txt").write_text("7 100 1.0\n7 100 1.0\n7 99999 2.0\n8 200 NA\nNA 200 1.0\n9 NA 1.0\n")
+    with plans_written_to(tmp_path / "out/profiles") as plans:
+        days = ingest.load_coded_files(spark, [str(tmp_path)], f"{tmp_path}/out").collect()
+    assert Counter(row.meter_id for row in days) == {7: 1001, 8: 1}
+    assert {(row.meter_id, str(row.profile_day)): row.power for row in days if row.power != [None] * 24} == {
+        (7, "2009-01-01"): [1.0] + [None] * 23,
+        (7, "2011-09-28"): [None, 2.0] + [None] * 22,
+    }
+    assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == 2
+    assert [(plan.count(" Window "), plan.count(" Exchange ")) for plan in plans] == [(1, 1)]
+
+
 def test_year_folders_of_meter_files(spark, tmp_path):
     files = {
         "2015/Apt7_2015.csv": "date,power\r\n2015-12-31 00:00:00,1\r\n",
